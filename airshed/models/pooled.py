@@ -130,7 +130,7 @@ def with_band_probabilities(training: DataFrame) -> DataFrame:
 def _tree_vectors(rows: DataFrame, month: Column) -> DataFrame:
     """The month goes in as a category, from 0, so that a split may take any set of months."""
     category = {"ml_attr": {"type": "nominal", "num_vals": 12}}
-    return _vectors(rows.select("*", (month - 1).alias("month", metadata=category)), TREE_FEATURES)
+    return _vectors(rows.select("*", (month - 1.0).alias("month", metadata=category)), TREE_FEATURES)
 
 
 def fit_tree(training: DataFrame, max_depth: int = 5) -> DecisionTreeRegressionModel | None:

@@ -1,2 +1,3 @@
 -- The pollution store with NaN as null.
-SELECT city, date, nullif(COLUMNS(* EXCLUDE (city, date)), 'NaN') AS "\0" FROM pollution_store
+SELECT city, date, if(isnan(COLUMNS(* EXCLUDE (city, date))), NULL, COLUMNS(* EXCLUDE (city, date))) AS "\0"
+FROM pollution_store

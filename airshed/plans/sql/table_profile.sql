@@ -1,27 +1,24 @@
--- Each column's position, type and number of values. Its facts are: type, rows, not null, NaN.
-WITH described AS (
-    SELECT 'readings' AS table_name, unnest(json_keys(to_json(summary))) AS column_name,
-           generate_subscripts([*COLUMNS(*)], 1) AS position, unnest([*COLUMNS(*)]) AS facts
-    FROM (SELECT (typeof(min(COLUMNS(*))), count(*), count(COLUMNS(*)),
-                  count(*) FILTER (COLUMNS(*)::VARCHAR IN ('nan', '-nan'))) AS "\0" FROM readings) summary
+-- Each column's position, type and number of values, counted cell by cell.
+WITH records AS (
+    SELECT 'readings' AS table_name, [UNPACK(alias(COLUMNS(*)))] AS names,
+           [UNPACK(typeof(COLUMNS(*)))] AS types, [UNPACK(COLUMNS(*)::VARCHAR)] AS texts
+    FROM readings
     UNION ALL
-    SELECT 'weather_feed', unnest(json_keys(to_json(summary))),
-           generate_subscripts([*COLUMNS(*)], 1), unnest([*COLUMNS(*)])
-    FROM (SELECT (typeof(min(COLUMNS(*))), count(*), count(COLUMNS(*)),
-                  count(*) FILTER (COLUMNS(*)::VARCHAR IN ('nan', '-nan'))) AS "\0" FROM weather_feed) summary
+    SELECT 'weather_feed', [UNPACK(alias(COLUMNS(*)))], [UNPACK(typeof(COLUMNS(*)))], [UNPACK(COLUMNS(*)::VARCHAR)]
+    FROM weather_feed
     UNION ALL
-    SELECT 'pollution_store', unnest(json_keys(to_json(summary))),
-           generate_subscripts([*COLUMNS(*)], 1), unnest([*COLUMNS(*)])
-    FROM (SELECT (typeof(min(COLUMNS(*))), count(*), count(COLUMNS(*)),
-                  count(*) FILTER (COLUMNS(*)::VARCHAR IN ('nan', '-nan'))) AS "\0" FROM pollution_store) summary
+    SELECT 'pollution_store', [UNPACK(alias(COLUMNS(*)))], [UNPACK(typeof(COLUMNS(*)))], [UNPACK(COLUMNS(*)::VARCHAR)]
+    FROM pollution_store
     UNION ALL
-    SELECT 'weather_store', unnest(json_keys(to_json(summary))),
-           generate_subscripts([*COLUMNS(*)], 1), unnest([*COLUMNS(*)])
-    FROM (SELECT (typeof(min(COLUMNS(*))), count(*), count(COLUMNS(*)),
-                  count(*) FILTER (COLUMNS(*)::VARCHAR IN ('nan', '-nan'))) AS "\0" FROM weather_store) summary
+    SELECT 'weather_store', [UNPACK(alias(COLUMNS(*)))], [UNPACK(typeof(COLUMNS(*)))], [UNPACK(COLUMNS(*)::VARCHAR)]
+    FROM weather_store
+), cells AS (
+    SELECT table_name, unnest(names) AS column_name, generate_subscripts(names, 1)::INTEGER AS position,
+           unnest(types) AS type, unnest(texts) AS text
+    FROM records
 )
-SELECT table_name, column_name, position::INTEGER AS position,
-       CASE facts[1] WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
-                     WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(facts[1]) END AS data_type,
-       facts[2] AS n_rows, facts[3] - if(data_type = 'double', facts[4], 0) AS n_present
-FROM described
+SELECT table_name, column_name, position,
+       CASE type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                 WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(type) END AS data_type,
+       count(*) AS n_rows, count(text) FILTER (type <> 'DOUBLE' OR text NOT LIKE '%nan') AS n_present
+FROM cells GROUP BY ALL

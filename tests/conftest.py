@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from airshed.runtime import build_session
+from tests import made_up
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +31,14 @@ def data_root() -> Path:
 def sample(data_root) -> str:
     """A data folder of thirty cities."""
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    """A small data folder made of edge cases."""
+    return made_up.write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -17,11 +17,13 @@ from airshed.statements import statement
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
+        # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+        database.execute("SET disabled_optimizers = 'statistics_propagation'")
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def stated(data_dir: str, name: str) -> pa.Table:
