@@ -7,9 +7,11 @@ MONTH_NAMES = (
     "January", "February", "March", "April", "May", "June",
     "July", "August", "September", "October", "November", "December",
 )
-FRIDAY = 4
 SECONDS_PER_DAY = 86_400
 
+# 1 where the column ``date`` is a Saturday or Sunday, else 0.
+IS_WEEKEND = "int(weekday(date) > 4)"
+
 
 def parse_iso_date(text: Column) -> Column:
     """A real date written exactly as yyyy-MM-dd, or null."""
@@ -42,24 +44,13 @@ def day_count(first: Column, last: Column) -> Column:
     return F.datediff(last, first) + 1
 
 
-def month_name(month: Column) -> Column:
-    """The full English name of month 1 to 12."""
-    return F.get(F.lit(list(MONTH_NAMES)), month - 1)
-
-
-def is_weekend(day: Column) -> Column:
-    """1 on Saturday and Sunday, else 0."""
-    return (F.weekday(day) > FRIDAY).cast("int")
-
-
 def with_calendar(days: DataFrame) -> DataFrame:
     """Add ``month``, ``day`` (0 is Monday), ``month_string`` and ``is_weekend`` from ``date``."""
-    day = F.col("date")
     return days.withColumns(
         {
-            "month": F.month(day),
-            "day": F.weekday(day),
-            "month_string": month_name(F.month(day)),
-            "is_weekend": is_weekend(day),
+            "month": F.month("date"),
+            "day": F.weekday("date"),
+            "month_string": F.element_at(F.lit(list(MONTH_NAMES)), F.month("date")),
+            "is_weekend": F.expr(IS_WEEKEND),
         }
     )

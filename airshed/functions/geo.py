@@ -1,31 +1,30 @@
-"""Positions and distances on a spherical Earth. Coordinates are in degrees."""
+"""Positions and distances on a spherical Earth, from the names of columns in degrees."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from airshed.functions.numeric import is_finite
-
-EARTH_RADIUS_KM = 6371.0
+EARTH_RADIUS_KM = 6371
 
 
 def has_position() -> Column:
     """Whether ``latitude`` and ``longitude`` are both finite."""
-    return is_finite(F.col("latitude")) & is_finite(F.col("longitude"))
+    return F.expr("abs(latitude) < double('inf') AND abs(longitude) < double('inf')")
 
 
-def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
+def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """The haversine distance between two finite positions."""
-    north = F.sin(F.radians(lat_b - lat_a) / 2)
-    east = F.sin(F.radians(lon_b - lon_a) / 2)
-    haversine = north**2 + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east**2
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.abs(haversine), F.lit(1.0))))
+    haversine = (
+        f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2)"
+        f" + cos(radians({lat_a})) * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
+    )
+    return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(sqrt(least(abs({haversine}), 1)))")
 
 
-def cartesian_km(latitude: Column, longitude: Column) -> dict[str, Column]:
+def cartesian_km(latitude: str, longitude: str) -> dict[str, Column]:
     """A position as x, y and z from the Earth's centre, where no pole or meridian is special."""
-    north, east = F.radians(latitude), F.radians(longitude)
+    north, east = f"radians({latitude})", f"radians({longitude})"
     return {
-        "x": EARTH_RADIUS_KM * F.cos(north) * F.cos(east),
-        "y": EARTH_RADIUS_KM * F.cos(north) * F.sin(east),
-        "z": EARTH_RADIUS_KM * F.sin(north),
+        "x": F.expr(f"{EARTH_RADIUS_KM} * cos({north}) * cos({east})"),
+        "y": F.expr(f"{EARTH_RADIUS_KM} * cos({north}) * sin({east})"),
+        "z": F.expr(f"{EARTH_RADIUS_KM} * sin({north})"),
     }

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.domain import CITY_DAY
 from airshed.functions.air_quality import is_complete, is_dangerous
-from airshed.functions.dates import is_weekend
+from airshed.functions.dates import IS_WEEKEND
 
 LABEL = "is_pollution"
 LOG_PM10 = "log_pm10_mean"
@@ -20,13 +20,16 @@ EVENT_FEATURES = ("wspd", "is_event", *CALENDAR_FEATURES)
 WEATHER_FEATURES = ("wspd", "tavg", "wpgt", "prcp", *CALENDAR_FEATURES)
 
 
-def feature(name: str) -> Column:
+def feature_sql(name: str) -> str:
     """A feature of a day. Calendar features come from ``date`` on the spot and are never shuffled."""
     if name in MONTH_DUMMIES:
-        return F.expr(f"CAST(month(date) = {MONTH_DUMMIES[name]} AS INT)").alias(name)
-    if name == "is_weekend":
-        return is_weekend(F.col("date")).alias(name)
-    return F.col(name)
+        return f"int(month(date) = {MONTH_DUMMIES[name]})"
+    return IS_WEEKEND if name == "is_weekend" else name
+
+
+def feature(name: str) -> Column:
+    """``feature_sql`` as a named column."""
+    return F.expr(f"{feature_sql(name)} AS {name}")
 
 
 def training_days(days: DataFrame, settle: bool = False) -> DataFrame:

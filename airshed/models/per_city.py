@@ -26,7 +26,10 @@ from airshed.models.features import (
     WEATHER_FEATURES,
     WIND_FEATURES,
     feature,
+    feature_sql,
 )
+from airshed.operators.skew import lookup_join
+from airshed.runtime import task_count
 
 
 def _measured(features: Sequence[str]) -> list[str]:
@@ -35,7 +38,8 @@ def _measured(features: Sequence[str]) -> list[str]:
 
 def by_city(training: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
     """The columns that a model needs, shuffled by city once for fitting, scoring and rating alike."""
-    return training.select(*CITY_DAY, *_measured(features), *keep).repartition("city")
+    narrow = training.select(*CITY_DAY, *_measured(features), *keep)
+    return narrow.repartition(task_count(training.sparkSession), "city")
 
 
 def fit_classifiers(training: DataFrame, features: Sequence[str] = WIND_FEATURES) -> DataFrame:
@@ -71,7 +75,7 @@ def _fit_each_city(
         # Noise around a weight of 0 would break ties between days that score the same.
         return pa.table([days["city"][:1], [len(days)], [weights.round(13) + 0.0]], schema=schema)
 
-    terms = (F.col("fit")[index].alias(term) for index, term in enumerate(("intercept", *features)))
+    terms = (F.expr(f"fit[{index}] AS {term}") for index, term in enumerate(("intercept", *features)))
     return (
         training.select(*CITY_DAY, target, *map(feature, features))
         .groupBy("city")
@@ -99,36 +103,31 @@ def cities_without_classifier(
 def to_coefficients(models: DataFrame) -> DataFrame:
     """The published form of a table of models: one row per city and ``term``."""
     terms = models.schema["weights"].dataType.names
-    pairs = (F.struct(F.lit(term).alias("term"), F.col("weights")[term].alias("coefficient")) for term in terms)
+    pairs = (F.expr(f"struct('{term}' AS term, weights.{term} AS coefficient)") for term in terms)
     return models.select("city", F.inline(F.array(*pairs)), "n_days")
 
 
 def from_coefficients(coefficients: DataFrame, features: Sequence[str] = WIND_FEATURES) -> DataFrame:
     """Load published coefficients back into a table of models."""
-    weights = (
-        F.max(F.when(F.col("term") == term, F.col("coefficient"))).alias(term)
-        for term in ("intercept", *features)
-    )
-    return coefficients.groupBy("city").agg(
-        F.max("n_days").alias("n_days"), F.struct(*weights).alias("weights")
+    weights = ", ".join(f"by_term['{term}'] AS {term}" for term in ("intercept", *features))
+    return (
+        coefficients.groupBy("city", "n_days")
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "coefficient"))).alias("by_term"))
+        .selectExpr("city", "n_days", f"struct({weights}) AS weights")
     )
 
 
 def linear_predictor(models: DataFrame) -> Column:
     """The intercept plus each weight times its feature, on days joined with ``models``."""
-    intercept, *features = models.schema["weights"].dataType.names
-    weights = F.col("weights")
-    return sum((weights[name] * feature(name) for name in features), weights[intercept])
+    _, *features = models.schema["weights"].dataType.names
+    return F.expr(" + ".join(["weights.intercept", *(f"weights.{name} * {feature_sql(name)}" for name in features)]))
 
 
-def with_probability(
-    days: DataFrame,
-    models: DataFrame,
-    join: Callable[[DataFrame, DataFrame, str], DataFrame] = DataFrame.join,
-) -> DataFrame:
+def with_probability(days: DataFrame, models: DataFrame) -> DataFrame:
     """The days of the modelled cities with ``prob``, the probability of dangerous pollution."""
-    prob = 1 / (1 + F.exp(-linear_predictor(models)))
-    return join(days, models.select("city", "weights"), "city").withColumn("prob", prob).drop("weights")
+    weights = models.select("city", "weights")
+    joined = lookup_join(days, weights, ["city"]) if days.isStreaming else days.join(weights, "city")
+    return joined.withColumn("prob", 1 / (1 + F.exp(-linear_predictor(models)))).drop("weights")
 
 
 def residuals(training: DataFrame, models: DataFrame) -> DataFrame:

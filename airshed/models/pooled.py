@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.domain import BAND_NAMES
-from airshed.models.features import CALENDAR_FEATURES, LABEL, MONTH_DUMMIES, WIND_FEATURES, feature
+from airshed.models.features import CALENDAR_FEATURES, LABEL, MONTH_DUMMIES, WIND_FEATURES, feature, feature_sql
 from airshed.runtime import checkpoint, new_work_folder
 
 EXAMPLES_PER_TASK = 250_000
@@ -69,8 +69,8 @@ def coefficient_table(spark: SparkSession, weights: Mapping[str, float], **count
 
 def margin(weights: Mapping[str, float]) -> Column:
     """The intercept plus each named weight times its feature; null without weights."""
-    terms = (weight * feature(name) for name, weight in weights.items() if name != "intercept")
-    return sum(terms, F.lit(weights.get("intercept")).cast("double"))
+    terms = (f"{weight!r}D * {1 if name == 'intercept' else feature_sql(name)}" for name, weight in weights.items())
+    return F.expr(" + ".join(terms) or "double(NULL)")
 
 
 def fit_logistic(training: DataFrame) -> DataFrame:

@@ -45,12 +45,11 @@ def clip_series(
 
 def mark_kept(readings: DataFrame, summary: DataFrame) -> DataFrame:
     """Add ``outcome``, ``kept`` or ``removed``, to the readings that ``summary`` was made from."""
-    series = F.struct(*SERIES).alias("_series")
     kept = F.col("value").between(F.col("kept_min"), F.col("kept_max"))
     return (
-        lookup_join(readings.select("*", series), summary.select(series, "kept_min", "kept_max"), "_series")
+        lookup_join(readings, summary.select(*SERIES, "kept_min", "kept_max"), SERIES)
         .withColumn("outcome", F.when(kept, "kept").otherwise("removed"))
-        .drop("_series", "kept_min", "kept_max")
+        .drop("kept_min", "kept_max")
     )
 
 

@@ -8,45 +8,37 @@ from airshed.functions.air_quality import value_of
 from airshed.functions.dates import utc_day
 from airshed.functions.numeric import clamp, nan_to_null
 from airshed.operators.places import join_within
-from airshed.operators.skew import lookup_join
 
 SITE_DAY = ["latitude", "longitude", "date"]
 
+# Each total with the aggregate that forms it from readings and the one that merges subtotals.
+TOTALS = {"n": ("count", "sum"), "sum": ("sum", "sum"), "max": ("max", "max"), "min": ("min", "min")}
 
-def daily_pollution(
-    readings: DataFrame, centres: DataFrame, radius_km: float = READING_RADIUS_KM
-) -> DataFrame:
+
+def daily_pollution(readings: DataFrame, centres: DataFrame, radius_km: float = READING_RADIUS_KM) -> DataFrame:
     """Each city's daily mean, maximum and minimum per particulate, and ``n_readings``.
 
     ``readings`` are usable ones. They are summed per site and day before anything is shuffled, so a
     busy station costs the spatial join one row a day. A stream can aggregate only once, so its
     readings are matched to their cities one by one instead.
     """
-    subtotals, measures = {}, {}
+    of_readings, of_sites = [], []
     for name in PARTICULATES:
-        value = value_of(name)
-        subtotals |= {
-            f"{name}_n": (F.sum, value.isNotNull().cast("int")),
-            f"{name}_sum": (F.sum, value),
-            f"{name}_high": (F.max, value),
-            f"{name}_low": (F.min, value),
-        }
-        low, high = F.min(f"{name}_low"), F.max(f"{name}_high")
-        mean = F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n"))
-        measures |= {f"{name}_mean": clamp(mean, low, high), f"{name}_max": high, f"{name}_min": low}
+        for total, (first, again) in TOTALS.items():
+            of_readings.append(F.expr(f"{first}(value) FILTER (WHERE parameter = '{name}') AS {name}_{total}"))
+            of_sites.append(F.expr(f"{again}({name}_{total}) AS {name}_{total}"))
 
     if readings.isStreaming:
-        sites = readings.select(*SITE_DAY, *(term.alias(name) for name, (_, term) in subtotals.items()))
-        in_reach = join_within(sites, centres, radius_km, lookup_join)
+        days = join_within(readings, centres, radius_km).groupBy(CITY_DAY).agg(*of_readings)
     else:
-        sites = readings.groupBy(SITE_DAY).agg(
-            *(combine(term).alias(name) for name, (combine, term) in subtotals.items())
-        )
-        in_reach = join_within(sites, centres, radius_km)
-    return in_reach.groupBy(CITY_DAY).agg(
-        *(measures[name].alias(name) for name in POLLUTION_MEASURES),
-        sum(F.sum(f"{name}_n") for name in PARTICULATES).alias("n_readings"),
-    )
+        sites = readings.groupBy(SITE_DAY).agg(*of_readings)
+        days = join_within(sites, centres, radius_km).groupBy(CITY_DAY).agg(*of_sites)
+
+    means = {
+        f"{name}_mean": clamp(F.try_divide(f"{name}_sum", f"{name}_n"), F.col(f"{name}_min"), F.col(f"{name}_max"))
+        for name in PARTICULATES
+    }
+    return days.withColumns(means).selectExpr(*CITY_DAY, *POLLUTION_MEASURES, "pm10_n + pm25_n AS n_readings")
 
 
 def daily_support(

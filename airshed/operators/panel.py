@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from airshed.domain import CITY_DAY
 from airshed.functions.air_quality import has_plausible_maxima
 from airshed.functions.dates import with_calendar
+from airshed.operators.skew import merge_join
 
 
 def joined_days(pollution: DataFrame, weather: DataFrame) -> DataFrame:
     """The days for which both pollution and weather are known."""
-    return pollution.join(weather, CITY_DAY)
+    return merge_join(pollution, weather, CITY_DAY)
 
 
 def without_spikes(days: DataFrame, cities: DataFrame, registered_only: bool = False) -> DataFrame:

@@ -1,7 +1,5 @@
 """Where cities are, and what lies near them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from airshed.functions.dates import utc_wall_clock
 from airshed.functions.geo import cartesian_km, great_circle_km, has_position
 from airshed.functions.numeric import decimal_text
 from airshed.functions.text import fold_name
+from airshed.operators.skew import lookup_join
 from airshed.sources import geocoder
 
 CUBE_SIDE_IN_RADII = 4
@@ -52,37 +51,29 @@ def cities_without_centre(cities: DataFrame, centres: DataFrame) -> DataFrame:
     return reported.where(F.col("reason").isNotNull())
 
 
-def join_within(
-    points: DataFrame,
-    centres: DataFrame,
-    radius_km: float,
-    join: Callable[[DataFrame, DataFrame, str], DataFrame] = DataFrame.join,
-) -> DataFrame:
+def join_within(points: DataFrame, centres: DataFrame, radius_km: float) -> DataFrame:
     """Give each point every ``city`` whose centre is within ``radius_km``, with ``distance_km``.
 
     Space is cut into cubes. A point lies in one cube and a city reaches at most eight, so the match
-    is an equi-join, and only neighbours have their distance measured. The points' own city label is
-    dropped. Pass ``lookup_join`` as ``join`` for streams and for readings that are not yet summed.
+    is an equi-join, and only neighbours have their distance measured. The points may be a stream.
+    Their own city label is dropped.
     """
     if radius_km <= 0:
         raise ValueError("radius_km must be above 0.")
     side = CUBE_SIDE_IN_RADII * radius_km
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    axes = cartesian_km(latitude, longitude)
+    axes = cartesian_km("latitude", "longitude")
 
     reach = centres.select("city", "latitude", "longitude").where(has_position())
     for name, axis in axes.items():
         reached = F.sequence(F.floor((axis - radius_km) / side), F.floor((axis + radius_km) / side))
         reach = reach.withColumn(name, F.explode(reached))
-    reach = reach.select(
-        F.xxhash64(*axes).alias("_cube"), "city", latitude.alias("_lat"), longitude.alias("_lon")
-    )
+    reach = reach.selectExpr("xxhash64(x, y, z) AS _cube", "city", "latitude AS _lat", "longitude AS _lon")
 
     cube = F.xxhash64(*(F.floor(axis / side) for axis in axes.values()))
     located = points.drop("city").where(has_position()).withColumn("_cube", cube)
     return (
-        join(located, reach, "_cube")
-        .withColumn("distance_km", great_circle_km(F.col("_lat"), F.col("_lon"), latitude, longitude))
+        lookup_join(located, reach, ["_cube"])
+        .withColumn("distance_km", great_circle_km("_lat", "_lon", "latitude", "longitude"))
         .where(F.col("distance_km") <= radius_km)
         .drop("_cube", "_lat", "_lon")
     )

@@ -28,32 +28,34 @@ def profile_intervals(
     """All three profiles of each city with percentile bootstrap bounds ``ci_low`` and ``ci_high``.
 
     A group holds at most one value per calendar day, so it is resampled inside its task instead of
-    being multiplied through a shuffle. Its random numbers come from its own key, which makes the
-    bounds the same on every run and under any partitioning.
+    being multiplied through a shuffle. Groups of one size share the drawn positions, and each puts
+    its values in an order of its own. Both follow from ``seed``, so every run gives the same bounds.
     """
     tails = [(1 - confidence) / 2, (1 + confidence) / 2]
 
-    def interval(values: np.ndarray, group_seed: int) -> np.ndarray:
-        draws = np.random.default_rng(group_seed).integers(len(values), size=(resamples, len(values)))
-        return np.quantile(values[draws].mean(axis=1), tails).clip(values[0], values[-1])
-
-    @F.pandas_udf("ci_low double, ci_high double")
-    def intervals(groups: pd.Series, seeds: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(interval, groups, seeds), columns=["ci_low", "ci_high"])
+    @F.pandas_udf("pm10_avg double, ci_low double, ci_high double")
+    def bootstrap(groups: pd.Series) -> pd.DataFrame:
+        sizes = groups.map(len).to_numpy()
+        uniform = np.random.default_rng(seed).random((sizes.max(initial=0), resamples))
+        found = np.empty((len(groups), 3))
+        for size in np.unique(sizes):
+            positions = (uniform[:size] * size).astype(np.intp)
+            for row in np.flatnonzero(sizes == size):
+                values = groups.iat[row]
+                bounds = np.quantile(values[positions].mean(axis=0), tails)
+                found[row] = np.clip([values.mean(), *bounds], values.min(), values.max())
+        return pd.DataFrame(found, columns=["pm10_avg", "ci_low", "ci_high"])
 
     key = ["city", "profile", "level"]
-    group_seed = F.shiftrightunsigned(F.xxhash64(*key, F.lit(seed)), 1)
     values = days.where(F.col("pm10_mean").isNotNull()).select("city", "date", "pm10_mean")
+    levels = ", ".join(f"struct('{name}' AS profile, {name} AS level)" for name in PROFILES)
+    shuffled = F.sort_array(F.collect_list(F.struct("order", "pm10_mean")))["pm10_mean"]
     return (
         with_calendar(values.repartition(task_count(days.sparkSession), "city"))
-        .unpivot(["city", "pm10_mean"], list(PROFILES), "profile", "level")
+        .withColumn("order", F.xxhash64("city", "date", F.lit(seed)))
+        .selectExpr("city", "order", "pm10_mean", f"inline(array({levels}))")
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list("pm10_mean")).alias("values"))
-        .select(
-            *key,
-            F.size("values").cast("bigint").alias("n_days"),
-            (F.aggregate("values", F.lit(0.0), lambda total, x: total + x) / F.size("values")).alias("pm10_avg"),
-            intervals("values", group_seed).alias("interval"),
-        )
-        .select(*key, "n_days", "pm10_avg", "interval.*")
+        .agg(F.count("*").alias("n_days"), shuffled.alias("values"))
+        .select(*key, "n_days", bootstrap("values").alias("found"))
+        .select(*key, "n_days", "found.*")
     )

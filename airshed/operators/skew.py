@@ -5,28 +5,34 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.runtime import checkpoint
+from airshed.runtime import broadcast_threshold, checkpoint
 
-MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_GROUP_ROWS = 250_000
 SALTS = 64
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Sort-merge join two sides that both grow, however small their compressed files make one look."""
+    return left.join(right.hint("merge"), list(on), how)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner-join many skewed ``rows``, batch or stream, to a much smaller static ``lookup``.
 
-    The lookup is computed once and measured. If it is small enough it is broadcast, and ``rows``
-    stay where they are. Otherwise the join is salted, which spreads each key over many tasks.
+    The lookup is computed once and measured. Up to the session's broadcast threshold it is broadcast,
+    and ``rows`` stay where they are. Beyond it both sides are shuffled and adaptive execution splits
+    the hot keys. Streams and sessions without adaptive execution get a salted join instead.
     """
+    spark = lookup.sparkSession
     lookup = checkpoint(lookup)
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes:
-        return rows.join(F.broadcast(lookup), on)
+    size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+    if size <= broadcast_threshold(spark):
+        return rows.join(F.broadcast(lookup), list(on))
+    if not rows.isStreaming and spark.conf.get("spark.sql.adaptive.enabled") == "true":
+        return merge_join(rows, lookup, on)
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [on, "_salt"]).drop("_salt")
+    return merge_join(salted, copies, [*on, "_salt"]).drop("_salt")
 
 
 def by_group_size(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.domain import CITY_DAY
+from airshed.operators.skew import merge_join
 
 
 def stack_kinds(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -17,7 +18,7 @@ def stack_kinds(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def topped_up(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The stored rows and the fresh rows for the days that they lack: the stored row wins."""
-    return stored.unionByName(fresh.join(stored, CITY_DAY, "left_anti"))
+    return stored.unionByName(merge_join(fresh, stored, CITY_DAY, "left_anti"))
 
 
 def classify_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
@@ -28,14 +29,14 @@ def classify_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.col("_stored") == figures, "unchanged")
         .otherwise("updated")
     )
-    paired = fresh.join(stored.select(*CITY_DAY, figures.alias("_stored")), CITY_DAY, "left")
+    paired = merge_join(fresh, stored.select(*CITY_DAY, figures.alias("_stored")), CITY_DAY, "left")
     return paired.withColumn("action", action).drop("_stored")
 
 
 def annotate_merge(merged: DataFrame, changes: DataFrame) -> DataFrame:
     """A store after a merge, with each row's ``action`` and its ``day_no`` within the city."""
     return (
-        merged.join(changes.select(*CITY_DAY, "action"), CITY_DAY, "left")
+        merge_join(merged, changes.select(*CITY_DAY, "action"), CITY_DAY, "left")
         .fillna("kept", ["action"])
         .withColumn("day_no", F.row_number().over(Window.partitionBy("city").orderBy("date")))
     )

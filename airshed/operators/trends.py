@@ -1,67 +1,63 @@
 """How pollution moves with the weather: lines, confidence bands, correlations and scatter samples."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.dates import is_weekend
+from airshed.functions.dates import IS_WEEKEND
 from airshed.functions.numeric import clamp
 
 Z_95 = 1.96
 
+# Each trend with its x and y.
+RELATIONS = {
+    "pm10_wspd": ("wspd", "pm10_mean"),
+    "pm10_tavg": ("tavg", "pm10_mean"),
+    "log_pm10_wspd": ("wspd", "ln(pm10_mean)"),
+}
 
-def _moments(
-    days: DataFrame, labels: Sequence[str], pairs: Mapping[tuple[str, ...], tuple[Column, Column]]
-) -> DataFrame:
-    """Centred sums per city and labelled (x, y) pair, over the days that have both, in one pass."""
-    stacked = (
-        F.struct(*(F.lit(text).alias(name) for name, text in zip(labels, key)), x.alias("x"), y.alias("y"))
-        for key, (x, y) in pairs.items()
-    )
+MOMENTS = (
+    "count(*) AS n_days",
+    "min(x) AS x_min", "max(x) AS x_max", "avg(x) AS x_mean",
+    "min(y) AS y_min", "max(y) AS y_max", "avg(y) AS y_mean",
+    "regr_sxx(y, x) AS sxx", "regr_sxy(y, x) AS sxy", "regr_syy(y, x) AS syy",
+)
+
+
+def _moments(days: DataFrame, pairs: Sequence[tuple[str, str]], **labels: Sequence[str]) -> DataFrame:
+    """Centred sums per city and (x, y) pair, over the days that have both, in one pass.
+
+    Each keyword names an output column and lists its value for every pair.
+    """
+    stacked = ", ".join(f"struct({number} AS pair, {x} AS x, {y} AS y)" for number, (x, y) in enumerate(pairs))
     return (
-        days.select("city", F.inline(F.array(*stacked)))
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
-        .groupBy("city", *labels)
-        .agg(
-            F.count("*").alias("n_days"),
-            *(F.min(axis).alias(f"{axis}_min") for axis in "xy"),
-            *(F.max(axis).alias(f"{axis}_max") for axis in "xy"),
-            *(F.avg(axis).alias(f"{axis}_mean") for axis in "xy"),
-            F.regr_sxx("y", "x").alias("sxx"),
-            F.regr_sxy("y", "x").alias("sxy"),
-            F.regr_syy("y", "x").alias("syy"),
-        )
-        .withColumn("slope", F.when(F.col("x_min") < F.col("x_max"), F.try_divide("sxy", "sxx")))
+        days.selectExpr("city", f"inline(array({stacked}))")
+        .dropna(subset=["x", "y"])
+        .groupBy("city", "pair")
+        .agg(*map(F.expr, MOMENTS))
+        .withColumn("slope", F.expr("if(x_min < x_max, try_divide(sxy, sxx), NULL)"))
+        .withColumns({name: F.get(F.lit(list(values)), "pair") for name, values in labels.items()})
     )
 
 
 def weather_trends(days: DataFrame) -> DataFrame:
     """Each city's least-squares lines of PM10 on wind and on temperature, and of log PM10 on wind."""
-    pm10, wind = F.col("pm10_mean"), F.col("wspd")
-    relations = {
-        ("pm10_wspd",): (wind, pm10),
-        ("pm10_tavg",): (F.col("tavg"), pm10),
-        ("log_pm10_wspd",): (wind, F.log(pm10)),
-    }
-    intercept = F.col("y_mean") - F.col("slope") * F.col("x_mean")
-    return _moments(days, ["relation"], relations).select(
-        "city", "relation", "n_days", "slope", intercept.alias("intercept")
-    )
+    lines = _moments(days, list(RELATIONS.values()), relation=list(RELATIONS))
+    return lines.selectExpr("city", "relation", "n_days", "slope", "y_mean - slope * x_mean AS intercept")
 
 
 def trend_bands(
     days: DataFrame, predictors: Sequence[str] = ("wspd", "tavg"), points: int = 100
 ) -> DataFrame:
     """The 95% confidence band of each city's PM10 line, at even steps across each predictor."""
-    pairs = {(name,): (F.col(name), F.col("pm10_mean")) for name in predictors}
     n, slope, from_mean = F.col("n_days"), F.col("slope"), F.col("x") - F.col("x_mean")
     share = F.col("point_no") / (points - 1)
     residual_variance = F.greatest(F.col("syy") - slope * F.col("sxy"), F.lit(0.0)) / (n - 2)
     margin = Z_95 * F.sqrt(residual_variance * (1 / n + from_mean**2 / F.col("sxx")))
     fitted = F.col("y_mean") + slope * from_mean
     return (
-        _moments(days, ["predictor"], pairs)
+        _moments(days, [(name, "pm10_mean") for name in predictors], predictor=predictors)
         .where((n >= 3) & slope.isNotNull())
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", F.col("x_min") * (1 - share) + F.col("x_max") * share)
@@ -76,10 +72,10 @@ def weather_correlations(
     predictors: Sequence[str] = ("tavg", "prcp", "wspd", "wpgt", "pres"),
 ) -> DataFrame:
     """Pearson's coefficient per city, measure and predictor; null where either side is constant."""
-    pairs = {(y, x): (F.col(x), F.col(y)) for y in measures for x in predictors}
+    pairs = [(x, y) for y in measures for x in predictors]
     both_vary = (F.col("x_min") < F.col("x_max")) & (F.col("y_min") < F.col("y_max"))
     pearson = clamp(F.try_divide("sxy", F.sqrt("sxx") * F.sqrt("syy")), F.lit(-1.0), F.lit(1.0))
-    return _moments(days, ["measure", "predictor"], pairs).select(
+    return _moments(days, pairs, predictor=[x for x, _ in pairs], measure=[y for _, y in pairs]).select(
         "city", "measure", "predictor", "n_days", F.when(both_vary, pearson).alias("correlation")
     )
 
@@ -91,7 +87,7 @@ def scatter_sample(days: DataFrame, size: int = 100, seed: int = 0) -> DataFrame
     return (
         days.where(F.col("wspd").isNotNull() & F.col("pm10_mean").isNotNull())
         .select("city", "date", "wspd", "tavg", "prcp", "pm10_mean", "pm10_max")
-        .withColumn("is_weekend", is_weekend(F.col("date")))
+        .withColumn("is_weekend", F.expr(IS_WEEKEND))
         .withColumns({"n_days": F.count("*").over(city), "draw": draw})
         .where(F.col("draw") <= size)
         .drop("draw")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from airshed.domain import CITY_DAY, DEFAULT_AS_OF, LOOK_BACK_DAYS, READING_RADIUS_KM
 from airshed.operators import clipping, daily, percentiles, places, readings
-from airshed.operators.skew import lookup_join
 from airshed.plans import inputs
 from airshed.runtime import checkpoint, in_parallel
 from airshed.sources.csv_store import CsvStore
@@ -122,7 +121,7 @@ def daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's exact daily quartiles and 95th percentile, which spikes move less than the mean."""
     tables = Tables(spark, data_dir)
     usable = readings.usable(tables["readings"])
-    near = places.join_within(usable, inputs.centres(tables), READING_RADIUS_KM, lookup_join)
+    near = places.join_within(usable, inputs.centres(tables), READING_RADIUS_KM)
     return percentiles.exact_percentiles(near, [*CITY_DAY, "parameter"], (25, 50, 75, 95))
 
 

@@ -19,8 +19,8 @@ class Outputs:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, key: Sequence[str] = (), schema: str | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, self.path(name), key, schema)
+    def table(self, name: str, key: Sequence[str] = (), newest_by: Sequence[str] = ()) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(name), key, newest_by)
 
     def read(self, name: str, key: Sequence[str] = ()) -> DataFrame:
         return self.table(name, key).read()
@@ -44,9 +44,11 @@ class Outputs:
         steps = (partial(self.once, name, build) for name, build in builders.items())
         return dict(zip(builders, in_parallel(self.spark, *steps)))
 
-    def working_copy(self, name: str, original: DataFrame, key: Sequence[str]) -> VersionedTable:
+    def working_copy(
+        self, name: str, original: DataFrame, key: Sequence[str], newest_by: Sequence[str] = ()
+    ) -> VersionedTable:
         """A table that starts as a copy of ``original`` and keeps the changes of earlier runs."""
-        table = self.table(name, key, original.schema.toDDL())
+        table = self.table(name, key, newest_by)
         if not table.exists():
             table.replace(original)
         return table

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airshed.runtime import checkpoint
+from airshed.runtime import broadcast_threshold, checkpoint
 from airshed.sources.folders import glob
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+BYTES_PER_KEY = 256
 
 
 def _version_numbers(spark: SparkSession, pattern: str) -> list[int]:
@@ -40,15 +41,22 @@ class VersionedTable:
     """A table in which the newest version that mentions a key gives all rows of that key.
 
     With the key ``[city, date]`` an upsert replaces days; with ``[city]`` it replaces whole cities.
+    For feeds that arrive out of order, ``newest_by`` names columns whose greatest values win first.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        newest_by: Sequence[str] = (),
+        schema: StructType | str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._schema: StructType | str | None = schema
+        self.newest_by = list(newest_by)
+        self._schema = schema
 
     def exists(self) -> bool:
         return bool(finished_versions(self.spark, f"{self.path}/full"))
@@ -74,11 +82,15 @@ class VersionedTable:
         patch_schema = StructType(list(full.schema)).add("_gone", "boolean").add("version", "long")
         patch_reader = self.spark.read.schema(patch_schema).option("basePath", f"{self.path}/patch")
         patches = patch_reader.parquet(*patch_folders)
-        untouched = full.join(patches, self.key, "left_anti")
-        if len(patch_folders) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
-            patches = patches.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return untouched.select(full.columns).union(patches.where("NOT _gone").select(full.columns))
+        originals = full.selectExpr("*", "false AS _gone", "0L AS version")
+        if broadcast_threshold(self.spark) < patches.count() * BYTES_PER_KEY:
+            return self._winners(originals.union(patches))
+
+        # Few keys have changed, so the bulk of the table is passed through without a shuffle.
+        keys = F.broadcast(patches.select(self.key))
+        if self.newest_by:
+            patches = patches.unionByName(originals.join(keys, self.key, "left_semi"))
+        return self._winners(patches).unionByName(full.join(keys, self.key, "left_anti"))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **options) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written. ``options`` go to the writer."""
@@ -103,7 +115,7 @@ class VersionedTable:
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key the table lacks, and return them. Without any, nothing is written."""
-        missing = checkpoint(rows.join(self.read(), self.key, "left_anti"))
+        missing = checkpoint(rows.join(self.read().hint("merge"), self.key, "left_anti"))
         if not missing.isEmpty():
             self.upsert(missing)
         return missing
@@ -113,6 +125,11 @@ class VersionedTable:
         if len(self.live_folders()) - 1 > max_patches:
             self.replace(self.read())
 
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, [*self.newest_by, "version"]))
+        ranked = rows.withColumn("_age", F.rank().over(newest_first))
+        return ranked.where("_age = 1 AND NOT _gone").drop("_age", "_gone", "version")
+
     def _require_key(self) -> None:
         if not self.key:
             raise ValueError(f"Open {self.path} with its key to write or read patches.")

@@ -9,6 +9,7 @@ from airshed.sources.outputs import Outputs
 from airshed.sources.tables import SCHEMAS, Tables
 
 MAX_FILES_PER_BATCH = 10_000
+MAX_ROWS_PER_DELIVERY = 125_000
 
 
 def read_stream(tables: Tables, name: str, outputs: Outputs, batches: int) -> DataFrame:
@@ -21,11 +22,11 @@ def read_stream(tables: Tables, name: str, outputs: Outputs, batches: int) -> Da
     if not is_folder(tables.spark, folder):
         deliveries = outputs.table(f"deliveries/{name}")
         if not deliveries.exists():
-            rows_per_file = max(1, math.ceil(tables[name].count() / batches))
+            rows_per_file = min(math.ceil(tables[name].count() / batches), MAX_ROWS_PER_DELIVERY)
             deliveries.replace(tables[name], maxRecordsPerFile=rows_per_file)
         folder = deliveries.live_folders()[0]
     n_files = len(tables.spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
-    files_per_batch = min(max(1, round(n_files / batches)), MAX_FILES_PER_BATCH)
+    files_per_batch = min(max(1, math.ceil(n_files / batches)), MAX_FILES_PER_BATCH)
     reader = tables.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a file that is a week older than the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(folder)

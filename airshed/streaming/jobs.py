@@ -12,7 +12,6 @@ from airshed.domain import CITY_DAY
 from airshed.models import forecast, per_city
 from airshed.models.features import LABEL, WIND_FEATURES
 from airshed.operators import daily, readings
-from airshed.operators.skew import lookup_join
 from airshed.plans import inputs
 from airshed.sources.outputs import Outputs
 from airshed.sources.tables import Tables
@@ -36,10 +35,14 @@ def stream_daily_pollution(
 def stream_latest_readings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
-    """Keep the last value received per station, parameter and time in ``current_readings``."""
+    """Keep the last value received per station, parameter and time in ``current_readings``.
+
+    State would be as large as the feed, so there is none: the table itself lets the last one win.
+    """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    latest = readings.latest_values(read_stream(tables, "readings", outputs, batches))
-    return keep_current(outputs.table("current_readings", ["station_id", "parameter", "ts_utc"]), latest)
+    table = outputs.table("current_readings", ["station_id", "parameter", "ts_utc"], newest_by=["received_at", "value"])
+    feed = read_stream(tables, "readings", outputs, batches)
+    return keep_current(table, feed, apply=lambda batch: table.upsert(readings.latest_values(batch)))
 
 
 def stream_weather_upsert(
@@ -49,7 +52,8 @@ def stream_weather_upsert(
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     stored = tables.store("weather").withColumn("issued_at", F.lit(None).cast("timestamp"))
     issues = daily.weather_issues(read_stream(tables, "weather_feed", outputs, batches))
-    return keep_current(outputs.working_copy("live_weather", stored, CITY_DAY), daily.latest_issue(issues))
+    table = outputs.working_copy("live_weather", stored, CITY_DAY, newest_by=["issued_at"])
+    return keep_current(table, issues, apply=lambda batch: table.upsert(daily.latest_issue(batch)))
 
 
 def stream_pollution_weather_join(
@@ -97,7 +101,7 @@ def stream_forecast_alerts(
     key = [*CITY_DAY, "issued_at"]
     arriving = forecast.wind_forecasts(read_stream(tables, "weather_feed", outputs, batches))
     distinct = arriving.select(*key, "wspd").dropDuplicates(key)
-    scored = per_city.with_probability(distinct, per_city.from_coefficients(saved), lookup_join)
+    scored = per_city.with_probability(distinct, per_city.from_coefficients(saved))
     return keep_current(outputs.table("scored_forecasts", key), scored.drop("wspd"), mode="append")
 
 

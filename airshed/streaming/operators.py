@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.domain import CITY_DAY, PARTICULATES, WEATHER_MEASURES
 from airshed.functions.air_quality import is_dangerous, value_of
+from airshed.runtime import task_count
 
 SECONDS_PER_HOUR = 3_600
 HOURS_PER_DAY = 24
@@ -80,7 +81,7 @@ def dangerous_windows(hours: DataFrame, days: DataFrame) -> DataFrame:
     return (
         _by_window_day(hours)
         .join(days, ["city", "window_day"], "left_semi")
-        .repartition("city", "window_day")
+        .repartition(task_count(hours.sparkSession), "city", "window_day")
         .withColumn("last_hour", F.explode(last_hours))
         .groupBy("city", "window_day", window_end.alias("window_end"))
         .agg(
