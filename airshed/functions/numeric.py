@@ -44,8 +44,8 @@ def varies(number: Column) -> Column:
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number, or null. Stricter than a cast, which accepts ``NaN`` and ``1d``."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < math.inf), number)
+    number = F.when(text.rlike(DECIMAL_PATTERN), text).cast("double")
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def decimal_text(number: Column) -> Column:

@@ -55,9 +55,10 @@ def air_quality_report(
     cities = tables["cities"]
 
     days = report.once("panel", lambda: _refreshed_panel(tables, outputs))
-    training = per_city.by_city(training_days(days, settle=True), WIND_FEATURES, LABEL)
+    training = training_days(days, settle=True)
+    labelled = per_city.by_city(training, WIND_FEATURES, LABEL)
     explored = report.all_once(
-        coefficients=lambda: per_city.to_coefficients(per_city.fit_classifiers(training)),
+        coefficients=lambda: per_city.to_coefficients(per_city.fit_classifiers(labelled)),
         monthly_profile=lambda: calendar_profile(days, "month"),
         weekend_profile=lambda: calendar_profile(days, "is_weekend"),
         weather_trends=lambda: trends.weather_trends(days),
@@ -69,7 +70,7 @@ def air_quality_report(
     models = per_city.from_coefficients(explored["coefficients"])
     coming = forecast.coming_weather(tables["weather_feed"], as_of).select(*CITY_DAY, "wspd")
     applied = report.all_once(
-        roc_points=lambda: evaluation.roc_curves(per_city.with_probability(training, models)),
+        roc_points=lambda: evaluation.roc_curves(per_city.with_probability(labelled, models)),
         alerts=lambda: forecast.alerts(coming, models),
     )
     return report.once(

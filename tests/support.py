@@ -1,8 +1,10 @@
 """Helpers for comparing results and for looking at what a job wrote."""
 
+import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -11,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.sources.tables import SCHEMAS
+from airshed.sources.versioned import VersionedTable
 from airshed.statements import statement
 
 
@@ -87,3 +90,23 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def stopping(table_name: str, at_write: int = 1, after_writing: bool = False) -> Iterator[None]:
+    """Stop a job just before, or just after, one of its writes to a table."""
+    write, count = VersionedTable._write, itertools.count(1)
+
+    def write_or_stop(table, *args, **options):
+        stops = table.path.endswith(table_name) and next(count) == at_write
+        written = write(table, *args, **options) if after_writing or not stops else None
+        if stops:
+            raise Stopped(table_name)
+        return written
+
+    with mock.patch.object(VersionedTable, "_write", write_or_stop):
+        yield
