@@ -24,11 +24,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output-dir", help="where to keep the job's tables and results/<job>")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in COMMON_PARAMETERS:
+                required = parameter.default is parameter.empty
                 command.add_argument(
                     f"--{parameter.name.replace('_', '-')}",
                     type=OPTION_TYPES.get(parameter.annotation, str),
+                    required=required,
                     default=parameter.default,
-                    help="default: %(default)s",
+                    help=None if required else "default: %(default)s",
                 )
     return parser
 

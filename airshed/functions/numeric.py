@@ -37,6 +37,11 @@ def settled(mean: Column) -> Column:
     return F.round(mean, 6)
 
 
+def sigmoid(log_odds: Column) -> Column:
+    """The probability that has these log odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def varies(number: Column) -> Column:
     """Aggregate: whether there are at least two distinct values."""
     return F.min(number) < F.max(number)

@@ -1,10 +1,11 @@
-"""Rating classifiers from scored days: rows with ``city``, ``is_pollution`` and ``prob``."""
+"""Rating the models. Scored days are rows with ``city``, ``is_pollution`` and ``prob``."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.functions.numeric import varies
 from airshed.models.features import LABEL, WIND_FEATURES
 from airshed.models.per_city import fit_classifiers, with_probability
 from airshed.operators.skew import running_totals
@@ -29,12 +30,12 @@ def _thresholds(scored: DataFrame, *per: str) -> DataFrame:
     )
 
 
-def _city_thresholds(scored: DataFrame) -> DataFrame:
+def _city_thresholds(scored: DataFrame, *carried: str) -> DataFrame:
     """Class counts per city and distinct probability, with running and overall totals."""
     city = Window.partitionBy("city")
     so_far = city.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return _thresholds(scored, "city").withColumns(
+    return _thresholds(scored, "city", *carried).withColumns(
         {
             "points_so_far": F.count("*").over(so_far),
             **{f"{name}_so_far": F.sum(name).over(so_far) for name in CLASSES},
@@ -79,14 +80,17 @@ def area_under_curves(points: DataFrame) -> DataFrame:
     return points.groupBy("city").agg(auc.alias("auc"))
 
 
-def ratings(scored: DataFrame) -> DataFrame:
-    """Each city's class counts, ``brier`` score and ``auc``, which is null without both classes."""
+def ratings(scored: DataFrame, *carried: str) -> DataFrame:
+    """Each city's class counts, ``brier`` score and ``auc``, which is null without both classes.
+
+    ``carried`` names columns to keep that have one value per city.
+    """
     positives, negatives, prob = F.col("positives"), F.col("negatives"), F.col("threshold")
     ordered_pairs = F.sum(negatives * (F.col("positives_so_far") - positives / 2))
     squared_error = F.sum(positives * (1 - prob) ** 2 + negatives * prob**2)
     return (
-        _city_thresholds(scored)
-        .groupBy("city")
+        _city_thresholds(scored, *carried)
+        .groupBy("city", *carried)
         .agg(
             *(F.sum(name).alias(name) for name in CLASSES),
             (squared_error / F.sum(positives + negatives)).alias("brier"),
@@ -95,15 +99,54 @@ def ratings(scored: DataFrame) -> DataFrame:
     )
 
 
+def best_thresholds(scored: DataFrame) -> DataFrame:
+    """Per city, the alert threshold at which hit rate most exceeds false alarm rate; the highest if tied."""
+    gain = F.expr("positives_so_far * negatives_total - negatives_so_far * positives_total")
+    best_first = Window.partitionBy("city").orderBy(gain.desc(), F.desc("threshold"))
+    return (
+        _city_thresholds(scored)
+        .withColumn("place", F.row_number().over(best_first))
+        .where("place = 1")
+        .selectExpr(
+            "city",
+            "threshold",
+            "positives_so_far AS hits",
+            "positives_total - positives_so_far AS misses",
+            "negatives_so_far AS false_alarms",
+            "negatives_total - negatives_so_far AS quiet_days",
+        )
+    )
+
+
+def calibration(scored: DataFrame, bins: int = 10) -> DataFrame:
+    """The mean probability beside the share of dangerous days, in equal bins of probability."""
+    bin_no = F.least(F.floor(F.col("prob") * bins), F.lit(bins - 1)).cast("int")
+    return scored.groupBy(bin_no.alias("bin_no")).agg(
+        F.count("*").alias("n_days"), F.avg("prob").alias("mean_prob"), F.avg(LABEL).alias("dangerous_share")
+    )
+
+
+def fit_quality(residuals: DataFrame) -> DataFrame:
+    """Per city, the log-linear model's R² on the log scale and its errors in µg/m³."""
+    observed = F.log("pm10_mean")
+    unexplained = F.try_divide(F.avg((observed - F.log("fitted")) ** 2), F.var_pop(observed))
+    return residuals.groupBy("city").agg(
+        F.count("*").alias("n_days"),
+        F.when(varies(observed), 1 - unexplained).alias("r_squared"),
+        F.avg("residual").alias("bias"),
+        F.sqrt(F.avg(F.col("residual") ** 2)).alias("rmse"),
+    )
+
+
 def holdout_ratings(
     training: DataFrame, features: Sequence[str] = WIND_FEATURES, train_percent: int = 80
 ) -> DataFrame:
     """Fit each city on its earliest days and rate it on the rest, which the fit has not seen."""
     in_order = Window.partitionBy("city").orderBy("date")
     n_days = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    split = training.withColumn("trains", F.row_number().over(in_order) * 100 <= n_days * train_percent)
-    models = fit_classifiers(split.where("trains"), features)
-    n_train = split.groupBy("city").agg(F.count_if("trains").alias("n_train"))
-    n_test = (F.col("positives") + F.col("negatives")).alias("n_test")
-    rated = ratings(with_probability(split.where("NOT trains"), models))
-    return rated.join(n_train, "city").select("city", "n_train", n_test, "brier", "auc")
+    split = training.withColumns(
+        {"day_no": F.row_number().over(in_order), "n_train": F.floor(n_days * train_percent / 100)}
+    )
+    models = fit_classifiers(split.where("day_no <= n_train"), features)
+    rated = ratings(with_probability(split.where("day_no > n_train"), models), "n_train")
+    return rated.selectExpr("city", "n_train", "positives + negatives AS n_test", "brier", "auc")

@@ -1,15 +1,18 @@
 """Warnings from forecast weather, and how well earlier warnings held."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.domain import CITY_DAY, FORECAST_DAYS
 from airshed.functions.air_quality import is_dangerous
+from airshed.functions.numeric import sigmoid
 from airshed.models.evaluation import brier_score
 from airshed.models.features import LABEL
-from airshed.models.per_city import with_probability
+from airshed.models.per_city import linear_predictor, with_probability
+from airshed.models.pooled import margin
 from airshed.operators.daily import daily_weather, latest_issue, weather_issues
 
 # The alert sentence: date, percentage and city.
@@ -34,6 +37,40 @@ def alerts(weather: DataFrame, models: DataFrame) -> DataFrame:
     return with_probability(weather, models).dropna(subset="prob").withColumn("message", message)
 
 
+def with_fallback(weather: DataFrame, models: DataFrame, pooled_weights: Mapping[str, float]) -> DataFrame:
+    """Add ``prob`` from the city's own ``model`` or, where it has none, from the pooled one."""
+    has_own = F.col("weights").isNotNull()
+    log_odds = F.when(has_own, linear_predictor(models)).otherwise(margin(pooled_weights))
+    model = F.when(has_own, "city").otherwise("pooled")
+    return (
+        weather.join(models, "city", "left")
+        .select(*weather.columns, model.alias("model"), sigmoid(log_odds).alias("prob"))
+        .dropna(subset="prob")
+    )
+
+
+def expected_levels(weather: DataFrame, models: DataFrame) -> DataFrame:
+    """``pm10_forecast`` from the log-linear models, for the days on which they have all their inputs."""
+    level = F.exp(linear_predictor(models)).alias("pm10_forecast")
+    return weather.join(models, "city").select(*CITY_DAY, level).dropna()
+
+
+def forecast_errors(feed: DataFrame, measures: Sequence[str] = ("wspd", "wpgt", "tavg", "prcp")) -> DataFrame:
+    """Per city, lead time and measure, how far the last forecast lay from the last observation."""
+    issues = weather_issues(feed).where(F.col("lead_days") <= FORECAST_DAYS)
+    latest = latest_issue(issues.withColumn("lead_days", F.greatest("lead_days", F.lit(0))), "lead_days")
+    same_day, is_observation = Window.partitionBy(CITY_DAY), F.col("lead_days") == 0
+    errors = {name: F.col(name) - F.max(F.when(is_observation, F.col(name))).over(same_day) for name in measures}
+    return (
+        latest.withColumns(errors)
+        .where(~is_observation)
+        .unpivot(["city", "lead_days"], list(measures), "measure", "error")
+        .dropna()
+        .groupBy("city", "lead_days", "measure")
+        .agg(F.count("*").alias("n_days"), F.avg("error").alias("bias"), F.avg(F.abs("error")).alias("mean_abs_error"))
+    )
+
+
 def backtest(feed: DataFrame, measured: DataFrame, models: DataFrame) -> DataFrame:
     """Per city and lead time, the warnings of past forecasts against the pollution then measured."""
     outcomes = measured.select(*CITY_DAY, is_dangerous(settle=True).cast("int").alias(LABEL))

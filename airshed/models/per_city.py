@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.domain import CITY_DAY
-from airshed.functions.numeric import is_finite
+from airshed.functions.numeric import is_finite, sigmoid
 from airshed.models import solvers
 from airshed.models.features import (
     CALENDAR_FEATURES,
@@ -127,7 +127,7 @@ def with_probability(days: DataFrame, models: DataFrame) -> DataFrame:
     """The days of the modelled cities with ``prob``, the probability of dangerous pollution."""
     weights = models.select("city", "weights")
     joined = lookup_join(days, weights, ["city"]) if days.isStreaming else days.join(weights, "city")
-    return joined.withColumn("prob", 1 / (1 + F.exp(-linear_predictor(models)))).drop("weights")
+    return joined.withColumn("prob", sigmoid(linear_predictor(models))).drop("weights")
 
 
 def residuals(training: DataFrame, models: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def count_examples(training: DataFrame, label: str = LABEL) -> Examples:
     return Examples(rows, {row.label: row.days for row in sorted(labels)})
 
 
-def _vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def _vectors(rows: DataFrame, features: Sequence[str] = WIND_FEATURES) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
 
 
@@ -69,41 +69,38 @@ def coefficient_table(spark: SparkSession, weights: Mapping[str, float], **count
 
 def margin(weights: Mapping[str, float]) -> Column:
     """The intercept plus each named weight times its feature; null without weights."""
-    terms = (f"{weight!r}D * {1 if name == 'intercept' else feature_sql(name)}" for name, weight in weights.items())
+    factors = {name: "1" if name == "intercept" else feature_sql(name) for name in weights}
+    terms = (f"double('{weight!r}') * {factors[name]}" for name, weight in weights.items())
     return F.expr(" + ".join(terms) or "double(NULL)")
 
 
-def fit_logistic(training: DataFrame) -> DataFrame:
-    """The coefficients of one L2-penalised logistic model; none unless both labels occur."""
-    examples, weights = count_examples(training), {}
-    if len(examples.days_by_label) == 2:
-        estimator = LogisticRegression(maxIter=1_000, tol=1e-12, **_ridge(examples))
-        model = estimator.fit(_vectors(examples.rows, WIND_FEATURES))
-        weights = _named(model.intercept, model.coefficients.toArray())
-    return coefficient_table(training.sparkSession, weights, n_days=examples.n_days)
+def fit_logistic(examples: Examples) -> dict[str, float]:
+    """The named weights of one L2-penalised logistic model; none unless both labels occur."""
+    if len(examples.days_by_label) < 2:
+        return {}
+    model = LogisticRegression(maxIter=1_000, tol=1e-12, **_ridge(examples)).fit(_vectors(examples.rows))
+    return _named(model.intercept, model.coefficients.toArray())
 
 
-def fit_svm(training: DataFrame) -> DataFrame:
-    """The coefficients of a linear SVM whose classes weigh the same; none unless both occur.
+def fit_svm(examples: Examples) -> dict[str, float]:
+    """The named weights of a linear SVM whose classes weigh the same; none unless both occur.
 
     The hinge loss has corners, at which the order of a sum across tasks can steer the optimiser.
     Speeds are therefore taken to four significant digits, finer than they are measured. That
     bounds the examples whatever the number of days, and they are summed in one fixed order.
     """
-    examples, weights = count_examples(training), {}
-    if len(examples.days_by_label) == 2:
-        speed = F.format_string("%.3e", "wspd").cast("double").alias("wspd")
-        safe, dangerous = examples.days_by_label.values()
-        class_weight = examples.n_days / (2 * F.when(F.col("label") == 1, float(dangerous)).otherwise(safe))
-        balanced = (
-            examples.rows.groupBy(speed, *CALENDAR_FEATURES, "label")
-            .agg((F.sum("count") * class_weight).alias("count"))
-            .repartition(1)
-            .sortWithinPartitions(*WIND_FEATURES, "label")
-        )
-        model = LinearSVC(maxIter=300, tol=1e-7, **_ridge(examples)).fit(_vectors(balanced, WIND_FEATURES))
-        weights = _named(model.intercept, model.coefficients.toArray())
-    return coefficient_table(training.sparkSession, weights, n_days=examples.n_days)
+    if len(examples.days_by_label) < 2:
+        return {}
+    speed = F.format_string("%.3e", "wspd").cast("double").alias("wspd")
+    class_weights = F.lit([examples.n_days / (2 * days) for days in examples.days_by_label.values()])
+    balanced = (
+        examples.rows.groupBy(speed, *CALENDAR_FEATURES, "label")
+        .agg((F.sum("count") * class_weights[F.col("label")]).alias("count"))
+        .repartition(1)
+        .sortWithinPartitions(*WIND_FEATURES, "label")
+    )
+    model = LinearSVC(maxIter=300, tol=1e-7, **_ridge(examples)).fit(_vectors(balanced))
+    return _named(model.intercept, model.coefficients.toArray())
 
 
 def with_band_probabilities(training: DataFrame) -> DataFrame:
@@ -114,7 +111,7 @@ def with_band_probabilities(training: DataFrame) -> DataFrame:
     if len(bands) > 1:
         numbered = examples.rows.withColumn("label", F.array_position(F.lit(bands), F.col("label")) - 1)
         estimator = LogisticRegression(family="multinomial", maxIter=1_000, tol=1e-10, **_ridge(examples))
-        model = estimator.fit(_vectors(numbered, WIND_FEATURES))
+        model = estimator.fit(_vectors(numbered))
         fits = zip(bands, model.interceptVector.toArray(), model.coefficientMatrix.toArray())
         margins = {band: margin(_named(intercept, slopes)) for band, intercept, slopes in fits}
 

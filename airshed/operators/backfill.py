@@ -5,14 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.places import clamp_to_availability
 from airshed.operators.ranges import days_in_ranges, split_into_chunks
 
 
 def plan_chunks(availability: DataFrame, start: date, end: date) -> DataFrame:
     """Each city's chunks from ``start``, or from its first available day if later, through ``end``."""
-    whole = availability.select("city", F.lit(start).alias("first_day"), F.lit(end).alias("last_day"))
-    return split_into_chunks(clamp_to_availability(whole, availability))
+    first_day = F.greatest(F.lit(start), F.col("first_available").cast("date")).alias("first_day")
+    return split_into_chunks(availability.select("city", first_day, F.lit(end).alias("last_day")))
 
 
 def days_of_chunks(chunks: DataFrame, days: DataFrame) -> DataFrame:

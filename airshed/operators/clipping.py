@@ -10,11 +10,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.numeric import clamp
-from airshed.operators.skew import MAX_GROUP_ROWS, by_group_size, lookup_join
+from airshed.operators.skew import MAX_GROUP_ROWS, lookup_join, summarise_values
 from airshed.runtime import checkpoint
 
 SERIES = ["station_id", "parameter"]
@@ -34,13 +34,8 @@ def clip_series(
     """Per station and parameter, what is left of usable readings once clipping has settled."""
     if sigmas < 1:
         raise ValueError("sigmas must be at least 1, or a pass could remove every value.")
-    return by_group_size(
-        readings.select(*SERIES, "value"),
-        SERIES,
-        small=partial(_clip_in_one_task, sigmas=sigmas),
-        large=partial(_clip_across_tasks, sigmas=sigmas),
-        max_group_rows=max_group_rows,
-    )
+    small, large = (partial(way, sigmas=sigmas) for way in (_clip_in_one_task, _clip_across_tasks))
+    return summarise_values(readings, SERIES, small, large, max_group_rows)
 
 
 def mark_kept(readings: DataFrame, summary: DataFrame) -> DataFrame:
@@ -53,32 +48,38 @@ def mark_kept(readings: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
-def _clip_in_one_task(readings: DataFrame, sigmas: float) -> DataFrame:
-    def clip(values: np.ndarray) -> tuple:
-        kept = np.sort(values)
+def _clip_in_one_task(counts: DataFrame, sigmas: float) -> DataFrame:
+    def clip(values: np.ndarray, weights: np.ndarray) -> tuple:
+        order, n_readings = np.argsort(values), weights.sum()
+        values, weights = values[order], weights[order]
         for passes in itertools.count():
-            if kept[0] == kept[-1]:
-                break
-            inside = np.abs(kept - kept.mean()) <= sigmas * kept.std(ddof=1)
-            if inside.all() or not inside.any():
-                break
-            kept = kept[inside]
-        return len(values), len(kept), passes, kept.mean().clip(kept[0], kept[-1]), kept[0], kept[-1]
+            n_kept = weights.sum()
+            mean = min(max(values @ weights / n_kept, values[0]), values[-1])
+            squares = (values - mean) ** 2
+            far = squares * (n_kept - 1) > sigmas**2 * (squares @ weights)
+            if not far.any():
+                return n_readings, n_kept, passes, mean, values[0], values[-1]
+            values, weights = values[~far], weights[~far]
 
     @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in SUMMARY.items()))
-    def clip_each(series: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, series), columns=list(SUMMARY))
+    def clip_each(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(clip, values, weights), columns=list(SUMMARY))
 
-    gathered = readings.groupBy(SERIES).agg(F.collect_list("value").alias("values"))
-    return gathered.select(*SERIES, clip_each("values").alias("summary")).select(*SERIES, "summary.*")
+    return (
+        counts.groupBy(SERIES)
+        .agg(F.collect_list(F.struct("value", "count")).alias("series"))
+        .select(*SERIES, clip_each("series.value", "series.count").alias("summary"))
+        .select(*SERIES, "summary.*")
+    )
 
 
-def _clip_across_tasks(readings: DataFrame, sigmas: float) -> DataFrame:
-    """Each pass aggregates the counted distinct values of the series that have not yet settled."""
-    counts = checkpoint(readings.groupBy(*SERIES, "value").count())
+def _clip_across_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
+    """Each pass is one aggregate over the values of the series that have not yet settled."""
+    counts = checkpoint(counts)
     value, mean, reach = F.col("value"), F.col("kept_mean"), sigmas * F.col("deviation")
     furthest = F.greatest(F.col("kept_max") - mean, mean - F.col("kept_min"))
     has_outlier = F.coalesce(furthest > reach, F.lit(False))
+    stays = value.between(F.col("kept_min"), F.col("kept_max")) & (F.abs(value - mean) <= reach)
 
     remaining, finished = counts, []
     for passes in itertools.count():
@@ -87,23 +88,32 @@ def _clip_across_tasks(readings: DataFrame, sigmas: float) -> DataFrame:
         unsettled = moments.where(has_outlier)
         if unsettled.isEmpty():
             break
-        remaining = (
-            counts.join(unsettled, SERIES)
-            .where(value.between(F.col("kept_min"), F.col("kept_max")) & (F.abs(value - mean) <= reach))
-            .select(*SERIES, "value", "count")
-        )
+        remaining = lookup_join(counts, unsettled, SERIES).where(stays).select(counts.columns)
     totals = counts.groupBy(SERIES).agg(F.sum("count").alias("n_readings"))
     return reduce(DataFrame.unionByName, finished).join(totals, SERIES).select(*SERIES, *SUMMARY)
 
 
 def _moments(counts: DataFrame) -> DataFrame:
-    """The mean first and then the deviations from it, which keeps the digits that squares lose."""
-    value, count = F.col("value"), F.col("count")
-    level = counts.groupBy(SERIES).agg(
-        F.sum(count).alias("n_kept"),
-        clamp(F.sum(value * count) / F.sum(count), F.min(value), F.max(value)).alias("kept_mean"),
-        F.min(value).alias("kept_min"),
-        F.max(value).alias("kept_max"),
+    """Spark's stable variance takes no weights, so values of equal count are summarised, then merged."""
+    series = Window.partitionBy(SERIES)
+    n, mean = F.col("n"), F.col("mean")
+    overall = F.sum(n * mean).over(series) / F.sum(n).over(series)
+    squares = F.sum(n * (F.col("variance") + (mean - F.col("kept_mean")) ** 2))
+    return (
+        counts.groupBy(*SERIES, "count")
+        .agg(
+            F.sum("count").alias("n"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
+        .withColumn("kept_mean", clamp(overall, F.min("low").over(series), F.max("high").over(series)))
+        .groupBy(*SERIES, "kept_mean")
+        .agg(
+            F.sum(n).alias("n_kept"),
+            F.min("low").alias("kept_min"),
+            F.max("high").alias("kept_max"),
+            F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("deviation"),
+        )
     )
-    variance = F.try_divide(F.sum(count * (value - F.col("kept_mean")) ** 2), F.col("n_kept") - 1)
-    return counts.join(level, SERIES).groupBy(level.columns).agg(F.sqrt(variance).alias("deviation"))

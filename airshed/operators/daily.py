@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.domain import CITY_DAY, PARTICULATES, POLLUTION_MEASURES, READING_RADIUS_KM, WEATHER_MEASURES
-from airshed.functions.air_quality import value_of
 from airshed.functions.dates import utc_day
 from airshed.functions.numeric import clamp, nan_to_null
 from airshed.operators.places import join_within

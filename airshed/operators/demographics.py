@@ -49,9 +49,9 @@ def newest_by_city(figures: DataFrame, cities: DataFrame, metric: str, years: in
     )
 
 
-def gdp_by_city(country_sheets: DataFrame, cities: DataFrame) -> DataFrame:
-    """The newest three years of GDP per head of each city's country."""
-    return newest_by_city(country_figures(country_sheets, "gdp_per_head"), cities, "gdp_per_head")
+def country_metric_by_city(country_sheets: DataFrame, cities: DataFrame, metric: str) -> DataFrame:
+    """The newest three years of ``gdp_per_head`` or ``density`` of each city's country."""
+    return newest_by_city(country_figures(country_sheets, metric), cities, metric)
 
 
 def population_by_city(population_sheets: DataFrame, cities: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """Pollution around events such as a cup final or a lockdown."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.dates import with_calendar
 from airshed.functions.numeric import varies
 from airshed.operators.ranges import days_in_ranges, mark_days_in_ranges
 
+STRICTLY_INSIDE = "first_day < date AND date < last_day"
+DAYS_IN_52_WEEKS = 364
+
 
 def _event_days(events: DataFrame, days: DataFrame) -> DataFrame:
     """Each event with its city's days from ``date_from`` to ``date_to``, both included."""
@@ -24,7 +27,7 @@ def event_series(events: DataFrame, days: DataFrame) -> DataFrame:
     """Each event's daily PM10 strictly between its bounds, with the days since the event."""
     return (
         _event_days(events, days)
-        .where((F.col("first_day") < F.col("date")) & (F.col("date") < F.col("last_day")))
+        .where(STRICTLY_INSIDE)
         .select("event_id", "city", "date", "pm10_mean", "day_offset")
         .withColumn("is_event_day", F.col("day_offset").eqNullSafe(0))
     )
@@ -52,6 +55,25 @@ def event_effects(events: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
+def seasonal_event_effects(events: DataFrame, days: DataFrame) -> DataFrame:
+    """Each event's ``change`` less the change over the same weekdays a year earlier, as ``net_change``."""
+    levels = days.select("city", "date", "pm10_mean", F.explode(F.lit([0, DAYS_IN_52_WEEKS])).alias("shift"))
+    aligned = levels.withColumn("date", F.date_add("date", "shift"))
+
+    def change(shift: int) -> Column:
+        level, after = F.when(F.col("shift") == shift, F.col("pm10_mean")), F.col("day_offset") >= 0
+        return F.avg(F.when(after, level)) - F.avg(F.when(~after, level))
+
+    return (
+        _event_days(events, aligned)
+        .where(STRICTLY_INSIDE)
+        .groupBy("event_id", "city")
+        .agg(change(0).alias("change"), change(DAYS_IN_52_WEEKS).alias("change_year_before"))
+        .dropna(subset="change")
+        .withColumn("net_change", F.col("change") - F.col("change_year_before"))
+    )
+
+
 def study_days(events: DataFrame, days: DataFrame) -> DataFrame:
     """Each event's joined days with a PM10 mean, ends included, with calendar columns and log PM10."""
     measured = _event_days(events, days.where(F.col("pm10_mean").isNotNull()))

@@ -7,46 +7,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.numeric import clamp
-from airshed.operators.skew import MAX_GROUP_ROWS, by_group_size, running_totals
+from airshed.operators.skew import MAX_GROUP_ROWS, running_totals, summarise_values
 
 
 def exact_percentiles(
-    readings: DataFrame,
-    keys: Sequence[str],
-    percents: Sequence[int],
-    max_group_rows: int = MAX_GROUP_ROWS,
+    readings: DataFrame, keys: Sequence[str], percents: Sequence[int], max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """Percentiles interpolated linearly between neighbours, for groups of any size."""
-    return by_group_size(
-        readings.select(*keys, "value"),
-        keys,
-        small=partial(_in_one_task, keys=keys, percents=percents),
-        large=partial(_by_distributed_rank, keys=keys, percents=percents),
-        max_group_rows=max_group_rows,
-    )
+    small = partial(_in_one_task, keys=keys, percents=sorted(percents))
+    large = partial(_by_distributed_rank, keys=keys, percents=sorted(percents))
+    return summarise_values(readings, keys, small, large, max_group_rows)
 
 
 def approximate_percentiles(
     readings: DataFrame, keys: Sequence[str], percents: Sequence[int], rank_error: float = 0.001
 ) -> DataFrame:
     """Percentiles from mergeable summaries. Each is a value within ``rank_error`` of its rank."""
-    shares = [percent / 100 for percent in percents]
-    return _spread(readings, keys, percents, F.percentile_approx("value", shares, round(1 / rank_error)))
+    found = F.percentile_approx("value", [percent / 100 for percent in percents], round(1 / rank_error))
+    return _one_column_each(readings.groupBy(*keys).agg(F.count("*"), found), keys, percents)
 
 
-def _spread(readings: DataFrame, keys: Sequence[str], percents: Sequence[int], found: Column) -> DataFrame:
-    summary = readings.groupBy(*keys).agg(F.count("*").alias("n_readings"), found.alias("found"))
-    columns = (F.col("found")[index].alias(f"p{percent}") for index, percent in enumerate(percents))
-    return summary.select(*keys, "n_readings", *columns)
+def _one_column_each(summary: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    columns = (f"found[{index}] AS p{percent}" for index, percent in enumerate(percents))
+    return summary.toDF(*keys, "n_readings", "found").selectExpr(*keys, "n_readings", *columns)
 
 
-def _in_one_task(readings: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    return _spread(readings, keys, percents, F.percentile("value", [percent / 100 for percent in percents]))
+def _in_one_task(counts: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+    found = F.percentile("value", [percent / 100 for percent in percents], F.col("count"))
+    return _one_column_each(counts.groupBy(*keys).agg(F.sum("count"), F.sort_array(found)), keys, percents)
 
 
-def _by_distributed_rank(readings: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
+def _by_distributed_rank(counts: DataFrame, keys: Sequence[str], percents: Sequence[int]) -> DataFrame:
     """Rank the distinct values across the cluster, and pick those that cover the wanted positions."""
-    counts = readings.groupBy(*keys, "value").count()
     ranked = running_totals(counts, keys, F.col("value"), {"n": F.col("count")})
 
     def percentile(percent: int) -> Column:

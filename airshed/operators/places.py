@@ -98,7 +98,7 @@ def earliest_available(
 def clamp_to_availability(ranges: DataFrame, availability: DataFrame) -> DataFrame:
     """Move each range's ``first_day`` up to its city's first available day, where that is later."""
     return (
-        ranges.join(availability.select("city", "first_available"), "city", "left")
+        lookup_join(ranges, availability.select("city", "first_available"), ["city"], "left")
         .withColumn("first_day", F.greatest("first_day", F.col("first_available").cast("date")))
         .drop("first_available")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.domain import CHUNK_DAYS
+from airshed.operators.skew import merge_join
 
 WEEK_SLOTS = 128
 
@@ -34,8 +35,8 @@ def days_in_ranges(ranges: DataFrame, days: DataFrame, on: tuple[str, ...] = ("c
         .withColumn("_slot", F.pmod("_slot", F.lit(WEEK_SLOTS)))
     )
     return (
-        slotted.join(days.withColumn("_slot", F.pmod(_week("date"), F.lit(WEEK_SLOTS))), [*on, "_slot"])
-        .where(F.col("date").between(F.col("first_day"), F.col("last_day")))
+        merge_join(slotted, days.withColumn("_slot", F.pmod(_week("date"), F.lit(WEEK_SLOTS))), [*on, "_slot"])
+        .where("date BETWEEN first_day AND last_day")
         .drop("_slot")
     )
 

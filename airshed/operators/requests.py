@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airshed.domain import LOOK_BACK_DAYS, MEASURES_BY_KIND
 from airshed.functions.dates import day_count, parse_typed_date
 from airshed.operators.ranges import days_in_ranges
+from airshed.operators.skew import lookup_join
 from airshed.operators.stores import stack_kinds
 
 OK = "ok"
@@ -32,10 +33,11 @@ def check_requests(requests: DataFrame, cities: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     answers = ("country_code", "first_day", "last_day")
+    bounded = requests.withColumns(
+        {"first_day": bound("date_from", F.date_sub(asked_on, LOOK_BACK_DAYS)), "last_day": bound("date_to", asked_on)}
+    )
     return (
-        requests.withColumn("first_day", bound("date_from", F.date_sub(asked_on, LOOK_BACK_DAYS)))
-        .withColumn("last_day", bound("date_to", asked_on))
-        .join(cities.select("city", "country_code"), "city", "left")
+        lookup_join(bounded, cities.select("city", "country_code"), ["city"], "left")
         .withColumn("status", status)
         .withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in answers})
         .select(*requests.columns, "status", *answers)

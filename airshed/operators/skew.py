@@ -5,10 +5,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.runtime import broadcast_threshold, checkpoint
+from airshed.runtime import checkpoint, may_broadcast
 
-MAX_GROUP_ROWS = 250_000
-SALTS = 64
+MAX_GROUP_ROWS = 100_000
+SALTS = 16
+
+Summary = Callable[[DataFrame], DataFrame]
 
 
 def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -16,43 +18,44 @@ def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return left.join(right.hint("merge"), list(on), how)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner-join many skewed ``rows``, batch or stream, to a much smaller static ``lookup``.
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many skewed ``rows``, batch or stream, to a much smaller static ``lookup``.
 
-    The lookup is computed once and measured. Up to the session's broadcast threshold it is broadcast,
-    and ``rows`` stay where they are. Beyond it both sides are shuffled and adaptive execution splits
-    the hot keys. Streams and sessions without adaptive execution get a salted join instead.
+    The lookup is computed once and measured. While it is small it is broadcast, and ``rows`` stay
+    where they are. Beyond that the join is salted, which spreads each key over ``SALTS`` tasks, and
+    adaptive execution splits those further if need be. ``how`` is inner or one of the left joins.
     """
-    spark = lookup.sparkSession
     lookup = checkpoint(lookup)
     size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    if size <= broadcast_threshold(spark):
-        return rows.join(F.broadcast(lookup), list(on))
-    if not rows.isStreaming and spark.conf.get("spark.sql.adaptive.enabled") == "true":
-        return merge_join(rows, lookup, on)
+    if may_broadcast(lookup.sparkSession, size):
+        return rows.join(F.broadcast(lookup), list(on), how)
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return merge_join(salted, copies, [*on, "_salt"]).drop("_salt")
+    return merge_join(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
-def by_group_size(
-    rows: DataFrame,
-    keys: Sequence[str],
-    small: Callable[[DataFrame], DataFrame],
-    large: Callable[[DataFrame], DataFrame],
-    max_group_rows: int = MAX_GROUP_ROWS,
+def summarise_values(
+    rows: DataFrame, keys: Sequence[str], small: Summary, large: Summary, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
-    """Count the groups, then give each to one of two methods that compute the same result.
+    """Summarise each group's ``value`` by one of two methods that compute the same result.
 
-    ``small`` may gather a group in one task, as it sees none above ``max_group_rows``. ``large``
-    gets all other groups and must spread each of them over the cluster.
+    Both get the keys, ``value`` and its ``count``. ``small`` may gather a group in one task, as it
+    never sees more than ``max_group_rows`` of one. A hotter group is first counted down to its distinct
+    values, and if those are still too many it goes to ``large``, which must spread it over the cluster.
     """
-    keys = list(keys)
-    sizes = rows.groupBy(keys).count()
-    hot = checkpoint(sizes.where(F.col("count") > max_group_rows).select(keys))
-    if hot.isEmpty():
-        return small(rows)
-    return small(rows.join(hot, keys, "left_anti")).unionByName(large(rows.join(hot, keys, "left_semi")))
+
+    def split(counted: DataFrame, if_hot: Summary) -> DataFrame:
+        sizes = counted.groupBy(*keys).agg(F.count("*").alias("size"))
+        hot = checkpoint(sizes.where(F.col("size") > max_group_rows).drop("size"))
+        if hot.isEmpty():
+            return small(counted)
+        ordinary, crowded = (lookup_join(counted, hot, keys, how) for how in ("left_anti", "left_semi"))
+        return small(ordinary).unionByName(if_hot(crowded))
+
+    def count_down(crowded: DataFrame) -> DataFrame:
+        return split(checkpoint(crowded.groupBy(*keys, "value").count()), if_hot=large)
+
+    return split(rows.selectExpr(*keys, "value", "1L AS count"), if_hot=count_down)
 
 
 def running_totals(

@@ -16,9 +16,14 @@ def stack_kinds(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tagged)
 
 
+def missing_days(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fresh rows for the days that the store lacks."""
+    return merge_join(fresh, stored, CITY_DAY, "left_anti")
+
+
 def topped_up(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The stored rows and the fresh rows for the days that they lack: the stored row wins."""
-    return stored.unionByName(merge_join(fresh, stored, CITY_DAY, "left_anti"))
+    return stored.unionByName(missing_days(fresh, stored))
 
 
 def classify_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.functions.air_quality import is_dangerous
 from airshed.functions.dates import IS_WEEKEND
-from airshed.functions.numeric import clamp
+from airshed.functions.numeric import clamp, is_finite
 
 Z_95 = 1.96
+COMPASS = ("N", "NE", "E", "SE", "S", "SW", "W", "NW")
 
 # Each trend with its x and y.
 RELATIONS = {
@@ -80,6 +82,24 @@ def weather_correlations(
     )
 
 
+def wind_rose(days: DataFrame) -> DataFrame:
+    """Each city's PM10 by the direction that the wind comes from, also as a ratio to its overall mean."""
+    width = 360 / len(COMPASS)
+    sector = F.floor(F.pmod(F.col("wdir") + width / 2, F.lit(360)) / width).cast("int")
+    city = Window.partitionBy("city")
+    overall = F.sum(F.col("pm10_avg") * F.col("n_days")).over(city) / F.sum("n_days").over(city)
+    return (
+        days.where(is_finite(F.col("wdir")) & F.col("pm10_mean").isNotNull())
+        .groupBy("city", F.get(F.lit(list(COMPASS)), sector).alias("wind_from"))
+        .agg(
+            F.count("*").alias("n_days"),
+            F.count_if(is_dangerous()).alias("dangerous_days"),
+            F.avg("pm10_mean").alias("pm10_avg"),
+        )
+        .withColumn("pm10_ratio", F.try_divide("pm10_avg", overall))
+    )
+
+
 def scatter_sample(days: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """``size`` of each city's days with wind and PM10, drawn by hash so that a rerun agrees."""
     city = Window.partitionBy("city")

@@ -23,7 +23,13 @@ def gdp_by_city(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     tables = Tables(spark, data_dir)
     sheet = tables["country_sheets"].where(F.col("metric") == "gdp_per_head")
     Outputs(spark, output_dir).write("unreadable_gdp_cells", unreadable_cells(sheet_cells(sheet)))
-    return demographics.gdp_by_city(sheet, tables["cities"])
+    return demographics.country_metric_by_city(sheet, tables["cities"], "gdp_per_head")
+
+
+def density_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest three years of population density of each city's country."""
+    tables = Tables(spark, data_dir)
+    return demographics.country_metric_by_city(tables["country_sheets"], tables["cities"], "density")
 
 
 def population_by_city(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -21,6 +21,12 @@ def event_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.event_effects(tables["event_windows"], inputs.panel_days(tables))
 
 
+def event_effect_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's change in PM10, net of what the season alone did in the year before."""
+    tables = Tables(spark, data_dir)
+    return events.seasonal_event_effects(tables["event_windows"], inputs.panel_days(tables))
+
+
 def event_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each event's PM10 level, weekend effect and weather slopes over its whole range.
 

@@ -47,6 +47,11 @@ def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.weather_correlations(panel_days(Tables(spark, data_dir)))
 
 
+def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean PM10 by wind direction in each city, which points to where its pollution comes from."""
+    return trends.wind_rose(panel_days(Tables(spark, data_dir)))
+
+
 def scatter_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0) -> DataFrame:
     """A fair, repeatable sample of each city's days for plots of pollution against weather."""
     return trends.scatter_sample(panel_days(Tables(spark, data_dir)), size, seed)

@@ -4,7 +4,7 @@ The input stores are never changed. A job copies a store into its output folder
 and later runs with the same folder go on from that working copy.
 """
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from airshed.operators import backfill, daily, places, ranges, readings, request
 from airshed.plans import inputs
 from airshed.runtime import checkpoint, in_parallel
 from airshed.sources.outputs import Outputs
-from airshed.sources.tables import Tables
+from airshed.sources.tables import SCHEMAS, Tables
 
 
 def _checked_requests(tables: Tables) -> DataFrame:
@@ -52,18 +52,51 @@ def plan_fetch_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunks.select("request_id", "chunk_no", "city", "chunk_from", "chunk_to")
 
 
+def _serve(tables: Tables, outputs: Outputs, kind: str, wanted: DataFrame) -> DataFrame:
+    """Serve valid requests through the working copy of a store, and keep the days that it lacked."""
+
+    def asked_of_feed() -> DataFrame:
+        offered = ranges.mark_days_in_ranges(inputs.feed_days(tables, kind), wanted, "asked")
+        return checkpoint(offered.where("asked").drop("asked"))
+
+    store, asked = in_parallel(tables.spark, lambda: inputs.working_store(tables, outputs, kind), asked_of_feed)
+    stored = store.read()
+    return requests.serve(wanted, stored, fetched=store.insert_missing(asked))
+
+
 def _fetch(tables: Tables, outputs: Outputs, kind: str) -> DataFrame:
     checked = _checked_requests(tables)
-    wanted = requests.valid(checked, kind)
-    offered = ranges.mark_days_in_ranges(inputs.feed_days(tables, kind), wanted, "asked")
-    store, asked, _ = in_parallel(
+    served, _ = in_parallel(
         tables.spark,
-        lambda: outputs.working_copy(f"{kind}_store", tables.store(kind), CITY_DAY),
-        lambda: checkpoint(offered.where("asked").drop("asked")),
+        lambda: _serve(tables, outputs, kind, requests.valid(checked, kind)),
         lambda: outputs.write("refused_requests", requests.refused(checked)),
     )
-    stored = store.read()
-    return requests.serve(wanted, stored, fetched=store.insert_missing(asked))
+    return served
+
+
+def fetch_city(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    city: str,
+    kind: str,
+    date_from: str | None = None,
+    date_to: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """One city's daily pollution or weather, served and kept like any other request.
+
+    The bounds are ddMMyyyy or yyyy-MM-dd, and by default look back 30 days from ``as_of``. An unknown
+    city or kind, or a bad range, raises ``ValueError``.
+    """
+    tables = Tables(spark, data_dir)
+    call = (0, city, kind, date_from, date_to, datetime.combine(as_of, time.min))
+    checked = requests.check_requests(spark.createDataFrame([call], SCHEMAS["fetch_requests"]), tables["cities"])
+    status = checked.first().status
+    if status != requests.OK:
+        raise ValueError(f"Cannot fetch {kind!r} for {city!r}: {status}.")
+    return _serve(tables, Outputs(spark, output_dir), kind, requests.valid(checked)).drop("request_id").orderBy("date")
 
 
 def fetch_pollution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,7 +120,7 @@ def fetch_weather(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def _upsert(tables: Tables, outputs: Outputs, kind: str) -> DataFrame:
     store, fresh = in_parallel(
         tables.spark,
-        lambda: outputs.working_copy(f"{kind}_store", tables.store(kind), CITY_DAY),
+        lambda: inputs.working_store(tables, outputs, kind),
         lambda: checkpoint(inputs.feed_days(tables, kind)),
     )
     changes = checkpoint(stores.classify_changes(fresh, store.read()))

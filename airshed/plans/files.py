@@ -19,8 +19,8 @@ def import_daily_files(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Writes ``imported_pollution``, ``imported_weather`` and ``quarantined_lines``.
     """
-    lines = checkpoint(exports.parse_lines(Tables(spark, data_dir)["daily_files"]))
-    days = exports.newest_days(lines)
+    lines = checkpoint(exports.without_superseded(exports.parse_lines(Tables(spark, data_dir)["daily_files"])))
+    days = exports.good_lines(lines)
     by_kind = {
         f"imported_{kind}": days.where(F.col("kind") == kind).select(*CITY_DAY, *measures, "file_id")
         for kind, measures in MEASURES_BY_KIND.items()

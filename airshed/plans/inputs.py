@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from airshed.domain import CITY_DAY
 from airshed.models import features
 from airshed.operators import daily, panel, places, readings
+from airshed.sources.outputs import Outputs
 from airshed.sources.tables import Tables
+from airshed.sources.versioned import VersionedTable
 
 
 def centres(tables: Tables) -> DataFrame:
@@ -23,6 +26,11 @@ def feed_days(tables: Tables, kind: str) -> DataFrame:
     return feed_pollution(tables) if kind == "pollution" else daily.daily_weather(tables["weather_feed"])
 
 
+def working_store(tables: Tables, outputs: Outputs, kind: str) -> VersionedTable:
+    """The output folder's own copy of a daily store, which jobs may change."""
+    return outputs.working_copy(f"{kind}_store", tables.store(kind), CITY_DAY)
+
+
 def joined_days(tables: Tables) -> DataFrame:
     """The days that both stores hold."""
     return panel.joined_days(tables.store("pollution"), tables.store("weather"))

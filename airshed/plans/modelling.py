@@ -13,8 +13,7 @@ from airshed.domain import CITY_DAY, DEFAULT_AS_OF
 from airshed.functions.air_quality import band
 from airshed.models import evaluation, features, forecast, per_city, pooled
 from airshed.models.features import EVENT_FEATURES, GUST_FEATURES, LABEL, LOG_PM10, WEATHER_FEATURES, WIND_FEATURES
-from airshed.operators.events import with_event_flag
-from airshed.operators.stores import stack_kinds
+from airshed.operators import events, stores
 from airshed.plans import inputs
 from airshed.sources.outputs import Outputs
 from airshed.sources.tables import Tables
@@ -36,7 +35,7 @@ def fit_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     models = per_city.fit_classifiers(_wind_days(spark, data_dir))
-    left_out = per_city.cities_without_classifier(stack_kinds(tables.stores()), inputs.training_days(tables))
+    left_out = per_city.cities_without_classifier(stores.stack_kinds(tables.stores()), inputs.training_days(tables))
     written = outputs.write_all(
         wind_coefficients=per_city.to_coefficients(models), wind_unmodelled_cities=left_out
     )
@@ -55,7 +54,7 @@ def fit_logistic_gust(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def fit_logistic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's classifier with an event indicator, whose coefficient is the shift in log odds."""
-    days = with_event_flag(_wind_days(spark, data_dir), Tables(spark, data_dir)["event_windows"])
+    days = events.with_event_flag(_wind_days(spark, data_dir), Tables(spark, data_dir)["event_windows"])
     return per_city.to_coefficients(per_city.fit_classifiers(days, EVENT_FEATURES)).drop("n_days")
 
 
@@ -73,6 +72,11 @@ def predict_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_city.residuals(days, per_city.fit_log_linear(days))
 
 
+def log_linear_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each city's PM10 its log-linear model explains, and how far off it is."""
+    return evaluation.fit_quality(predict_residuals(spark, data_dir))
+
+
 def score_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training day with its label and its city's probability of dangerous pollution."""
     days = _wind_days(spark, data_dir)
@@ -99,6 +103,16 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ratings(score_probability(spark, data_dir)).drop("brier")
 
 
+def alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability from which each city should warn, with the hits and false alarms it brings."""
+    return evaluation.best_thresholds(score_probability(spark, data_dir))
+
+
+def calibration_curve(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Whether the days given a certain probability turn out dangerous that often, over all cities."""
+    return evaluation.calibration(score_probability(spark, data_dir), bins)
+
+
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's Brier score and AUC on its latest fifth of days, fitted on the days before."""
     return evaluation.holdout_ratings(_wind_days(spark, data_dir))
@@ -125,23 +139,46 @@ def forecast_exceedance(
     return Outputs(spark, output_dir).write(f"alerts/{as_of}", alerts)
 
 
+def forecast_all_cities(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """A two-day warning for every registered city, from the pooled model where it has none of its own."""
+    tables = Tables(spark, data_dir)
+    weather = forecast.coming_weather(tables["weather_feed"], as_of).join(tables["cities"], "city", "left_semi")
+    shared = pooled.fit_logistic(pooled.count_examples(inputs.training_days(tables)))
+    own = per_city.fit_classifiers(_wind_days(spark, data_dir))
+    return forecast.with_fallback(weather.select(*CITY_DAY, "wspd"), own, shared)
+
+
+def forecast_pm10_level(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each city's expected PM10 on the two days after ``as_of``, from its log-linear model."""
+    tables = Tables(spark, data_dir)
+    models = per_city.fit_log_linear(per_city.by_city(inputs.training_days(tables), WEATHER_FEATURES, LOG_PM10))
+    return forecast.expected_levels(forecast.coming_weather(tables["weather_feed"], as_of), models)
+
+
+def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each city's forecasts of the models' inputs lay from the weather later observed."""
+    return forecast.forecast_errors(Tables(spark, data_dir)["weather_feed"])
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past forecasts replayed through each classifier, against measured days that it never saw."""
     tables = Tables(spark, data_dir)
-    unseen = inputs.feed_pollution(tables).join(tables["pollution_store"], CITY_DAY, "left_anti")
+    unseen = stores.missing_days(inputs.feed_pollution(tables), tables["pollution_store"])
     models = per_city.fit_classifiers(_wind_days(spark, data_dir))
     return forecast.backtest(tables["weather_feed"], unseen, models)
 
 
 def fit_logistic_pooled(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The coefficients of one classifier of all cities together. Writes ``pooled_coefficients``."""
-    coefficients = pooled.fit_logistic(inputs.training_days(Tables(spark, data_dir)))
+    examples = pooled.count_examples(inputs.training_days(Tables(spark, data_dir)))
+    coefficients = pooled.coefficient_table(spark, pooled.fit_logistic(examples), n_days=examples.n_days)
     return Outputs(spark, output_dir).write("pooled_coefficients", coefficients)
 
 
 def svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of a class-balanced linear support vector machine of all cities together."""
-    return pooled.fit_svm(inputs.training_days(Tables(spark, data_dir)))
+    examples = pooled.count_examples(inputs.training_days(Tables(spark, data_dir)))
+    return pooled.coefficient_table(spark, pooled.fit_svm(examples), n_days=examples.n_days)
 
 
 def tree_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

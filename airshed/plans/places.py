@@ -69,7 +69,7 @@ def approx_network_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entity_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Other providers against the government on the same days, to judge leaving them out."""
+    """Other providers against the government on the same days: is leaving them out justified?"""
     feed = readings.labelled(Tables(spark, data_dir)["readings"])
     return network.compare_entities(readings.usable(feed, entity=None))
 

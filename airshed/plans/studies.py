@@ -33,7 +33,7 @@ def _refreshed_panel(tables: Tables, outputs: Outputs) -> DataFrame:
     """Add the missing days to the working copies of both stores, and join those into the panel."""
 
     def top_up(kind: str) -> DataFrame:
-        store = outputs.working_copy(f"{kind}_store", tables.store(kind), CITY_DAY)
+        store = inputs.working_store(tables, outputs, kind)
         store.insert_missing(inputs.feed_days(tables, kind))
         return store.read()
 
@@ -63,7 +63,7 @@ def air_quality_report(
         weekend_profile=lambda: calendar_profile(days, "is_weekend"),
         weather_trends=lambda: trends.weather_trends(days),
         event_series=lambda: events.event_series(tables["event_windows"], days),
-        gdp=lambda: demographics.gdp_by_city(tables["country_sheets"], cities),
+        gdp=lambda: demographics.country_metric_by_city(tables["country_sheets"], cities, "gdp_per_head"),
         population=lambda: demographics.population_by_city(tables["population_sheets"], cities),
     )
 

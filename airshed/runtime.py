@@ -9,6 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 64 * 2**20
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -54,9 +55,10 @@ def task_count(spark: SparkSession) -> int:
     return int(tuned) if tuned else spark.sparkContext.defaultParallelism
 
 
-def broadcast_threshold(spark: SparkSession) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
+    """Whether data of a measured size is small enough, in a session that has not turned broadcasts off."""
+    turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return size_in_bytes <= MAX_BROADCAST_BYTES and not turned_off
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -4,12 +4,13 @@ Their layouts differ, and Spark's CSV reader applies one schema to all files by
 bodies are exploded into lines here, and each line is read by the header of its own file.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.domain import MEASURES
 from airshed.functions.dates import parse_iso_date
 from airshed.functions.numeric import WHOLE_NUMBER_PATTERN, parse_decimal
+from airshed.runtime import task_count
 
 LINES_PER_BLOCK = 1_000
 
@@ -33,7 +34,7 @@ def _data_lines(files: DataFrame) -> DataFrame:
         .where((F.col("index") > F.col("header_index")) & (F.col("line") != ""))
         .withColumn("line_no", F.col("index") + 1)
         .drop("body", "index", "header_index")
-        .repartition("file_id", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+        .repartition(task_count(files.sparkSession), "file_id", F.floor(F.col("line_no") / LINES_PER_BLOCK))
     )
 
 
@@ -43,9 +44,9 @@ def parse_lines(files: DataFrame) -> DataFrame:
     layouts = files.withColumn("names", F.transform(_header(), lambda name: F.lower(name))).select(
         *files.columns,
         F.size("names").alias("width"),
-        *(F.array_position("names", name).cast("int").alias(f"{name}_at") for name in wanted),
+        *(F.expr(f"int(array_position(names, '{name}')) AS {name}_at") for name in wanted),
     )
-    cells = {name: F.trim(F.get("fields", F.col(f"{name}_at") - 1)) for name in wanted}
+    cells = {name: F.expr(f"trim(get(fields, {name}_at - 1))") for name in wanted}
     typed = {name: parse_decimal(cells[name]) for name in MEASURES}
     unreadable = F.greatest(*(F.col(name).isNull() & (cells[name] != "") for name in MEASURES))
     reason = (
@@ -64,21 +65,21 @@ def parse_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def bad_lines(lines: DataFrame) -> DataFrame:
-    """The parsed lines that cannot be imported, with file, line number and reason."""
-    refused = lines.where(F.col("reason").isNotNull())
-    return refused.select("file_id", "kind", "city", "line_no", "reason", "line")
+def without_superseded(lines: DataFrame) -> DataFrame:
+    """Every bad line, and one good line per kind, city and date: the latest file's, then the later one."""
+    own_group = F.when(F.col("reason").isNotNull(), F.struct("file_id", "line_no"))
+    newest_first = Window.partitionBy("date", "city", "kind", own_group).orderBy(F.desc("file_id"), F.desc("line_no"))
+    return lines.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
 
-def newest_days(lines: DataFrame) -> DataFrame:
-    """One good line per kind, city and date: that of the latest file, then the later line."""
-    winner = F.max_by(F.struct("file_id", *MEASURES), F.struct("file_id", "line_no"))
-    return (
-        lines.where(F.col("reason").isNull())
-        .groupBy("kind", "city", "date")
-        .agg(winner.alias("winner"))
-        .select("kind", "city", "date", "winner.*")
-    )
+def good_lines(lines: DataFrame) -> DataFrame:
+    """The parsed lines that can be imported, with all twelve measures."""
+    return lines.where("reason IS NULL").select("kind", "city", "date", "file_id", *MEASURES)
+
+
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """The parsed lines that cannot be imported, with file, line number and reason."""
+    return lines.where("reason IS NOT NULL").select("file_id", "kind", "city", "line_no", "reason", "line")
 
 
 def infer_schemas(files: DataFrame) -> DataFrame:

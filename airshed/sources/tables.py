@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.domain import MEASURES_BY_KIND
 from airshed.functions.numeric import nan_to_null
+from airshed.sources.folders import is_folder
+from airshed.sources.loose_files import LAYOUTS, read_loose_files
 
 DAILY_SCHEMAS = {
     kind: ", ".join(["city string", "date date", *(f"{name} double" for name in measures)])
@@ -48,7 +50,10 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Tables:
-    """A data folder in which each table is a Parquet file or folder called ``<name>.parquet``."""
+    """A data folder in which each table is a Parquet file or folder called ``<name>.parquet``.
+
+    A table that holds a file per row may instead be a folder ``<name>`` of those files.
+    """
 
     spark: SparkSession
     folder: str
@@ -58,6 +63,8 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table exactly as delivered, read with its declared schema."""
+        if name in LAYOUTS and is_folder(self.spark, f"{self.folder}/{name}"):
+            return read_loose_files(self.spark, f"{self.folder}/{name}", name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def store(self, kind: str) -> DataFrame:

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from airshed.runtime import broadcast_threshold, checkpoint
+from airshed.runtime import checkpoint
 from airshed.sources.folders import glob
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-BYTES_PER_KEY = 256
+MAX_BROADCAST_KEYS = 100_000
 
 
 def _version_numbers(spark: SparkSession, pattern: str) -> list[int]:
@@ -83,7 +83,7 @@ class VersionedTable:
         patch_reader = self.spark.read.schema(patch_schema).option("basePath", f"{self.path}/patch")
         patches = patch_reader.parquet(*patch_folders)
         originals = full.selectExpr("*", "false AS _gone", "0L AS version")
-        if broadcast_threshold(self.spark) < patches.count() * BYTES_PER_KEY:
+        if patches.count() > MAX_BROADCAST_KEYS:
             return self._winners(originals.union(patches))
 
         # Few keys have changed, so the bulk of the table is passed through without a shuffle.

@@ -191,7 +191,8 @@ def _stores(chance: random.Random) -> tuple[list, list]:
                 weather.append(_with_holes(key | measures, chance))
     pollution += [{"city": "Cut", "date": date(2021, 5, 1), "pm10_mean": 0.1}, {"city": "", "date": date(2024, 1, 1)}]
     pollution += [{"city": city, "date": date(2024, 5, 1), "pm10_mean": 0.1} for city in ("Cut", "Trailing")]
-    weather += [{"city": "mårby", "date": date(1969, 12, 30), "tavg": 1e-7}, {"city": "mårby", "date": date(1970, 1, 3)}]
+    weather.append({"city": "mårby", "date": date(1969, 12, 30), "tavg": 1e-7})
+    weather.append({"city": "mårby", "date": date(1970, 1, 3)})
     return pollution, weather
 
 

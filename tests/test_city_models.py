@@ -39,6 +39,11 @@ def forecasts(data_dir):
     return run_sql(data_dir, sql).to_pandas().query("1 <= lead_days <= 2")
 
 
+def coming_weather(data_dir):
+    weather = stated(data_dir, "newest_weather").to_pandas()
+    return weather[weather["date"].isin(COMING_DAYS)]
+
+
 def coefficients(models, measures, training):
     terms, sizes = ["intercept", *measures, *brute_force.CALENDAR_TERMS], training["city"].value_counts()
     rows = [(city, *pair, sizes[city]) for city, weights in models.items() for pair in zip(terms, weights)]
@@ -66,7 +71,7 @@ def study_summary(data_dir, cities, days, measures, count_name):
     training = training.assign(is_pollution=dangerous.astype(int))
     models = brute_force.city_classifiers(training, measures)
     scored = brute_force.scored(training, models, measures)
-    weather = brute_force.scored(stated(data_dir, "newest_weather").to_pandas(), models, measures)
+    weather = brute_force.scored(coming_weather(data_dir), models, measures)
     outlook = dict(zip(zip(weather["city"], weather["date"]), weather["prob"]))
     rows = [
         (
@@ -118,6 +123,20 @@ def test_log_linear_models_and_residuals(spark, data_dir, training):
     expected = days[["city", "date", "pm10_mean"]].assign(fitted=fitted, residual=days["pm10_mean"] - fitted)
     assert_same_rows(modelling.predict_residuals(spark, data_dir), expected, 1e-7)
 
+    rows = []
+    for city, own in expected.groupby("city"):
+        spread = np.log(own[["fitted", "pm10_mean"]]).var()
+        explained = spread["fitted"] / spread["pm10_mean"] if own["pm10_mean"].nunique() > 1 else None
+        rows.append((city, len(own), explained, own["residual"].mean(), (own["residual"] ** 2).mean() ** 0.5))
+    quality = pd.DataFrame(rows, columns=["city", "n_days", "r_squared", "bias", "rmse"])
+    assert_same_rows(modelling.log_linear_fit_quality(spark, data_dir), quality, 1e-7)
+
+    coming = coming_weather(data_dir).dropna(subset=LINEAR_MEASURES).query("city in @models")
+    weights = np.array([models[city] for city in coming["city"]])
+    levels = np.exp((brute_force.matrix(coming, LINEAR_MEASURES) * weights).sum(axis=1))
+    outlook = coming[["city", "date"]].assign(pm10_forecast=levels)
+    assert_same_rows(modelling.forecast_pm10_level(spark, data_dir), outlook, 1e-7)
+
 
 def test_scores(spark, data_dir, scored):
     assert_same_rows(modelling.score_probability(spark, data_dir), scored, 1e-8)
@@ -148,6 +167,37 @@ def test_areas_under_the_curves(spark, data_dir, scored):
     assert_same_rows(modelling.roc_auc(spark, data_dir), expected)
 
 
+def test_alert_thresholds(spark, data_dir, scored):
+    rows = []
+    for city, days in scored.groupby("city"):
+        dangerous, safe = (days["prob"][days["is_pollution"] == label].to_numpy() for label in (1, 0))
+        options = [(cut, (dangerous >= cut).sum(), (safe >= cut).sum()) for cut in days["prob"].unique()]
+        gains = [hits * len(safe) - alarms * len(dangerous) for _, hits, alarms in options]
+        _, (cut, hits, alarms) = max(zip(gains, options))
+        rows.append((city, cut, hits, len(dangerous) - hits, alarms, len(safe) - alarms))
+    expected = pd.DataFrame(rows, columns=["city", "threshold", "hits", "misses", "false_alarms", "quiet_days"])
+    assert_same_rows(modelling.alert_thresholds(spark, data_dir), expected, 1e-8)
+
+
+def test_calibration(spark, data_dir, scored):
+    expected = (
+        scored.assign(bin_no=np.digitize(scored["prob"], np.arange(1, 10) / 10))
+        .groupby("bin_no", as_index=False)
+        .agg(n_days=("prob", "size"), mean_prob=("prob", "mean"), dangerous_share=("is_pollution", "mean"))
+    )
+    assert_same_rows(modelling.calibration_curve(spark, data_dir), expected, 1e-8)
+
+
+def test_cities_without_a_model_are_warned_by_the_pooled_one(spark, data_dir, training, models):
+    shared = brute_force.logistic(brute_force.matrix(training, ["wspd"]), training["is_pollution"].to_numpy())
+    cities = run_sql(data_dir, "SELECT city FROM cities")["city"].to_pylist()
+    weather = coming_weather(data_dir)[["city", "date", "wspd"]].dropna()
+    weather = weather.assign(model=np.where(weather["city"].isin(models), "city", "pooled"))
+    expected = brute_force.scored(weather, {city: models.get(city, shared) for city in cities}, ["wspd"])
+    assert set(expected["model"]) == {"city", "pooled"}
+    assert_same_rows(modelling.forecast_all_cities(spark, data_dir), expected, 1e-5)
+
+
 def test_holdout(spark, data_dir, training):
     rows = []
     for city, days in training.sort_values("date").groupby("city"):
@@ -161,8 +211,7 @@ def test_holdout(spark, data_dir, training):
 
 
 def test_forecast_from_fresh_and_from_saved_models(spark, data_dir, models, tmp_path):
-    weather = stated(data_dir, "newest_weather").to_pandas().dropna(subset="wspd")
-    coming = brute_force.scored(weather[weather["date"].isin(COMING_DAYS)], models, ["wspd"])
+    coming = brute_force.scored(coming_weather(data_dir).dropna(subset="wspd"), models, ["wspd"])
     expected = coming[["city", "date", "wspd", "prob"]].assign(
         message=[
             f"On {row.date} there is: {row.prob:.2%} probability of dangerous pollution in {row.city}"

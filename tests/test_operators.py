@@ -17,6 +17,7 @@ from airshed.operators import ranges
 from airshed.operators.places import join_within
 from airshed.plans import demographics, events, files, places
 from airshed.sources.outputs import Outputs
+from tests import made_up
 from tests.support import tuples
 
 
@@ -187,3 +188,23 @@ def test_the_event_study_writes_its_series_and_profiles(spark, awkward, tmp_path
     assert {"month_string", "is_weekend", "log_pm10_mean", "wspd"} < set(outputs.read("event_days").columns)
     for name in ("event_month_profile", "event_weekday_profile"):
         assert tuples(outputs.read(name).groupBy("event_id").sum("n_days")) == days_per_event
+
+
+def test_exports_and_sheets_are_read_from_loose_files_too(spark, tmp_path):
+    contents = {
+        "daily_files/pollution/St. Mårby + Twin 5%.csv": "ID,Date,pm10_mean\n0,2022-01-01,4.5\n",
+        "population_sheets/7.csv": "Year,Mårby\n2024,2500000\n",
+        "country_sheets/density.csv": "Year,Bland\n2024,7\n",
+        "geocode_responses/Mårby.json": made_up.answer(made_up.place(52.0, 4.0)),
+    }
+    for name, text in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(text, encoding="utf-8")
+
+    imported = files.import_daily_files(spark, str(tmp_path))
+    assert tuples(imported, "kind", "city", "pm10_mean") == [("pollution", "St. Mårby + Twin 5%", 4.5)]
+    assert tuples(demographics.unpivot_places(spark, str(tmp_path))) == [
+        ("density", None, "Bland", 2024, 7.0),
+        ("population", 7, "Mårby", 2024, 2_500_000.0),
+    ]
+    assert tuples(places.geocode_candidates(spark, str(tmp_path)), "city", "latitude") == [("Mårby", 52.0)]

@@ -16,6 +16,10 @@ from airshed.sources.tables import Tables
 from tests import made_up
 from tests.support import Stopped, assert_matches_statement, assert_same_rows, files_under, stopping, tuples
 
+WRITING_JOBS = [
+    name for name, job in JOBS.items() if "output_dir" in inspect.signature(job).parameters and name != "fetch_city"
+]
+
 
 @pytest.mark.parametrize("kind", ["pollution", "weather"])
 def test_a_fetch_adds_the_missing_days_once_and_all_together(spark, awkward, tmp_path, kind):
@@ -37,6 +41,14 @@ def test_a_fetch_adds_the_missing_days_once_and_all_together(spark, awkward, tmp
     assert reasons == {"bad_kind", "unknown_city", "bad_date", "reversed"}
 
 
+def test_a_single_request_is_served_or_refused(spark, awkward, tmp_path):
+    days = fetching.fetch_city(spark, awkward, str(tmp_path), city="Twin", kind="weather", date_from="29012025")
+    assert [(row.date.day, row.origin) for row in days.collect()] == [(29, "feed"), (30, "feed")]
+    for city, kind, reason in (("Atlantis", "weather", "unknown_city"), ("Twin", "traffic", "bad_kind")):
+        with pytest.raises(ValueError, match=reason):
+            fetching.fetch_city(spark, awkward, city=city, kind=kind)
+
+
 @pytest.mark.parametrize("kind", ["pollution", "weather"])
 def test_an_upsert_writes_only_what_differs(spark, awkward, tmp_path, kind):
     upsert, folder = JOBS[f"upsert_{kind}_store"], tmp_path / f"{kind}_store"
@@ -137,6 +149,6 @@ def empty(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if "output_dir" in inspect.signature(job).parameters])
+@pytest.mark.parametrize("name", WRITING_JOBS)
 def test_a_job_that_keeps_tables_copes_with_no_rows(spark, empty, name):
     assert JOBS[name](spark, empty).collect() == []

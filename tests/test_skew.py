@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from airshed.operators import clipping, percentiles
-from airshed.operators.skew import by_group_size, lookup_join, running_totals
+from airshed.operators.skew import lookup_join, running_totals, summarise_values
 from airshed.plans import feeds
 from airshed.sources.outputs import Outputs
 from tests.support import assert_same_rows, physical_plan, settings, stated, tuples
@@ -63,13 +63,14 @@ def test_the_clipping_job_writes_kept_and_removed_readings_apart(spark, data_dir
     assert tuples(outcomes) == [("kept", kept), ("removed", total - kept)]
 
 
-def test_only_groups_above_the_limit_go_the_long_way(spark):
-    def tag(name):
-        return lambda rows: rows.select("key", F.lit(name).alias("way")).distinct()
+def test_a_hot_group_is_counted_down_and_only_then_spread(spark):
+    def tag(way):
+        return lambda counts: counts.groupBy("key").agg(F.lit(way).alias("way"), F.count("*"), F.sum("count"))
 
-    rows = spark.createDataFrame([("a",)] * 3 + [("b",)] * 4, "key string")
-    routed = by_group_size(rows, ["key"], tag("small"), tag("large"), max_group_rows=3)
-    assert tuples(routed) == [("a", "small"), ("b", "large")]
+    groups = {"few": [1, 1, 2], "copies": [1, 1, 1, 2, 2], "many": [1, 1, 2, 3, 4]}
+    rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key string, value int")
+    routed = summarise_values(rows, ["key"], tag("small"), tag("large"), max_group_rows=3)
+    assert tuples(routed) == [("copies", "small", 2, 5), ("few", "small", 3, 3), ("many", "large", 4, 5)]
 
 
 @pytest.mark.parametrize("group", [[], ["key"]])
@@ -83,14 +84,12 @@ def test_running_totals_equal_a_window(spark, group):
         assert_same_rows(running_totals(rows, group, F.desc("id"), {"w": F.col("weight")}), expected)
 
 
-@pytest.mark.parametrize(
-    "threshold, adaptive, expected",
-    [("1MB", "true", "BroadcastHashJoin"), ("100", "true", "SortMergeJoin"), ("100", "false", "_salt")],
-)
-def test_a_lookup_is_broadcast_only_while_it_is_small(spark, threshold, adaptive, expected):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("limit, expected", [(1_000_000, "BroadcastHashJoin"), (100, "_salt")])
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch, limit, expected, how):
+    monkeypatch.setattr("airshed.runtime.MAX_BROADCAST_BYTES", limit)
     rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     lookup = spark.range(0, 900, 2).selectExpr("id AS key", "-id AS found")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold, "spark.sql.adaptive.enabled": adaptive}):
-        joined = lookup_join(rows, lookup, ["key"])
-        assert expected in physical_plan(joined)
-        assert tuples(joined) == tuples(rows.join(lookup, "key"))
+    joined = lookup_join(rows, lookup, ["key"], how)
+    assert expected in physical_plan(joined)
+    assert tuples(joined) == tuples(rows.join(lookup, "key", how))

@@ -11,13 +11,13 @@ from airshed.sources.outputs import Outputs
 from airshed.sources.tables import DAILY_SCHEMAS
 from airshed.sources.versioned import VersionedTable
 from tests.made_up import NAN, ODD_NAME
-from tests.support import files_under, settings, tuples
+from tests.support import files_under, tuples
 
 
-@pytest.fixture(params=["10MB", "-1"], ids=["broadcast", "shuffle"])
-def rows(spark, request):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
-        yield lambda *values: spark.createDataFrame(list(values), "city string, day int, level int")
+@pytest.fixture(params=[1_000, 0], ids=["broadcast", "shuffle"])
+def rows(spark, request, monkeypatch):
+    monkeypatch.setattr("airshed.sources.versioned.MAX_BROADCAST_KEYS", request.param)
+    return lambda *values: spark.createDataFrame(list(values), "city string, day int, level int")
 
 
 def failing(rows):
