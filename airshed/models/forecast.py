@@ -25,10 +25,9 @@ def coming_weather(feed: DataFrame, as_of: date) -> DataFrame:
     return daily_weather(feed.where(F.col("time").between(first, last)))
 
 
-def wind_forecasts(feed: DataFrame) -> DataFrame:
-    """Every issue of the feed that foretells the wind speed of one of the next days."""
-    ahead = F.col("lead_days").between(1, FORECAST_DAYS)
-    return weather_issues(feed).where(ahead & F.col("wspd").isNotNull())
+def forecasts_only(issues: DataFrame) -> DataFrame:
+    """The issues of the weather feed that foretell one of the next days."""
+    return issues.where(F.col("lead_days").between(1, FORECAST_DAYS))
 
 
 def alerts(weather: DataFrame, models: DataFrame) -> DataFrame:
@@ -74,8 +73,8 @@ def forecast_errors(feed: DataFrame, measures: Sequence[str] = ("wspd", "wpgt",
 def backtest(feed: DataFrame, measured: DataFrame, models: DataFrame) -> DataFrame:
     """Per city and lead time, the warnings of past forecasts against the pollution then measured."""
     outcomes = measured.select(*CITY_DAY, is_dangerous(settle=True).cast("int").alias(LABEL))
-    issues = weather_issues(feed).where(F.col("lead_days").between(1, FORECAST_DAYS))
-    cases = latest_issue(issues, "lead_days").where(F.col("wspd").isNotNull()).join(outcomes, CITY_DAY)
+    forecasts = latest_issue(forecasts_only(weather_issues(feed)), "lead_days")
+    cases = forecasts.dropna(subset="wspd").join(outcomes, CITY_DAY)
     return (
         with_probability(cases, models)
         .groupBy("city", "lead_days")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.domain import BAND_NAMES
+from airshed.functions.dates import MONTH_NAMES
 from airshed.models.features import CALENDAR_FEATURES, LABEL, MONTH_DUMMIES, WIND_FEATURES, feature, feature_sql
 from airshed.runtime import checkpoint, new_work_folder
 
@@ -28,6 +29,7 @@ class Examples:
     """Distinct rows of features and ``label``, each with the ``count`` of days it stands for."""
 
     rows: DataFrame
+    n_rows: int
     days_by_label: dict[int, int]
 
     @property
@@ -40,9 +42,9 @@ def count_examples(training: DataFrame, label: str = LABEL) -> Examples:
     columns = [*WIND_FEATURES, "label"]
     counts = checkpoint(training.groupBy(*map(feature, WIND_FEATURES), F.col(label).alias("label")).count())
     labels = counts.groupBy("label").agg(F.sum("count").alias("days"), F.count("*").alias("size")).collect()
-    tasks = max(1, math.ceil(sum(row.size for row in labels) / EXAMPLES_PER_TASK))
-    rows = counts.repartition(tasks, *columns).sortWithinPartitions(columns)
-    return Examples(rows, {row.label: row.days for row in sorted(labels)})
+    n_rows = sum(row.size for row in labels)
+    rows = counts.repartition(n_rows // EXAMPLES_PER_TASK + 1, *columns).sortWithinPartitions(columns)
+    return Examples(rows, n_rows, {row.label: row.days for row in sorted(labels)})
 
 
 def _vectors(rows: DataFrame, features: Sequence[str] = WIND_FEATURES) -> DataFrame:
@@ -99,7 +101,7 @@ def fit_svm(examples: Examples) -> dict[str, float]:
         .repartition(1)
         .sortWithinPartitions(*WIND_FEATURES, "label")
     )
-    model = LinearSVC(maxIter=300, tol=1e-7, **_ridge(examples)).fit(_vectors(balanced))
+    model = LinearSVC(maxIter=300, tol=1e-5, **_ridge(examples)).fit(_vectors(balanced))
     return _named(model.intercept, model.coefficients.toArray())
 
 
@@ -110,7 +112,7 @@ def with_band_probabilities(training: DataFrame) -> DataFrame:
     margins = {band: F.lit(0.0) for band in bands}
     if len(bands) > 1:
         numbered = examples.rows.withColumn("label", F.array_position(F.lit(bands), F.col("label")) - 1)
-        estimator = LogisticRegression(family="multinomial", maxIter=1_000, tol=1e-10, **_ridge(examples))
+        estimator = LogisticRegression(family="multinomial", maxIter=1_000, tol=1e-8, **_ridge(examples))
         model = estimator.fit(_vectors(numbered))
         fits = zip(bands, model.interceptVector.toArray(), model.coefficientMatrix.toArray())
         margins = {band: margin(_named(intercept, slopes)) for band, intercept, slopes in fits}
@@ -126,7 +128,7 @@ def with_band_probabilities(training: DataFrame) -> DataFrame:
 
 def _tree_vectors(rows: DataFrame, month: Column) -> DataFrame:
     """The month goes in as a category, from 0, so that a split may take any set of months."""
-    category = {"ml_attr": {"type": "nominal", "num_vals": 12}}
+    category = {"ml_attr": {"type": "nominal", "num_vals": len(MONTH_NAMES)}}
     return _vectors(rows.select("*", (month - 1.0).alias("month", metadata=category)), TREE_FEATURES)
 
 
@@ -139,11 +141,14 @@ def fit_tree(training: DataFrame, max_depth: int = 5) -> DecisionTreeRegressionM
     examples = count_examples(training)
     if not examples.n_days:
         return None
+    # MLlib wants as many examples as categories, and repeating all of them alike changes no split.
+    copies = math.ceil(len(MONTH_NAMES) / examples.n_rows)
+    rows = examples.rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
     month = F.greatest(F.lit(1), *(F.col(name) * month for name, month in MONTH_DUMMIES.items()))
     estimator = DecisionTreeRegressor(
         maxDepth=max_depth, maxBins=512, weightCol="count", predictionCol="prob", leafCol="leaf", seed=0
     )
-    return estimator.fit(_tree_vectors(examples.rows, month))
+    return estimator.fit(_tree_vectors(rows, month))
 
 
 def with_tree_leaves(days: DataFrame, tree: DecisionTreeRegressionModel) -> DataFrame:

@@ -39,11 +39,11 @@ def profile_intervals(
         uniform = np.random.default_rng(seed).random((sizes.max(initial=0), resamples))
         found = np.empty((len(groups), 3))
         for size in np.unique(sizes):
-            positions = (uniform[:size] * size).astype(np.intp)
-            for row in np.flatnonzero(sizes == size):
-                values = groups.iat[row]
-                bounds = np.quantile(values[positions].mean(axis=0), tails)
-                found[row] = np.clip([values.mean(), *bounds], values.min(), values.max())
+            drawn = (uniform[:size] * size).astype(np.intp) + np.arange(resamples) * size
+            shares = np.bincount(drawn.ravel(), minlength=resamples * size).reshape(resamples, size) / size
+            values = np.stack(groups[sizes == size].to_list())
+            bounds = np.quantile([shares @ group for group in values], tails, axis=1)
+            found[sizes == size] = np.clip([values.mean(axis=1), *bounds], values.min(axis=1), values.max(axis=1)).T
         return pd.DataFrame(found, columns=["pm10_avg", "ci_low", "ci_high"])
 
     key = ["city", "profile", "level"]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from airshed.domain import CITY_DAY
-from airshed.models import features
+from airshed.models import features, per_city
 from airshed.operators import daily, panel, places, readings
 from airshed.sources.outputs import Outputs
 from airshed.sources.tables import Tables
@@ -44,3 +44,19 @@ def panel_days(tables: Tables) -> DataFrame:
 def training_days(tables: Tables) -> DataFrame:
     """The labelled days for which the stores hold all twelve measures."""
     return features.training_days(joined_days(tables))
+
+
+def wind_days(tables: Tables) -> DataFrame:
+    """The training days as the classifiers on wind speed need them."""
+    return per_city.by_city(training_days(tables), features.WIND_FEATURES, features.LABEL)
+
+
+def wind_classifiers(tables: Tables) -> DataFrame:
+    """Each city's classifier on wind speed, weekend and month."""
+    return per_city.fit_classifiers(wind_days(tables))
+
+
+def log_linear_models(tables: Tables) -> DataFrame:
+    """Each city's linear model of log PM10."""
+    days = per_city.by_city(training_days(tables), features.WEATHER_FEATURES, features.LOG_PM10)
+    return per_city.fit_log_linear(days)

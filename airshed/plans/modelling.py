@@ -12,17 +12,13 @@ from pyspark.sql import functions as F
 from airshed.domain import CITY_DAY, DEFAULT_AS_OF
 from airshed.functions.air_quality import band
 from airshed.models import evaluation, features, forecast, per_city, pooled
-from airshed.models.features import EVENT_FEATURES, GUST_FEATURES, LABEL, LOG_PM10, WEATHER_FEATURES, WIND_FEATURES
+from airshed.models.features import EVENT_FEATURES, GUST_FEATURES, LABEL, LOG_PM10, WEATHER_FEATURES
 from airshed.operators import events, stores
 from airshed.plans import inputs
 from airshed.sources.outputs import Outputs
 from airshed.sources.tables import Tables
 
 
-def _wind_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return per_city.by_city(inputs.training_days(Tables(spark, data_dir)), WIND_FEATURES, LABEL)
-
-
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled, dummy-coded training days that the classifiers and the linear model share."""
     return features.design_matrix(inputs.training_days(Tables(spark, data_dir)))
@@ -34,12 +30,9 @@ def fit_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = No
     Writes ``wind_coefficients`` and, with the reason for each, ``wind_unmodelled_cities``.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    models = per_city.fit_classifiers(_wind_days(spark, data_dir))
+    coefficients = per_city.to_coefficients(inputs.wind_classifiers(tables))
     left_out = per_city.cities_without_classifier(stores.stack_kinds(tables.stores()), inputs.training_days(tables))
-    written = outputs.write_all(
-        wind_coefficients=per_city.to_coefficients(models), wind_unmodelled_cities=left_out
-    )
-    return written["wind_coefficients"]
+    return outputs.write_all(wind_coefficients=coefficients, wind_unmodelled_cities=left_out)["wind_coefficients"]
 
 
 def fit_logistic_gust(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,14 +47,14 @@ def fit_logistic_gust(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def fit_logistic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's classifier with an event indicator, whose coefficient is the shift in log odds."""
-    days = events.with_event_flag(_wind_days(spark, data_dir), Tables(spark, data_dir)["event_windows"])
+    tables = Tables(spark, data_dir)
+    days = events.with_event_flag(inputs.wind_days(tables), tables["event_windows"])
     return per_city.to_coefficients(per_city.fit_classifiers(days, EVENT_FEATURES)).drop("n_days")
 
 
 def fit_log_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The coefficients of each city's linear model of log PM10. Writes ``log_linear_coefficients``."""
-    days = per_city.by_city(inputs.training_days(Tables(spark, data_dir)), WEATHER_FEATURES, LOG_PM10)
-    coefficients = per_city.to_coefficients(per_city.fit_log_linear(days))
+    coefficients = per_city.to_coefficients(inputs.log_linear_models(Tables(spark, data_dir)))
     return Outputs(spark, output_dir).write("log_linear_coefficients", coefficients)
 
 
@@ -79,7 +72,7 @@ def log_linear_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training day with its label and its city's probability of dangerous pollution."""
-    days = _wind_days(spark, data_dir)
+    days = inputs.wind_days(Tables(spark, data_dir))
     return per_city.with_probability(days, per_city.fit_classifiers(days)).select(*CITY_DAY, LABEL, "prob")
 
 
@@ -115,7 +108,7 @@ def calibration_curve(spark: SparkSession, data_dir: str, bins: int = 10) -> Dat
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's Brier score and AUC on its latest fifth of days, fitted on the days before."""
-    return evaluation.holdout_ratings(_wind_days(spark, data_dir))
+    return evaluation.holdout_ratings(inputs.wind_days(Tables(spark, data_dir)))
 
 
 def forecast_exceedance(
@@ -130,11 +123,12 @@ def forecast_exceedance(
     Writes ``alerts/<as_of>``. ``models_dir`` is the output folder of an earlier ``fit_logistic``;
     without it the classifiers are fitted afresh.
     """
+    tables = Tables(spark, data_dir)
     if models_dir is None:
-        models = per_city.fit_classifiers(_wind_days(spark, data_dir))
+        models = inputs.wind_classifiers(tables)
     else:
         models = per_city.from_coefficients(Outputs(spark, models_dir).read("wind_coefficients"))
-    weather = forecast.coming_weather(Tables(spark, data_dir)["weather_feed"], as_of)
+    weather = forecast.coming_weather(tables["weather_feed"], as_of)
     alerts = forecast.alerts(weather.select(*CITY_DAY, "wspd"), models)
     return Outputs(spark, output_dir).write(f"alerts/{as_of}", alerts)
 
@@ -144,15 +138,14 @@ def forecast_all_cities(spark: SparkSession, data_dir: str, as_of: date = DEFAUL
     tables = Tables(spark, data_dir)
     weather = forecast.coming_weather(tables["weather_feed"], as_of).join(tables["cities"], "city", "left_semi")
     shared = pooled.fit_logistic(pooled.count_examples(inputs.training_days(tables)))
-    own = per_city.fit_classifiers(_wind_days(spark, data_dir))
-    return forecast.with_fallback(weather.select(*CITY_DAY, "wspd"), own, shared)
+    return forecast.with_fallback(weather.select(*CITY_DAY, "wspd"), inputs.wind_classifiers(tables), shared)
 
 
 def forecast_pm10_level(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Each city's expected PM10 on the two days after ``as_of``, from its log-linear model."""
     tables = Tables(spark, data_dir)
-    models = per_city.fit_log_linear(per_city.by_city(inputs.training_days(tables), WEATHER_FEATURES, LOG_PM10))
-    return forecast.expected_levels(forecast.coming_weather(tables["weather_feed"], as_of), models)
+    weather = forecast.coming_weather(tables["weather_feed"], as_of)
+    return forecast.expected_levels(weather, inputs.log_linear_models(tables))
 
 
 def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +157,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past forecasts replayed through each classifier, against measured days that it never saw."""
     tables = Tables(spark, data_dir)
     unseen = stores.missing_days(inputs.feed_pollution(tables), tables["pollution_store"])
-    models = per_city.fit_classifiers(_wind_days(spark, data_dir))
-    return forecast.backtest(tables["weather_feed"], unseen, models)
+    return forecast.backtest(tables["weather_feed"], unseen, inputs.wind_classifiers(tables))
 
 
 def fit_logistic_pooled(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -28,9 +28,10 @@ def _header() -> Column:
 def _data_lines(files: DataFrame) -> DataFrame:
     """Swap ``body`` for ``line_no`` and ``line``, in blocks so that many tasks share a huge file."""
     blank_start = F.regexp_extract("body", r"\A(?:\r?\n)*+", 0)
+    lines = F.split(F.replace(F.col("body"), F.lit("\r\n"), F.lit("\n")), "\n")
     return (
         files.withColumn("header_index", F.regexp_count(blank_start, F.lit("\n")))
-        .select("*", F.posexplode(F.split("body", r"\r?\n")).alias("index", "line"))
+        .select("*", F.posexplode(lines).alias("index", "line"))
         .where((F.col("index") > F.col("header_index")) & (F.col("line") != ""))
         .withColumn("line_no", F.col("index") + 1)
         .drop("body", "index", "header_index")
@@ -40,28 +41,33 @@ def _data_lines(files: DataFrame) -> DataFrame:
 
 def parse_lines(files: DataFrame) -> DataFrame:
     """Every data line with its typed date and measures. Bad ones have a ``reason`` and their text."""
-    wanted = ("date", *MEASURES)
-    layouts = files.withColumn("names", F.transform(_header(), lambda name: F.lower(name))).select(
+
+    def index_of(name: Column) -> Column:
+        return F.array_position("names", name).cast("int") - 1
+
+    names = F.transform(_header(), lambda name: F.lower(name))
+    layouts = files.withColumn("names", names).select(
         *files.columns,
         F.size("names").alias("width"),
-        *(F.expr(f"int(array_position(names, '{name}')) AS {name}_at") for name in wanted),
+        index_of(F.lit("date")).alias("date_index"),
+        F.transform(F.lit(list(MEASURES)), index_of).alias("indexes"),
     )
-    cells = {name: F.expr(f"trim(get(fields, {name}_at - 1))") for name in wanted}
-    typed = {name: parse_decimal(cells[name]) for name in MEASURES}
-    unreadable = F.greatest(*(F.col(name).isNull() & (cells[name] != "") for name in MEASURES))
     reason = (
-        F.when(F.col("date_at") == 0, "no_date_column")
+        F.when(F.col("date_index") < 0, "no_date_column")
         .when(F.size("fields") != F.col("width"), "wrong_field_count")
         .when(F.col("date").isNull(), "bad_date")
-        .when(unreadable, "bad_number")
+        .when(F.expr("array_contains(zip_with(cells, numbers, (c, n) -> c != '' AND n IS NULL), true)"), "bad_number")
     )
+    measures = (f"numbers[{index}] AS {name}" for index, name in enumerate(MEASURES))
     return (
         _data_lines(layouts)
         .withColumn("fields", _fields(F.col("line")))
-        .withColumns({"date": parse_iso_date(cells["date"]), **typed})
+        .withColumn("cells", F.transform("indexes", lambda index: F.trim(F.get("fields", index))))
+        .withColumn("numbers", F.transform("cells", parse_decimal))
+        .withColumn("date", parse_iso_date(F.trim(F.get("fields", "date_index"))))
         .withColumn("reason", reason)
         .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-        .select("file_id", "kind", "city", "line_no", "reason", "line", *wanted)
+        .selectExpr("file_id", "kind", "city", "line_no", "reason", "line", "date", *measures)
     )
 
 

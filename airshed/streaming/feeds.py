@@ -1,32 +1,32 @@
 """The input tables as streams."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from airshed.sources.folders import is_folder
-from airshed.sources.outputs import Outputs
-from airshed.sources.tables import SCHEMAS, Tables
+from airshed.sources.tables import Tables
+from airshed.sources.versioned import VersionedTable
 
 MAX_FILES_PER_BATCH = 10_000
 MAX_ROWS_PER_DELIVERY = 125_000
 
 
-def read_stream(tables: Tables, name: str, outputs: Outputs, batches: int) -> DataFrame:
-    """A table as a stream with its declared schema; what is there now comes in about ``batches``.
+def read_stream(tables: Tables, name: str, columns: Sequence[str], into: VersionedTable, batches: int) -> DataFrame:
+    """Columns of a table as a stream with their declared types; what is there now comes in ``batches``.
 
     A folder is streamed where it is, and a later run picks up the files delivered since. Spark
-    cannot stream a single file, so that is cut once, in its own row order, into ``deliveries``.
+    cannot stream a single file, so that is cut once, in its own row order, into deliveries beside
+    the table that the stream goes ``into``.
     """
-    folder = tables.path(name)
+    rows, folder = tables[name].select(*columns), tables.path(name)
     if not is_folder(tables.spark, folder):
-        deliveries = outputs.table(f"deliveries/{name}")
+        deliveries = VersionedTable(tables.spark, f"{into.path}_deliveries/{name}", schema=rows.schema)
         if not deliveries.exists():
-            rows_per_file = min(math.ceil(tables[name].count() / batches), MAX_ROWS_PER_DELIVERY)
-            deliveries.replace(tables[name], maxRecordsPerFile=rows_per_file)
-        folder = deliveries.live_folders()[0]
-    n_files = len(tables.spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
-    files_per_batch = min(max(1, math.ceil(n_files / batches)), MAX_FILES_PER_BATCH)
-    reader = tables.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+            deliveries.replace(rows, maxRecordsPerFile=min(math.ceil(rows.count() / batches), MAX_ROWS_PER_DELIVERY))
+        rows, folder = deliveries.read(), deliveries.live_folders()[0]
+    files_per_batch = min(max(1, math.ceil(len(rows.inputFiles()) / batches)), MAX_FILES_PER_BATCH)
+    reader = tables.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a file that is a week older than the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(folder)

@@ -1,20 +1,21 @@
 """The streaming jobs. Each catches up with its feeds and returns the table that it keeps.
 
 Run a job again with the same ``output_dir`` to go on from its checkpoint, after a stop or when new
-files have arrived. Readings come months late and must still count, so there are no watermarks;
-the state is as large as the kept table, and a batch writes only the rows that it changes.
+files have arrived. Readings come months late and must still count, so there are no watermarks.
+State is kept for aggregates only, never for single readings.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.domain import CITY_DAY
+from airshed.domain import CITY_DAY, WEATHER_MEASURES
 from airshed.models import forecast, per_city
-from airshed.models.features import LABEL, WIND_FEATURES
 from airshed.operators import daily, readings
 from airshed.plans import inputs
+from airshed.runtime import checkpoint
 from airshed.sources.outputs import Outputs
 from airshed.sources.tables import Tables
+from airshed.sources.versioned import VersionedTable
 from airshed.streaming import operators
 from airshed.streaming.feeds import read_stream
 from airshed.streaming.running import MAX_PATCHES, keep_current
@@ -22,14 +23,24 @@ from airshed.streaming.running import MAX_PATCHES, keep_current
 BATCHES = 3
 
 
+def _usable_readings(tables: Tables, also: list[str], into: VersionedTable, batches: int) -> DataFrame:
+    columns = ["entity", "parameter", "value", "ts_local", *also]
+    return readings.usable(read_stream(tables, "readings", columns, into, batches))
+
+
+def _weather_issues(tables: Tables, into: VersionedTable, batches: int) -> DataFrame:
+    columns = ["city", "time", "issued_at", *WEATHER_MEASURES]
+    return daily.weather_issues(read_stream(tables, "weather_feed", columns, into, batches))
+
+
 def stream_daily_pollution(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each registered city's daily pollution current in ``live_pollution``."""
-    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    usable = readings.usable(read_stream(tables, "readings", outputs, batches))
-    days = daily.daily_pollution(usable, inputs.centres(tables)).drop("n_readings")
-    return keep_current(outputs.table("live_pollution", CITY_DAY), days)
+    tables = Tables(spark, data_dir)
+    table = Outputs(spark, output_dir).table("live_pollution", CITY_DAY)
+    usable = _usable_readings(tables, ["latitude", "longitude"], table, batches)
+    return keep_current(table, daily.daily_pollution(usable, inputs.centres(tables)).drop("n_readings"))
 
 
 def stream_latest_readings(
@@ -39,9 +50,9 @@ def stream_latest_readings(
 
     State would be as large as the feed, so there is none: the table itself lets the last one win.
     """
-    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    table = outputs.table("current_readings", ["station_id", "parameter", "ts_utc"], newest_by=["received_at", "value"])
-    feed = read_stream(tables, "readings", outputs, batches)
+    key, newest_by = ["station_id", "parameter", "ts_utc"], ["received_at", "value"]
+    table = Outputs(spark, output_dir).table("current_readings", key, newest_by)
+    feed = read_stream(Tables(spark, data_dir), "readings", [*key, *newest_by], table, batches)
     return keep_current(table, feed, apply=lambda batch: table.upsert(readings.latest_values(batch)))
 
 
@@ -49,10 +60,10 @@ def stream_weather_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep ``live_weather``, a working copy of the weather store, at the newest issue of each day."""
-    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
+    tables = Tables(spark, data_dir)
     stored = tables.store("weather").withColumn("issued_at", F.lit(None).cast("timestamp"))
-    issues = daily.weather_issues(read_stream(tables, "weather_feed", outputs, batches))
-    table = outputs.working_copy("live_weather", stored, CITY_DAY, newest_by=["issued_at"])
+    table = Outputs(spark, output_dir).working_copy("live_weather", stored, CITY_DAY, newest_by=["issued_at"])
+    issues = _weather_issues(tables, table, batches)
     return keep_current(table, issues, apply=lambda batch: table.upsert(daily.latest_issue(batch)))
 
 
@@ -60,11 +71,10 @@ def stream_pollution_weather_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep both feeds joined by city label and day in ``live_joined_days``, whichever comes first."""
-    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    usable = readings.usable(readings.labelled(read_stream(tables, "readings", outputs, batches)))
-    issues = daily.weather_issues(read_stream(tables, "weather_feed", outputs, batches))
-    joined = operators.pollution_with_weather(usable, issues)
-    return keep_current(outputs.table("live_joined_days", CITY_DAY), joined)
+    tables = Tables(spark, data_dir)
+    table = Outputs(spark, output_dir).table("live_joined_days", CITY_DAY)
+    usable = readings.labelled(_usable_readings(tables, ["city"], table, batches))
+    return keep_current(table, operators.pollution_with_weather(usable, _weather_issues(tables, table, batches)))
 
 
 def stream_exceedance_24h(
@@ -75,16 +85,16 @@ def stream_exceedance_24h(
     The stream keeps ``hourly_totals``. Each batch replaces the alerts of the days that its hours
     touch, which also withdraws an alert that late readings undo.
     """
-    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
+    outputs = Outputs(spark, output_dir)
     hours = outputs.table("hourly_totals", ["city", "hour"])
     alerts = outputs.table("live_alerts", ["city", "window_day"])
 
     def refresh_alerts(changed_hours: DataFrame) -> None:
-        days = operators.touched_days(hours.upsert(changed_hours))
+        days = checkpoint(operators.touched_days(hours.upsert(changed_hours)))
         alerts.upsert(operators.dangerous_windows(hours.read(), days), cleared=days)
         hours.compact(MAX_PATCHES)
 
-    usable = readings.usable(readings.labelled(read_stream(tables, "readings", outputs, batches)))
+    usable = readings.labelled(_usable_readings(Tables(spark, data_dir), ["city", "ts_utc"], alerts, batches))
     return keep_current(alerts, operators.hourly_totals(usable), apply=refresh_alerts).drop("window_day")
 
 
@@ -96,13 +106,12 @@ def stream_forecast_alerts(
     The classifiers are fitted and saved as ``wind_coefficients`` before the stream first starts.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    training = per_city.by_city(inputs.training_days(tables), WIND_FEATURES, LABEL)
-    saved = outputs.once("wind_coefficients", lambda: per_city.to_coefficients(per_city.fit_classifiers(training)))
-    key = [*CITY_DAY, "issued_at"]
-    arriving = forecast.wind_forecasts(read_stream(tables, "weather_feed", outputs, batches))
-    distinct = arriving.select(*key, "wspd").dropDuplicates(key)
-    scored = per_city.with_probability(distinct, per_city.from_coefficients(saved))
-    return keep_current(outputs.table("scored_forecasts", key), scored.drop("wspd"), mode="append")
+    saved = outputs.once("wind_coefficients", lambda: per_city.to_coefficients(inputs.wind_classifiers(tables)))
+    table = outputs.table("scored_forecasts", [*CITY_DAY, "issued_at"])
+    arriving = forecast.forecasts_only(_weather_issues(tables, table, batches))
+    winds = arriving.select(*table.key, "wspd").dropna().dropDuplicates(table.key)
+    scored = per_city.with_probability(winds, per_city.from_coefficients(saved))
+    return keep_current(table, scored.drop("wspd"), mode="append")
 
 
 def stream_station_uptime(
@@ -112,7 +121,6 @@ def stream_station_uptime(
 
     A late reading can fuse two spells, so each batch replaces the table: a few rows per station.
     """
-    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    spells = operators.station_spells(read_stream(tables, "readings", outputs, batches))
-    table = outputs.table("station_spells")
-    return keep_current(table, spells, mode="complete", apply=table.replace)
+    table = Outputs(spark, output_dir).table("station_spells")
+    feed = read_stream(Tables(spark, data_dir), "readings", ["station_id", "ts_utc"], table, batches)
+    return keep_current(table, operators.station_spells(feed), mode="complete", apply=table.replace)

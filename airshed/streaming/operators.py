@@ -73,13 +73,15 @@ def dangerous_windows(hours: DataFrame, days: DataFrame) -> DataFrame:
 
     Sliding over the hours and not over the readings spares every reading 24 copies of itself.
     """
+    first, last = days.agg(F.min("window_day"), F.max("window_day")).fillna(0).first()
+    nearby = hours.where(F.col("hour").between((first - 1) * HOURS_PER_DAY, (last + 1) * HOURS_PER_DAY))
     day_start = F.col("window_day") * HOURS_PER_DAY
     last_hours = F.sequence(
         F.greatest(F.col("hour"), day_start), F.least(_last_window_hour(), day_start + HOURS_PER_DAY - 1)
     )
     window_end = F.timestamp_seconds((F.col("last_hour") + 1) * SECONDS_PER_HOUR)
     return (
-        _by_window_day(hours)
+        _by_window_day(nearby)
         .join(days, ["city", "window_day"], "left_semi")
         .repartition(task_count(hours.sparkSession), "city", "window_day")
         .withColumn("last_hour", F.explode(last_hours))
