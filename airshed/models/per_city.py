@@ -28,7 +28,7 @@ from airshed.models.features import (
     feature,
     feature_sql,
 )
-from airshed.operators.skew import lookup_join
+from airshed.operators.skew import Lookup
 from airshed.runtime import task_count
 
 
@@ -126,7 +126,7 @@ def linear_predictor(models: DataFrame) -> Column:
 def with_probability(days: DataFrame, models: DataFrame) -> DataFrame:
     """The days of the modelled cities with ``prob``, the probability of dangerous pollution."""
     weights = models.select("city", "weights")
-    joined = lookup_join(days, weights, ["city"]) if days.isStreaming else days.join(weights, "city")
+    joined = Lookup(weights).join(days, ["city"]) if days.isStreaming else days.join(weights, "city")
     return joined.withColumn("prob", sigmoid(linear_predictor(models))).drop("weights")
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from airshed.domain import BAND_NAMES
 from airshed.functions.dates import MONTH_NAMES
+from airshed.functions.numeric import is_finite
 from airshed.models.features import CALENDAR_FEATURES, LABEL, MONTH_DUMMIES, WIND_FEATURES, feature, feature_sql
 from airshed.runtime import checkpoint, new_work_folder
 
@@ -38,9 +39,13 @@ class Examples:
 
 
 def count_examples(training: DataFrame, label: str = LABEL) -> Examples:
-    """Count the days into examples, laid out in an order that depends on nothing but the data."""
+    """Count the days into examples, laid out in an order that depends on nothing but the data.
+
+    A day with an infinite wind speed has no loss that a fit could lower, and is left out.
+    """
+    finite = training.where(is_finite(F.col("wspd")))
     columns = [*WIND_FEATURES, "label"]
-    counts = checkpoint(training.groupBy(*map(feature, WIND_FEATURES), F.col(label).alias("label")).count())
+    counts = checkpoint(finite.groupBy(*map(feature, WIND_FEATURES), F.col(label).alias("label")).count())
     labels = counts.groupBy("label").agg(F.sum("count").alias("days"), F.count("*").alias("size")).collect()
     n_rows = sum(row.size for row in labels)
     rows = counts.repartition(n_rows // EXAMPLES_PER_TASK + 1, *columns).sortWithinPartitions(columns)
@@ -69,6 +74,11 @@ def coefficient_table(spark: SparkSession, weights: Mapping[str, float], **count
     )
 
 
+def from_coefficients(coefficients: DataFrame) -> dict[str, float]:
+    """Load the named weights of one model from its ``coefficient_table``."""
+    return {row.term: row.coefficient for row in coefficients.collect()}
+
+
 def margin(weights: Mapping[str, float]) -> Column:
     """The intercept plus each named weight times its feature; null without weights."""
     factors = {name: "1" if name == "intercept" else feature_sql(name) for name in weights}

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.numeric import clamp
-from airshed.operators.skew import MAX_GROUP_ROWS, lookup_join, summarise_values
+from airshed.operators.skew import MAX_GROUP_ROWS, Lookup, summarise_values
 from airshed.runtime import checkpoint
 
 SERIES = ["station_id", "parameter"]
@@ -42,7 +42,8 @@ def mark_kept(readings: DataFrame, summary: DataFrame) -> DataFrame:
     """Add ``outcome``, ``kept`` or ``removed``, to the readings that ``summary`` was made from."""
     kept = F.col("value").between(F.col("kept_min"), F.col("kept_max"))
     return (
-        lookup_join(readings, summary.select(*SERIES, "kept_min", "kept_max"), SERIES)
+        Lookup(summary.select(*SERIES, "kept_min", "kept_max"))
+        .join(readings, SERIES)
         .withColumn("outcome", F.when(kept, "kept").otherwise("removed"))
         .drop("kept_min", "kept_max")
     )
@@ -85,10 +86,10 @@ def _clip_across_tasks(counts: DataFrame, sigmas: float) -> DataFrame:
     for passes in itertools.count():
         moments = checkpoint(_moments(remaining))
         finished.append(moments.where(~has_outlier).withColumn("n_rounds", F.lit(passes)))
-        unsettled = moments.where(has_outlier)
-        if unsettled.isEmpty():
+        unsettled = Lookup(moments.where(has_outlier))
+        if unsettled.is_empty:
             break
-        remaining = lookup_join(counts, unsettled, SERIES).where(stays).select(counts.columns)
+        remaining = unsettled.join(counts, SERIES).where(stays).select(counts.columns)
     totals = counts.groupBy(SERIES).agg(F.sum("count").alias("n_readings"))
     return reduce(DataFrame.unionByName, finished).join(totals, SERIES).select(*SERIES, *SUMMARY)
 

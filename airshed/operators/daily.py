@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.domain import CITY_DAY, PARTICULATES, POLLUTION_MEASURES, READING_RADIUS_KM, WEATHER_MEASURES
+from airshed.domain import CITY_DAY, PARTICULATES, POLLUTION_MEASURES, WEATHER_MEASURES
 from airshed.functions.dates import utc_day
 from airshed.functions.numeric import clamp, nan_to_null
-from airshed.operators.places import join_within
+from airshed.operators.places import Reach
 
 SITE_DAY = ["latitude", "longitude", "date"]
 
@@ -14,12 +14,12 @@ SITE_DAY = ["latitude", "longitude", "date"]
 TOTALS = {"n": ("count", "sum"), "sum": ("sum", "sum"), "max": ("max", "max"), "min": ("min", "min")}
 
 
-def daily_pollution(readings: DataFrame, centres: DataFrame, radius_km: float = READING_RADIUS_KM) -> DataFrame:
+def daily_pollution(readings: DataFrame, reach: Reach) -> DataFrame:
     """Each city's daily mean, maximum and minimum per particulate, and ``n_readings``.
 
-    ``readings`` are usable ones. They are summed per site and day before anything is shuffled, so a
-    busy station costs the spatial join one row a day. A stream can aggregate only once, so its
-    readings are matched to their cities one by one instead.
+    ``readings`` are usable ones, and are summed before they are shuffled: per city and day if the
+    cities are few enough to broadcast, else first per site and day. A stream can aggregate only
+    once, so it always takes the first way.
     """
     of_readings, of_sites = [], []
     for name in PARTICULATES:
@@ -27,11 +27,11 @@ def daily_pollution(readings: DataFrame, centres: DataFrame, radius_km: float =
             of_readings.append(F.expr(f"{first}(value) FILTER (WHERE parameter = '{name}') AS {name}_{total}"))
             of_sites.append(F.expr(f"{again}({name}_{total}) AS {name}_{total}"))
 
-    if readings.isStreaming:
-        days = join_within(readings, centres, radius_km).groupBy(CITY_DAY).agg(*of_readings)
+    if reach.cubes.is_broadcast or readings.isStreaming:
+        days = reach.match(readings).groupBy(CITY_DAY).agg(*of_readings)
     else:
         sites = readings.groupBy(SITE_DAY).agg(*of_readings)
-        days = join_within(sites, centres, radius_km).groupBy(CITY_DAY).agg(*of_sites)
+        days = reach.match(sites).groupBy(CITY_DAY).agg(*of_sites)
 
     means = {
         f"{name}_mean": clamp(F.try_divide(f"{name}_sum", f"{name}_n"), F.col(f"{name}_min"), F.col(f"{name}_max"))
@@ -40,16 +40,14 @@ def daily_pollution(readings: DataFrame, centres: DataFrame, radius_km: float =
     return days.withColumns(means).selectExpr(*CITY_DAY, *POLLUTION_MEASURES, "pm10_n + pm25_n AS n_readings")
 
 
-def daily_support(
-    readings: DataFrame, centres: DataFrame, radius_km: float = READING_RADIUS_KM
-) -> DataFrame:
+def daily_support(readings: DataFrame, reach: Reach) -> DataFrame:
     """How many usable readings, stations and hours of the day stand behind each city's day."""
     station_days = readings.groupBy(*SITE_DAY, "station_id").agg(
         F.count("*").alias("n_readings"),
         F.bit_or(F.expr("shiftleft(1, hour(ts_local))")).alias("hour_bits"),
     )
     return (
-        join_within(station_days, centres, radius_km)
+        reach.match(station_days)
         .groupBy(CITY_DAY)
         .agg(
             F.sum("n_readings").alias("n_readings"),

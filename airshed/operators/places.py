@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.domain import STATION_RADIUS_KM
+from airshed.domain import READING_RADIUS_KM, STATION_RADIUS_KM
 from airshed.functions.dates import utc_wall_clock
 from airshed.functions.geo import cartesian_km, great_circle_km, has_position
 from airshed.functions.numeric import decimal_text
 from airshed.functions.text import fold_name
-from airshed.operators.skew import lookup_join
+from airshed.operators.skew import Lookup
 from airshed.sources import geocoder
 
 CUBE_SIDE_IN_RADII = 4
@@ -51,32 +51,37 @@ def cities_without_centre(cities: DataFrame, centres: DataFrame) -> DataFrame:
     return reported.where(F.col("reason").isNotNull())
 
 
-def join_within(points: DataFrame, centres: DataFrame, radius_km: float) -> DataFrame:
-    """Give each point every ``city`` whose centre is within ``radius_km``, with ``distance_km``.
+class Reach:
+    """Everything within ``radius_km`` of the cities' centres.
 
-    Space is cut into cubes. A point lies in one cube and a city reaches at most eight, so the match
-    is an equi-join, and only neighbours have their distance measured. The points may be a stream.
-    Their own city label is dropped.
+    Space is cut into cubes. A point lies in one cube and a city reaches at most eight, so matching
+    points to cities is an equi-join, and only neighbours have their distance measured.
     """
-    if radius_km <= 0:
-        raise ValueError("radius_km must be above 0.")
-    side = CUBE_SIDE_IN_RADII * radius_km
-    axes = cartesian_km("latitude", "longitude")
-
-    reach = centres.select("city", "latitude", "longitude").where(has_position())
-    for name, axis in axes.items():
-        reached = F.sequence(F.floor((axis - radius_km) / side), F.floor((axis + radius_km) / side))
-        reach = reach.withColumn(name, F.explode(reached))
-    reach = reach.selectExpr("xxhash64(x, y, z) AS _cube", "city", "latitude AS _lat", "longitude AS _lon")
-
-    cube = F.xxhash64(*(F.floor(axis / side) for axis in axes.values()))
-    located = points.drop("city").where(has_position()).withColumn("_cube", cube)
-    return (
-        lookup_join(located, reach, ["_cube"])
-        .withColumn("distance_km", great_circle_km("_lat", "_lon", "latitude", "longitude"))
-        .where(F.col("distance_km") <= radius_km)
-        .drop("_cube", "_lat", "_lon")
-    )
+
+    def __init__(self, centres: DataFrame, radius_km: float = READING_RADIUS_KM):
+        if radius_km <= 0:
+            raise ValueError("radius_km must be above 0.")
+        self.radius_km = radius_km
+        side, axes = CUBE_SIDE_IN_RADII * radius_km, cartesian_km("latitude", "longitude")
+        self._own_cube = F.xxhash64(*(F.floor(axis / side) for axis in axes.values()))
+
+        reached = centres.select("city", "latitude", "longitude").where(has_position())
+        for name, axis in axes.items():
+            steps = F.sequence(F.floor((axis - radius_km) / side), F.floor((axis + radius_km) / side))
+            reached = reached.withColumn(name, F.explode(steps))
+        self.cubes = Lookup(
+            reached.selectExpr("xxhash64(x, y, z) AS _cube", "city", "latitude AS _lat", "longitude AS _lon")
+        )
+
+    def match(self, points: DataFrame) -> DataFrame:
+        """Each point once per ``city`` in reach, with ``distance_km``. Its own label is dropped."""
+        located = points.drop("city").where(has_position()).withColumn("_cube", self._own_cube)
+        return (
+            self.cubes.join(located, ["_cube"])
+            .withColumn("distance_km", great_circle_km("_lat", "_lon", "latitude", "longitude"))
+            .where(F.col("distance_km") <= self.radius_km)
+            .drop("_cube", "_lat", "_lon")
+        )
 
 
 def earliest_available(
@@ -84,7 +89,8 @@ def earliest_available(
 ) -> DataFrame:
     """Per placed city, how many stations are near and when, in UTC, the first began to report."""
     near = (
-        join_within(stations, centres, radius_km)
+        Reach(centres, radius_km)
+        .match(stations)
         .groupBy("city")
         .agg(
             F.count("*").alias("n_stations"),
@@ -98,7 +104,8 @@ def earliest_available(
 def clamp_to_availability(ranges: DataFrame, availability: DataFrame) -> DataFrame:
     """Move each range's ``first_day`` up to its city's first available day, where that is later."""
     return (
-        lookup_join(ranges, availability.select("city", "first_available"), ["city"], "left")
+        Lookup(availability.select("city", "first_available"))
+        .join(ranges, ["city"], "left")
         .withColumn("first_day", F.greatest("first_day", F.col("first_available").cast("date")))
         .drop("first_available")
     )

@@ -20,6 +20,12 @@ def _not_empty(ranges: DataFrame) -> DataFrame:
     return ranges.where(F.col("first_day") <= F.col("last_day"))
 
 
+def overall_span(ranges: DataFrame) -> list[Column]:
+    """The first and the last day of any range, as constants that a scan can filter on."""
+    days = ranges.agg(F.min(F.unix_date("first_day")), F.max(F.unix_date("last_day"))).first()
+    return [F.date_from_unix_date(F.lit(day)) for day in days]
+
+
 def days_in_ranges(ranges: DataFrame, days: DataFrame, on: tuple[str, ...] = ("city",)) -> DataFrame:
     """Pair each range with the rows of ``days`` whose ``date`` it holds.
 

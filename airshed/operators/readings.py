@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,9 +43,9 @@ def labelled(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("city").isNotNull())
 
 
-def between_days(readings: DataFrame, first: date, last: date) -> DataFrame:
+def between_days(readings: DataFrame, first: date | Column, last: date | Column) -> DataFrame:
     """The readings of the local days from ``first`` to ``last``, both included."""
-    start, end = midnight(F.lit(first)), midnight(F.lit(last + timedelta(days=1)))
+    start, end = midnight(F.lit(first)), midnight(F.date_add(F.lit(last), 1))
     return readings.where((F.col("ts_local") >= start) & (F.col("ts_local") < end))
 
 

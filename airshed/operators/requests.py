@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airshed.domain import LOOK_BACK_DAYS, MEASURES_BY_KIND
 from airshed.functions.dates import day_count, parse_typed_date
 from airshed.operators.ranges import days_in_ranges
-from airshed.operators.skew import lookup_join
+from airshed.operators.skew import Lookup
 from airshed.operators.stores import stack_kinds
 
 OK = "ok"
@@ -37,7 +37,8 @@ def check_requests(requests: DataFrame, cities: DataFrame) -> DataFrame:
         {"first_day": bound("date_from", F.date_sub(asked_on, LOOK_BACK_DAYS)), "last_day": bound("date_to", asked_on)}
     )
     return (
-        lookup_join(bounded, cities.select("city", "country_code"), ["city"], "left")
+        Lookup(cities.select("city", "country_code"))
+        .join(bounded, ["city"], "left")
         .withColumn("status", status)
         .withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in answers})
         .select(*requests.columns, "status", *answers)

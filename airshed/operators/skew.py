@@ -18,20 +18,26 @@ def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return left.join(right.hint("merge"), list(on), how)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join many skewed ``rows``, batch or stream, to a much smaller static ``lookup``.
+class Lookup:
+    """A static table to join many skewed rows to, computed once and measured.
 
-    The lookup is computed once and measured. While it is small it is broadcast, and ``rows`` stay
-    where they are. Beyond that the join is salted, which spreads each key over ``SALTS`` tasks, and
-    adaptive execution splits those further if need be. ``how`` is inner or one of the left joins.
+    While it is small it is broadcast, and the rows stay where they are. Beyond that the join is
+    salted, which spreads each key over ``SALTS`` tasks; adaptive execution splits those further.
     """
-    lookup = checkpoint(lookup)
-    size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    if may_broadcast(lookup.sparkSession, size):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return merge_join(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+    def __init__(self, table: DataFrame):
+        self.table = checkpoint(table)
+        size = self.table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
+        self.is_empty = size == 0
+        self.is_broadcast = may_broadcast(table.sparkSession, size)
+
+    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """An inner join, or one of the left joins, with ``rows`` on the left. They may be a stream."""
+        if self.is_broadcast:
+            return rows.join(F.broadcast(self.table), list(on), how)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return merge_join(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
 def summarise_values(
@@ -46,10 +52,10 @@ def summarise_values(
 
     def split(counted: DataFrame, if_hot: Summary) -> DataFrame:
         sizes = counted.groupBy(*keys).agg(F.count("*").alias("size"))
-        hot = checkpoint(sizes.where(F.col("size") > max_group_rows).drop("size"))
-        if hot.isEmpty():
+        hot = Lookup(sizes.where(F.col("size") > max_group_rows))
+        if hot.is_empty:
             return small(counted)
-        ordinary, crowded = (lookup_join(counted, hot, keys, how) for how in ("left_anti", "left_semi"))
+        ordinary, crowded = (hot.join(counted, keys, how) for how in ("left_anti", "left_semi"))
         return small(ordinary).unionByName(if_hot(crowded))
 
     def count_down(crowded: DataFrame) -> DataFrame:

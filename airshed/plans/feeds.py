@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.domain import CITY_DAY, DEFAULT_AS_OF, LOOK_BACK_DAYS, READING_RADIUS_KM
+from airshed.domain import CITY_DAY, DEFAULT_AS_OF, LOOK_BACK_DAYS
 from airshed.operators import clipping, daily, percentiles, places, readings
 from airshed.plans import inputs
 from airshed.runtime import checkpoint, in_parallel
@@ -15,16 +15,13 @@ from airshed.sources.outputs import Outputs
 from airshed.sources.tables import Tables
 
 
-def _chosen(cities: DataFrame, city: str | None) -> DataFrame:
-    return cities if city is None else cities.where(F.col("city") == city)
-
-
-def _write_cities(outputs: Outputs, name: str, days: DataFrame, city: str | None) -> DataFrame:
-    """Write the whole daily table, or replace one city and leave the files of all others alone."""
-    table = outputs.table(name, key=["city"])
+def _write_daily_table(tables: Tables, outputs: Outputs, kind: str, city: str | None) -> DataFrame:
+    """Write all registered cities' days, or replace one city and leave the files of the others alone."""
+    table, registered = outputs.table(f"daily_{kind}", key=["city"]), tables["cities"]
     if city is None:
-        return table.replace(days)
-    table.upsert(days, cleared=outputs.spark.range(1).select(F.lit(city).alias("city")))
+        return table.replace(inputs.feed_days(tables, kind, registered).sortWithinPartitions(CITY_DAY))
+    chosen = registered.where(F.col("city") == city)
+    table.upsert(inputs.feed_days(tables, kind, chosen), cleared=chosen)
     return table.read()
 
 
@@ -38,12 +35,10 @@ def daily_pollution(
     computed and replaced.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    centres = inputs.centres(tables)
-    days = inputs.feed_pollution(tables, _chosen(centres, city))
-    unplaced = places.cities_without_centre(tables["cities"], centres)
+    unplaced = places.cities_without_centre(tables["cities"], inputs.centres(tables))
     written, _ = in_parallel(
         spark,
-        lambda: _write_cities(outputs, "daily_pollution", days, city),
+        lambda: _write_daily_table(tables, outputs, "pollution", city),
         lambda: outputs.write("cities_without_centre", unplaced),
     )
     return written
@@ -56,10 +51,7 @@ def daily_weather(
 
     Writes ``daily_weather``. With ``city``, only that city is computed and replaced.
     """
-    tables = Tables(spark, data_dir)
-    registered = _chosen(tables["cities"], city)
-    days = daily.daily_weather(tables["weather_feed"]).join(registered, "city", "left_semi")
-    return _write_cities(Outputs(spark, output_dir), "daily_weather", days, city)
+    return _write_daily_table(Tables(spark, data_dir), Outputs(spark, output_dir), "weather", city)
 
 
 def recent_pollution_all_entities(
@@ -71,7 +63,7 @@ def recent_pollution_all_entities(
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     recent = readings.between_days(tables["readings"], as_of - timedelta(days=LOOK_BACK_DAYS), as_of)
-    days = daily.daily_pollution(readings.usable(recent, entity=None), inputs.centres(tables))
+    days = daily.daily_pollution(readings.usable(recent, entity=None), inputs.reach(tables))
     days = checkpoint(days.drop("n_readings"))
     CsvStore(spark, outputs.path(f"recent_csv/{as_of}")).write("pollution", days)
     return days
@@ -114,14 +106,13 @@ def daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings, stations and hours of the day behind each city's daily pollution figures."""
     tables = Tables(spark, data_dir)
-    return daily.daily_support(readings.usable(tables["readings"]), inputs.centres(tables))
+    return daily.daily_support(readings.usable(tables["readings"]), inputs.reach(tables))
 
 
 def daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's exact daily quartiles and 95th percentile, which spikes move less than the mean."""
     tables = Tables(spark, data_dir)
-    usable = readings.usable(tables["readings"])
-    near = places.join_within(usable, inputs.centres(tables), READING_RADIUS_KM)
+    near = inputs.reach(tables).match(readings.usable(tables["readings"]))
     return percentiles.exact_percentiles(near, [*CITY_DAY, "parameter"], (25, 50, 75, 95))
 
 

@@ -56,8 +56,9 @@ def _serve(tables: Tables, outputs: Outputs, kind: str, wanted: DataFrame) -> Da
     """Serve valid requests through the working copy of a store, and keep the days that it lacked."""
 
     def asked_of_feed() -> DataFrame:
-        offered = ranges.mark_days_in_ranges(inputs.feed_days(tables, kind), wanted, "asked")
-        return checkpoint(offered.where("asked").drop("asked"))
+        cities = tables["cities"].join(wanted.select("city").distinct(), "city")
+        offered = inputs.feed_days(tables, kind, cities, ranges.overall_span(wanted))
+        return checkpoint(ranges.mark_days_in_ranges(offered, wanted, "asked").where("asked").drop("asked"))
 
     store, asked = in_parallel(tables.spark, lambda: inputs.working_store(tables, outputs, kind), asked_of_feed)
     stored = store.read()
@@ -169,9 +170,9 @@ def backfill_pollution(
     history = outputs.table("pollution_history", key=CITY_DAY)
     record = outputs.table("finished_chunks", key=["city", "chunk_no"])
     centres = checkpoint(inputs.centres(tables))
-    availability = places.earliest_available(tables["stations"], centres)
+    reach = places.Reach(centres)
 
-    pending = backfill.plan_chunks(availability, start, as_of)
+    pending = backfill.plan_chunks(places.earliest_available(tables["stations"], centres), start, as_of)
     if record.exists():
         pending = pending.join(record.read(), pending.columns, "left_anti")
     commit_no = F.floor(F.datediff("chunk_from", F.lit(start)) / days_per_commit)
@@ -184,6 +185,6 @@ def backfill_pollution(
         last = min(as_of, first + timedelta(days=days_per_commit + CHUNK_DAYS))
         chunks = pending.where(commit_no == number)
         period = readings.usable(readings.between_days(tables["readings"], first, last))
-        loaded = history.upsert(backfill.days_of_chunks(chunks, daily.daily_pollution(period, centres)))
+        loaded = history.upsert(backfill.days_of_chunks(chunks, daily.daily_pollution(period, reach)))
         record.upsert(backfill.chunk_totals(chunks, loaded))
     return record.read()

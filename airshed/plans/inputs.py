@@ -1,29 +1,39 @@
 """Frames that many jobs derive from the input tables in the same way."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from airshed.domain import CITY_DAY
-from airshed.models import features, per_city
+from airshed.models import features, per_city, pooled
 from airshed.operators import daily, panel, places, readings
 from airshed.sources.outputs import Outputs
 from airshed.sources.tables import Tables
 from airshed.sources.versioned import VersionedTable
 
 
-def centres(tables: Tables) -> DataFrame:
-    """The registered cities that the geocoder could place."""
-    return places.resolve_cities(tables["cities"], tables["geocode_responses"])
+def centres(tables: Tables, cities: DataFrame | None = None) -> DataFrame:
+    """The registered cities, or those of them in ``cities``, that the geocoder could place."""
+    return places.resolve_cities(tables["cities"] if cities is None else cities, tables["geocode_responses"])
+
 
+def reach(tables: Tables, cities: DataFrame | None = None) -> places.Reach:
+    """The areas around those centres from which the cities take their readings."""
+    return places.Reach(centres(tables, cities))
 
-def feed_pollution(tables: Tables, city_centres: DataFrame | None = None) -> DataFrame:
-    """Daily pollution from the government's readings around the given centres, or around all."""
-    around = centres(tables) if city_centres is None else city_centres
-    return daily.daily_pollution(readings.usable(tables["readings"]), around).drop("n_readings")
 
+def feed_days(tables: Tables, kind: str, cities: DataFrame | None = None, span: Sequence[Column] = ()) -> DataFrame:
+    """The days of one kind as the raw feed has them, in the columns of that kind's store.
 
-def feed_days(tables: Tables, kind: str) -> DataFrame:
-    """The days of one kind as the raw feeds have them, in the columns of that kind's store."""
-    return feed_pollution(tables) if kind == "pollution" else daily.daily_weather(tables["weather_feed"])
+    ``cities``, a part of the registry, and ``span``, a first and a last day, narrow the work.
+    """
+    if kind == "weather":
+        feed = tables["weather_feed"]
+        days = daily.daily_weather(feed.where(F.col("time").between(*span)) if span else feed)
+        return days if cities is None else days.join(cities, "city", "left_semi")
+    feed = readings.between_days(tables["readings"], *span) if span else tables["readings"]
+    return daily.daily_pollution(readings.usable(feed), reach(tables, cities)).drop("n_readings")
 
 
 def working_store(tables: Tables, outputs: Outputs, kind: str) -> VersionedTable:
@@ -51,12 +61,24 @@ def wind_days(tables: Tables) -> DataFrame:
     return per_city.by_city(training_days(tables), features.WIND_FEATURES, features.LABEL)
 
 
-def wind_classifiers(tables: Tables) -> DataFrame:
-    """Each city's classifier on wind speed, weekend and month."""
+def wind_classifiers(tables: Tables, models_dir: str | None = None) -> DataFrame:
+    """Each city's classifier on wind speed, weekend and month: as saved in ``models_dir``, or fitted now."""
+    if models_dir is not None:
+        return per_city.from_coefficients(Outputs(tables.spark, models_dir).read("wind_coefficients"))
     return per_city.fit_classifiers(wind_days(tables))
 
 
-def log_linear_models(tables: Tables) -> DataFrame:
-    """Each city's linear model of log PM10."""
+def log_linear_models(tables: Tables, models_dir: str | None = None) -> DataFrame:
+    """Each city's linear model of log PM10: as saved in ``models_dir``, or fitted now."""
+    if models_dir is not None:
+        saved = Outputs(tables.spark, models_dir).read("log_linear_coefficients")
+        return per_city.from_coefficients(saved, features.WEATHER_FEATURES)
     days = per_city.by_city(training_days(tables), features.WEATHER_FEATURES, features.LOG_PM10)
     return per_city.fit_log_linear(days)
+
+
+def pooled_classifier(tables: Tables, models_dir: str | None = None) -> dict[str, float]:
+    """The weights of the classifier of all cities together: as saved in ``models_dir``, or fitted now."""
+    if models_dir is not None:
+        return pooled.from_coefficients(Outputs(tables.spark, models_dir).read("pooled_coefficients"))
+    return pooled.fit_logistic(pooled.count_examples(training_days(tables)))

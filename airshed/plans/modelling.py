@@ -2,6 +2,9 @@
 
 A city's classifier gives the probability of a dangerous day from wind speed, weekend and month.
 Its log-linear model gives the PM10 level from the weather and the same calendar features.
+
+The forecasts fit their models afresh, or load them from ``models_dir``, the output folder of
+earlier fits.
 """
 
 from datetime import date
@@ -120,32 +123,31 @@ def forecast_exceedance(
 ) -> DataFrame:
     """Each city's probability of dangerous pollution on the two days after ``as_of``.
 
-    Writes ``alerts/<as_of>``. ``models_dir`` is the output folder of an earlier ``fit_logistic``;
-    without it the classifiers are fitted afresh.
+    Writes them, each with its alert sentence, to ``alerts/<as_of>``.
     """
     tables = Tables(spark, data_dir)
-    if models_dir is None:
-        models = inputs.wind_classifiers(tables)
-    else:
-        models = per_city.from_coefficients(Outputs(spark, models_dir).read("wind_coefficients"))
     weather = forecast.coming_weather(tables["weather_feed"], as_of)
-    alerts = forecast.alerts(weather.select(*CITY_DAY, "wspd"), models)
+    alerts = forecast.alerts(weather.select(*CITY_DAY, "wspd"), inputs.wind_classifiers(tables, models_dir))
     return Outputs(spark, output_dir).write(f"alerts/{as_of}", alerts)
 
 
-def forecast_all_cities(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def forecast_all_cities(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, models_dir: str | None = None
+) -> DataFrame:
     """A two-day warning for every registered city, from the pooled model where it has none of its own."""
     tables = Tables(spark, data_dir)
     weather = forecast.coming_weather(tables["weather_feed"], as_of).join(tables["cities"], "city", "left_semi")
-    shared = pooled.fit_logistic(pooled.count_examples(inputs.training_days(tables)))
-    return forecast.with_fallback(weather.select(*CITY_DAY, "wspd"), inputs.wind_classifiers(tables), shared)
+    own, shared = inputs.wind_classifiers(tables, models_dir), inputs.pooled_classifier(tables, models_dir)
+    return forecast.with_fallback(weather.select(*CITY_DAY, "wspd"), own, shared)
 
 
-def forecast_pm10_level(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def forecast_pm10_level(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, models_dir: str | None = None
+) -> DataFrame:
     """Each city's expected PM10 on the two days after ``as_of``, from its log-linear model."""
     tables = Tables(spark, data_dir)
     weather = forecast.coming_weather(tables["weather_feed"], as_of)
-    return forecast.expected_levels(weather, inputs.log_linear_models(tables))
+    return forecast.expected_levels(weather, inputs.log_linear_models(tables, models_dir))
 
 
 def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +158,7 @@ def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past forecasts replayed through each classifier, against measured days that it never saw."""
     tables = Tables(spark, data_dir)
-    unseen = stores.missing_days(inputs.feed_pollution(tables), tables["pollution_store"])
+    unseen = stores.missing_days(inputs.feed_days(tables, "pollution"), tables["pollution_store"])
     return forecast.backtest(tables["weather_feed"], unseen, inputs.wind_classifiers(tables))
 
 

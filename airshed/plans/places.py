@@ -34,7 +34,7 @@ def stations_within_radius(
 ) -> DataFrame:
     """The stations near each city's centre, with their distance."""
     tables = Tables(spark, data_dir)
-    near = places.join_within(tables["stations"], inputs.centres(tables), radius_km)
+    near = places.Reach(inputs.centres(tables), radius_km).match(tables["stations"])
     within_5km = (F.col("distance_km") <= READING_RADIUS_KM).alias("within_5km")
     return near.select("city", "station_id", "distance_km", within_5km)
 

@@ -1,6 +1,6 @@
 """Daily tables as headed CSV with a file per kind and city, for spreadsheets and other tools::
 
-    root/pollution/version=1/place=reykjav-k-<hash>/part-….csv
+    root/pollution/version=1/place=old-town-<hash>/part-….csv
 
 Each write adds a version, and the newest finished version that has a city holds all its days.
 """

@@ -40,7 +40,7 @@ def stream_daily_pollution(
     tables = Tables(spark, data_dir)
     table = Outputs(spark, output_dir).table("live_pollution", CITY_DAY)
     usable = _usable_readings(tables, ["latitude", "longitude"], table, batches)
-    return keep_current(table, daily.daily_pollution(usable, inputs.centres(tables)).drop("n_readings"))
+    return keep_current(table, daily.daily_pollution(usable, inputs.reach(tables)).drop("n_readings"))
 
 
 def stream_latest_readings(

@@ -110,13 +110,14 @@ def test_event_classifiers(spark, data_dir, training):
     assert_same_rows(modelling.fit_logistic_events(spark, data_dir), expected, 1e-7)
 
 
-def test_log_linear_models_and_residuals(spark, data_dir, training):
+def test_log_linear_models_and_residuals(spark, data_dir, training, tmp_path):
     days = training[training["pm10_mean"] > 0]
     models = {
         city: brute_force.smallest_least_squares(brute_force.matrix(own, LINEAR_MEASURES), np.log(own["pm10_mean"]))
         for city, own in days.groupby("city")
     }
-    assert_same_rows(modelling.fit_log_linear(spark, data_dir), coefficients(models, LINEAR_MEASURES, days), 1e-8)
+    published = modelling.fit_log_linear(spark, data_dir, str(tmp_path))
+    assert_same_rows(published, coefficients(models, LINEAR_MEASURES, days), 1e-8)
 
     weights = np.array([models[city] for city in days["city"]])
     fitted = np.exp((brute_force.matrix(days, LINEAR_MEASURES) * weights).sum(axis=1))
@@ -135,7 +136,8 @@ def test_log_linear_models_and_residuals(spark, data_dir, training):
     weights = np.array([models[city] for city in coming["city"]])
     levels = np.exp((brute_force.matrix(coming, LINEAR_MEASURES) * weights).sum(axis=1))
     outlook = coming[["city", "date"]].assign(pm10_forecast=levels)
-    assert_same_rows(modelling.forecast_pm10_level(spark, data_dir), outlook, 1e-7)
+    for models_dir in (None, str(tmp_path)):
+        assert_same_rows(modelling.forecast_pm10_level(spark, data_dir, models_dir=models_dir), outlook, 1e-7)
 
 
 def test_scores(spark, data_dir, scored):
@@ -188,7 +190,7 @@ def test_calibration(spark, data_dir, scored):
     assert_same_rows(modelling.calibration_curve(spark, data_dir), expected, 1e-8)
 
 
-def test_cities_without_a_model_are_warned_by_the_pooled_one(spark, data_dir, training, models):
+def test_cities_without_a_model_are_warned_by_the_pooled_one(spark, data_dir, training, models, tmp_path):
     shared = brute_force.logistic(brute_force.matrix(training, ["wspd"]), training["is_pollution"].to_numpy())
     cities = run_sql(data_dir, "SELECT city FROM cities")["city"].to_pylist()
     weather = coming_weather(data_dir)[["city", "date", "wspd"]].dropna()
@@ -197,6 +199,10 @@ def test_cities_without_a_model_are_warned_by_the_pooled_one(spark, data_dir, tr
     assert set(expected["model"]) == {"city", "pooled"}
     assert_same_rows(modelling.forecast_all_cities(spark, data_dir), expected, 1e-5)
 
+    for fit in (modelling.fit_logistic, modelling.fit_logistic_pooled):
+        fit(spark, data_dir, str(tmp_path))
+    assert_same_rows(modelling.forecast_all_cities(spark, data_dir, models_dir=str(tmp_path)), expected, 1e-5)
+
 
 def test_holdout(spark, data_dir, training):
     rows = []

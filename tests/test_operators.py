@@ -14,7 +14,7 @@ from airshed.functions.dates import parse_typed_date
 from airshed.functions.numeric import decimal_text, parse_decimal
 from airshed.functions.text import csv_fields, csv_records, fold_name, unquote
 from airshed.operators import ranges
-from airshed.operators.places import join_within
+from airshed.operators.places import Reach
 from airshed.plans import demographics, events, files, places
 from airshed.sources.outputs import Outputs
 from tests import made_up
@@ -89,11 +89,8 @@ def test_the_radius_join_finds_every_pair_anywhere_on_earth(spark, radius_km):
         if 2 * 6371 * math.asin(min(1, math.dist(unit_vector(*centre), unit_vector(*point)) / 2)) <= radius_km
     )
     position = "latitude double, longitude double"
-    found = join_within(
-        spark.createDataFrame(points, f"number int, {position}"),
-        spark.createDataFrame(centres, f"city string, {position}"),
-        radius_km,
-    )
+    reach = Reach(spark.createDataFrame(centres, f"city string, {position}"), radius_km)
+    found = reach.match(spark.createDataFrame(points, f"number int, {position}"))
     assert len(expected) > 500 and tuples(found, "city", "number") == expected
 
 

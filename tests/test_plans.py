@@ -25,14 +25,16 @@ def columns_read(scan: str) -> list[str]:
     return re.findall(r"(\w+):", scan.split("ReadSchema: ")[1])
 
 
-def test_readings_are_filtered_pruned_and_summed_before_any_shuffle(spark, sample):
-    plan = physical_plan(inputs.feed_pollution(Tables(spark, sample)))
+@pytest.mark.parametrize("broadcast_threshold", ["10MB", "-1"])
+def test_readings_are_filtered_pruned_and_summed_before_any_shuffle(spark, sample, broadcast_threshold):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        plan = physical_plan(inputs.feed_days(Tables(spark, sample), "pollution"))
     scan = scan_of(plan, "readings")
     for pushed in ("EqualTo(entity,government)", "In(parameter, [pm10,pm25])", "GreaterThanOrEqual(value,0.0)"):
         assert pushed in scan
     assert columns_read(scan) == ["latitude", "longitude", "entity", "parameter", "value", "ts_local"]
     first_stage = plan.split(scan)[0].split("Exchange hashpartitioning")[-1]
-    assert "partial_sum" in first_stage and "Join" not in first_stage
+    assert "partial_sum" in first_stage and "SortMergeJoin" not in first_stage
     assert "Python" not in plan
 
 

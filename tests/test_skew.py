@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from airshed.operators import clipping, percentiles
-from airshed.operators.skew import lookup_join, running_totals, summarise_values
+from airshed.operators.skew import Lookup, running_totals, summarise_values
 from airshed.plans import feeds
 from airshed.sources.outputs import Outputs
 from tests.support import assert_same_rows, physical_plan, settings, stated, tuples
@@ -90,6 +90,6 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch, limit,
     monkeypatch.setattr("airshed.runtime.MAX_BROADCAST_BYTES", limit)
     rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     lookup = spark.range(0, 900, 2).selectExpr("id AS key", "-id AS found")
-    joined = lookup_join(rows, lookup, ["key"], how)
+    joined = Lookup(lookup).join(rows, ["key"], how)
     assert expected in physical_plan(joined)
     assert tuples(joined) == tuples(rows.join(lookup, "key", how))
