@@ -138,9 +138,7 @@ def fit_quality(residuals: DataFrame) -> DataFrame:
     )
 
 
-def holdout_ratings(
-    training: DataFrame, features: Sequence[str] = WIND_FEATURES, train_percent: int = 80
-) -> DataFrame:
+def holdout_ratings(training: DataFrame, features: Sequence[str] = WIND_FEATURES, train_percent: int = 80) -> DataFrame:
     """Fit each city on its earliest days and rate it on the rest, which the fit has not seen."""
     in_order = Window.partitionBy("city").orderBy("date")
     n_days = F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

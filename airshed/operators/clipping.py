@@ -28,9 +28,7 @@ SUMMARY = {
 }
 
 
-def clip_series(
-    readings: DataFrame, sigmas: float = 4.0, max_group_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def clip_series(readings: DataFrame, sigmas: float = 4.0, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Per station and parameter, what is left of usable readings once clipping has settled."""
     if sigmas < 1:
         raise ValueError("sigmas must be at least 1, or a pass could remove every value.")

@@ -84,9 +84,7 @@ class Reach:
         )
 
 
-def earliest_available(
-    stations: DataFrame, centres: DataFrame, radius_km: float = STATION_RADIUS_KM
-) -> DataFrame:
+def earliest_available(stations: DataFrame, centres: DataFrame, radius_km: float = STATION_RADIUS_KM) -> DataFrame:
     """Per placed city, how many stations are near and when, in UTC, the first began to report."""
     near = (
         Reach(centres, radius_km)

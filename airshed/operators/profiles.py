@@ -22,9 +22,7 @@ def calendar_profile(days: DataFrame, profile: str, per: Sequence[str] = ("city"
     )
 
 
-def profile_intervals(
-    days: DataFrame, resamples: int = 1_000, confidence: float = 0.95, seed: int = 0
-) -> DataFrame:
+def profile_intervals(days: DataFrame, resamples: int = 1_000, confidence: float = 0.95, seed: int = 0) -> DataFrame:
     """All three profiles of each city with percentile bootstrap bounds ``ci_low`` and ``ci_high``.
 
     A group holds at most one value per calendar day, so it is resampled inside its task instead of
@@ -39,6 +37,7 @@ def profile_intervals(
         uniform = np.random.default_rng(seed).random((sizes.max(initial=0), resamples))
         found = np.empty((len(groups), 3))
         for size in np.unique(sizes):
+            # Row r of ``shares`` is how much of resample r each position makes up.
             drawn = (uniform[:size] * size).astype(np.intp) + np.arange(resamples) * size
             shares = np.bincount(drawn.ravel(), minlength=resamples * size).reshape(resamples, size) / size
             values = np.stack(groups[sizes == size].to_list())

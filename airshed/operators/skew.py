@@ -64,9 +64,7 @@ def summarise_values(
     return split(rows.selectExpr(*keys, "value", "1L AS count"), if_hot=count_down)
 
 
-def running_totals(
-    rows: DataFrame, group: Sequence[str], order: Column, weights: Mapping[str, Column]
-) -> DataFrame:
+def running_totals(rows: DataFrame, group: Sequence[str], order: Column, weights: Mapping[str, Column]) -> DataFrame:
     """Add ``<name>_so_far``, this row included, and the group's ``<name>_total`` for each weight.
 
     A window would sort a whole group in one task. Here the sorted rows are cut into slices, every

@@ -49,9 +49,7 @@ def weather_trends(days: DataFrame) -> DataFrame:
     return lines.selectExpr("city", "relation", "n_days", "slope", "y_mean - slope * x_mean AS intercept")
 
 
-def trend_bands(
-    days: DataFrame, predictors: Sequence[str] = ("wspd", "tavg"), points: int = 100
-) -> DataFrame:
+def trend_bands(days: DataFrame, predictors: Sequence[str] = ("wspd", "tavg"), points: int = 100) -> DataFrame:
     """The 95% confidence band of each city's PM10 line, at even steps across each predictor."""
     n, slope, from_mean = F.col("n_days"), F.col("slope"), F.col("x") - F.col("x_mean")
     share = F.col("point_no") / (points - 1)

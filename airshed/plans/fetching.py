@@ -97,7 +97,9 @@ def fetch_city(
     status = checked.first().status
     if status != requests.OK:
         raise ValueError(f"Cannot fetch {kind!r} for {city!r}: {status}.")
-    return _serve(tables, Outputs(spark, output_dir), kind, requests.valid(checked)).drop("request_id").orderBy("date")
+    # Spark carries this filter across the joins, down to the scans of the store.
+    wanted = requests.valid(checked).where(F.col("city") == city)
+    return _serve(tables, Outputs(spark, output_dir), kind, wanted).drop("request_id").orderBy("date")
 
 
 def fetch_pollution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

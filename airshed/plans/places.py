@@ -29,9 +29,7 @@ def resolve_city(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return centres
 
 
-def stations_within_radius(
-    spark: SparkSession, data_dir: str, radius_km: float = STATION_RADIUS_KM
-) -> DataFrame:
+def stations_within_radius(spark: SparkSession, data_dir: str, radius_km: float = STATION_RADIUS_KM) -> DataFrame:
     """The stations near each city's centre, with their distance."""
     tables = Tables(spark, data_dir)
     near = places.Reach(inputs.centres(tables), radius_km).match(tables["stations"])

@@ -49,6 +49,7 @@ def air_quality_report(
     It tops up the working copies ``pollution_store`` and ``weather_store``, and writes under
     ``report/<as_of>`` the panel, profiles, trends, event series, demographics, coefficients, ROC
     points, alerts and summary. A rerun for the same date skips every table that is finished.
+    Stored days are never revised here; the upsert jobs do that in the same ``output_dir``.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     report = Outputs(spark, outputs.path(f"report/{as_of}"))
@@ -73,12 +74,8 @@ def air_quality_report(
         roc_points=lambda: evaluation.roc_curves(per_city.with_probability(labelled, models)),
         alerts=lambda: forecast.alerts(coming, models),
     )
-    return report.once(
-        "summary",
-        lambda: city_summary(cities, days, training, **applied, as_of=as_of).withColumnRenamed(
-            "joined_days", "panel_days"
-        ),
-    )
+    summary = city_summary(cities, days, training, applied["roc_points"], applied["alerts"], as_of)
+    return report.once("summary", lambda: summary.withColumnRenamed("joined_days", "panel_days"))
 
 
 def regression_study_from_files(

@@ -22,8 +22,8 @@ class Outputs:
     def table(self, name: str, key: Sequence[str] = (), newest_by: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, self.path(name), key, newest_by)
 
-    def read(self, name: str, key: Sequence[str] = ()) -> DataFrame:
-        return self.table(name, key).read()
+    def read(self, name: str) -> DataFrame:
+        return self.table(name).read()
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as written."""

@@ -21,6 +21,7 @@ from airshed.sources.folders import glob
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 MAX_BROADCAST_KEYS = 100_000
+MAX_PATCHES = 100
 
 
 def _version_numbers(spark: SparkSession, pattern: str) -> list[int]:
@@ -78,19 +79,21 @@ class VersionedTable:
         full = reader.parquet(full_folder)
         if not patch_folders:
             return full
-        self._require_key()
-        patch_schema = StructType(list(full.schema)).add("_gone", "boolean").add("version", "long")
-        patch_reader = self.spark.read.schema(patch_schema).option("basePath", f"{self.path}/patch")
-        patches = patch_reader.parquet(*patch_folders)
-        originals = full.selectExpr("*", "false AS _gone", "0L AS version")
+        patches = self.spark.read.option("basePath", f"{self.path}/patch").parquet(*patch_folders)
+        key, newest_by = (patches.schema["_gone"].metadata[name].split() for name in ("key", "newest_by"))
+        originals = full.selectExpr("*", "false AS _gone", "0 AS version")
+
+        def winners(rows: DataFrame) -> DataFrame:
+            age = F.rank().over(Window.partitionBy(key).orderBy(*map(F.desc, [*newest_by, "version"])))
+            return rows.withColumn("_age", age).where("_age = 1 AND NOT _gone").select(full.columns)
+
         if patches.count() > MAX_BROADCAST_KEYS:
-            return self._winners(originals.union(patches))
+            return winners(originals.unionByName(patches))
 
         # Few keys have changed, so the bulk of the table is passed through without a shuffle.
-        keys = F.broadcast(patches.select(self.key))
-        if self.newest_by:
-            patches = patches.unionByName(originals.join(keys, self.key, "left_semi"))
-        return self._winners(patches).unionByName(full.join(keys, self.key, "left_anti"))
+        changed = F.broadcast(patches.select(key))
+        contenders = patches.unionByName(originals.join(changed, key, "left_semi")) if newest_by else patches
+        return winners(contenders).unionByName(full.join(changed, key, "left_anti"))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **options) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written. ``options`` go to the writer."""
@@ -102,16 +105,19 @@ class VersionedTable:
         """Replace the keys in ``rows``, which must not be null, and return the rows as written.
 
         Keys in ``cleared`` lose their old rows even if ``rows`` has none for them. The cost follows
-        the size of the change, not of the table.
+        the size of the change, except that the table is compacted after every ``MAX_PATCHES`` changes.
         """
-        self._require_key()
+        if not self.key:
+            raise ValueError(f"An upsert into {self.path} needs a key.")
         if not self.exists():
             return self.replace(rows)
+        self.compact(MAX_PATCHES)
         patch = rows.withColumn("_gone", F.lit(False))
         if cleared is not None:
-            gone = cleared.select(*self.key, F.lit(True).alias("_gone"))
-            patch = patch.unionByName(gone, allowMissingColumns=True)
-        return self._write("patch", patch).where("NOT _gone").drop("_gone")
+            patch = patch.unionByName(cleared.selectExpr(*self.key, "true AS _gone"), allowMissingColumns=True)
+        # A patch carries the rule by which it applies, so that readers need only the path.
+        rule = {"key": " ".join(self.key), "newest_by": " ".join(self.newest_by)}
+        return self._write("patch", patch.withMetadata("_gone", rule)).where("NOT _gone").drop("_gone")
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Add the rows whose key the table lacks, and return them. Without any, nothing is written."""
@@ -125,18 +131,7 @@ class VersionedTable:
         if len(self.live_folders()) - 1 > max_patches:
             self.replace(self.read())
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.key).orderBy(*map(F.desc, [*self.newest_by, "version"]))
-        ranked = rows.withColumn("_age", F.rank().over(newest_first))
-        return ranked.where("_age = 1 AND NOT _gone").drop("_age", "_gone", "version")
-
-    def _require_key(self) -> None:
-        if not self.key:
-            raise ValueError(f"Open {self.path} with its key to write or read patches.")
-
-    def _write(
-        self, extent: str, rows: DataFrame, partition_by: Sequence[str] = (), **options
-    ) -> DataFrame:
+    def _write(self, extent: str, rows: DataFrame, partition_by: Sequence[str] = (), **options) -> DataFrame:
         number = next_version(self.spark, f"{self.path}/*")
         folder = f"{self.path}/{extent}/version={number}"
         writer = rows.write.options(**MARK_SUCCESS, **options)

@@ -18,7 +18,7 @@ from airshed.sources.tables import Tables
 from airshed.sources.versioned import VersionedTable
 from airshed.streaming import operators
 from airshed.streaming.feeds import read_stream
-from airshed.streaming.running import MAX_PATCHES, keep_current
+from airshed.streaming.running import keep_current
 
 BATCHES = 3
 
@@ -92,7 +92,6 @@ def stream_exceedance_24h(
     def refresh_alerts(changed_hours: DataFrame) -> None:
         days = checkpoint(operators.touched_days(hours.upsert(changed_hours)))
         alerts.upsert(operators.dangerous_windows(hours.read(), days), cleared=days)
-        hours.compact(MAX_PATCHES)
 
     usable = readings.labelled(_usable_readings(Tables(spark, data_dir), ["city", "ts_utc"], alerts, batches))
     return keep_current(alerts, operators.hourly_totals(usable), apply=refresh_alerts).drop("window_day")

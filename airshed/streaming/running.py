@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.runtime import task_count
 from airshed.sources.versioned import VersionedTable
 
-MAX_PATCHES = 100
-
 # No row is ever too late, so state is never evicted: it belongs on disk and not on the heap.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,13 +43,8 @@ def keep_current(
     By default each batch is upserted. The checkpoint lies beside the table, so the next run goes on
     where this one stopped. A batch that is delivered again writes the same rows to the same keys.
     """
-    spark = table.spark
-
-    def on_batch(batch: DataFrame, _batch_id: int) -> None:
-        (apply or table.upsert)(batch)
-        table.compact(MAX_PATCHES)
-
-    writer = changes.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
+    spark, apply = table.spark, apply or table.upsert
+    writer = changes.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch)).trigger(availableNow=True)
     # A query copies the session's settings as it starts.
     with _defaults(spark, {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
         query = writer.option("checkpointLocation", f"{table.path}_checkpoint").start()
@@ -60,5 +53,5 @@ def keep_current(
     finally:
         query.stop()
     if not table.exists():
-        on_batch(spark.createDataFrame([], changes.schema), 0)
+        apply(spark.createDataFrame([], changes.schema))
     return table.read()

@@ -71,7 +71,7 @@ def test_a_backfill_resumes_with_the_unfinished_chunks(spark, awkward, tmp_path)
     record = fetching.backfill_pollution(spark, awkward, str(tmp_path))
     assert_matches_statement(record, awkward, "backfill_pollution")
     assert 0 < finished == record.count() - spark.read.parquet(outputs.path("finished_chunks/patch")).count()
-    history = outputs.read("pollution_history", CITY_DAY)
+    history = outputs.read("pollution_history")
     totals = history.selectExpr("count(*)", "count(DISTINCT city, date)", "sum(n_readings)")
     assert tuples(totals) == tuples(record.selectExpr("sum(n_days)", "sum(n_days)", "sum(n_readings)"))
     assert set(POLLUTION_MEASURES) < set(history.columns)

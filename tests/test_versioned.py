@@ -47,6 +47,7 @@ def test_an_older_row_that_comes_late_or_twice_changes_nothing(spark, rows, tmp_
     for _ in range(2):
         table.upsert(rows(("A", 4, 40), ("B", 1, 10)))
         assert tuples(table.read()) == [("A", 5, 50), ("B", 1, 10), ("C", 1, 10)]
+    assert tuples(VersionedTable(spark, str(tmp_path)).read()) == tuples(table.read())
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, rows, tmp_path):
@@ -84,6 +85,15 @@ def test_compaction_keeps_the_rows_and_every_old_file(spark, rows, tmp_path):
     assert old_files.items() <= files_under(tmp_path).items()
 
 
+def test_patches_do_not_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("airshed.sources.versioned.MAX_PATCHES", 1)
+    table = VersionedTable(spark, str(tmp_path), ["id"])
+    for number in range(5):
+        table.upsert(spark.range(number, number + 2, numPartitions=1))
+        assert len(table.live_folders()) <= 3
+    assert tuples(table.read()) == [(number,) for number in range(6)]
+
+
 def test_a_finished_output_is_not_built_again(spark, tmp_path):
     outputs = Outputs(spark, tmp_path)
     assert tuples(outputs.once("numbers", lambda: spark.range(2))) == [(0,), (1,)]
