@@ -39,13 +39,14 @@ class Examples:
 
 
 def count_examples(training: DataFrame, label: str = LABEL) -> Examples:
-    """Count the days into examples, laid out in an order that depends on nothing but the data.
-
-    A day with an infinite wind speed has no loss that a fit could lower, and is left out.
-    """
+    """Count the days into examples. An infinite wind speed has no loss to lower, and is left out."""
     finite = training.where(is_finite(F.col("wspd")))
-    columns = [*WIND_FEATURES, "label"]
-    counts = checkpoint(finite.groupBy(*map(feature, WIND_FEATURES), F.col(label).alias("label")).count())
+    return _laid_out(finite.groupBy(*map(feature, WIND_FEATURES), F.col(label).alias("label")).count())
+
+
+def _laid_out(counted: DataFrame) -> Examples:
+    """Spread examples over as many tasks as they need, in an order that only the data decides."""
+    columns, counts = [*WIND_FEATURES, "label"], checkpoint(counted)
     labels = counts.groupBy("label").agg(F.sum("count").alias("days"), F.count("*").alias("size")).collect()
     n_rows = sum(row.size for row in labels)
     rows = counts.repartition(n_rows // EXAMPLES_PER_TASK + 1, *columns).sortWithinPartitions(columns)
@@ -98,19 +99,15 @@ def fit_svm(examples: Examples) -> dict[str, float]:
     """The named weights of a linear SVM whose classes weigh the same; none unless both occur.
 
     The hinge loss has corners, at which the order of a sum across tasks can steer the optimiser.
-    Speeds are therefore taken to four significant digits, finer than they are measured. That
-    bounds the examples whatever the number of days, and they are summed in one fixed order.
+    Speeds are therefore taken to three significant digits. However many days there are, that leaves
+    so few examples that they are summed in one fixed order, and a rerun gives the same weights.
     """
     if len(examples.days_by_label) < 2:
         return {}
-    speed = F.format_string("%.3e", "wspd").cast("double").alias("wspd")
+    speed = F.format_string("%.2e", "wspd").cast("double").alias("wspd")
+    fewer = _laid_out(examples.rows.groupBy(speed, *CALENDAR_FEATURES, "label").agg(F.sum("count").alias("count")))
     class_weights = F.lit([examples.n_days / (2 * days) for days in examples.days_by_label.values()])
-    balanced = (
-        examples.rows.groupBy(speed, *CALENDAR_FEATURES, "label")
-        .agg((F.sum("count") * class_weights[F.col("label")]).alias("count"))
-        .repartition(1)
-        .sortWithinPartitions(*WIND_FEATURES, "label")
-    )
+    balanced = fewer.rows.withColumn("count", F.col("count") * class_weights[F.col("label")])
     model = LinearSVC(maxIter=300, tol=1e-5, **_ridge(examples)).fit(_vectors(balanced))
     return _named(model.intercept, model.coefficients.toArray())
 

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from airshed.domain import BAND_NAMES
+from airshed.models import pooled
 from airshed.plans import demographics, modelling
 from airshed.sources.outputs import Outputs
 from tests import brute_force, made_up
@@ -58,6 +59,22 @@ def test_svm_is_near_the_optimum_and_repeatable(spark, data_dir, training):
         assert tuples(modelling.svm_classifier(spark, data_dir)) == fitted
 
 
+def test_svm_stays_near_the_optimum_when_no_two_speeds_are_alike(spark):
+    chance = np.random.default_rng(2)
+    wind = chance.gamma(3, 6, 5_000)
+    days = pd.DataFrame(
+        {
+            "date": [date(2024, 1, 1) + timedelta(days=number % 366) for number in range(len(wind))],
+            "wspd": wind,
+            "is_pollution": (wind + chance.normal(0, 3, len(wind)) < 10).astype(int),
+        }
+    )
+    weights = np.array(list(pooled.fit_svm(pooled.count_examples(spark.createDataFrame(days))).values()))
+    x, signs = brute_force.matrix(days, ["wspd"]), 2.0 * days["is_pollution"].to_numpy() - 1
+    least = brute_force.svm_objective(x, signs, brute_force.svm(x, signs))
+    assert brute_force.svm_objective(x, signs, weights) <= 1.002 * least
+
+
 def test_band_probabilities(spark, data_dir, training):
     assert_same_rows(modelling.band_classifier(spark, data_dir), expected_bands(training), 1e-4)
 
