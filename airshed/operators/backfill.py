@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.ranges import days_in_ranges, split_into_chunks
+from airshed.operators.ranges import split_into_chunks
+from airshed.operators.skew import merge_join
 
 
 def plan_chunks(availability: DataFrame, start: date, end: date) -> DataFrame:
@@ -15,9 +16,9 @@ def plan_chunks(availability: DataFrame, start: date, end: date) -> DataFrame:
 
 
 def days_of_chunks(chunks: DataFrame, days: DataFrame) -> DataFrame:
-    """The rows of ``days`` that fall into one of the chunks, with its ``chunk_no``."""
-    bounds = (F.col("chunk_from").alias("first_day"), F.date_sub("chunk_to", 1).alias("last_day"))
-    return days_in_ranges(chunks.select("city", "chunk_no", *bounds), days).select(*days.columns, "chunk_no")
+    """The rows of ``days`` that fall into one of their city's few chunks, with its ``chunk_no``."""
+    paired = merge_join(days, chunks, ["city"])
+    return paired.where("chunk_from <= date AND date < chunk_to").select(*days.columns, "chunk_no")
 
 
 def chunk_totals(chunks: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.domain import CHUNK_DAYS
-from airshed.operators.skew import merge_join
+from airshed.operators.skew import hot_key_join
 
 WEEK_SLOTS = 128
 
@@ -29,9 +29,9 @@ def overall_span(ranges: DataFrame) -> list[Column]:
 def days_in_ranges(ranges: DataFrame, days: DataFrame, on: tuple[str, ...] = ("city",)) -> DataFrame:
     """Pair each range with the rows of ``days`` whose ``date`` it holds.
 
-    A join on the city alone would send a busy city's ranges to one task and compare each with all
-    its days. The week is therefore part of the key. Weeks are numbered around a ring, so even a
-    range of centuries makes at most ``WEEK_SLOTS`` keys; the date test keeps the result exact.
+    A join on the city alone would compare each range with all the city's days, so the week is part
+    of the key, and a much-asked week is salted. Weeks are numbered around a ring, so even a range of
+    centuries makes at most ``WEEK_SLOTS`` keys; the date test keeps the result exact.
     """
     first, last = _week("first_day"), _week("last_day")
     weeks = F.sequence(first, F.least(last, first + WEEK_SLOTS - 1))
@@ -41,7 +41,7 @@ def days_in_ranges(ranges: DataFrame, days: DataFrame, on: tuple[str, ...] = ("c
         .withColumn("_slot", F.pmod("_slot", F.lit(WEEK_SLOTS)))
     )
     return (
-        merge_join(slotted, days.withColumn("_slot", F.pmod(_week("date"), F.lit(WEEK_SLOTS))), [*on, "_slot"])
+        hot_key_join(slotted, days.withColumn("_slot", F.pmod(_week("date"), F.lit(WEEK_SLOTS))), [*on, "_slot"])
         .where("date BETWEEN first_day AND last_day")
         .drop("_slot")
     )

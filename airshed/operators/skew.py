@@ -40,6 +40,21 @@ class Lookup:
         return merge_join(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
+def hot_key_join(left: DataFrame, right: DataFrame, on: Sequence[str], max_key_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Inner-join two large sides, salting just the keys of which ``left`` has more than ``max_key_rows``.
+
+    Each such key gets as many salts as its rows need, and only its rows of ``right`` are copied.
+    """
+    needed = left.groupBy(*on).agg(F.ceil(F.count("*") / max_key_rows).alias("_salts"))
+    hot = Lookup(needed.where("_salts > 1"))
+    if hot.is_empty:
+        return merge_join(left, right, on)
+    salts = F.coalesce("_salts", F.lit(1))
+    salted = hot.join(left, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
+    copies = hot.join(right, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return merge_join(salted.drop("_salts"), copies.drop("_salts"), [*on, "_salt"]).drop("_salt")
+
+
 def summarise_values(
     rows: DataFrame, keys: Sequence[str], small: Summary, large: Summary, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from airshed.operators import clipping, percentiles
-from airshed.operators.skew import Lookup, running_totals, summarise_values
+from airshed.operators.skew import Lookup, hot_key_join, running_totals, summarise_values
 from airshed.plans import feeds
 from airshed.sources.outputs import Outputs
 from tests.support import assert_same_rows, physical_plan, settings, stated, tuples
@@ -93,3 +93,14 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch, limit,
     joined = Lookup(lookup).join(rows, ["key"], how)
     assert expected in physical_plan(joined)
     assert tuples(joined) == tuples(rows.join(lookup, "key", how))
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10MB", "-1"])
+def test_a_hot_key_is_joined_by_many_tasks(spark, broadcast_threshold):
+    asks = spark.range(3_000).selectExpr("id", "if(id % 3 = 0, 0, id % 200) AS key")
+    days = spark.range(300).selectExpr("id % 150 AS key", "id AS day")
+    with settings(spark, MANY_PARTITIONS | {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        joined = hot_key_join(asks, days, ["key"], max_key_rows=50)
+        assert tuples(joined) == tuples(asks.join(days, "key"))
+        tasks = {task for key, task in tuples(joined.select("key", F.spark_partition_id())) if key == 0}
+    assert len(tasks) >= 5
