@@ -27,7 +27,7 @@ def sheet_cells(sheets: DataFrame) -> DataFrame:
     year = F.trim(unquote(F.get("fields", 0)))
     lines = (
         sheets.select(*labels, csv_records(F.col("body")).alias("records"))
-        .withColumn("header", csv_fields(F.get("records", 0)))
+        .withColumn("header", F.transform(csv_fields(F.get("records", 0)), unquote))
         .select(*labels, "header", F.posexplode_outer("records").alias("line_no", "record"))
         .where(F.col("line_no") > 0)
         .withColumn("fields", csv_fields(F.col("record")))
@@ -38,7 +38,7 @@ def sheet_cells(sheets: DataFrame) -> DataFrame:
     return (
         lines.select(*labels, "line_no", "year", pairs)
         .where((F.col("column_no") > 0) & F.col("pair.header").isNotNull())
-        .withColumns({"place": unquote(F.col("pair.header")), "cell": unquote(F.col("pair.fields"))})
+        .withColumns({"place": F.col("pair.header"), "cell": unquote(F.col("pair.fields"))})
         .withColumn("figure", parse_decimal(F.trim("cell")))
         .drop("pair")
     )
