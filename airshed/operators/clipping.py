@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.functions.numeric import clamp
-from airshed.operators.skew import MAX_GROUP_ROWS, Lookup, summarise_values
+from airshed.operators.skew import MAX_GROUP_ROWS, Lookup, join_groups, summarise_values
 from airshed.runtime import checkpoint
 
 SERIES = ["station_id", "parameter"]
@@ -39,12 +39,9 @@ def clip_series(readings: DataFrame, sigmas: float = 4.0, max_group_rows: int =
 def mark_kept(readings: DataFrame, summary: DataFrame) -> DataFrame:
     """Add ``outcome``, ``kept`` or ``removed``, to the readings that ``summary`` was made from."""
     kept = F.col("value").between(F.col("kept_min"), F.col("kept_max"))
-    return (
-        Lookup(summary.select(*SERIES, "kept_min", "kept_max"))
-        .join(readings, SERIES)
-        .withColumn("outcome", F.when(kept, "kept").otherwise("removed"))
-        .drop("kept_min", "kept_max")
-    )
+    limits = Lookup(summary.selectExpr(*SERIES, "kept_min", "kept_max", "n_readings AS size"))
+    joined = limits.join(readings, SERIES) if limits.is_broadcast else join_groups(readings, limits.table, SERIES)
+    return joined.withColumn("outcome", F.when(kept, "kept").otherwise("removed")).drop("kept_min", "kept_max", "size")
 
 
 def _clip_in_one_task(counts: DataFrame, sigmas: float) -> DataFrame:

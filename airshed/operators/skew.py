@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airshed.runtime import checkpoint, may_broadcast
 
 MAX_GROUP_ROWS = 100_000
-SALTS = 16
+MAX_HOT_KEYS = 100_000
 
 Summary = Callable[[DataFrame], DataFrame]
 
@@ -18,11 +18,50 @@ def merge_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     return left.join(right.hint("merge"), list(on), how)
 
 
+def _salts(sizes: DataFrame, on: Sequence[str], max_key_rows: int) -> DataFrame:
+    """How many tasks each key needs whose ``size`` is above ``max_key_rows``.
+
+    These are at most ``MAX_HOT_KEYS`` pairs of numbers, and so safe to broadcast. A key that is not among
+    so many of the largest has too small a share of the rows to hold a job up.
+    """
+    hot = sizes.where(F.col("size") > max_key_rows).groupBy(F.xxhash64(*on).alias("_key"))
+    needed = hot.agg(F.ceil(F.max("size") / max_key_rows).alias("_salts"))
+    return needed.orderBy(F.desc("_salts"), "_key").limit(MAX_HOT_KEYS)
+
+
+def _salted(left: DataFrame, right: DataFrame, on: Sequence[str], salts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal a hot key's rows of ``left`` out by their content, and copy just its rows of ``right`` to each share."""
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(F.broadcast(salts), F.xxhash64(*on) == F.col("_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    shares = F.coalesce("_salts", F.lit(1))
+    own_share = F.when(shares > 1, F.pmod(F.xxhash64(F.to_json(F.struct("*"))), shares)).otherwise(0)
+    return with_salt(left, own_share), with_salt(right, F.explode(F.sequence(F.lit(0), shares - 1)))
+
+
+def hot_key_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", max_key_rows: int | None = None
+) -> DataFrame:
+    """An inner or left join of two large sides that counts the keys of ``left``, and salts just the hot ones."""
+    sizes = left.groupBy(*on).agg(F.count("*").alias("size"))
+    salts = checkpoint(_salts(sizes, on, max_key_rows or MAX_GROUP_ROWS))
+    if salts.isEmpty():
+        return merge_join(left, right, on, how)
+    return merge_join(*_salted(left, right, on, salts), [*on, "_salt"], how).drop("_salt")
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """``hot_key_join`` without the counting, to a row per group whose ``size`` says how many rows it has."""
+    dealt, copies = _salted(rows, groups, on, _salts(groups, on, MAX_GROUP_ROWS))
+    return dealt.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
 class Lookup:
     """A static table to join many skewed rows to, computed once and measured.
 
-    While it is small it is broadcast, and the rows stay where they are. Beyond that the join is
-    salted, which spreads each key over ``SALTS`` tasks; adaptive execution splits those further.
+    While it is small it is broadcast, and the rows stay where they are. Beyond that their hot keys are salted.
     """
 
     def __init__(self, table: DataFrame):
@@ -32,27 +71,10 @@ class Lookup:
         self.is_broadcast = may_broadcast(table.sparkSession, size)
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """An inner join, or one of the left joins, with ``rows`` on the left. They may be a stream."""
+        """An inner join, or one of the left joins, with ``rows`` on the left."""
         if self.is_broadcast:
             return rows.join(F.broadcast(self.table), list(on), how)
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return merge_join(salted, copies, [*on, "_salt"], how).drop("_salt")
-
-
-def hot_key_join(left: DataFrame, right: DataFrame, on: Sequence[str], max_key_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Inner-join two large sides, salting just the keys of which ``left`` has more than ``max_key_rows``.
-
-    Each such key gets as many salts as its rows need, and only its rows of ``right`` are copied.
-    """
-    needed = left.groupBy(*on).agg(F.ceil(F.count("*") / max_key_rows).alias("_salts"))
-    hot = Lookup(needed.where("_salts > 1"))
-    if hot.is_empty:
-        return merge_join(left, right, on)
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = hot.join(left, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), salts))
-    copies = hot.join(right, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return merge_join(salted.drop("_salts"), copies.drop("_salts"), [*on, "_salt"]).drop("_salt")
+        return hot_key_join(rows, self.table, on, how)
 
 
 def summarise_values(
@@ -60,23 +82,16 @@ def summarise_values(
 ) -> DataFrame:
     """Summarise each group's ``value`` by one of two methods that compute the same result.
 
-    Both get the keys, ``value`` and its ``count``. ``small`` may gather a group in one task, as it
-    never sees more than ``max_group_rows`` of one. A hotter group is first counted down to its distinct
-    values, and if those are still too many it goes to ``large``, which must spread it over the cluster.
+    The rows, which may carry a ``count``, are read once and counted down to distinct values. Both methods
+    get the keys, ``value`` and its ``count``. ``small`` may gather a group in one task, as it never sees
+    more than ``max_group_rows`` of one. ``large`` gets the other groups, and must spread them over the cluster.
     """
-
-    def split(counted: DataFrame, if_hot: Summary) -> DataFrame:
-        sizes = counted.groupBy(*keys).agg(F.count("*").alias("size"))
-        hot = Lookup(sizes.where(F.col("size") > max_group_rows))
-        if hot.is_empty:
-            return small(counted)
-        ordinary, crowded = (hot.join(counted, keys, how) for how in ("left_anti", "left_semi"))
-        return small(ordinary).unionByName(if_hot(crowded))
-
-    def count_down(crowded: DataFrame) -> DataFrame:
-        return split(checkpoint(crowded.groupBy(*keys, "value").count()), if_hot=large)
-
-    return split(rows.selectExpr(*keys, "value", "1L AS count"), if_hot=count_down)
+    times = F.sum("count") if "count" in rows.columns else F.count("*")
+    counted = checkpoint(rows.groupBy(*keys, "value").agg(times.alias("count")))
+    hot = Lookup(counted.groupBy(*keys).agg(F.count("*").alias("size")).where(F.col("size") > max_group_rows))
+    if hot.is_empty:
+        return small(counted)
+    return small(hot.join(counted, keys, "left_anti")).unionByName(large(hot.join(counted, keys, "left_semi")))
 
 
 def running_totals(rows: DataFrame, group: Sequence[str], order: Column, weights: Mapping[str, Column]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from airshed.operators import clipping, percentiles
-from airshed.operators.skew import Lookup, hot_key_join, running_totals, summarise_values
+from airshed.operators.skew import Lookup, hot_key_join, join_groups, running_totals, summarise_values
 from airshed.plans import feeds
 from airshed.sources.outputs import Outputs
 from tests.support import assert_same_rows, physical_plan, settings, stated, tuples
@@ -63,14 +63,14 @@ def test_the_clipping_job_writes_kept_and_removed_readings_apart(spark, data_dir
     assert tuples(outcomes) == [("kept", kept), ("removed", total - kept)]
 
 
-def test_a_hot_group_is_counted_down_and_only_then_spread(spark):
+def test_groups_are_counted_down_and_only_then_spread(spark):
     def tag(way):
         return lambda counts: counts.groupBy("key").agg(F.lit(way).alias("way"), F.count("*"), F.sum("count"))
 
     groups = {"few": [1, 1, 2], "copies": [1, 1, 1, 2, 2], "many": [1, 1, 2, 3, 4]}
     rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key string, value int")
     routed = summarise_values(rows, ["key"], tag("small"), tag("large"), max_group_rows=3)
-    assert tuples(routed) == [("copies", "small", 2, 5), ("few", "small", 3, 3), ("many", "large", 4, 5)]
+    assert tuples(routed) == [("copies", "small", 2, 5), ("few", "small", 2, 3), ("many", "large", 4, 5)]
 
 
 @pytest.mark.parametrize("group", [[], ["key"]])
@@ -88,6 +88,7 @@ def test_running_totals_equal_a_window(spark, group):
 @pytest.mark.parametrize("limit, expected", [(1_000_000, "BroadcastHashJoin"), (100, "_salt")])
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, monkeypatch, limit, expected, how):
     monkeypatch.setattr("airshed.runtime.MAX_BROADCAST_BYTES", limit)
+    monkeypatch.setattr("airshed.operators.skew.MAX_GROUP_ROWS", 50)
     rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     lookup = spark.range(0, 900, 2).selectExpr("id AS key", "-id AS found")
     joined = Lookup(lookup).join(rows, ["key"], how)
@@ -104,3 +105,15 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, broadcast_threshold):
         assert tuples(joined) == tuples(asks.join(days, "key"))
         tasks = {task for key, task in tuples(joined.select("key", F.spark_partition_id())) if key == 0}
     assert len(tasks) >= 5
+
+
+@pytest.mark.parametrize("join", [join_groups, lambda rows, groups, on, how: Lookup(groups).join(rows, on, how)])
+def test_a_hot_key_is_spread_even_from_a_single_partition(spark, monkeypatch, join):
+    monkeypatch.setattr("airshed.operators.skew.MAX_GROUP_ROWS", 20)
+    rows = spark.range(0, 900, numPartitions=1).selectExpr("if(id % 3 = 0, -1, id % 200) AS key", "id")
+    groups = spark.sql("VALUES (-1L, 300), (1L, 3) AS groups(key, size)")
+    with settings(spark, MANY_PARTITIONS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join(rows, groups, ["key"], "left")
+        assert tuples(joined) == tuples(rows.join(groups, "key", "left"))
+        tasks = {task for key, task in tuples(joined.select("key", F.spark_partition_id())) if key == -1}
+    assert len(tasks) >= 5
