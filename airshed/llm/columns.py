@@ -21,9 +21,12 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(so_far: Column, power: Column) -> Column:
         reach = F.pow(F.lit(2), power).cast("int")
-        return F.transform(so_far, lambda item, at: F.when(at < reach, item).otherwise(combine(so_far[at - reach], item)))
+        return F.transform(so_far, lambda own, at: F.when(at < reach, own).otherwise(combine(so_far[at - reach], own)))
 
-    return let(values, lambda items: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int")), items, widen))
+    def scan(items: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(items) + 1).cast("int")), items, widen)
+
+    return let(values, scan)
 
 
 def end_offsets(parts: Column) -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.frames import join_groups, stored
+from airshed.llm.frames import stored
+from airshed.operators.skew import join_groups
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:

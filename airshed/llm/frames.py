@@ -1,14 +1,12 @@
-"""Steps that the corpus operators share: storing work, joining hot keys and adding results to documents."""
+"""Steps that the corpus operators share: storing work and adding results to documents."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.runtime import checkpoint
 
-ROWS_PER_SALT = 100_000
-MAX_SALTED_KEYS = 100_000
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Results = Callable[[Column], Mapping[str, Column]]
@@ -25,20 +23,6 @@ def stored(rows: DataFrame) -> DataFrame:
         conf.set(SHUFFLE_CLEANUP, before)
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to their group's one row, whose ``size`` says how many they are.
-
-    A large group is salted over as many tasks as its size needs. The broadcast list of those groups is
-    bounded, as one that is not among the largest ``MAX_SALTED_KEYS`` holds too small a share to matter.
-    """
-    largest = groups.where(F.col("size") > ROWS_PER_SALT).orderBy(F.desc("size"), *on).limit(MAX_SALTED_KEYS)
-    hot = F.broadcast(largest.select(*on, F.ceil(F.col("size") / ROWS_PER_SALT).alias("salts")))
-    salts = F.coalesce("salts", F.lit(1))
-    salted = rows.join(hot, list(on), "left").withColumn("salt", F.pmod(F.xxhash64(*rows.columns), salts))
-    copies = groups.join(hot, list(on), "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("salts").join(copies.drop("salts"), [*on, "salt"], how).drop("salt")
-
-
 def document_key() -> Column:
     """Tells documents apart even where ids repeat or are null. Rows equal in id and text share a key."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))

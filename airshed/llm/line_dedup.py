@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.columns import end_offsets, let, whole_text
-from airshed.llm.frames import document_key, join_groups, join_results, stored, with_results
+from airshed.llm.frames import document_key, join_results, stored, with_results
+from airshed.operators.skew import join_groups
 
 # Where a unit ends. It keeps its line ends, so a text is the concatenation of its units.
 BOUNDARIES = {"line": r"(?<=\n)", "paragraph": r"(?<=\n\n|\n\r\n)(?!\r?\n)"}
@@ -62,5 +63,8 @@ def remove_repeated_units(
     return with_results(
         marked,
         F.when(positions.isNotNull(), let(units, lambda split: _cut(split, positions))),
-        lambda cut: {"kept_text": F.coalesce(cut["text"], whole_text()), "removed": F.coalesce(cut["spans"], F.array())},
+        lambda cut: {
+            "kept_text": F.coalesce(cut["text"], whole_text()),
+            "removed": F.coalesce(cut["spans"], F.array()),
+        },
     )

@@ -102,10 +102,10 @@ def _survivors(tiles: pa.RecordBatch, settings: MinHash, checkpoints: dict[int,
         plausible = matches >= checkpoints[end]
         pairs, matches = pairs.compress(plausible, axis=1), matches[plausible]
 
-    low_block, high_block = np.sort(block[pairs], axis=0)
-    table = pa.table({"low_block": low_block, "high_block": high_block, "left": node[pairs[0]], "right": node[pairs[1]]})
-    listed = table.group_by(["low_block", "high_block"], use_threads=False).aggregate([("left", "list"), ("right", "list")])
-    return listed.select(["low_block", "high_block", "left_list", "right_list"]).rename_columns(table.column_names)
+    blocks = ["low_block", "high_block"]
+    table = pa.table([*np.sort(block[pairs], axis=0), *node[pairs]], [*blocks, "left", "right"])
+    listed = table.group_by(blocks, use_threads=False).aggregate([("left", "list"), ("right", "list")])
+    return listed.select([*blocks, "left_list", "right_list"]).rename_columns(table.column_names)
 
 
 def prune(batches: Iterator[pa.RecordBatch], settings: MinHash) -> Iterator[pa.RecordBatch]:

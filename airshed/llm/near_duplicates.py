@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from airshed.llm import minhash
 from airshed.llm.columns import whole_text
 from airshed.llm.components import connected_components
-from airshed.llm.frames import document_key, join_groups, join_results, spare_name, stored
+from airshed.llm.frames import document_key, join_results, spare_name, stored
 from airshed.llm.minhash import MinHash
 from airshed.llm.words import hash_words, small_slices
+from airshed.operators.skew import join_groups
 
 TILE_SIDE = 256
 BLOCK_SHINGLES = 400_000
@@ -53,7 +54,8 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 def _memberships(sets: DataFrame, settings: MinHash) -> DataFrame:
     """Each ``node`` in each ``bucket`` that it shares, with the bucket's ``size`` and the node's ``centrality``."""
     width = 2 * settings.band_hashes
-    buckets = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(settings.bands)]
+    bands = (F.substring("signature", band * width + 1, width) for band in range(settings.bands))
+    buckets = (F.xxhash64(F.lit(band), hashes) for band, hashes in enumerate(bands))
     banded = sets.select("node", F.posexplode(F.array(*buckets)).alias("band", "bucket"))
     shared = stored(banded.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     members = join_groups(banded, shared, ["bucket"])
@@ -101,7 +103,8 @@ def _remaining_tiles(members: DataFrame, nodes: DataFrame, labels: DataFrame, ti
     """
     labelled = stored(members.select("bucket", "band", "node").join(labels, "node"))
     shares = labelled.groupBy("bucket", "component").count()
-    mixed = shares.groupBy("bucket").agg(F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main"))
+    main = F.max(F.struct("count", "component")).alias("main")
+    mixed = shares.groupBy("bucket").agg(F.sum("count").alias("size"), main)
     undecided = join_groups(labelled, stored(mixed.where("main.count < size")), ["bucket"])
 
     is_large = F.col("size") > tile_side
@@ -122,9 +125,11 @@ def _remaining_tiles(members: DataFrame, nodes: DataFrame, labels: DataFrame, ti
 def _links(tiles: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
     """Prune the tiles' pairs, and verify the rest. A text is sent once to each pair of blocks that needs it."""
     survivors = tiles.mapInArrow(
-        partial(minhash.prune, settings=settings), "low_block long, high_block long, left array<long>, right array<long>"
+        partial(minhash.prune, settings=settings),
+        "low_block long, high_block long, left array<long>, right array<long>",
     )
-    listed = stored(survivors.groupBy(*BLOCKS).agg(F.flatten(F.collect_list(F.arrays_zip("left", "right"))).alias("pairs")))
+    pairs = F.flatten(F.collect_list(F.arrays_zip("left", "right"))).alias("pairs")
+    listed = stored(survivors.groupBy(*BLOCKS).agg(pairs))
     needed = listed.select(*BLOCKS, F.explode(F.array_union("pairs.left", "pairs.right")).alias("node"))
     members = F.sort_array(F.collect_list(F.struct("node", "component", "text"))).alias("members")
     gathered = needed.join(texts, "node").groupBy(*BLOCKS).agg(members).join(listed, BLOCKS)
@@ -150,7 +155,7 @@ def _components(docs: DataFrame, settings: MinHash, tile_side: int, block_shingl
 
     grouped = stored(_labelled(sets.select("node", "digest", "least_id", F.col("size").alias("copies")), components))
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"), F.count("*").alias("size"))
-    of_set = join_groups(grouped, least, ["component"]).selectExpr("digest", "component", "component_id", "copies AS size")
+    of_set = join_groups(grouped, least, ["component"]).withColumn("size", F.col("copies"))
     of_document = join_groups(sketches.drop("signature"), stored(of_set), ["digest"])
     return stored(of_document.select("document", "n_shingles", "component", "component_id").distinct())
 

@@ -1,4 +1,4 @@
-"""The corpus jobs. Each applies one operator to a whole table of a data folder and reports a row for each of its rows."""
+"""The corpus jobs. Each applies one operator to a whole table of a data folder, and reports on every row."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,9 @@ def _n_bytes() -> Column:
     return F.octet_length(whole_text()).cast("long")
 
 
-def shard_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = SHARDS) -> DataFrame:
+def shard_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = SHARDS
+) -> DataFrame:
     """Write the documents as even shards under ``shards``, and return where each one lies."""
     placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), sharding.numbered_shards(shards))
     written = sharding.write_shards(placed, f"{output_dir or new_work_folder(spark)}/shards")
@@ -40,7 +42,8 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*wanted))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     return secret_scan.scan_secrets(read_table(spark, data_dir, "documents")).select(
         "doc_id",

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from airshed.llm.bwt import MAX_STRING_BYTES, SEGMENT_SYMBOLS, repeated_runs
 from airshed.llm.columns import let, running, whole_text
-from airshed.llm.frames import document_key, join_groups, join_results, stored
+from airshed.llm.frames import document_key, join_results, stored
 from airshed.llm.words import KARP_RABIN_BASE, small_slices, spans_of_weight
+from airshed.operators.skew import join_groups
 
 MIN_BYTES = 400
 MAX_ANCHOR_FRAGMENTS = 8_192
@@ -108,7 +109,9 @@ def _merged(spans: Column) -> Column:
     def join(reach: Column, opening: Column) -> Column:
         closing = F.concat(F.slice(opening, 2, F.size(opening)), F.array(F.size(spans)))
         return F.zip_with(
-            opening, closing, lambda first, after: F.struct(spans[first]["start"].alias("start"), reach[after - 1].alias("end"))
+            opening,
+            closing,
+            lambda first, after: F.struct(spans[first]["start"].alias("start"), reach[after - 1].alias("end")),
         )
 
     def openings(reach: Column) -> Column:

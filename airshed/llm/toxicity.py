@@ -172,7 +172,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     @F.arrow_udf("double")
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in small_slices(batches):
-            log_odds = model.intercept + (_evidence(hash_words(plain(texts)), model.dictionaries) * model.weights).sum(1)
+            evidence = _evidence(hash_words(plain(texts)), model.dictionaries)
+            log_odds = model.intercept + (evidence * model.weights).sum(axis=1)
             yield pa.array((1 + np.tanh(log_odds / 2)) / 2)
 
     score = probability(F.make_valid_utf8(whole_text()))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from airshed.llm import quality
 from airshed.llm.columns import let
-from airshed.llm.frames import join_groups, stored
-from airshed.operators.skew import Lookup
+from airshed.llm.frames import stored
+from airshed.operators.skew import Lookup, join_groups
 
 MAX_DEPTH = 8
 MIN_SUPPORT = 5
@@ -84,7 +84,8 @@ def _distinct_branches(paths: DataFrame, depth: int, min_support: int) -> DataFr
     variance = labelled * rate * (1 - rate) * (1 - labelled / F.col("total"))
     chi_squared = F.try_divide((F.col("bad") - labelled * rate) ** 2, variance)
     tested = join_groups(branches.where(labelled >= min_support), parents, ["host", "template"])
-    return tested.where(chi_squared > CRITICAL_CHI_SQUARED).selectExpr("host", "template", "segment", "true is_distinct")
+    differing = tested.where(chi_squared > CRITICAL_CHI_SQUARED)
+    return differing.selectExpr("host", "template", "segment", "true AS is_distinct")
 
 
 @dataclass(frozen=True)
@@ -141,7 +142,8 @@ def judge_urls(
     for depth, level in enumerate(tree.levels):
         rows = _descend(rows, depth, level)
     unseen_levels = F.repeat(F.lit("/*"), F.size("segments") - len(tree.levels))
-    rows = tree.templates.join(rows.withColumn("template", F.concat("template", unseen_levels)), ["host", "template"], "left")
+    rows = rows.withColumn("template", F.concat("template", unseen_levels))
+    rows = tree.templates.join(rows, ["host", "template"], "left")
 
     rows = rows.withColumn("path", path_of(F.col("page.url")))
     rule = _longest_rule(F.col("host"), F.col("path"), rules)

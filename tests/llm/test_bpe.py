@@ -14,7 +14,8 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def expected_encoder(ranks: dict[bytes, int]):
-    return tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return encoding.encode_ordinary
 
 
 def test_ids_equal_tiktokens_and_decode_to_the_text(spark):

@@ -2,7 +2,7 @@ import pyarrow.parquet as pq
 import regex
 from pyspark.sql import functions as F
 
-from airshed.llm import frames, queries
+from airshed.llm import queries
 from airshed.llm.line_dedup import remove_repeated_units
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import tuples
@@ -26,7 +26,7 @@ def brute_force(rows: list[tuple]) -> dict:
 
 
 def test_later_occurrences_go_whatever_their_case_and_punctuation(spark, monkeypatch):
-    monkeypatch.setattr(frames, "ROWS_PER_SALT", 10)
+    monkeypatch.setattr("airshed.operators.skew.MAX_GROUP_ROWS", 10)
     texts = [
         f"{LINE}\nYes.\n{LINE}",
         f"é😀\n  {LINE.upper()}!!\r\nYes.\n\n{LINE.replace('10', '11')}\n",

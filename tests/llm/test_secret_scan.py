@@ -87,7 +87,7 @@ def test_only_the_hex_rule_goes_without_the_index():
 
 
 def test_a_stored_index_narrows_the_search_and_serves_new_rules(spark, tmp_path):
-    docs = documents(spark, [(0, "a Needle here"), (1, prose(1, 50)), (63, "needle"), (64, "nee dle"), (200, "needles")])
+    docs = documents(spark, [(0, "a Needle"), (1, prose(1, 50)), (63, "needle"), (64, "nee dle"), (200, "needles")])
     trigrams.build_index(docs).write.parquet(str(tmp_path / "index"))
     index = spark.read.parquet(str(tmp_path / "index"))
     assert tuples(trigrams.search(index, [trigrams.trigram_query("needle")])) == [(0, [1 - 2**63]), (3, [1 << 8])]

@@ -46,7 +46,9 @@ def test_the_construction_sorts_all_suffixes_and_finds_their_common_prefixes(tmp
     folder = tmp_path_factory.mktemp("segments")
     starts = np.cumsum([0, *(len(string) + 1 for string in strings)])
     expected = sorted(
-        (string[at:], -len(string), start + at) for string, start in zip(strings, starts) for at in range(len(string) + 1)
+        (string[at:], -len(string), start + at)
+        for string, start in zip(strings, starts)
+        for at in range(len(string) + 1)
     )
     suffixes, prefixes, symbols = map(np.concatenate, zip(*bwt.sorted_suffixes(strings, str(folder), segment)))
 
