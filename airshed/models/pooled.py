@@ -1,15 +1,16 @@
-"""Models of all cities together, fitted with MLlib.
+"""Models of all cities together.
 
 Days that agree in wind speed, month, weekend and label are counted into one weighted example. The
 fit is the same, but its many iterations pass over the distinct examples and not over every day.
 """
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,21 +18,29 @@ from pyspark.sql import functions as F
 
 from airshed.domain import BAND_NAMES
 from airshed.functions.dates import MONTH_NAMES
-from airshed.functions.numeric import is_finite
-from airshed.models.features import CALENDAR_FEATURES, LABEL, MONTH_DUMMIES, WIND_FEATURES, feature, feature_sql
+from airshed.functions.numeric import clamp, is_finite
+from airshed.models.features import LABEL, MONTH_DUMMIES, WIND_FEATURES, feature, feature_sql
+from airshed.models.solvers import NotConverged
+from airshed.models.svm import fit_linear_svm
 from airshed.runtime import checkpoint, new_work_folder
 
 EXAMPLES_PER_TASK = 250_000
+MAX_ITERATIONS = 1_000
 TREE_FEATURES = ("wspd", "is_weekend", "month")
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Distinct rows of features and ``label``, each with the ``count`` of days it stands for."""
+    """Distinct rows of features and ``label``, each with the ``count`` of days it stands for.
+
+    No weights can lower the loss of a day with an infinite wind speed. Such days count in ``days_by_label``
+    and ``n_days``, but not in ``rows`` and ``fitted_by_label``.
+    """
 
     rows: DataFrame
     n_rows: int
     days_by_label: dict[int, int]
+    fitted_by_label: dict[int, int]
 
     @property
     def n_days(self) -> int:
@@ -39,18 +48,20 @@ class Examples:
 
 
 def count_examples(training: DataFrame, label: str = LABEL) -> Examples:
-    """Count the days into examples. An infinite wind speed has no loss to lower, and is left out."""
-    finite = training.where(is_finite(F.col("wspd")))
-    return _laid_out(finite.groupBy(*map(feature, WIND_FEATURES), F.col(label).alias("label")).count())
-
-
-def _laid_out(counted: DataFrame) -> Examples:
-    """Spread examples over as many tasks as they need, in an order that only the data decides."""
-    columns, counts = [*WIND_FEATURES, "label"], checkpoint(counted)
-    labels = counts.groupBy("label").agg(F.sum("count").alias("days"), F.count("*").alias("size")).collect()
+    """Count the days into examples, spread over as many tasks as they need in an order that only the data decides."""
+    columns = [*WIND_FEATURES, "label"]
+    counts = checkpoint(training.groupBy(*map(feature, WIND_FEATURES), F.col(label).alias("label")).count())
+    finite = is_finite(F.col("wspd"))
+    labels = counts.groupBy("label").agg(
+        F.sum("count").alias("days"),
+        F.sum(F.when(finite, F.col("count"))).alias("fitted"),
+        F.count_if(finite).alias("size"),
+    )
+    labels = sorted(labels.collect())
     n_rows = sum(row.size for row in labels)
-    rows = counts.repartition(n_rows // EXAMPLES_PER_TASK + 1, *columns).sortWithinPartitions(columns)
-    return Examples(rows, n_rows, {row.label: row.days for row in sorted(labels)})
+    rows = counts.where(finite).repartition(n_rows // EXAMPLES_PER_TASK + 1, *columns).sortWithinPartitions(columns)
+    fitted = {row.label: row.fitted for row in labels if row.fitted}
+    return Examples(rows, n_rows, {row.label: row.days for row in labels}, fitted)
 
 
 def _vectors(rows: DataFrame, features: Sequence[str] = WIND_FEATURES) -> DataFrame:
@@ -59,7 +70,7 @@ def _vectors(rows: DataFrame, features: Sequence[str] = WIND_FEATURES) -> DataFr
 
 def _ridge(examples: Examples) -> dict:
     """MLlib averages the loss, so 1/n weighs half the squared coefficients against its sum."""
-    return {"regParam": 1 / examples.n_days, "standardization": False, "weightCol": "count"}
+    return {"regParam": 1 / sum(examples.fitted_by_label.values()), "standardization": False, "weightCol": "count"}
 
 
 def _named(intercept: float, coefficients: Sequence[float]) -> dict[str, float]:
@@ -87,40 +98,40 @@ def margin(weights: Mapping[str, float]) -> Column:
     return F.expr(" + ".join(terms) or "double(NULL)")
 
 
+def _converged(estimator: LogisticRegression, rows: DataFrame) -> LogisticRegressionModel:
+    model = estimator.setMaxIter(MAX_ITERATIONS).fit(_vectors(rows))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise NotConverged(f"The logistic model did not reach its optimum in {MAX_ITERATIONS} iterations.")
+    return model
+
+
 def fit_logistic(examples: Examples) -> dict[str, float]:
     """The named weights of one L2-penalised logistic model; none unless both labels occur."""
-    if len(examples.days_by_label) < 2:
+    if len(examples.fitted_by_label) < 2:
         return {}
-    model = LogisticRegression(maxIter=1_000, tol=1e-12, **_ridge(examples)).fit(_vectors(examples.rows))
+    model = _converged(LogisticRegression(tol=1e-12, **_ridge(examples)), examples.rows)
     return _named(model.intercept, model.coefficients.toArray())
 
 
 def fit_svm(examples: Examples) -> dict[str, float]:
-    """The named weights of a linear SVM whose classes weigh the same; none unless both occur.
-
-    The hinge loss has corners, at which the order of a sum across tasks can steer the optimiser.
-    Speeds are therefore taken to three significant digits. However many days there are, that leaves
-    so few examples that they are summed in one fixed order, and a rerun gives the same weights.
-    """
-    if len(examples.days_by_label) < 2:
+    """The named weights of a linear SVM whose classes weigh the same; none unless both occur."""
+    if len(examples.fitted_by_label) < 2:
         return {}
-    speed = F.format_string("%.2e", "wspd").cast("double").alias("wspd")
-    fewer = _laid_out(examples.rows.groupBy(speed, *CALENDAR_FEATURES, "label").agg(F.sum("count").alias("count")))
     class_weights = F.lit([examples.n_days / (2 * days) for days in examples.days_by_label.values()])
-    balanced = fewer.rows.withColumn("count", F.col("count") * class_weights[F.col("label")])
-    model = LinearSVC(maxIter=300, tol=1e-5, **_ridge(examples)).fit(_vectors(balanced))
-    return _named(model.intercept, model.coefficients.toArray())
+    cost, sign = F.col("count") * class_weights[F.col("label")], 2 * F.col("label") - 1
+    weighed = examples.rows.select(cost.alias("cost"), sign.alias("sign"), *WIND_FEATURES)
+    intercept, *slopes = fit_linear_svm(checkpoint(weighed))
+    return _named(intercept, slopes)
 
 
 def with_band_probabilities(training: DataFrame) -> DataFrame:
     """Fit one multinomial model of ``band`` and add its probabilities; 0 for bands that never occur."""
     examples = count_examples(training, "band")
-    bands = list(examples.days_by_label)
+    bands = list(examples.fitted_by_label)
     margins = {band: F.lit(0.0) for band in bands}
     if len(bands) > 1:
         numbered = examples.rows.withColumn("label", F.array_position(F.lit(bands), F.col("label")) - 1)
-        estimator = LogisticRegression(family="multinomial", maxIter=1_000, tol=1e-8, **_ridge(examples))
-        model = estimator.fit(_vectors(numbered))
+        model = _converged(LogisticRegression(family="multinomial", tol=1e-8, **_ridge(examples)), numbered)
         fits = zip(bands, model.interceptVector.toArray(), model.coefficientMatrix.toArray())
         margins = {band: margin(_named(intercept, slopes)) for band, intercept, slopes in fits}
 
@@ -133,6 +144,12 @@ def with_band_probabilities(training: DataFrame) -> DataFrame:
     )
 
 
+def _with_splittable_speed(days: DataFrame) -> DataFrame:
+    """A tree needs only the order of the speeds, so infinite ones become the farthest that MLlib can split between."""
+    farthest = sys.float_info.max / 2
+    return days.withColumn("wspd", clamp(F.col("wspd"), F.lit(-farthest), F.lit(farthest)))
+
+
 def _tree_vectors(rows: DataFrame, month: Column) -> DataFrame:
     """The month goes in as a category, from 0, so that a split may take any set of months."""
     category = {"ml_attr": {"type": "nominal", "num_vals": len(MONTH_NAMES)}}
@@ -145,7 +162,7 @@ def fit_tree(training: DataFrame, max_depth: int = 5) -> DecisionTreeRegressionM
     On a 0/1 label a regression tree splits as a Gini classifier does and predicts each leaf's share
     of dangerous days. MLlib's classifier would merge all leaves that have the same majority.
     """
-    examples = count_examples(training)
+    examples = count_examples(_with_splittable_speed(training))
     if not examples.n_days:
         return None
     # MLlib wants as many examples as categories, and repeating all of them alike changes no split.
@@ -160,7 +177,7 @@ def fit_tree(training: DataFrame, max_depth: int = 5) -> DecisionTreeRegressionM
 
 def with_tree_leaves(days: DataFrame, tree: DecisionTreeRegressionModel) -> DataFrame:
     """Add each day's ``leaf`` and ``prob``, the share of dangerous training days in that leaf."""
-    inputs = days.drop("month").withColumn("is_weekend", feature("is_weekend"))
+    inputs = _with_splittable_speed(days).drop("month").withColumn("is_weekend", feature("is_weekend"))
     placed = tree.transform(_tree_vectors(inputs, F.month("date")))
     return placed.withColumn("leaf", F.col("leaf").cast("int")).drop("features", "month")
 

@@ -15,6 +15,10 @@ RANK_TOLERANCE = 1e-10
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class NotConverged(ArithmeticError):
+    """A fit used up its iterations without reaching the optimum."""
+
+
 def _centred(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shifting by the first row beforehand makes a constant feature exactly 0, not noise."""
     shifted = features - features[0]
@@ -45,6 +49,8 @@ def ridge_logistic(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
         while loss(weights - step) > before:
             step /= 2
         weights -= step
+    else:
+        raise NotConverged(f"No optimum after {MAX_NEWTON_STEPS} Newton steps.")
     return np.r_[weights[0] - weights[1:] @ means, weights[1:]]
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from airshed.domain import BAND_NAMES
 from airshed.models import pooled
+from airshed.models.solvers import NotConverged
 from airshed.plans import demographics, modelling
 from airshed.sources.outputs import Outputs
 from tests import brute_force, made_up
@@ -75,6 +76,41 @@ def test_svm_stays_near_the_optimum_when_no_two_speeds_are_alike(spark):
     assert brute_force.svm_objective(x, signs, weights) <= 1.002 * least
 
 
+def one_weekday(spark, speeds, labels):
+    return spark.createDataFrame(pd.DataFrame({"date": date(2024, 1, 2), "wspd": speeds, "is_pollution": labels}))
+
+
+def test_svm_separates_speeds_that_differ_only_in_the_fourth_digit(spark):
+    days = one_weekday(spark, [100.0, 100.4] * 350, [1, 0] * 350)
+    weights = np.array(list(pooled.fit_svm(pooled.count_examples(days)).values()))
+    signs = np.array([1.0, -1.0] * 350)
+    assert brute_force.svm_objective(brute_force.matrix(days.toPandas(), ["wspd"]), signs, weights) <= 1.002 * 12.5
+
+
+def test_svm_reruns_agree_when_many_tasks_share_the_examples(spark, awkward, monkeypatch):
+    monkeypatch.setattr(pooled, "EXAMPLES_PER_TASK", 150)
+    fitted = tuples(modelling.svm_classifier(spark, awkward))
+    with settings(spark, OTHER_LAYOUT):
+        assert tuples(modelling.svm_classifier(spark, awkward)) == fitted
+
+
+def test_days_with_an_infinite_speed_count_and_weigh_in_their_leaf(spark):
+    speeds = [*map(float, range(58)), made_up.INF, -made_up.INF]
+    days = one_weekday(spark, speeds, [1] * 20 + [0] * 38 + [1, 0])
+    assert pooled.count_examples(days).n_days == 60
+    placed = pooled.with_tree_leaves(days, pooled.fit_tree(days, max_depth=1))
+    assert sorted({prob for (prob,) in tuples(placed, "prob")}) == pytest.approx([1 / 39, 20 / 21])
+
+
+@pytest.mark.parametrize(
+    "fit, cap", [(pooled.fit_logistic, "pooled.MAX_ITERATIONS"), (pooled.fit_svm, "svm.MAX_PASSES")]
+)
+def test_a_fit_that_runs_out_of_iterations_is_not_published(spark, monkeypatch, fit, cap):
+    monkeypatch.setattr(f"airshed.models.{cap}", 2)
+    with pytest.raises(NotConverged):
+        fit(pooled.count_examples(one_weekday(spark, [1.0, 2.0, 3.0, 9.0], [1, 0, 1, 0])))
+
+
 def test_band_probabilities(spark, data_dir, training):
     assert_same_rows(modelling.band_classifier(spark, data_dir), expected_bands(training), 1e-4)
 
