@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The population is a decimal so that 12000 and 12000.0 both read as the same whole number.
-ANSWER_SCHEMA = (
-    "results array<struct<name: string, country_code: string, latitude: double, "
-    "longitude: double, elevation: double, population: decimal(18, 0)>>"
+PLACE_SCHEMA = (
+    "name string, country_code string, latitude double, longitude double, elevation double, population decimal(18, 0)"
 )
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -17,8 +16,14 @@ def _is_one_json_value(body: Column) -> Column:
 
 
 def results(body: Column) -> Column:
-    """An answer's list of candidates; null if it has none or is not valid JSON as a whole."""
-    return F.when(_is_one_json_value(body), F.from_json(body, ANSWER_SCHEMA, STRICT_JSON)["results"])
+    """An answer's list of candidates; null if it has none or is not valid JSON as a whole.
+
+    Each element is parsed by itself, so one that is not a place has null fields and harms no other.
+    """
+    elements = F.when(_is_one_json_value(body), F.from_json(body, "results array<string>", STRICT_JSON)["results"])
+    return F.transform(
+        elements, lambda text: F.when(text.startswith("{"), F.from_json(text, PLACE_SCHEMA, STRICT_JSON))
+    )
 
 
 def candidates(responses: DataFrame) -> DataFrame:

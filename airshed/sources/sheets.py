@@ -22,6 +22,7 @@ def sheet_cells(sheets: DataFrame) -> DataFrame:
     """One row per sheet, year line and place, with the ``cell`` as written and as a ``figure``.
 
     Columns other than ``body`` are carried along. Lines without a whole-number year are skipped.
+    The lines are dealt out first, so that several tasks share a large sheet.
     """
     labels = [name for name in sheets.columns if name != "body"]
     year = F.trim(unquote(F.get("fields", 0)))
@@ -30,6 +31,7 @@ def sheet_cells(sheets: DataFrame) -> DataFrame:
         .withColumn("header", F.transform(csv_fields(F.get("records", 0)), unquote))
         .select(*labels, "header", F.posexplode_outer("records").alias("line_no", "record"))
         .where(F.col("line_no") > 0)
+        .repartition(*labels, "line_no")
         .withColumn("fields", csv_fields(F.col("record")))
         .withColumn("year", F.when(year.rlike(WHOLE_NUMBER_PATTERN), year.try_cast("int")))
         .where(F.col("year").isNotNull())
