@@ -16,3 +16,11 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists and is a folder."""
     return any(status.isDirectory() for status in _matches(spark, path))
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """An existing path with its file system, so that it means the same from any working directory."""
+    found = glob(spark, path)
+    if not found:
+        raise FileNotFoundError(path)
+    return found[0]

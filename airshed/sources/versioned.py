@@ -3,25 +3,31 @@
 Overwriting Parquet in place leaves half a table behind when a job stops. Here every change is an
 ordinary Spark write into a new numbered folder, which counts once Spark has marked it ``_SUCCESS``::
 
-    table/full/version=1     all rows
-    table/patch/version=2    the rows of the keys that changed since
+    table/full/version=1                all rows, or a link to the table that this one is a copy of
+    table/patch/version=2               the rows of the keys that changed since
+    table/merged/version=3/_bucket=…    the buckets that the patches touched, with those folded in
 
-Nothing is overwritten or deleted, and a table has one writer at a time.
+Patches are folded in as soon as they are too large to broadcast, so a reader never shuffles the bulk
+of a table. Nothing is overwritten or deleted, and a table has one writer at a time.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airshed.functions.dates import utc_day
+from airshed.functions.numeric import nan_to_null
 from airshed.runtime import checkpoint
 from airshed.sources.folders import glob
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 MAX_BROADCAST_KEYS = 100_000
 MAX_PATCHES = 100
+ROWS_PER_SLICE = 20_000_000
+BUCKET_FOLDER = "/_bucket="
 
 
 def _version_numbers(spark: SparkSession, pattern: str) -> list[int]:
@@ -38,6 +44,11 @@ def next_version(spark: SparkSession, folder: str) -> int:
     return max(_version_numbers(spark, f"{folder}/version=*"), default=0) + 1
 
 
+def _slices_of(folder: str) -> int | None:
+    """Into how many slices a bucket's table is hashed. None for a folder that is no bucket."""
+    return int(folder.rpartition("_of_")[2]) if BUCKET_FOLDER in folder else None
+
+
 class VersionedTable:
     """A table in which the newest version that mentions a key gives all rows of that key.
 
@@ -58,42 +69,26 @@ class VersionedTable:
         self.key = list(key)
         self.newest_by = list(newest_by)
         self._schema = schema
+        self._patches_by_folders = {}
 
     def exists(self) -> bool:
         return bool(finished_versions(self.spark, f"{self.path}/full"))
 
     def live_folders(self) -> list[str]:
-        """The newest full version and the patches after it. No other folder is read any more."""
-        full = finished_versions(self.spark, f"{self.path}/full")
-        if not full:
-            raise FileNotFoundError(f"{self.path} holds no finished version.")
-        patches = finished_versions(self.spark, f"{self.path}/patch")
-        return [f"{self.path}/full/version={full[-1]}"] + [
-            f"{self.path}/patch/version={number}" for number in patches if number > full[-1]
-        ]
+        """The folders that hold the bulk of the table, then its patches. No other folder is read any more."""
+        bulk, patches = self._layout()
+        return bulk + patches
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later changes do not show in the returned frame."""
-        full_folder, *patch_folders = self.live_folders()
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        full = reader.parquet(full_folder)
-        if not patch_folders:
-            return full
-        patches = self.spark.read.option("basePath", f"{self.path}/patch").parquet(*patch_folders)
-        key, newest_by = (patches.schema["_gone"].metadata[name].split() for name in ("key", "newest_by"))
-        originals = full.selectExpr("*", "false AS _gone", "0 AS version")
+        return self._read_buckets(None)
 
-        def winners(rows: DataFrame) -> DataFrame:
-            age = F.rank().over(Window.partitionBy(key).orderBy(*map(F.desc, [*newest_by, "version"])))
-            return rows.withColumn("_age", age).where("_age = 1 AND NOT _gone").select(full.columns)
-
-        if patches.count() > MAX_BROADCAST_KEYS:
-            return winners(originals.unionByName(patches))
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows that match ``keys``, read from their buckets alone.
 
-        # Few keys have changed, so the bulk of the table is passed through without a shuffle.
-        changed = F.broadcast(patches.select(key))
-        contenders = patches.unionByName(originals.join(changed, key, "left_semi")) if newest_by else patches
-        return winners(contenders).unionByName(full.join(changed, key, "left_anti"))
+        ``keys`` has at least the first column of the table's key and, if the key has one, its date or time.
+        """
+        return self._read_buckets(keys).join(keys, keys.columns, "left_semi")
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), **options) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written. ``options`` go to the writer."""
@@ -101,35 +96,124 @@ class VersionedTable:
         self._schema = rows.schema
         return written
 
+    def link(self, source: str, schema: str) -> None:
+        """Start as a copy of a Parquet table, with NaN as null, without copying a row. It must stay in place."""
+        columns = self.spark.read.schema(schema).parquet(source).limit(0)
+        self.replace(columns.select("*", F.lit(True).alias("_link", metadata={"source": source})))
+
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Replace the keys in ``rows``, which must not be null, and return the rows as written.
 
-        Keys in ``cleared`` lose their old rows even if ``rows`` has none for them. The cost follows
-        the size of the change, except that the table is compacted after every ``MAX_PATCHES`` changes.
+        Keys in ``cleared`` lose their old rows even if ``rows`` has none for them.
         """
         if not self.key:
             raise ValueError(f"An upsert into {self.path} needs a key.")
         if not self.exists():
             return self.replace(rows)
-        self.compact(MAX_PATCHES)
         patch = rows.withColumn("_gone", F.lit(False))
         if cleared is not None:
             patch = patch.unionByName(cleared.selectExpr(*self.key, "true AS _gone"), allowMissingColumns=True)
         # A patch carries the rule by which it applies, so that readers need only the path.
         rule = {"key": " ".join(self.key), "newest_by": " ".join(self.newest_by)}
-        return self._write("patch", patch.withMetadata("_gone", rule)).where("NOT _gone").drop("_gone")
+        written = self._write("patch", patch.withMetadata("_gone", rule))
+        folders = self._layout()[1]
+        if len(folders) > MAX_PATCHES or self._patches(folders)[1] > MAX_BROADCAST_KEYS:
+            self.compact()
+        return written.where("NOT _gone").drop("_gone")
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
-        """Add the rows whose key the table lacks, and return them. Without any, nothing is written."""
-        missing = checkpoint(rows.join(self.read().hint("merge"), self.key, "left_anti"))
+        """Add the rows whose key the table lacks, and return them. Without any, the table stays as it is."""
+        if not self.exists():
+            return self.replace(rows)
+        missing = checkpoint(rows.join(self.rows_of(rows.select(self.key)), self.key, "left_anti"))
         if not missing.isEmpty():
             self.upsert(missing)
         return missing
 
-    def compact(self, max_patches: int = 0) -> None:
-        """Fold the patches into a new full version if there are more than ``max_patches``."""
-        if len(self.live_folders()) - 1 > max_patches:
-            self.replace(self.read())
+    def compact(self) -> None:
+        """Fold the patches into the buckets that they touch: a month of a hash slice of the first key column.
+
+        The whole table is written only when it is first laid out in buckets, and each time it has grown fourfold.
+        """
+        bulk, patch_folders = self._layout()
+        if not patch_folders:
+            return
+        patches, n_patched = self._patches(patch_folders)
+        slices, n_rows = _slices_of(bulk[0]) or 1, self._scan(bulk).count() + n_patched
+        while slices * ROWS_PER_SLICE < n_rows:
+            slices *= 4
+        is_laid_out = slices == _slices_of(bulk[0])
+        rows = self._read_buckets(patches if is_laid_out else None)
+        bucket = self._bucket(rows, slices)
+        # A marker row gives every touched bucket a folder, even if it has lost all its rows.
+        markers = patches.select(bucket, F.lit(True).alias("_gone")).distinct()
+        merged = rows.select("*", bucket, F.lit(False).alias("_gone")).unionByName(markers, allowMissingColumns=True)
+        in_order = merged.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.key)
+        self._write("merged" if is_laid_out else "full", in_order, ["_bucket"])
+
+    def _bucket(self, rows: DataFrame, slices: int) -> Column:
+        types = dict(rows.dtypes)
+        days = [
+            utc_day(F.col(name)) if types[name] == "timestamp" else F.col(name)
+            for name in self.key
+            if types.get(name) in ("date", "timestamp")
+        ]
+        month = [F.year(days[0]), F.month(days[0])] if days else []
+        own_slice = F.pmod(F.xxhash64(self.key[0]), F.lit(slices))
+        return F.concat_ws("_", *month, own_slice, F.lit(f"of_{slices}")).alias("_bucket")
+
+    def _layout(self) -> tuple[list[str], list[str]]:
+        """The newest folder of each bucket, or else the newest full version, and the patches after those."""
+        full = finished_versions(self.spark, f"{self.path}/full")
+        if not full:
+            raise FileNotFoundError(f"{self.path} holds no finished version.")
+        merged = [number for number in finished_versions(self.spark, f"{self.path}/merged") if number > full[-1]]
+        versions = [f"{self.path}/full/version={full[-1]}", *(f"{self.path}/merged/version={n}" for n in merged)]
+        folders = (folder for version in versions for folder in glob(self.spark, f"{version}{BUCKET_FOLDER}*"))
+        buckets = {folder.rpartition(BUCKET_FOLDER)[2]: folder for folder in folders}
+        patches = (n for n in finished_versions(self.spark, f"{self.path}/patch") if n > max(full + merged))
+        return list(buckets.values()) or versions[:1], [f"{self.path}/patch/version={n}" for n in patches]
+
+    def _scan(self, bulk: Sequence[str]) -> DataFrame:
+        if _slices_of(bulk[0]):
+            return self.spark.read.parquet(*bulk).where("NOT _gone").drop("_gone")
+        rows = (self.spark.read.schema(self._schema) if self._schema else self.spark.read).parquet(*bulk)
+        if "_link" not in rows.columns:
+            return rows
+        source = rows.schema["_link"].metadata["source"]
+        return nan_to_null(self.spark.read.schema(rows.drop("_link").schema).parquet(source))
+
+    def _patches(self, folders: Sequence[str]) -> tuple[DataFrame, int]:
+        """The patches' rows and their number. They also tell the table its key."""
+        if tuple(folders) not in self._patches_by_folders:
+            patches = self.spark.read.option("basePath", f"{self.path}/patch").parquet(*folders)
+            self.key, self.newest_by = (patches.schema["_gone"].metadata[name].split() for name in ("key", "newest_by"))
+            self._patches_by_folders = {tuple(folders): (patches, patches.count())}
+        return self._patches_by_folders[tuple(folders)]
+
+    def _read_buckets(self, keys: DataFrame | None) -> DataFrame:
+        """The whole table, or a part of it that is right for the buckets of ``keys``."""
+        folders, patch_folders = self._layout()
+        if keys is not None and (slices := _slices_of(folders[0])):
+            names = {name for (name,) in keys.select(self._bucket(keys, slices)).distinct().collect()}
+            needed = [folder for folder in folders if folder.rpartition(BUCKET_FOLDER)[2] in names]
+            bulk = self._scan(needed) if needed else self._scan(folders[:1]).limit(0)
+        else:
+            bulk = self._scan(folders)
+        if not patch_folders:
+            return bulk
+        patches, n_patched = self._patches(patch_folders)
+        originals = bulk.selectExpr("*", "false AS _gone", "0 AS version")
+
+        def winners(rows: DataFrame) -> DataFrame:
+            age = F.rank().over(Window.partitionBy(self.key).orderBy(*map(F.desc, [*self.newest_by, "version"])))
+            return rows.withColumn("_age", age).where("_age = 1 AND NOT _gone").select(bulk.columns)
+
+        if n_patched > MAX_BROADCAST_KEYS:
+            return winners(originals.unionByName(patches))
+        changed = F.broadcast(patches.select(self.key))
+        contenders = patches.unionByName(originals.join(changed, self.key, "left_semi")) if self.newest_by else patches
+        return winners(contenders).unionByName(bulk.join(changed, self.key, "left_anti"))
 
     def _write(self, extent: str, rows: DataFrame, partition_by: Sequence[str] = (), **options) -> DataFrame:
         number = next_version(self.spark, f"{self.path}/*")

@@ -11,7 +11,7 @@ from airshed.sources.outputs import Outputs
 from airshed.sources.tables import DAILY_SCHEMAS
 from airshed.sources.versioned import VersionedTable
 from tests.made_up import NAN, ODD_NAME
-from tests.support import files_under, tuples
+from tests.support import Stopped, files_under, physical_plan, stopping, tuples
 
 
 @pytest.fixture(params=[1_000, 0], ids=["broadcast", "shuffle"])
@@ -78,11 +78,42 @@ def test_compaction_keeps_the_rows_and_every_old_file(spark, rows, tmp_path):
     with pytest.raises(ValueError, match="key"):
         VersionedTable(spark, str(tmp_path)).upsert(rows(("A", 1, 30)))
     old_files = files_under(tmp_path)
-    table.compact(max_patches=1)
-    assert files_under(tmp_path) == old_files
+    VersionedTable(spark, str(tmp_path)).compact()
+    assert not any("/patch/" in folder for folder in table.live_folders())
+    assert tuples(table.read()) == [("A", 1, 20), ("A", 2, 10)]
+    assert old_files.items() <= (compacted := files_under(tmp_path)).items()
     table.compact()
-    assert tuples(spark.read.parquet(*table.live_folders())) == [("A", 1, 20), ("A", 2, 10)]
-    assert old_files.items() <= files_under(tmp_path).items()
+    assert files_under(tmp_path) == compacted
+
+
+def test_a_large_change_rewrites_only_its_buckets_and_readers_shuffle_nothing(spark, tmp_path, monkeypatch):
+    def days(first: str, count: int, level: int):
+        day = f"date '{first}' + int(id DIV 4000) AS date"
+        return spark.range(4_000 * count).selectExpr("string(id % 4000) AS city", day, f"{level} AS level")
+
+    monkeypatch.setattr("airshed.sources.versioned.ROWS_PER_SLICE", 200_000)
+    table = VersionedTable(spark, str(tmp_path), ["city", "date"])
+    table.replace(days("2024-01-01", 91, 1))
+    table.upsert(days("2024-01-01", 26, 2))
+    table.upsert(days("2024-03-01", 26, 3))
+    assert {path.name for path in tmp_path.glob("merged/*/_bucket=*")} == {f"_bucket=2024_3_{n}_of_4" for n in range(4)}
+    assert "Exchange" not in physical_plan(table.read())
+
+    one_day = table.rows_of(days("2024-03-02", 1, 0).where("city = '7'").drop("level"))
+    assert tuples(one_day) == [("7", date(2024, 3, 2), 3)] and len(one_day.inputFiles()) == 1
+
+    february = days("2024-02-01", 29, 0)
+    table.upsert(february.limit(0), cleared=february)
+    assert tuples(table.read().groupBy("level").count()) == [(1, 40_000), (2, 104_000), (3, 104_000)]
+
+
+def test_a_stop_before_a_large_patch_is_folded_in_loses_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("airshed.sources.versioned.MAX_BROADCAST_KEYS", 1)
+    table = VersionedTable(spark, str(tmp_path / "numbers"), ["id"])
+    table.replace(spark.range(3))
+    with stopping("numbers", at_write=2), pytest.raises(Stopped):
+        table.upsert(spark.range(2, 5))
+    assert tuples(table.read()) == [(number,) for number in range(5)]
 
 
 def test_patches_do_not_pile_up(spark, tmp_path, monkeypatch):
