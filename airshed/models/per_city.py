@@ -28,7 +28,6 @@ from airshed.models.features import (
     feature,
     feature_sql,
 )
-from airshed.operators.skew import Lookup
 from airshed.runtime import task_count
 
 
@@ -36,84 +35,104 @@ def _measured(features: Sequence[str]) -> list[str]:
     return [name for name in features if name not in CALENDAR_FEATURES]
 
 
+def _key(rows: DataFrame, *payload: str) -> list[str]:
+    """What a table of models or coefficients has one model for: the city, and perhaps more."""
+    return [name for name in rows.columns if name not in ("n_days", *payload)]
+
+
 def by_city(training: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
     """The columns that a model needs, shuffled by city once for fitting, scoring and rating alike."""
     narrow = training.select(*CITY_DAY, *_measured(features), *keep)
-    return narrow.repartition(task_count(training.sparkSession), "city")
+    return narrow.repartition(task_count(training), "city")
+
 
+def fit_classifiers(
+    training: DataFrame, features: Sequence[str] = WIND_FEATURES, per: Sequence[str] = ("city",)
+) -> DataFrame:
+    """An L2-penalised logistic model of dangerous days for each city that has both kinds of day.
 
-def fit_classifiers(training: DataFrame, features: Sequence[str] = WIND_FEATURES) -> DataFrame:
-    """An L2-penalised logistic model of dangerous days for each city that has both kinds of day."""
+    ``per`` may divide a city's days further, as by request or by fold.
+    """
 
     def fit(matrix: np.ndarray, labels: np.ndarray) -> np.ndarray | None:
         return solvers.ridge_logistic(matrix, labels) if labels.min() < labels.max() else None
 
-    return _fit_each_city(training, features, LABEL, fit)
+    return _fit_each(training, per, features, LABEL, fit)
 
 
 def fit_log_linear(training: DataFrame, features: Sequence[str] = WEATHER_FEATURES) -> DataFrame:
     """A least-squares model of log PM10 for each city, over its days with PM10 above 0."""
     positive = training.where(F.col(LOG_PM10).isNotNull())
-    return _fit_each_city(positive, features, LOG_PM10, solvers.least_squares)
+    return _fit_each(positive, ["city"], features, LOG_PM10, solvers.least_squares)
 
 
-def _fit_each_city(
+def _fit_each(
     training: DataFrame,
+    per: Sequence[str],
     features: Sequence[str],
     target: str,
     fit: Callable[[np.ndarray, np.ndarray], np.ndarray | None],
 ) -> DataFrame:
-    schema = pa.schema({"city": pa.string(), "n_days": pa.int64(), "fit": pa.list_(pa.float64())})
+    """Days with an infinite measure have no optimum. They give no model, nor does a fit that fails to converge."""
 
-    def fit_city(days: pa.Table) -> pa.Table:
+    def fit_days(days: pa.Table) -> pa.Table:
         numbers = np.column_stack([days[name].to_numpy() for name in (target, *features)])
         # Date order fixes the order of the sums, so a rerun gives the very same model.
         numbers = numbers[np.argsort(days["date"].to_numpy())].astype(float)
-        weights = fit(numbers[:, 1:], numbers[:, 0]) if np.isfinite(numbers).all() else None
-        if weights is None:
-            return schema.empty_table()
+        try:
+            weights = fit(numbers[:, 1:], numbers[:, 0]) if np.isfinite(numbers).all() else None
+        except (solvers.NotConverged, np.linalg.LinAlgError):
+            weights = None
         # Noise around a weight of 0 would break ties between days that score the same.
-        return pa.table([days["city"][:1], [len(days)], [weights.round(13) + 0.0]], schema=schema)
+        fits = pa.array([] if weights is None else [weights.round(13) + 0.0], pa.list_(pa.float64()))
+        sizes = pa.array([len(days)] * len(fits), pa.int64())
+        return days.select(list(per))[: len(fits)].append_column("n_days", sizes).append_column("fit", fits)
 
+    schema = training.selectExpr(*per, "bigint(NULL) AS n_days", "CAST(NULL AS array<double>) AS fit").schema
     terms = (F.expr(f"fit[{index}] AS {term}") for index, term in enumerate(("intercept", *features)))
     return (
-        training.select(*CITY_DAY, target, *map(feature, features))
-        .groupBy("city")
-        .applyInArrow(fit_city, "city string, n_days bigint, fit array<double>")
-        .select("city", "n_days", F.struct(*terms).alias("weights"))
+        training.select(*per, "date", target, *map(feature, features))
+        .groupBy(*per)
+        .applyInArrow(fit_days, schema)
+        .select(*per, "n_days", F.struct(*terms).alias("weights"))
     )
 
 
-def cities_without_classifier(
-    known: DataFrame, training: DataFrame, features: Sequence[str] = WIND_FEATURES
+def cities_left_out(
+    known: DataFrame,
+    modelled: DataFrame,
+    training: DataFrame,
+    features: Sequence[str] = WIND_FEATURES,
+    target: str = LABEL,
+    other_reason: str = "not_converged",
 ) -> DataFrame:
-    """The cities that occur in ``known`` but get no classifier, each with the ``reason``."""
-    all_finite = reduce(operator.and_, (is_finite(F.col(name)) for name in _measured(features)))
-    seen = training.groupBy("city").agg(F.avg(LABEL).alias("share"), F.bool_and(all_finite).alias("finite"))
-    reason = (
-        F.when(F.col("share").isNull(), "no_complete_day")
-        .when(F.col("share") == 0, "no_dangerous_day")
-        .when(F.col("share") == 1, "no_safe_day")
-        .when(~F.col("finite"), "infinite_measure")
-    )
-    cities = known.select("city").distinct()
-    return cities.join(seen, "city", "left").select("city", reason.alias("reason")).dropna()
+    """The cities that occur in ``known`` but not in ``modelled``, each with the ``reason``."""
+    all_finite = reduce(operator.and_, (is_finite(F.col(name)) for name in (target, *_measured(features))))
+    by_own_city = training.dropna(subset=target).groupBy("city")
+    seen = by_own_city.agg(F.avg(target).alias("mean"), F.bool_and(all_finite).alias("finite"))
+    reason = F.when(F.col("finite").isNull(), "no_complete_day")
+    if target == LABEL:
+        reason = reason.when(F.col("mean") == 0, "no_dangerous_day").when(F.col("mean") == 1, "no_safe_day")
+    reason = reason.when(~F.col("finite"), "infinite_measure").otherwise(other_reason)
+    cities = known.select("city").distinct().join(modelled, "city", "left_anti")
+    return cities.join(seen, "city", "left").select("city", reason.alias("reason"))
 
 
 def to_coefficients(models: DataFrame) -> DataFrame:
     """The published form of a table of models: one row per city and ``term``."""
     terms = models.schema["weights"].dataType.names
     pairs = (F.expr(f"struct('{term}' AS term, weights.{term} AS coefficient)") for term in terms)
-    return models.select("city", F.inline(F.array(*pairs)), "n_days")
+    return models.select(*_key(models, "weights"), F.inline(F.array(*pairs)), "n_days")
 
 
 def from_coefficients(coefficients: DataFrame, features: Sequence[str] = WIND_FEATURES) -> DataFrame:
     """Load published coefficients back into a table of models."""
+    key = _key(coefficients, "term", "coefficient")
     weights = ", ".join(f"by_term['{term}'] AS {term}" for term in ("intercept", *features))
     return (
-        coefficients.groupBy("city", "n_days")
+        coefficients.groupBy(*key, "n_days")
         .agg(F.map_from_entries(F.collect_list(F.struct("term", "coefficient"))).alias("by_term"))
-        .selectExpr("city", "n_days", f"struct({weights}) AS weights")
+        .selectExpr(*key, "n_days", f"struct({weights}) AS weights")
     )
 
 
@@ -125,8 +144,7 @@ def linear_predictor(models: DataFrame) -> Column:
 
 def with_probability(days: DataFrame, models: DataFrame) -> DataFrame:
     """The days of the modelled cities with ``prob``, the probability of dangerous pollution."""
-    weights = models.select("city", "weights")
-    joined = Lookup(weights).join(days, ["city"]) if days.isStreaming else days.join(weights, "city")
+    joined = days.join(models.drop("n_days"), _key(models, "weights"))
     return joined.withColumn("prob", sigmoid(linear_predictor(models))).drop("weights")
 
 

@@ -50,7 +50,7 @@ def profile_intervals(days: DataFrame, resamples: int = 1_000, confidence: float
     levels = ", ".join(f"struct('{name}' AS profile, {name} AS level)" for name in PROFILES)
     shuffled = F.sort_array(F.collect_list(F.struct("order", "pm10_mean")))["pm10_mean"]
     return (
-        with_calendar(values.repartition(task_count(days.sparkSession), "city"))
+        with_calendar(values.repartition(task_count(days), "city"))
         .withColumn("order", F.xxhash64("city", "date", F.lit(seed)))
         .selectExpr("city", "order", "pm10_mean", f"inline(array({levels}))")
         .groupBy(key)

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 2**20
+TASK_BYTES = 64 * 2**20
+MAX_TASKS = 100_000
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -50,10 +53,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for work that Spark cannot size by bytes: the tuned number, else one per core."""
+def task_count(rows: DataFrame) -> int:
+    """Partitions for costly work on ``rows``: by the size of their files, but the tuned number or cores at least."""
+    spark = rows.sparkSession
     tuned = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(tuned) if tuned else spark.sparkContext.defaultParallelism
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    size = sum(int(scan.relation().sizeInBytes()) for scan in scans)
+    return max(int(tuned) if tuned else spark.sparkContext.defaultParallelism, min(size // TASK_BYTES, MAX_TASKS))
 
 
 def may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:

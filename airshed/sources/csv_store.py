@@ -45,7 +45,7 @@ class CsvStore:
         folder = self._folder(kind)
         (
             nan_to_null(days.select(*CITY_DAY, *MEASURES_BY_KIND[kind]))
-            .repartition(task_count(self.spark), "city")
+            .repartition(task_count(days), "city")
             .withColumn("place", _folder_name(F.col("city")))
             .sortWithinPartitions("place", "date")
             .write.options(**CSV_OPTIONS, **MARK_SUCCESS)

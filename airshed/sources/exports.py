@@ -35,7 +35,7 @@ def _data_lines(files: DataFrame) -> DataFrame:
         .where((F.col("index") > F.col("header_index")) & (F.col("line") != ""))
         .withColumn("line_no", F.col("index") + 1)
         .drop("body", "index", "header_index")
-        .repartition(task_count(files.sparkSession), "file_id", F.floor(F.col("line_no") / LINES_PER_BLOCK))
+        .repartition(task_count(files), "file_id", F.floor(F.col("line_no") / LINES_PER_BLOCK))
     )
 
 
