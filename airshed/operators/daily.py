@@ -14,30 +14,48 @@ SITE_DAY = ["latitude", "longitude", "date"]
 TOTALS = {"n": ("count", "sum"), "sum": ("sum", "sum"), "max": ("max", "max"), "min": ("min", "min")}
 
 
-def daily_pollution(readings: DataFrame, reach: Reach) -> DataFrame:
-    """Each city's daily mean, maximum and minimum per particulate, and ``n_readings``.
+def merged_totals(totals: DataFrame) -> DataFrame:
+    """Add up several rows of totals for one city and day."""
+    merges = {f"{name}_{total}": again for name in PARTICULATES for total, (_, again) in TOTALS.items()}
+    sums = (f"{again}({column}) AS {column}" for column, again in merges.items())
+    return totals.groupBy(CITY_DAY).agg(*map(F.expr, sums))
+
+
+def daily_totals(readings: DataFrame, reach: Reach) -> DataFrame:
+    """Each city's daily count, sum, maximum and minimum per particulate.
 
     ``readings`` are usable ones, and are summed before they are shuffled: per city and day if the
-    cities are few enough to broadcast, else first per site and day. A stream can aggregate only
-    once, so it always takes the first way.
+    cities are few enough to broadcast, else first per site and day.
     """
-    of_readings, of_sites = [], []
-    for name in PARTICULATES:
-        for total, (first, again) in TOTALS.items():
-            of_readings.append(F.expr(f"{first}(value) FILTER (WHERE parameter = '{name}') AS {name}_{total}"))
-            of_sites.append(F.expr(f"{again}({name}_{total}) AS {name}_{total}"))
-
-    if reach.cubes.is_broadcast or readings.isStreaming:
-        days = reach.match(readings).groupBy(CITY_DAY).agg(*of_readings)
-    else:
-        sites = readings.groupBy(SITE_DAY).agg(*of_readings)
-        days = reach.match(sites).groupBy(CITY_DAY).agg(*of_sites)
+    sums = [
+        F.expr(f"{first}(value) FILTER (WHERE parameter = '{name}') AS {name}_{total}")
+        for name in PARTICULATES
+        for total, (first, _) in TOTALS.items()
+    ]
+    if reach.cubes.is_broadcast:
+        return reach.match(readings).groupBy(CITY_DAY).agg(*sums)
+    return merged_totals(reach.match(readings.groupBy(SITE_DAY).agg(*sums)))
+
 
+def figures_of_totals(totals: DataFrame) -> DataFrame:
+    """The mean, maximum and minimum per particulate, and ``n_readings``, from ``daily_totals``."""
     means = {
         f"{name}_mean": clamp(F.try_divide(f"{name}_sum", f"{name}_n"), F.col(f"{name}_min"), F.col(f"{name}_max"))
         for name in PARTICULATES
     }
-    return days.withColumns(means).selectExpr(*CITY_DAY, *POLLUTION_MEASURES, "pm10_n + pm25_n AS n_readings")
+    return totals.withColumns(means).selectExpr(*CITY_DAY, *POLLUTION_MEASURES, "pm10_n + pm25_n AS n_readings")
+
+
+def daily_pollution(readings: DataFrame, reach: Reach) -> DataFrame:
+    """Each city's daily mean, maximum and minimum per particulate, and ``n_readings``, from usable readings."""
+    return figures_of_totals(daily_totals(readings, reach))
+
+
+def city_values(readings: DataFrame, reach: Reach) -> DataFrame:
+    """Usable readings for each city in reach. Where that takes a shuffle, equal ones are first given a ``count``."""
+    if reach.cubes.is_broadcast:
+        return reach.match(readings)
+    return reach.match(readings.groupBy(*SITE_DAY, "parameter", "value").count())
 
 
 def daily_support(readings: DataFrame, reach: Reach) -> DataFrame:

@@ -4,29 +4,56 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from airshed.runtime import checkpoint
 from airshed.sources.folders import is_folder
 from airshed.sources.tables import Tables
-from airshed.sources.versioned import VersionedTable
+from airshed.sources.versioned import MARK_SUCCESS, VersionedTable, finished_versions, next_version
 
 MAX_FILES_PER_BATCH = 10_000
 MAX_ROWS_PER_DELIVERY = 125_000
 
 
+def _undelivered(feed: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The rows that a feed has gained, repeats counted. It must not have lost or changed any."""
+    fingerprint = [F.count("*"), F.sum(F.xxhash64(*feed.columns).cast("decimal(38, 0)"))]
+    if feed.agg(*fingerprint).first() == delivered.agg(*fingerprint).first():
+        return feed.limit(0)
+    gained = checkpoint(feed.exceptAll(delivered))
+    if delivered.count() + gained.count() != feed.count():
+        raise ValueError("Rows that were already streamed have left the feed. Start again in a new output folder.")
+    return gained
+
+
+def _deliver(feed: DataFrame, folder: str, batches: int) -> str:
+    """Write what ``folder`` lacks of a feed as new files, and return a pattern for all its finished deliveries."""
+    spark = feed.sparkSession
+
+    def finished() -> str:
+        return f"{folder}/version={{{','.join(map(str, finished_versions(spark, folder)))}}}"
+
+    is_first = not finished_versions(spark, folder)
+    rows = feed if is_first else _undelivered(feed, spark.read.schema(feed.schema).parquet(finished()))
+    if (n_rows := rows.count()) or is_first:
+        rows_per_file = min(math.ceil(n_rows / batches), MAX_ROWS_PER_DELIVERY)
+        writer = rows.write.options(**MARK_SUCCESS, maxRecordsPerFile=rows_per_file)
+        writer.parquet(f"{folder}/version={next_version(spark, folder)}")
+    return finished()
+
+
 def read_stream(tables: Tables, name: str, columns: Sequence[str], into: VersionedTable, batches: int) -> DataFrame:
     """Columns of a table as a stream with their declared types; what is there now comes in ``batches``.
 
     A folder is streamed where it is, and a later run picks up the files delivered since. Spark
-    cannot stream a single file, so that is cut once, in its own row order, into deliveries beside
-    the table that the stream goes ``into``.
+    cannot stream a single file, so that is cut, in its own row order, into deliveries beside the table
+    that the stream goes ``into``. A later run delivers the rows that the file has gained.
     """
-    rows, folder = tables[name].select(*columns), tables.path(name)
-    if not is_folder(tables.spark, folder):
-        deliveries = VersionedTable(tables.spark, f"{into.path}_deliveries/{name}", schema=rows.schema)
-        if not deliveries.exists():
-            deliveries.replace(rows, maxRecordsPerFile=min(math.ceil(rows.count() / batches), MAX_ROWS_PER_DELIVERY))
-        rows, folder = deliveries.read(), deliveries.live_folders()[0]
+    rows, path = tables[name].select(*columns), tables.path(name)
+    if not is_folder(tables.spark, path):
+        path = _deliver(rows, f"{into.path}_deliveries/{name}", batches)
+        rows = tables.spark.read.schema(rows.schema).parquet(path)
     files_per_batch = min(max(1, math.ceil(len(rows.inputFiles()) / batches)), MAX_FILES_PER_BATCH)
     reader = tables.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
     # By default Spark skips a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    return reader.option("maxFileAge", "36500d").parquet(path)

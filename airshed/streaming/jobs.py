@@ -1,10 +1,12 @@
 """The streaming jobs. Each catches up with its feeds and returns the table that it keeps.
 
 Run a job again with the same ``output_dir`` to go on from its checkpoint, after a stop or when new
-files have arrived. Readings come months late and must still count, so there are no watermarks.
-State is kept for aggregates only, never for single readings.
+rows have arrived. Readings come months late and must still count, so there are no watermarks.
+Two jobs keep aggregates as Spark state. The others merge each batch with the stored rows of its keys.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +14,13 @@ from airshed.domain import CITY_DAY, WEATHER_MEASURES
 from airshed.models import forecast, per_city
 from airshed.operators import daily, readings
 from airshed.plans import inputs
-from airshed.runtime import checkpoint
+from airshed.runtime import checkpoint, task_count
 from airshed.sources.outputs import Outputs
 from airshed.sources.tables import Tables
 from airshed.sources.versioned import VersionedTable
 from airshed.streaming import operators
 from airshed.streaming.feeds import read_stream
-from airshed.streaming.running import keep_current
+from airshed.streaming.running import accumulate, keep_current
 
 BATCHES = 3
 
@@ -40,7 +42,8 @@ def stream_daily_pollution(
     tables = Tables(spark, data_dir)
     table = Outputs(spark, output_dir).table("live_pollution", CITY_DAY)
     usable = _usable_readings(tables, ["latitude", "longitude"], table, batches)
-    return keep_current(table, daily.daily_pollution(usable, inputs.reach(tables)).drop("n_readings"))
+    totals = accumulate(table, usable, partial(daily.daily_totals, reach=inputs.reach(tables)), daily.merged_totals)
+    return daily.figures_of_totals(totals).drop("n_readings")
 
 
 def stream_latest_readings(
@@ -53,7 +56,7 @@ def stream_latest_readings(
     key, newest_by = ["station_id", "parameter", "ts_utc"], ["received_at", "value"]
     table = Outputs(spark, output_dir).table("current_readings", key, newest_by)
     feed = read_stream(Tables(spark, data_dir), "readings", [*key, *newest_by], table, batches)
-    return keep_current(table, feed, apply=lambda batch: table.upsert(readings.latest_values(batch)))
+    return keep_current(table, feed, lambda batch, _: table.upsert(readings.latest_values(batch)))
 
 
 def stream_weather_upsert(
@@ -64,7 +67,7 @@ def stream_weather_upsert(
     stored = tables.store("weather").withColumn("issued_at", F.lit(None).cast("timestamp"))
     table = Outputs(spark, output_dir).working_copy("live_weather", stored, CITY_DAY, newest_by=["issued_at"])
     issues = _weather_issues(tables, table, batches)
-    return keep_current(table, issues, apply=lambda batch: table.upsert(daily.latest_issue(batch)))
+    return keep_current(table, issues, lambda batch, _: table.upsert(daily.latest_issue(batch)))
 
 
 def stream_pollution_weather_join(
@@ -74,7 +77,8 @@ def stream_pollution_weather_join(
     tables = Tables(spark, data_dir)
     table = Outputs(spark, output_dir).table("live_joined_days", CITY_DAY)
     usable = readings.labelled(_usable_readings(tables, ["city"], table, batches))
-    return keep_current(table, operators.pollution_with_weather(usable, _weather_issues(tables, table, batches)))
+    days = operators.pollution_with_weather(usable, _weather_issues(tables, table, batches))
+    return keep_current(table, days, lambda changed, _: table.upsert(changed), task_count(tables["readings"]))
 
 
 def stream_exceedance_24h(
@@ -85,16 +89,16 @@ def stream_exceedance_24h(
     The stream keeps ``hourly_totals``. Each batch replaces the alerts of the days that its hours
     touch, which also withdraws an alert that late readings undo.
     """
-    outputs = Outputs(spark, output_dir)
-    hours = outputs.table("hourly_totals", ["city", "hour"])
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
+    hours = outputs.table("hourly_totals", ["city", "day", "hour"])
     alerts = outputs.table("live_alerts", ["city", "window_day"])
 
-    def refresh_alerts(changed_hours: DataFrame) -> None:
+    def refresh_alerts(changed_hours: DataFrame, _: int) -> None:
         days = checkpoint(operators.touched_days(hours.upsert(changed_hours)))
-        alerts.upsert(operators.dangerous_windows(hours.read(), days), cleared=days)
+        alerts.upsert(operators.dangerous_windows(hours.rows_of(operators.days_behind(days)), days), cleared=days)
 
-    usable = readings.labelled(_usable_readings(Tables(spark, data_dir), ["city", "ts_utc"], alerts, batches))
-    return keep_current(alerts, operators.hourly_totals(usable), apply=refresh_alerts).drop("window_day")
+    totals = operators.hourly_totals(readings.labelled(_usable_readings(tables, ["city", "ts_utc"], alerts, batches)))
+    return keep_current(alerts, totals, refresh_alerts, task_count(tables["readings"])).drop("window_day")
 
 
 def stream_forecast_alerts(
@@ -108,9 +112,12 @@ def stream_forecast_alerts(
     saved = outputs.once("wind_coefficients", lambda: per_city.to_coefficients(inputs.wind_classifiers(tables)))
     table = outputs.table("scored_forecasts", [*CITY_DAY, "issued_at"])
     arriving = forecast.forecasts_only(_weather_issues(tables, table, batches))
-    winds = arriving.select(*table.key, "wspd").dropna().dropDuplicates(table.key)
-    scored = per_city.with_probability(winds, per_city.from_coefficients(saved))
-    return keep_current(table, scored.drop("wspd"), mode="append")
+
+    def score_new(winds: DataFrame, _: int) -> None:
+        scored = per_city.with_probability(winds.dropDuplicates(table.key), per_city.from_coefficients(saved))
+        table.insert_missing(scored.drop("wspd"))
+
+    return keep_current(table, arriving.select(*table.key, "wspd").dropna(), score_new)
 
 
 def stream_station_uptime(
@@ -118,8 +125,8 @@ def stream_station_uptime(
 ) -> DataFrame:
     """Keep the spells in which each station reports in ``station_spells``.
 
-    A late reading can fuse two spells, so each batch replaces the table: a few rows per station.
+    A late reading can fuse two spells, so a batch replaces all spells of its own stations.
     """
-    table = Outputs(spark, output_dir).table("station_spells")
+    table = Outputs(spark, output_dir).table("station_spells", ["station_id"])
     feed = read_stream(Tables(spark, data_dir), "readings", ["station_id", "ts_utc"], table, batches)
-    return keep_current(table, operators.station_spells(feed), mode="complete", apply=table.replace)
+    return accumulate(table, feed, operators.station_spells, operators.fuse_spells)

@@ -1,29 +1,39 @@
 """Aggregations over the live feeds. They work on batch frames as well."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.domain import CITY_DAY, PARTICULATES, WEATHER_MEASURES
 from airshed.functions.air_quality import is_dangerous, value_of
+from airshed.functions.dates import utc_day
 from airshed.runtime import task_count
 
 SECONDS_PER_HOUR = 3_600
 HOURS_PER_DAY = 24
+MAX_SILENCE_MICROS = HOURS_PER_DAY * SECONDS_PER_HOUR * 10**6
 
 
-def station_spells(readings: DataFrame, max_silence: str = "24 hours") -> DataFrame:
-    """The spells in which each station reports with no silence longer than ``max_silence``."""
+def fuse_spells(spells: DataFrame) -> DataFrame:
+    """Join each station's spells that overlap or lie at most 24 hours apart. The calendar bounds their number."""
+    in_order = Window.partitionBy("station_id").orderBy("first_ts")
+    reached = F.max(F.unix_micros("last_ts")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        readings.groupBy("station_id", F.session_window("ts_utc", max_silence))
-        .agg(
-            F.min("ts_utc").alias("first_ts"),
-            F.max("ts_utc").alias("last_ts"),
-            F.count("*").alias("n_readings"),
-        )
-        .drop("session_window")
+        spells.withColumn("after_silence", F.unix_micros("first_ts") - reached > MAX_SILENCE_MICROS)
+        .withColumn("spell", F.count_if("after_silence").over(in_order))
+        .groupBy("station_id", "spell")
+        .agg(*map(F.expr, ("min(first_ts) first_ts", "max(last_ts) last_ts", "sum(n_readings) n_readings")))
+        .drop("spell")
     )
 
 
+def station_spells(readings: DataFrame) -> DataFrame:
+    """The spells in which each station reports. No UTC day can hold a break, so days are summed up first."""
+    days = readings.groupBy("station_id", utc_day(F.col("ts_utc")).alias("day")).agg(
+        F.min("ts_utc").alias("first_ts"), F.max("ts_utc").alias("last_ts"), F.count("*").alias("n_readings")
+    )
+    return fuse_spells(days)
+
+
 def pollution_with_weather(readings: DataFrame, issues: DataFrame) -> DataFrame:
     """Daily means of usable readings beside the day's newest weather, once both have arrived.
 
@@ -45,9 +55,9 @@ def pollution_with_weather(readings: DataFrame, issues: DataFrame) -> DataFrame:
 
 
 def hourly_totals(readings: DataFrame) -> DataFrame:
-    """Counts and sums of usable readings per city and ``hour``, numbered from 1970 in UTC."""
+    """Counts and sums of usable readings per city, UTC ``day`` and ``hour``, which is numbered from 1970."""
     hour = F.floor(F.unix_seconds("ts_utc") / SECONDS_PER_HOUR).alias("hour")
-    return readings.groupBy("city", hour).agg(
+    return readings.groupBy("city", utc_day(F.col("ts_utc")).alias("day"), hour).agg(
         *(F.count(value_of(name)).alias(f"{name}_n") for name in PARTICULATES),
         *(F.sum(value_of(name)).alias(f"{name}_sum") for name in PARTICULATES),
     )
@@ -58,8 +68,9 @@ def _last_window_hour() -> Column:
 
 
 def _by_window_day(hours: DataFrame) -> DataFrame:
-    """An hour lies in 24 windows, whose own last hours fall on one or two UTC days."""
-    days = F.sequence(F.floor(F.col("hour") / HOURS_PER_DAY), F.floor(_last_window_hour() / HOURS_PER_DAY))
+    """An hour lies in 24 windows, whose own last hours fall on its day and, unless it is the first, on the next."""
+    spills_over = F.pmod("hour", F.lit(HOURS_PER_DAY)) > 0
+    days = F.array_compact(F.array("day", F.when(spills_over, F.col("day") + 1)))
     return hours.withColumn("window_day", F.explode(days))
 
 
@@ -68,22 +79,25 @@ def touched_days(changed_hours: DataFrame) -> DataFrame:
     return _by_window_day(changed_hours).select("city", "window_day").distinct()
 
 
+def days_behind(window_days: DataFrame) -> DataFrame:
+    """Each ``city`` and ``day`` whose hours lie in a window of the given days."""
+    return window_days.select("city", F.explode(F.array("window_day", F.col("window_day") - 1)).alias("day"))
+
+
 def dangerous_windows(hours: DataFrame, days: DataFrame) -> DataFrame:
     """The 24-hour windows of the given days whose mean is dangerous, from ``hourly_totals``.
 
     Sliding over the hours and not over the readings spares every reading 24 copies of itself.
     """
-    first, last = days.agg(F.min("window_day"), F.max("window_day")).fillna(0).first()
-    nearby = hours.where(F.col("hour").between((first - 1) * HOURS_PER_DAY, (last + 1) * HOURS_PER_DAY))
-    day_start = F.col("window_day") * HOURS_PER_DAY
+    day_start = F.unix_date("window_day").cast("long") * HOURS_PER_DAY
     last_hours = F.sequence(
         F.greatest(F.col("hour"), day_start), F.least(_last_window_hour(), day_start + HOURS_PER_DAY - 1)
     )
     window_end = F.timestamp_seconds((F.col("last_hour") + 1) * SECONDS_PER_HOUR)
     return (
-        _by_window_day(nearby)
+        _by_window_day(hours)
         .join(days, ["city", "window_day"], "left_semi")
-        .repartition(task_count(hours.sparkSession), "city", "window_day")
+        .repartition(task_count(hours), "city", "window_day")
         .withColumn("last_hour", F.explode(last_hours))
         .groupBy("city", "window_day", window_end.alias("window_end"))
         .agg(

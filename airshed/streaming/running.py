@@ -4,8 +4,9 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airshed.runtime import task_count
+from airshed.runtime import checkpoint
 from airshed.sources.versioned import VersionedTable
 
 # No row is ever too late, so state is never evicted: it belongs on disk and not on the heap.
@@ -15,9 +16,10 @@ STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
@@ -33,25 +35,45 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 
 def keep_current(
-    table: VersionedTable,
-    changes: DataFrame,
-    mode: str = "update",
-    apply: Callable[[DataFrame], object] | None = None,
+    table: VersionedTable, stream: DataFrame, apply: Callable[[DataFrame, int], object], state_partitions: int = 0
 ) -> DataFrame:
-    """Apply a stream's batches to ``table`` until it has caught up, and return the table.
+    """Hand each batch of a stream and its number to ``apply`` until it has caught up, and return ``table``.
 
-    By default each batch is upserted. The checkpoint lies beside the table, so the next run goes on
-    where this one stopped. A batch that is delivered again writes the same rows to the same keys.
+    The checkpoint lies beside the table, so the next run goes on where this one stopped. Its first batch
+    may be one that was already applied. A stream with state keeps its ``state_partitions`` for life.
     """
-    spark, apply = table.spark, apply or table.upsert
-    writer = changes.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch)).trigger(availableNow=True)
+    spark = table.spark
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
+    sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     # A query copies the session's settings as it starts.
-    with _defaults(spark, {**STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+    with _defaults(spark, STREAM_SETTINGS | sizing):
         query = writer.option("checkpointLocation", f"{table.path}_checkpoint").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
     if not table.exists():
-        apply(spark.createDataFrame([], changes.schema))
+        apply(spark.createDataFrame([], stream.schema), -1)
     return table.read()
+
+
+def accumulate(table: VersionedTable, stream: DataFrame, summarise: Step, merge: Step) -> DataFrame:
+    """Keep a running summary whose only state is ``table``, and return it.
+
+    Each batch is summarised by itself, and ``merge`` combines that with the stored rows of its keys and no
+    others. The rows record their last ``batch``, so one that is delivered again is not added twice.
+    """
+    may_be_repeat = True
+
+    def add(batch: DataFrame, number: int) -> None:
+        nonlocal may_be_repeat
+        rows = summarise(batch)
+        if table.exists():
+            if may_be_repeat and not table.read().where(F.col("batch") == number).isEmpty():
+                return
+            rows = checkpoint(rows)
+            rows = merge(rows.unionByName(table.rows_of(rows.select(table.key)).drop("batch")))
+        table.upsert(rows.withColumn("batch", F.lit(number).cast("long")))
+        may_be_repeat = False
+
+    return keep_current(table, stream, add).drop("batch")

@@ -1,6 +1,6 @@
 """The streams under restarts, late rows and other batch boundaries."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,6 +20,7 @@ KEPT_TABLES = {
     "stream_station_uptime": "station_spells",
     "stream_forecast_alerts": "scored_forecasts",
 }
+AGGREGATING_IN_STATE = {"stream_pollution_weather_join", "stream_exceedance_24h"}
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +50,7 @@ def test_a_stream_stopped_after_writing_a_batch_neither_loses_nor_doubles(spark,
     resumed = job(spark, backwards, str(tmp_path), batches=4)
 
     assert len(list((tmp_path / f"{table}_checkpoint/commits").glob("[0-9]"))) == 4
+    assert (tmp_path / f"{table}_checkpoint/state").exists() == (name in AGGREGATING_IN_STATE)
     if name == "stream_forecast_alerts":
         assert_same_rows(resumed, job(spark, awkward, batches=1))
     else:
@@ -56,6 +58,46 @@ def test_a_stream_stopped_after_writing_a_batch_neither_loses_nor_doubles(spark,
     assert all(spark.conf.get(setting, None) is None for setting in STREAM_SETTINGS)
 
 
+@pytest.mark.parametrize("name", KEPT_TABLES)
+def test_a_stream_takes_up_the_rows_that_a_single_file_has_gained(spark, awkward, tmp_path, name):
+    job, tables = getattr(jobs, name), made_up.awkward_tables()
+    halves = {feed: tables[feed][::2] for feed in ("readings", "weather_feed")}
+    job(spark, made_up.write_tables(tmp_path / "data", **tables | halves), str(tmp_path / "out"), batches=1)
+    grown = job(spark, made_up.write_tables(tmp_path / "data", **tables), str(tmp_path / "out"), batches=1)
+    if name == "stream_forecast_alerts":
+        assert_same_rows(grown, job(spark, awkward, batches=1))
+    else:
+        assert_matches_statement(grown, awkward, name)
+
+
+def test_a_single_file_that_has_lost_a_row_is_refused(spark, tmp_path):
+    def run(*values):
+        data_dir = made_up.write_tables(tmp_path / "data", readings=list(map(reading, values)))
+        return jobs.stream_latest_readings(spark, data_dir, str(tmp_path / "out"), batches=1)
+
+    run(1.0, 2.0)
+    with pytest.raises(ValueError, match="left the feed"):
+        run(1.0, 3.0)
+
+
+@pytest.mark.parametrize(
+    "name, key, expected",
+    [
+        ("stream_daily_pollution", ["city", "date"], {("Pole", date(2025, 1, 10))}),
+        ("stream_exceedance_24h", ["city", "window_day"], {("Pole", date(2025, 1, 10)), ("Pole", date(2025, 1, 11))}),
+        ("stream_station_uptime", ["station_id"], {(2,)}),
+    ],
+)
+def test_one_late_reading_rewrites_only_its_own_keys(spark, deliver, tmp_path, name, key, expected):
+    for table in ("cities", "geocode_responses"):
+        made_up.write_table(tmp_path / f"{table}.parquet", table, made_up.awkward_tables()[table])
+    polar = {"station_id": 2, "city": "Pole", "latitude": 89.99, "longitude": 10.0}
+    history = [reading(70.0, utc(2025, 1, day, 12), **site) for day in (1, 10, 20) for site in ({}, polar)]
+    deliver(getattr(jobs, name), *history)
+    deliver(getattr(jobs, name), reading(90.0, **polar))
+    assert set(tuples(spark.read.parquet(f"{tmp_path}/out/{KEPT_TABLES[name]}/patch"), *key)) == expected
+
+
 def test_a_late_reading_withdraws_the_alerts_that_it_undoes(deliver):
     noon = utc(2025, 1, 10, 12)
     assert deliver(jobs.stream_exceedance_24h, reading(70.0, noon)).count() == 24
