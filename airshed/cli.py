@@ -5,23 +5,28 @@ import inspect
 from collections.abc import Sequence
 from datetime import date
 
-from airshed.catalog import JOBS
+from airshed.catalog import JOBS, Jobs
 from airshed.runtime import build_session
 from airshed.sources.outputs import Outputs
+from airshed.sources.tables import DataDir, Selection
 
 OPTION_TYPES = {date: date.fromisoformat, int: int, float: float}
 COMMON_PARAMETERS = ("spark", "data_dir", "output_dir")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """A subcommand for each job, with an option for each of the job's own parameters."""
     parser = argparse.ArgumentParser(prog="airshed", description="Air-quality analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--data-dir", required=True, help="the folder of input tables")
         command.add_argument("--output-dir", help="where to keep the job's tables and results/<job>")
+        if inspect.signature(job).parameters["data_dir"].annotation == DataDir:
+            command.add_argument("--cities", nargs="+", help="study only these registered cities")
+            command.add_argument("--first-day", type=date.fromisoformat, help="study no earlier day")
+            command.add_argument("--last-day", type=date.fromisoformat, help="study no later day")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in COMMON_PARAMETERS:
                 required = parameter.default is parameter.empty
@@ -35,14 +40,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, keep its result if there is an output folder, and show the first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, output_dir = options.pop("job"), options.pop("output_dir")
-    if "output_dir" in inspect.signature(JOBS[name]).parameters:
+    if "output_dir" in inspect.signature(jobs[name]).parameters:
         options["output_dir"] = output_dir
+    if "cities" in options:
+        options["data_dir"] = Selection(*map(options.pop, ("data_dir", "cities", "first_day", "last_day")))
     spark = build_session()
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if output_dir is not None:
         result = Outputs(spark, output_dir).write(f"results/{name}", result)
     result.show(truncate=False)

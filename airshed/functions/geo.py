@@ -20,6 +20,13 @@ def great_circle_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(sqrt(least(abs({haversine}), 1)))")
 
 
+def initial_bearing(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
+    """The direction in which the great circle to b leaves a, in degrees clockwise from north."""
+    start, end, turn = f"radians({lat_a})", f"radians({lat_b})", f"radians({lon_b} - {lon_a})"
+    northwards = f"cos({start}) * sin({end}) - sin({start}) * cos({end}) * cos({turn})"
+    return F.expr(f"degrees(atan2(sin({turn}) * cos({end}), {northwards}))")
+
+
 def cartesian_km(latitude: str, longitude: str) -> dict[str, Column]:
     """A position as x, y and z from the Earth's centre, where no pole or meridian is special."""
     north, east = f"radians({latitude})", f"radians({longitude})"

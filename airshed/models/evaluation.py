@@ -32,7 +32,7 @@ def _thresholds(scored: DataFrame, *per: str) -> DataFrame:
 
 def _city_thresholds(scored: DataFrame, *carried: str) -> DataFrame:
     """Class counts per city and distinct probability, with running and overall totals."""
-    city = Window.partitionBy("city")
+    city = Window.partitionBy("city", *carried)
     so_far = city.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return _thresholds(scored, "city", *carried).withColumns(
@@ -61,9 +61,9 @@ def _curve(thresholds: DataFrame, *per: str) -> DataFrame:
     return thresholds.select(*per, F.inline(points))
 
 
-def roc_curves(scored: DataFrame) -> DataFrame:
+def roc_curves(scored: DataFrame, *also_by: str) -> DataFrame:
     """Each city's ROC curve: the origin, then a point per distinct probability, descending."""
-    return _curve(_city_thresholds(scored), "city")
+    return _curve(_city_thresholds(scored, *also_by), "city", *also_by)
 
 
 def pooled_roc_curve(scored: DataFrame) -> DataFrame:
@@ -72,12 +72,12 @@ def pooled_roc_curve(scored: DataFrame) -> DataFrame:
     return _curve(running_totals(_thresholds(scored), [], F.desc("threshold"), weights))
 
 
-def area_under_curves(points: DataFrame) -> DataFrame:
+def area_under_curves(points: DataFrame, *also_by: str) -> DataFrame:
     """Each city's ``auc`` from its ROC points: the chance that a dangerous day outscores a safe one."""
     positives, negatives = F.col("positives"), F.col("negatives")
     tied = F.try_divide(F.sum(negatives * positives), F.sum(positives))
     auc = F.try_divide(F.sum(negatives * F.col("tpr")) - tied / 2, F.sum(negatives))
-    return points.groupBy("city").agg(auc.alias("auc"))
+    return points.groupBy("city", *also_by).agg(auc.alias("auc"))
 
 
 def ratings(scored: DataFrame, *carried: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.domain import CITY_DAY, FORECAST_DAYS
 from airshed.functions.air_quality import is_dangerous
-from airshed.functions.numeric import sigmoid
+from airshed.functions.numeric import is_finite, sigmoid
 from airshed.models.evaluation import brier_score
 from airshed.models.features import LABEL
 from airshed.models.per_city import linear_predictor, with_probability
@@ -30,21 +30,33 @@ def forecasts_only(issues: DataFrame) -> DataFrame:
     return issues.where(F.col("lead_days").between(1, FORECAST_DAYS))
 
 
+def _message() -> Column:
+    sentence = F.format_string(ALERT_FORMAT, F.col("date").cast("string"), F.col("prob") * 100, "city")
+    return F.when(F.col("prob").isNotNull(), sentence)
+
+
 def alerts(weather: DataFrame, models: DataFrame) -> DataFrame:
     """Add ``prob`` and the alert ``message`` to the days for which a model has all its inputs."""
-    message = F.format_string(ALERT_FORMAT, F.col("date").cast("string"), F.col("prob") * 100, "city")
-    return with_probability(weather, models).dropna(subset="prob").withColumn("message", message)
+    return with_probability(weather, models).dropna(subset="prob").withColumn("message", _message())
+
 
+def warn_all(
+    cities: DataFrame, feed: DataFrame, as_of: date, models: DataFrame, pooled_weights: Mapping[str, float]
+) -> DataFrame:
+    """A row for every city and coming day, with ``prob`` from its own ``model`` or else from the pooled one.
 
-def with_fallback(weather: DataFrame, models: DataFrame, pooled_weights: Mapping[str, float]) -> DataFrame:
-    """Add ``prob`` from the city's own ``model`` or, where it has none, from the pooled one."""
-    has_own = F.col("weights").isNotNull()
+    Where there can be no probability, ``reason`` says why in place of the ``message``.
+    """
+    coming = F.explode(F.array(*(F.lit(as_of + timedelta(days=ahead + 1)) for ahead in range(FORECAST_DAYS))))
+    days = cities.select("city", coming.alias("date")).join(coming_weather(feed, as_of), CITY_DAY, "left")
+    has_own, has_wind = F.col("weights").isNotNull(), is_finite(F.col("wspd")).eqNullSafe(True)
     log_odds = F.when(has_own, linear_predictor(models)).otherwise(margin(pooled_weights))
-    model = F.when(has_own, "city").otherwise("pooled")
+    model = F.when(has_own, "city").when(F.lit(bool(pooled_weights)), "pooled")
+    reason = F.when(F.col("model").isNull(), "no_model").when(~has_wind, "no_wind_forecast")
     return (
-        weather.join(models, "city", "left")
-        .select(*weather.columns, model.alias("model"), sigmoid(log_odds).alias("prob"))
-        .dropna(subset="prob")
+        days.join(models, "city", "left")
+        .select(*CITY_DAY, "wspd", model.alias("model"), F.when(has_wind, sigmoid(log_odds)).alias("prob"))
+        .withColumns({"message": _message(), "reason": reason})
     )
 
 

@@ -1,4 +1,4 @@
-"""The one-row-per-city overview that closes a study."""
+"""The overviews that close a study, with a row per city or request."""
 
 from datetime import date, timedelta
 
@@ -6,10 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.domain import FORECAST_DAYS
+from airshed.functions.air_quality import is_complete, is_dangerous
 from airshed.models.evaluation import area_under_curves
 from airshed.models.features import LABEL
 
 
+def _outlook(alerts: DataFrame, as_of: date) -> DataFrame:
+    return alerts.groupBy("city").agg(
+        *(
+            F.max(F.when(F.col("date") == as_of + timedelta(days=n), F.col("prob"))).alias(f"prob_day{n}")
+            for n in range(1, FORECAST_DAYS + 1)
+        )
+    )
+
+
 def city_summary(
     cities: DataFrame,
     days: DataFrame,
@@ -23,13 +33,42 @@ def city_summary(
     labelled = training.groupBy("city").agg(
         F.count("*").alias("training_days"), F.sum(LABEL).alias("polluted_days")
     )
-    outlook = alerts.groupBy("city").agg(
-        *(
-            F.max(F.when(F.col("date") == as_of + timedelta(days=n), F.col("prob"))).alias(f"prob_day{n}")
-            for n in range(1, FORECAST_DAYS + 1)
-        )
-    )
     summary = cities.select("city")
-    for figures in (joined, labelled, area_under_curves(roc_points), outlook):
+    for figures in (joined, labelled, area_under_curves(roc_points), _outlook(alerts, as_of)):
         summary = summary.join(figures, "city", "left")
     return summary.fillna(0, ["joined_days", "training_days", "polluted_days"])
+
+
+def classifier_summary(scored: DataFrame, roc_points: DataFrame, alerts: DataFrame, as_of: date) -> DataFrame:
+    """Each modelled city's class counts, mean probability per class, AUC and the coming days' probabilities."""
+    dangerous = F.col(LABEL) == 1
+    classes = scored.groupBy("city").agg(
+        F.count_if(dangerous).alias("positives"),
+        F.count_if(~dangerous).alias("negatives"),
+        F.avg(F.when(dangerous, F.col("prob"))).alias("mean_prob_positive"),
+        F.avg(F.when(~dangerous, F.col("prob"))).alias("mean_prob_negative"),
+    )
+    return classes.join(area_under_curves(roc_points), "city").join(_outlook(alerts, as_of), "city", "left")
+
+
+def request_summary(
+    wanted: DataFrame, days: DataFrame, trends: DataFrame, coefficients: DataFrame, roc_points: DataFrame
+) -> DataFrame:
+    """Each request's day counts, PM10 means and slopes and, if it has a classifier, its wind term and AUC."""
+    levels = days.groupBy("request_id").agg(
+        F.count("*").alias("panel_days"),
+        F.avg("pm10_mean").alias("pm10_avg"),
+        F.expr("avg(pm10_mean) FILTER (WHERE is_weekend = 0) AS weekday_avg"),
+        F.expr("avg(pm10_mean) FILTER (WHERE is_weekend = 1) AS weekend_avg"),
+    )
+    slopes = trends.groupBy("request_id").agg(
+        *(F.expr(f"max(slope) FILTER (WHERE relation = 'pm10_{name}') AS {name}_slope") for name in ("wspd", "tavg"))
+    )
+    labels = days.where(is_complete()).groupBy("request_id").agg(
+        F.count("*").alias("training_days"), F.count_if(is_dangerous(settle=True)).alias("polluted_days")
+    )
+    wind = coefficients.where("term = 'wspd'").selectExpr("request_id", "coefficient AS wspd_coefficient")
+    summary = wanted.select("request_id", "city")
+    for figures in (levels, slopes, labels, wind, area_under_curves(roc_points, "request_id").drop("city")):
+        summary = summary.join(figures, "request_id", "left")
+    return summary.fillna(0, ["panel_days", "training_days", "polluted_days"])

@@ -32,10 +32,14 @@ def country_figures(country_sheets: DataFrame, metric: str) -> DataFrame:
     return _first_figures(sheet_cells(country_sheets.where(F.col("metric") == metric)))
 
 
-def population_figures(population_sheets: DataFrame) -> DataFrame:
-    """One ``figure`` per place and year, from the latest sheet that has the place and no other."""
+def population_figures(population_sheets: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+    """One ``figure`` per place and year, from the latest sheet that has the place and no other.
+
+    ``cells`` are those of the sheets, for a caller that has already parsed them.
+    """
+    cells = sheet_cells(population_sheets) if cells is None else cells
     latest = sheet_headings(population_sheets).groupBy("place").agg(F.max("sheet_id").alias("sheet_id"))
-    return _first_figures(sheet_cells(population_sheets).join(latest, ["place", "sheet_id"]))
+    return _first_figures(cells.join(latest, ["place", "sheet_id"]))
 
 
 def newest_by_city(figures: DataFrame, cities: DataFrame, metric: str, years: int = 3) -> DataFrame:
@@ -54,9 +58,9 @@ def country_metric_by_city(country_sheets: DataFrame, cities: DataFrame, metric:
     return newest_by_city(country_figures(country_sheets, metric), cities, metric)
 
 
-def population_by_city(population_sheets: DataFrame, cities: DataFrame) -> DataFrame:
+def population_by_city(population_sheets: DataFrame, cities: DataFrame, cells: DataFrame | None = None) -> DataFrame:
     """The newest three years of each city's population, in millions."""
-    newest = newest_by_city(population_figures(population_sheets), cities, "population")
+    newest = newest_by_city(population_figures(population_sheets, cells), cities, "population")
     return newest.select("city", "year", (F.col("population") / 1_000_000).alias("population_millions"))
 
 

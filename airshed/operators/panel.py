@@ -1,9 +1,12 @@
 """The panel: pollution and weather side by side, one row per city and day."""
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.domain import CITY_DAY
+from airshed.domain import CITY_DAY, MEASURES_BY_KIND
 from airshed.functions.air_quality import has_plausible_maxima
 from airshed.functions.dates import with_calendar
 from airshed.operators.skew import merge_join
@@ -23,6 +26,15 @@ def without_spikes(days: DataFrame, cities: DataFrame, registered_only: bool = F
     )
 
 
-def city_panel(pollution: DataFrame, weather: DataFrame, cities: DataFrame) -> DataFrame:
-    """The registered cities' joined days, screened for spikes, with calendar columns."""
-    return with_calendar(without_spikes(joined_days(pollution, weather), cities, registered_only=True))
+def city_panel(sources: Mapping[str, Sequence[DataFrame]], cities: DataFrame) -> DataFrame:
+    """The registered cities' days with both kinds of data, screened for spikes, with calendar columns.
+
+    ``sources`` lists the daily tables of each kind, and the first that has a day gives its whole row.
+    All are stacked, so that one pass and one shuffle both choose and join.
+    """
+    ranked = (days.withColumn(kind, F.lit(rank)) for kind in sources for rank, days in enumerate(sources[kind]))
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), ranked)
+    chosen = (F.min_by(name, kind).alias(name) for kind, names in MEASURES_BY_KIND.items() for name in names)
+    has_both = (F.least(*map(F.count, MEASURES_BY_KIND)) > 0).alias("has_both")
+    days = stacked.repartition("city").groupBy(CITY_DAY).agg(*chosen, has_both).where("has_both").drop("has_both")
+    return with_calendar(without_spikes(days, cities, registered_only=True))

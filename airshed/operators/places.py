@@ -1,17 +1,23 @@
 """Where cities are, and what lies near them."""
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.domain import READING_RADIUS_KM, STATION_RADIUS_KM
 from airshed.functions.dates import utc_wall_clock
-from airshed.functions.geo import cartesian_km, great_circle_km, has_position
+from airshed.functions.geo import EARTH_RADIUS_KM, cartesian_km, great_circle_km, has_position, initial_bearing
 from airshed.functions.numeric import decimal_text
 from airshed.functions.text import fold_name
 from airshed.operators.skew import Lookup
+from airshed.runtime import checkpoint
 from airshed.sources import geocoder
 
 CUBE_SIDE_IN_RADII = 4
+FIRST_NEIGHBOUR_RADIUS_KM = 5
+RADIUS_GROWTH = 8
 
 
 def resolve_cities(cities: DataFrame, responses: DataFrame) -> DataFrame:
@@ -76,6 +82,9 @@ class Reach:
     def match(self, points: DataFrame) -> DataFrame:
         """Each point once per ``city`` in reach, with ``distance_km``. Its own label is dropped."""
         located = points.drop("city").where(has_position()).withColumn("_cube", self._own_cube)
+        if not self.cubes.is_broadcast:
+            # Finding the crowded cubes takes a pass of its own, which must not compute the points again.
+            located = checkpoint(located)
         return (
             self.cubes.join(located, ["_cube"])
             .withColumn("distance_km", great_circle_km("_lat", "_lon", "latitude", "longitude"))
@@ -84,6 +93,31 @@ class Reach:
         )
 
 
+def nearest_neighbours(centres: DataFrame) -> DataFrame:
+    """Each city's nearest ``neighbour`` that lies elsewhere, however far, with ``distance_km`` and its ``bearing``.
+
+    The bearing leads from the neighbour to the city. Distances tie at six decimals, and then the least
+    name wins. The search radius grows for the places that are still alone. Those lie far apart, so
+    each round compares a city with a bounded number of them.
+    """
+    placed = centres.select("city", "latitude", "longitude").where(has_position())
+    spots = checkpoint(placed.groupBy("latitude", "longitude").agg(F.min("city").alias("city")))
+    distance = F.round("distance_km", 6)
+    nearest = F.min_by(F.struct(F.col("city").alias("neighbour"), "distance_km"), F.struct(distance, "city"))
+    alone, found, radius = spots, [], FIRST_NEIGHBOUR_RADIUS_KM
+    while True:
+        near = Reach(spots, radius).match(alone).where((distance > 0) & (distance < radius))
+        found.append(checkpoint(near.groupBy("latitude", "longitude").agg(nearest.alias("nearest"))))
+        alone = checkpoint(alone.join(found[-1], ["latitude", "longitude"], "left_anti"))
+        if radius > math.pi * EARTH_RADIUS_KM or alone.isEmpty():
+            break
+        radius *= RADIUS_GROWTH
+    paired = placed.join(reduce(DataFrame.union, found), ["latitude", "longitude"]).select(*placed.columns, "nearest.*")
+    origins = spots.selectExpr("city AS neighbour", "latitude AS _lat", "longitude AS _lon")
+    bearing = initial_bearing("_lat", "_lon", "latitude", "longitude").alias("bearing")
+    return paired.join(origins, "neighbour").select("city", "neighbour", "distance_km", bearing)
+
+
 def earliest_available(stations: DataFrame, centres: DataFrame, radius_km: float = STATION_RADIUS_KM) -> DataFrame:
     """Per placed city, how many stations are near and when, in UTC, the first began to report."""
     near = (

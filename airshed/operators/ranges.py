@@ -3,6 +3,8 @@
 A range is a row with ``city``, ``first_day`` and ``last_day``, both ends included.
 """
 
+from itertools import accumulate, chain
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from airshed.domain import CHUNK_DAYS
 from airshed.operators.skew import hot_key_join
 
 WEEK_SLOTS = 128
+MAX_SPANS = 16
 
 
 def _week(day: str) -> Column:
@@ -20,10 +23,21 @@ def _not_empty(ranges: DataFrame) -> DataFrame:
     return ranges.where(F.col("first_day") <= F.col("last_day"))
 
 
-def overall_span(ranges: DataFrame) -> list[Column]:
-    """The first and the last day of any range, as constants that a scan can filter on."""
-    days = ranges.agg(F.min(F.unix_date("first_day")), F.max(F.unix_date("last_day"))).first()
-    return [F.date_from_unix_date(F.lit(day)) for day in days]
+def covering_spans(ranges: DataFrame) -> list[tuple[Column, Column]]:
+    """First and last days that together hold all the ranges, as constants that a scan can filter on.
+
+    Only the widest ``MAX_SPANS - 1`` holes between the ranges are left out, which keeps the filter short.
+    """
+    by_month = _not_empty(ranges).groupBy(F.trunc("first_day", "month"))
+    bounds = by_month.agg(F.min(F.unix_date("first_day")).alias("first"), F.max(F.unix_date("last_day")).alias("last"))
+    months = sorted((row.first, row.last) for row in bounds.select("first", "last").collect())
+    if not months:
+        return []
+    reached = list(accumulate((last for _, last in months), max))
+    holes = [(end, first) for end, (first, _) in zip(reached, months[1:]) if first > end + 1]
+    widest = sorted(holes, key=lambda hole: hole[0] - hole[1])[: MAX_SPANS - 1]
+    days = [F.date_from_unix_date(F.lit(day)) for day in sorted([months[0][0], *chain(*widest), reached[-1]])]
+    return list(zip(days[::2], days[1::2]))
 
 
 def days_in_ranges(ranges: DataFrame, days: DataFrame, on: tuple[str, ...] = ("city",)) -> DataFrame:
@@ -63,6 +77,21 @@ def merge_ranges(ranges: DataFrame) -> DataFrame:
     )
 
 
+def gaps_in_ranges(ranges: DataFrame, days: DataFrame) -> DataFrame:
+    """The parts of the ranges for which ``days`` has no row, as ranges that do not overlap."""
+    spans, held = merge_ranges(ranges), days.selectExpr("city AS _city", "date")
+    inside = (F.col("city") == F.col("_city")) & F.col("date").between(F.col("first_day"), F.col("last_day"))
+    dates = F.sort_array(F.collect_list("date"))
+    posts = F.concat(F.array(F.col("first_day") - 1), dates, F.array(F.col("last_day") + 1))
+    between_posts = F.zip_with(
+        "posts",
+        F.slice("posts", 2, F.size("posts")),
+        lambda before, after: F.struct((before + 1).alias("first_day"), (after - 1).alias("last_day")),
+    )
+    fenced = spans.join(held.hint("merge"), inside, "left").groupBy(spans.columns).agg(posts.alias("posts"))
+    return _not_empty(fenced.select("city", F.inline(between_posts)))
+
+
 def mark_days_in_ranges(days: DataFrame, ranges: DataFrame, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether any range of the row's city holds its ``date``."""
     spans = merge_ranges(ranges).toDF("_city", "_first", "_last")

@@ -21,11 +21,6 @@ def missing_days(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     return merge_join(fresh, stored, CITY_DAY, "left_anti")
 
 
-def topped_up(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The stored rows and the fresh rows for the days that they lack: the stored row wins."""
-    return stored.unionByName(missing_days(fresh, stored))
-
-
 def classify_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """Add to each fresh row its ``action`` on the store: ``inserted``, ``updated`` or ``unchanged``."""
     figures = F.struct(*(name for name in fresh.columns if name not in CITY_DAY))
@@ -38,6 +33,11 @@ def classify_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     return paired.withColumn("action", action).drop("_stored")
 
 
+def differing(changes: DataFrame) -> DataFrame:
+    """The classified rows that would change the store."""
+    return changes.where(F.col("action") != "unchanged").drop("action")
+
+
 def annotate_merge(merged: DataFrame, changes: DataFrame) -> DataFrame:
     """A store after a merge, with each row's ``action`` and its ``day_no`` within the city."""
     return (

@@ -27,45 +27,58 @@ MOMENTS = (
 )
 
 
-def _moments(days: DataFrame, pairs: Sequence[tuple[str, str]], **labels: Sequence[str]) -> DataFrame:
+def _moments(
+    days: DataFrame, pairs: Sequence[tuple[str, str]], per: Sequence[str] = ("city",), **labels: Sequence[str]
+) -> DataFrame:
     """Centred sums per city and (x, y) pair, over the days that have both, in one pass.
 
     Each keyword names an output column and lists its value for every pair.
     """
     stacked = ", ".join(f"struct({number} AS pair, {x} AS x, {y} AS y)" for number, (x, y) in enumerate(pairs))
     return (
-        days.selectExpr("city", f"inline(array({stacked}))")
+        days.selectExpr(*per, f"inline(array({stacked}))")
         .dropna(subset=["x", "y"])
-        .groupBy("city", "pair")
+        .groupBy(*per, "pair")
         .agg(*map(F.expr, MOMENTS))
         .withColumn("slope", F.expr("if(x_min < x_max, try_divide(sxy, sxx), NULL)"))
         .withColumns({name: F.get(F.lit(list(values)), "pair") for name, values in labels.items()})
     )
 
 
-def weather_trends(days: DataFrame) -> DataFrame:
+def weather_trends(days: DataFrame, per: Sequence[str] = ("city",)) -> DataFrame:
     """Each city's least-squares lines of PM10 on wind and on temperature, and of log PM10 on wind."""
-    lines = _moments(days, list(RELATIONS.values()), relation=list(RELATIONS))
-    return lines.selectExpr("city", "relation", "n_days", "slope", "y_mean - slope * x_mean AS intercept")
+    lines = _moments(days, list(RELATIONS.values()), per, relation=list(RELATIONS))
+    return lines.selectExpr(*per, "relation", "n_days", "slope", "y_mean - slope * x_mean AS intercept")
 
 
-def trend_bands(days: DataFrame, predictors: Sequence[str] = ("wspd", "tavg"), points: int = 100) -> DataFrame:
-    """The 95% confidence band of each city's PM10 line, at even steps across each predictor."""
+def _bands(moments: DataFrame, points: int) -> DataFrame:
+    """Each line with its 95% confidence band, at even steps across x. It takes three days and two values of x."""
     n, slope, from_mean = F.col("n_days"), F.col("slope"), F.col("x") - F.col("x_mean")
     share = F.col("point_no") / (points - 1)
     residual_variance = F.greatest(F.col("syy") - slope * F.col("sxy"), F.lit(0.0)) / (n - 2)
     margin = Z_95 * F.sqrt(residual_variance * (1 / n + from_mean**2 / F.col("sxx")))
     fitted = F.col("y_mean") + slope * from_mean
     return (
-        _moments(days, [(name, "pm10_mean") for name in predictors], predictor=predictors)
-        .where((n >= 3) & slope.isNotNull())
+        moments.where((n >= 3) & slope.isNotNull())
         .withColumn("point_no", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
         .withColumn("x", F.col("x_min") * (1 - share) + F.col("x_max") * share)
         .withColumns({"fitted": fitted, "band_low": fitted - margin, "band_high": fitted + margin})
-        .select("city", "predictor", "point_no", "x", "fitted", "band_low", "band_high")
     )
 
 
+def trend_bands(days: DataFrame, predictors: Sequence[str] = ("wspd", "tavg"), points: int = 100) -> DataFrame:
+    """The confidence band of each city's PM10 line on each predictor."""
+    lines = _moments(days, [(name, "pm10_mean") for name in predictors], predictor=predictors)
+    return _bands(lines, points).select("city", "predictor", "point_no", "x", "fitted", "band_low", "band_high")
+
+
+def log_wind_bands(days: DataFrame, points: int = 100) -> DataFrame:
+    """The confidence band of each city's line of log PM10 on wind speed, over the days where both are finite."""
+    finite = days.where(is_finite(F.col("wspd")) & is_finite(F.col("pm10_mean")))
+    lines = _moments(finite, [RELATIONS["log_pm10_wspd"]])
+    return _bands(lines, points).select("city", "point_no", "n_days", "x", "fitted", "band_low", "band_high")
+
+
 def weather_correlations(
     days: DataFrame,
     measures: Sequence[str] = ("pm10_mean", "pm25_mean", "pm10_max"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airshed.models import pooled
 from airshed.operators import demographics
 from airshed.runtime import checkpoint
+from airshed.runtime import checkpoint
 from airshed.sources.outputs import Outputs
 from airshed.sources.sheets import sheet_cells, unreadable_cells
 from airshed.sources.tables import Tables
@@ -36,8 +37,9 @@ def population_by_city(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Each city's newest three years of population, in millions. Writes ``unreadable_population_cells``."""
     tables = Tables(spark, data_dir)
     sheets = tables["population_sheets"]
-    Outputs(spark, output_dir).write("unreadable_population_cells", unreadable_cells(sheet_cells(sheets)))
-    return demographics.population_by_city(sheets, tables["cities"])
+    cells = checkpoint(sheet_cells(sheets))
+    Outputs(spark, output_dir).write("unreadable_population_cells", unreadable_cells(cells))
+    return demographics.population_by_city(sheets, tables["cities"], cells)
 
 
 def pollution_vs_demographics(spark: SparkSession, data_dir: str) -> DataFrame:

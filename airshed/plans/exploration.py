@@ -1,94 +1,113 @@
-"""Jobs that give the figures behind the charts: seasons, weather, spells and rankings."""
+"""Jobs that give the figures behind the charts: seasons, weather, spells and rankings.
+
+Each takes a data folder, or a ``Selection`` of its cities and days.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airshed.operators import profiles, series, trends, yearly
-from airshed.plans.inputs import panel_days
-from airshed.sources.tables import Tables
+from airshed.functions.numeric import is_finite
+from airshed.operators import places, profiles, series, transport, trends, yearly
+from airshed.plans.inputs import centres, panel_days
+from airshed.runtime import checkpoint
+from airshed.sources.tables import DataDir, Tables
 
 
-def monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How mean PM10 varies by month of the year in each city, years pooled."""
     return profiles.calendar_profile(panel_days(Tables(spark, data_dir)), "month")
 
 
-def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekday_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How mean PM10 varies by day of the week in each city; Monday is 0."""
     return profiles.calendar_profile(panel_days(Tables(spark, data_dir)), "day")
 
 
-def weekend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekend_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Mean PM10 on weekends and on working days in each city."""
     return profiles.calendar_profile(panel_days(Tables(spark, data_dir)), "is_weekend")
 
 
-def group_mean_ci(spark: SparkSession, data_dir: str, resamples: int = 1_000, seed: int = 0) -> DataFrame:
+def group_mean_ci(spark: SparkSession, data_dir: DataDir, resamples: int = 1_000, seed: int = 0) -> DataFrame:
     """Repeatable 95% bootstrap error bars for the monthly, weekday and weekend profiles."""
     return profiles.profile_intervals(panel_days(Tables(spark, data_dir)), resamples, seed=seed)
 
 
-def city_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_trajectories(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every city's daily particulate means and maxima in long form, to compare cities over time."""
     return series.trajectories(panel_days(Tables(spark, data_dir)))
 
 
-def weather_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_trend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each city's straight-line trends of PM10 on wind speed and on temperature."""
     return trends.weather_trends(panel_days(Tables(spark, data_dir)))
 
 
-def weather_trend_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_trend_band(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The 95% confidence band around each city's PM10 trend on wind speed and on temperature."""
     return trends.trend_bands(panel_days(Tables(spark, data_dir)))
 
 
-def weather_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_pm10_wind_band(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The 95% confidence band around each city's trend of log PM10 on wind speed, on the log scale."""
+    return trends.log_wind_bands(panel_days(Tables(spark, data_dir)))
+
+
+def weather_correlations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How strongly each weather measure moves with particulate levels in each city."""
     return trends.weather_correlations(panel_days(Tables(spark, data_dir)))
 
 
-def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_rose(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Mean PM10 by wind direction in each city, which points to where its pollution comes from."""
     return trends.wind_rose(panel_days(Tables(spark, data_dir)))
 
 
-def scatter_sample(spark: SparkSession, data_dir: str, size: int = 100, seed: int = 0) -> DataFrame:
+def downwind_transport(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """How each city's PM10 follows its nearest neighbour's of the day before, downwind of it and otherwise."""
+    tables = Tables(spark, data_dir)
+    measured = tables.store("pollution").where(is_finite(F.col("pm10_mean"))).select("city").distinct()
+    neighbours = places.nearest_neighbours(checkpoint(centres(tables).join(measured, "city")))
+    return transport.downwind_correlations(neighbours, **tables.stores())
+
+
+def scatter_sample(spark: SparkSession, data_dir: DataDir, size: int = 100, seed: int = 0) -> DataFrame:
     """A fair, repeatable sample of each city's days for plots of pollution against weather."""
     return trends.scatter_sample(panel_days(Tables(spark, data_dir)), size, seed)
 
 
-def standardise_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardise_wind(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Wind speeds as z-scores within their city, so that calm and windy cities share one scale."""
     return series.standardised(Tables(spark, data_dir).store("weather"), "wspd")
 
 
-def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def moving_average(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each city's daily particulate means, smoothed over the last 30 calendar days."""
     return series.moving_average(Tables(spark, data_dir).store("pollution"))
 
 
-def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each city's stored pollution and weather by calendar month."""
     return series.monthly_summary(**Tables(spark, data_dir).stores())
 
 
-def air_quality_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def air_quality_bands(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each city's days per year in the four air-quality bands, from low to very high."""
     return series.band_shares(Tables(spark, data_dir).store("pollution"))
 
 
-def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def exceedance_episodes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each city's unbroken spells of dangerous days, with their length and peaks."""
     return series.exceedance_episodes(Tables(spark, data_dir).store("pollution"))
 
 
-def city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_ranking(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The registered cities ranked by yearly mean PM10, worldwide and within their country."""
     tables = Tables(spark, data_dir)
     return yearly.city_ranking(tables.store("pollution"), tables["cities"])
 
 
-def country_yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_yearly_trend(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How each country's particulate levels and share of dangerous days change from year to year."""
     tables = Tables(spark, data_dir)
     return yearly.country_trend(tables.store("pollution"), tables["cities"])

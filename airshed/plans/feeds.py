@@ -13,18 +13,21 @@ from airshed.sources.csv_store import CsvStore
 from airshed.sources.landing import LandedReadings
 from airshed.sources.outputs import Outputs
 from airshed.sources.tables import Tables
+from airshed.sources.versioned import VersionedTable
 
 
-def _write_daily_table(tables: Tables, outputs: Outputs, kind: str, city: str | None) -> DataFrame:
-    """Write all registered cities' days, or replace one city and leave the files of the others alone."""
-    table, registered = outputs.table(f"daily_{kind}", key=["city"]), tables["cities"]
-    if city is None:
-        return table.replace(inputs.feed_days(tables, kind, registered).sortWithinPartitions(CITY_DAY))
-    chosen = registered.where(F.col("city") == city)
-    table.upsert(inputs.feed_days(tables, kind, chosen), cleared=chosen)
+def _write_days(table: VersionedTable, days: DataFrame, chosen: DataFrame | None) -> DataFrame:
+    """Write all cities' days, or replace the chosen ones and leave the files of the others alone."""
+    if chosen is None:
+        return table.replace(days.sortWithinPartitions(CITY_DAY))
+    table.upsert(days, cleared=chosen)
     return table.read()
 
 
+def _chosen(tables: Tables, city: str | None) -> DataFrame | None:
+    return None if city is None else tables["cities"].where(F.col("city") == city)
+
+
 def daily_pollution(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, city: str | None = None
 ) -> DataFrame:
@@ -35,12 +38,15 @@ def daily_pollution(
     computed and replaced.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    unplaced = places.cities_without_centre(tables["cities"], inputs.centres(tables))
-    written, _ = in_parallel(
-        spark,
-        lambda: _write_daily_table(tables, outputs, "pollution", city),
-        lambda: outputs.write("cities_without_centre", unplaced),
-    )
+    centres, chosen = checkpoint(inputs.centres(tables)), _chosen(tables, city)
+
+    def write_days() -> DataFrame:
+        reach = places.Reach(centres if city is None else centres.where(F.col("city") == city))
+        days = daily.daily_pollution(readings.usable(tables["readings"]), reach).drop("n_readings")
+        return _write_days(outputs.table("daily_pollution", ["city"]), days, chosen)
+
+    unplaced = places.cities_without_centre(tables["cities"], centres)
+    written, _ = in_parallel(spark, write_days, lambda: outputs.write("cities_without_centre", unplaced))
     return written
 
 
@@ -51,7 +57,10 @@ def daily_weather(
 
     Writes ``daily_weather``. With ``city``, only that city is computed and replaced.
     """
-    return _write_daily_table(Tables(spark, data_dir), Outputs(spark, output_dir), "weather", city)
+    tables = Tables(spark, data_dir)
+    chosen = _chosen(tables, city)
+    days = inputs.feed_days(tables, "weather", tables["cities"] if chosen is None else chosen)
+    return _write_days(Outputs(spark, output_dir).table("daily_weather", ["city"]), days, chosen)
 
 
 def recent_pollution_all_entities(
@@ -112,7 +121,7 @@ def daily_station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's exact daily quartiles and 95th percentile, which spikes move less than the mean."""
     tables = Tables(spark, data_dir)
-    near = inputs.reach(tables).match(readings.usable(tables["readings"]))
+    near = daily.city_values(readings.usable(tables["readings"]), inputs.reach(tables))
     return percentiles.exact_percentiles(near, [*CITY_DAY, "parameter"], (25, 50, 75, 95))
 
 

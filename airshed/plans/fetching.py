@@ -1,7 +1,7 @@
 """Jobs that check and serve requests, and that keep the daily stores up to date.
 
-The input stores are never changed. A job copies a store into its output folder on the first run,
-and later runs with the same folder go on from that working copy.
+The input stores are never changed. On its first run a job links a store into its output folder and
+keeps its changes there, and later runs with the same folder go on from that working copy.
 """
 
 from datetime import date, datetime, time, timedelta
@@ -15,7 +15,7 @@ from airshed.operators import backfill, daily, places, ranges, readings, request
 from airshed.plans import inputs
 from airshed.runtime import checkpoint, in_parallel
 from airshed.sources.outputs import Outputs
-from airshed.sources.tables import SCHEMAS, Tables
+from airshed.sources.tables import SCHEMAS, Selection, Tables
 
 
 def _checked_requests(tables: Tables) -> DataFrame:
@@ -53,16 +53,18 @@ def plan_fetch_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _serve(tables: Tables, outputs: Outputs, kind: str, wanted: DataFrame) -> DataFrame:
-    """Serve valid requests through the working copy of a store, and keep the days that it lacked."""
-
-    def asked_of_feed() -> DataFrame:
-        cities = tables["cities"].join(wanted.select("city").distinct(), "city")
-        offered = inputs.feed_days(tables, kind, cities, ranges.overall_span(wanted))
-        return checkpoint(ranges.mark_days_in_ranges(offered, wanted, "asked").where("asked").drop("asked"))
-
-    store, asked = in_parallel(tables.spark, lambda: inputs.working_store(tables, outputs, kind), asked_of_feed)
-    stored = store.read()
-    return requests.serve(wanted, stored, fetched=store.insert_missing(asked))
+    """Serve valid requests from the working copy of a store. Only the days that it lacks are sought in the feed."""
+    store = inputs.working_store(tables, outputs, kind)
+    stored = tables.selection.of_cities(store.read())
+    gaps = checkpoint(ranges.gaps_in_ranges(wanted, stored))
+    fetched = stored.limit(0)
+    if spans := ranges.covering_spans(gaps):
+        offered = inputs.feed_days(tables, kind, tables["cities"].join(gaps, "city", "left_semi"), spans)
+        in_gap = F.expr("day.city = gap.city AND date BETWEEN first_day AND last_day")
+        fetched = checkpoint(offered.alias("day").join(gaps.alias("gap"), in_gap).select("day.*"))
+        if not fetched.isEmpty():
+            store.upsert(fetched)
+    return requests.serve(wanted, stored, fetched)
 
 
 def _fetch(tables: Tables, outputs: Outputs, kind: str) -> DataFrame:
@@ -91,15 +93,13 @@ def fetch_city(
     The bounds are ddMMyyyy or yyyy-MM-dd, and by default look back 30 days from ``as_of``. An unknown
     city or kind, or a bad range, raises ``ValueError``.
     """
-    tables = Tables(spark, data_dir)
+    tables = Tables(spark, Selection(data_dir, [city]))
     call = (0, city, kind, date_from, date_to, datetime.combine(as_of, time.min))
     checked = requests.check_requests(spark.createDataFrame([call], SCHEMAS["fetch_requests"]), tables["cities"])
     status = checked.first().status
     if status != requests.OK:
         raise ValueError(f"Cannot fetch {kind!r} for {city!r}: {status}.")
-    # Spark carries this filter across the joins, down to the scans of the store.
-    wanted = requests.valid(checked).where(F.col("city") == city)
-    return _serve(tables, Outputs(spark, output_dir), kind, wanted).drop("request_id").orderBy("date")
+    return _serve(tables, Outputs(spark, output_dir), kind, requests.valid(checked)).drop("request_id").orderBy("date")
 
 
 def fetch_pollution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,7 +127,7 @@ def _upsert(tables: Tables, outputs: Outputs, kind: str) -> DataFrame:
         lambda: checkpoint(inputs.feed_days(tables, kind)),
     )
     changes = checkpoint(stores.classify_changes(fresh, store.read()))
-    differing = changes.where(F.col("action") != "unchanged").drop("action")
+    differing = stores.differing(changes)
     if not differing.isEmpty():
         store.upsert(differing)
     return stores.annotate_merge(store.read(), changes)

@@ -1,15 +1,18 @@
 """Frames that many jobs derive from the input tables in the same way."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.domain import CITY_DAY
+from airshed.domain import CITY_DAY, MEASURES_BY_KIND
 from airshed.models import features, per_city, pooled
 from airshed.operators import daily, panel, places, readings
+from airshed.sources.folders import full_uri
 from airshed.sources.outputs import Outputs
-from airshed.sources.tables import Tables
+from airshed.sources.tables import SCHEMAS, Tables
 from airshed.sources.versioned import VersionedTable
 
 
@@ -23,22 +26,37 @@ def reach(tables: Tables, cities: DataFrame | None = None) -> places.Reach:
     return places.Reach(centres(tables, cities))
 
 
-def feed_days(tables: Tables, kind: str, cities: DataFrame | None = None, span: Sequence[Column] = ()) -> DataFrame:
+def feed_days(
+    tables: Tables, kind: str, cities: DataFrame | None = None, spans: Sequence[tuple[Column, Column]] = ()
+) -> DataFrame:
     """The days of one kind as the raw feed has them, in the columns of that kind's store.
 
-    ``cities``, a part of the registry, and ``span``, a first and a last day, narrow the work.
+    ``cities``, a part of the registry, and ``spans``, pairs of a first and a last day, narrow the work.
     """
+    name, day = ("weather_feed", F.col("time")) if kind == "weather" else ("readings", F.col("ts_local").cast("date"))
+    feed = tables.selection.of_days(tables[name], day)
+    if spans:
+        feed = feed.where(reduce(operator.or_, (day.between(first, last) for first, last in spans)))
     if kind == "weather":
-        feed = tables["weather_feed"]
-        days = daily.daily_weather(feed.where(F.col("time").between(*span)) if span else feed)
-        return days if cities is None else days.join(cities, "city", "left_semi")
-    feed = readings.between_days(tables["readings"], *span) if span else tables["readings"]
+        return daily.daily_weather(feed if cities is None else feed.join(cities, "city", "left_semi"))
     return daily.daily_pollution(readings.usable(feed), reach(tables, cities)).drop("n_readings")
 
 
+def topped_up_panel(
+    tables: Tables, cities: DataFrame | None = None, spans: Sequence[tuple[Column, Column]] = ()
+) -> DataFrame:
+    """The panel of the stores' days and, where a store lacks a day, of ``feed_days``."""
+    sources = {kind: [tables.store(kind), feed_days(tables, kind, cities, spans)] for kind in MEASURES_BY_KIND}
+    return panel.city_panel(sources, tables["cities"] if cities is None else cities)
+
+
 def working_store(tables: Tables, outputs: Outputs, kind: str) -> VersionedTable:
-    """The output folder's own copy of a daily store, which jobs may change."""
-    return outputs.working_copy(f"{kind}_store", tables.store(kind), CITY_DAY)
+    """The output folder's working copy of a daily store: a link to the store, and the changes made since."""
+    name = f"{kind}_store"
+    store = outputs.table(name, CITY_DAY)
+    if not store.exists():
+        store.link(full_uri(tables.spark, tables.path(name)), SCHEMAS[name])
+    return store
 
 
 def joined_days(tables: Tables) -> DataFrame:

@@ -4,9 +4,10 @@ A city's classifier gives the probability of a dangerous day from wind speed, we
 Its log-linear model gives the PM10 level from the weather and the same calendar features.
 
 The forecasts fit their models afresh, or load them from ``models_dir``, the output folder of
-earlier fits.
+earlier fits. Every job takes a data folder, or a ``Selection`` of its cities and days.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,109 +15,165 @@ from pyspark.sql import functions as F
 
 from airshed.domain import CITY_DAY, DEFAULT_AS_OF
 from airshed.functions.air_quality import band
-from airshed.models import evaluation, features, forecast, per_city, pooled
-from airshed.models.features import EVENT_FEATURES, GUST_FEATURES, LABEL, LOG_PM10, WEATHER_FEATURES
+from airshed.functions.numeric import is_finite
+from airshed.models import evaluation, features, forecast, per_city, pooled, selection
+from airshed.models.features import EVENT_FEATURES, GUST_FEATURES, LABEL, LOG_PM10, WEATHER_FEATURES, WIND_FEATURES
+from airshed.models.summary import classifier_summary
 from airshed.operators import events, stores
 from airshed.plans import inputs
+from airshed.runtime import checkpoint
 from airshed.sources.outputs import Outputs
-from airshed.sources.tables import Tables
+from airshed.sources.tables import DataDir, Tables
 
 
-def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def design_matrix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The labelled, dummy-coded training days that the classifiers and the linear model share."""
     return features.design_matrix(inputs.training_days(Tables(spark, data_dir)))
 
 
-def fit_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def _fit_and_publish(tables: Tables, outputs: Outputs, name: str, terms: Sequence[str], target: str) -> DataFrame:
+    """Write ``<name>_coefficients`` and, with the reason for each, ``<name>_unmodelled_cities``."""
+    days = per_city.by_city(inputs.training_days(tables), terms, target)
+    fit = per_city.fit_classifiers if target == LABEL else per_city.fit_log_linear
+    coefficients = outputs.write(f"{name}_coefficients", per_city.to_coefficients(fit(days, terms)))
+    known, training = stores.stack_kinds(tables.stores()), inputs.training_days(tables)
+    outputs.write(f"{name}_unmodelled_cities", per_city.cities_left_out(known, coefficients, training, terms, target))
+    return coefficients
+
+
+def fit_logistic(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """The coefficients of each city's classifier on wind speed, weekend and month.
 
     Writes ``wind_coefficients`` and, with the reason for each, ``wind_unmodelled_cities``.
     """
-    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    coefficients = per_city.to_coefficients(inputs.wind_classifiers(tables))
-    left_out = per_city.cities_without_classifier(stores.stack_kinds(tables.stores()), inputs.training_days(tables))
-    return outputs.write_all(wind_coefficients=coefficients, wind_unmodelled_cities=left_out)["wind_coefficients"]
+    return _fit_and_publish(Tables(spark, data_dir), Outputs(spark, output_dir), "wind", WIND_FEATURES, LABEL)
 
 
-def fit_logistic_gust(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_logistic_gust(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """The coefficients of each city's classifier on peak gust, temperature, weekend and month.
 
-    Writes ``gust_coefficients``.
+    Writes ``gust_coefficients`` and ``gust_unmodelled_cities``.
     """
-    days = per_city.by_city(inputs.training_days(Tables(spark, data_dir)), GUST_FEATURES, LABEL)
-    coefficients = per_city.to_coefficients(per_city.fit_classifiers(days, GUST_FEATURES))
-    return Outputs(spark, output_dir).write("gust_coefficients", coefficients)
+    return _fit_and_publish(Tables(spark, data_dir), Outputs(spark, output_dir), "gust", GUST_FEATURES, LABEL)
 
 
-def fit_logistic_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def gust_model_report(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Score, rate and forecast with each city's saved classifier on gust and temperature.
+
+    Without ``models_dir`` the classifiers are first fitted and saved. Writes ``gust_scores``,
+    ``gust_roc_points`` and ``gust_alerts/<as_of>``.
+    """
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
+    if models_dir is None:
+        fit_logistic_gust(spark, data_dir, outputs.folder)
+    saved = Outputs(spark, models_dir or outputs.folder).read("gust_coefficients")
+    models = per_city.from_coefficients(saved, GUST_FEATURES)
+    history = per_city.with_probability(inputs.training_days(tables), models)
+    scores = outputs.write("gust_scores", history.select(*CITY_DAY, LABEL, "prob"))
+    coming = forecast.coming_weather(tables["weather_feed"], as_of).select(*CITY_DAY, "wpgt", "tavg")
+    warnings = forecast.alerts(coming.where(is_finite(F.col("wpgt")) & is_finite(F.col("tavg"))), models)
+    alerts = outputs.write(f"gust_alerts/{as_of}", warnings)
+    points = outputs.write("gust_roc_points", evaluation.roc_curves(scores))
+    return classifier_summary(scores, points, alerts, as_of)
+
+
+def model_selection(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """How well each of three feature sets predicts a city's unseen days, and which of them does best.
+
+    Writes the winners, fitted on all days, to ``selected_coefficients``, and the cities that take no
+    part to ``unselected_cities``.
+    """
+    tables = Tables(spark, data_dir)
+    days = checkpoint(per_city.by_city(inputs.training_days(tables), selection.ALL_FEATURES, LABEL))
+    ratings = checkpoint(selection.cross_validate(days))
+    known = stores.stack_kinds(tables.stores())
+    Outputs(spark, output_dir).write_all(
+        selected_coefficients=selection.fit_winners(days, ratings),
+        unselected_cities=per_city.cities_left_out(
+            known, ratings, days, selection.ALL_FEATURES, other_reason="no_model_without_one_fold"
+        ),
+    )
+    return ratings
+
+
+def fit_logistic_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each city's classifier with an event indicator, whose coefficient is the shift in log odds."""
     tables = Tables(spark, data_dir)
     days = events.with_event_flag(inputs.wind_days(tables), tables["event_windows"])
     return per_city.to_coefficients(per_city.fit_classifiers(days, EVENT_FEATURES)).drop("n_days")
 
 
-def fit_log_linear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The coefficients of each city's linear model of log PM10. Writes ``log_linear_coefficients``."""
-    coefficients = per_city.to_coefficients(inputs.log_linear_models(Tables(spark, data_dir)))
-    return Outputs(spark, output_dir).write("log_linear_coefficients", coefficients)
+def fit_log_linear(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """The coefficients of each city's linear model of log PM10.
+
+    Writes ``log_linear_coefficients`` and ``log_linear_unmodelled_cities``.
+    """
+    outputs = Outputs(spark, output_dir)
+    return _fit_and_publish(Tables(spark, data_dir), outputs, "log_linear", WEATHER_FEATURES, LOG_PM10)
 
 
-def predict_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_residuals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each training day's fitted PM10 and residual under its city's log-linear model."""
     training = inputs.training_days(Tables(spark, data_dir))
     days = per_city.by_city(training, WEATHER_FEATURES, "pm10_mean").withColumn(LOG_PM10, F.log("pm10_mean"))
     return per_city.residuals(days, per_city.fit_log_linear(days))
 
 
-def log_linear_fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_linear_fit_quality(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How much of each city's PM10 its log-linear model explains, and how far off it is."""
     return evaluation.fit_quality(predict_residuals(spark, data_dir))
 
 
-def score_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_probability(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every training day with its label and its city's probability of dangerous pollution."""
     days = inputs.wind_days(Tables(spark, data_dir))
     return per_city.with_probability(days, per_city.fit_classifiers(days)).select(*CITY_DAY, LABEL, "prob")
 
 
-def mean_prob_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_prob_by_class(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether each city's classifier gives dangerous days a higher probability than safe ones."""
     return evaluation.mean_prob_by_class(score_probability(spark, data_dir))
 
 
-def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_curve(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each city's ROC curve over its training days."""
     return evaluation.roc_curves(score_probability(spark, data_dir))
 
 
-def roc_curve_all_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_curve_all_cities(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """One ROC curve over the scored days of all cities, for choosing a single alert threshold."""
     return evaluation.pooled_roc_curve(score_probability(spark, data_dir))
 
 
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_auc(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The area under each city's ROC curve."""
     return evaluation.ratings(score_probability(spark, data_dir)).drop("brier")
 
 
-def alert_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_thresholds(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The probability from which each city should warn, with the hits and false alarms it brings."""
     return evaluation.best_thresholds(score_probability(spark, data_dir))
 
 
-def calibration_curve(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+def calibration_curve(spark: SparkSession, data_dir: DataDir, bins: int = 10) -> DataFrame:
     """Whether the days given a certain probability turn out dangerous that often, over all cities."""
     return evaluation.calibration(score_probability(spark, data_dir), bins)
 
 
-def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def holdout_evaluation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each city's Brier score and AUC on its latest fifth of days, fitted on the days before."""
     return evaluation.holdout_ratings(inputs.wind_days(Tables(spark, data_dir)))
 
 
 def forecast_exceedance(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     output_dir: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     models_dir: str | None = None,
@@ -132,17 +189,16 @@ def forecast_exceedance(
 
 
 def forecast_all_cities(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, models_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, as_of: date = DEFAULT_AS_OF, models_dir: str | None = None
 ) -> DataFrame:
     """A two-day warning for every registered city, from the pooled model where it has none of its own."""
     tables = Tables(spark, data_dir)
-    weather = forecast.coming_weather(tables["weather_feed"], as_of).join(tables["cities"], "city", "left_semi")
     own, shared = inputs.wind_classifiers(tables, models_dir), inputs.pooled_classifier(tables, models_dir)
-    return forecast.with_fallback(weather.select(*CITY_DAY, "wspd"), own, shared)
+    return forecast.warn_all(tables["cities"], tables["weather_feed"], as_of, own, shared)
 
 
 def forecast_pm10_level(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, models_dir: str | None = None
+    spark: SparkSession, data_dir: DataDir, as_of: date = DEFAULT_AS_OF, models_dir: str | None = None
 ) -> DataFrame:
     """Each city's expected PM10 on the two days after ``as_of``, from its log-linear model."""
     tables = Tables(spark, data_dir)
@@ -150,32 +206,32 @@ def forecast_pm10_level(
     return forecast.expected_levels(weather, inputs.log_linear_models(tables, models_dir))
 
 
-def weather_forecast_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_forecast_error(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How far each city's forecasts of the models' inputs lay from the weather later observed."""
     return forecast.forecast_errors(Tables(spark, data_dir)["weather_feed"])
 
 
-def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_backtest(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Past forecasts replayed through each classifier, against measured days that it never saw."""
     tables = Tables(spark, data_dir)
     unseen = stores.missing_days(inputs.feed_days(tables, "pollution"), tables["pollution_store"])
     return forecast.backtest(tables["weather_feed"], unseen, inputs.wind_classifiers(tables))
 
 
-def fit_logistic_pooled(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_logistic_pooled(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """The coefficients of one classifier of all cities together. Writes ``pooled_coefficients``."""
     examples = pooled.count_examples(inputs.training_days(Tables(spark, data_dir)))
     coefficients = pooled.coefficient_table(spark, pooled.fit_logistic(examples), n_days=examples.n_days)
     return Outputs(spark, output_dir).write("pooled_coefficients", coefficients)
 
 
-def svm_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def svm_classifier(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The coefficients of a class-balanced linear support vector machine of all cities together."""
     examples = pooled.count_examples(inputs.training_days(Tables(spark, data_dir)))
     return pooled.coefficient_table(spark, pooled.fit_svm(examples), n_days=examples.n_days)
 
 
-def tree_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tree_classifier(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Every training day's leaf and probability in one tree of all cities. Writes ``tree_nodes``."""
     days = inputs.training_days(Tables(spark, data_dir))
     tree = pooled.fit_tree(days)
@@ -185,7 +241,7 @@ def tree_classifier(spark: SparkSession, data_dir: str, output_dir: str | None =
     return pooled.with_tree_leaves(days, tree).select(*CITY_DAY, LABEL, "leaf", "prob")
 
 
-def band_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_classifier(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every training day's probability of each air-quality band, from one model of all cities."""
     days = inputs.training_days(Tables(spark, data_dir)).select(*CITY_DAY, "wspd", band().alias("band"))
     return pooled.with_band_probabilities(days).drop("wspd")

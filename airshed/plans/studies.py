@@ -8,37 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.domain import CITY_DAY, DEFAULT_AS_OF, MEASURES_BY_KIND
 from airshed.models import evaluation, forecast, per_city
 from airshed.models.features import GUST_FEATURES, LABEL, WEATHER_FEATURES, WIND_FEATURES, training_days
-from airshed.models.summary import city_summary
-from airshed.operators import demographics, events, panel, quality, stores, trends
+from airshed.models.summary import city_summary, request_summary
+from airshed.operators import demographics, events, panel, quality, ranges, requests, stores, trends
 from airshed.operators.profiles import calendar_profile
 from airshed.plans import files, inputs
-from airshed.runtime import in_parallel
+from airshed.runtime import checkpoint, in_parallel, task_count
 from airshed.sources.outputs import Outputs
-from airshed.sources.tables import Tables
+from airshed.sources.tables import DataDir, Tables
 
 
-def city_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def city_panel(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Pollution, weather and calendar features of all registered cities, screened for spikes.
 
     Days come from the stores, and from the raw feeds where a store lacks them. Writes ``panel``.
     """
-    tables = Tables(spark, data_dir)
-    pollution, weather = (
-        stores.topped_up(tables.store(kind), inputs.feed_days(tables, kind)) for kind in MEASURES_BY_KIND
-    )
-    return Outputs(spark, output_dir).write("panel", panel.city_panel(pollution, weather, tables["cities"]))
+    return Outputs(spark, output_dir).write("panel", inputs.topped_up_panel(Tables(spark, data_dir)))
 
 
 def _refreshed_panel(tables: Tables, outputs: Outputs) -> DataFrame:
-    """Add the missing days to the working copies of both stores, and join those into the panel."""
+    """Bring the working copies of both stores up to the feeds, and join those into the panel."""
 
-    def top_up(kind: str) -> DataFrame:
+    def top_up(kind: str) -> list[DataFrame]:
+        is_new = not outputs.table(f"{kind}_store").exists()
         store = inputs.working_store(tables, outputs, kind)
-        store.insert_missing(inputs.feed_days(tables, kind))
-        return store.read()
+        fresh = stores.missing_days(inputs.feed_days(tables, kind), tables.store(kind))
+        store.upsert(fresh if is_new else stores.differing(stores.classify_changes(fresh, store.read())))
+        return [store.read()]
 
-    pollution, weather = in_parallel(tables.spark, *(partial(top_up, kind) for kind in MEASURES_BY_KIND))
-    return panel.city_panel(pollution, weather, tables["cities"])
+    refreshed = in_parallel(tables.spark, *(partial(top_up, kind) for kind in MEASURES_BY_KIND))
+    return panel.city_panel(dict(zip(MEASURES_BY_KIND, refreshed)), tables["cities"])
 
 
 def air_quality_report(
@@ -49,7 +47,8 @@ def air_quality_report(
     It tops up the working copies ``pollution_store`` and ``weather_store``, and writes under
     ``report/<as_of>`` the panel, profiles, trends, event series, demographics, coefficients, ROC
     points, alerts and summary. A rerun for the same date skips every table that is finished.
-    Stored days are never revised here; the upsert jobs do that in the same ``output_dir``.
+    Days of the given stores always win. Days that came from a feed are revised by each later report, so
+    late readings complete a day and an observation replaces its forecast.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
     report = Outputs(spark, outputs.path(f"report/{as_of}"))
@@ -78,6 +77,41 @@ def air_quality_report(
     return report.once("summary", lambda: summary.withColumnRenamed("joined_days", "panel_days"))
 
 
+def study_ranges(tables: Tables, outputs: Outputs, wanted: DataFrame) -> DataFrame:
+    """Study each ``city`` of ``wanted`` from its ``first_day`` to its ``last_day``, and sum up by ``request_id``.
+
+    Writes ``range_panels``, and for each of them its two profiles, its trends and, where it has both kinds
+    of day, the coefficients and ROC points of a classifier that has seen no other days.
+    """
+    per = ("request_id", "city")
+    cities = tables["cities"].join(wanted.select("city").distinct(), "city")
+    known = inputs.topped_up_panel(tables, cities, ranges.covering_spans(wanted))
+    panels = ranges.days_in_ranges(wanted, known).select("request_id", *known.columns)
+    days = outputs.write("range_panels", panels)
+
+    labelled = training_days(days, settle=True).select(*per, "date", "wspd", LABEL).repartition(task_count(days), *per)
+    written = outputs.write_all(
+        range_coefficients=per_city.to_coefficients(per_city.fit_classifiers(labelled, per=per)),
+        range_monthly_profiles=calendar_profile(days, "month", per),
+        range_weekend_profiles=calendar_profile(days, "is_weekend", per),
+        range_trends=trends.weather_trends(days, per),
+    )
+    scored = per_city.with_probability(labelled, per_city.from_coefficients(written["range_coefficients"]))
+    points = outputs.write("range_roc_points", evaluation.roc_curves(scored, "request_id"))
+    return request_summary(wanted, days, written["range_trends"], written["range_coefficients"], points)
+
+
+def city_range_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole analysis of each requested city over its own range of days, with a summary row per request.
+
+    Writes ``refused_requests`` and the tables of ``study_ranges``.
+    """
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
+    checked = checkpoint(requests.check_requests(tables["fetch_requests"], tables["cities"]))
+    outputs.write("refused_requests", requests.refused(checked))
+    return study_ranges(tables, outputs, requests.valid(checked))
+
+
 def regression_study_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

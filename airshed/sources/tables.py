@@ -1,8 +1,11 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airshed.domain import MEASURES_BY_KIND
 from airshed.functions.numeric import nan_to_null
@@ -49,23 +52,51 @@ SCHEMAS = {
 
 
 @dataclass(frozen=True)
+class Selection:
+    """A data folder narrowed to some registered cities, or to a range of days with both ends included.
+
+    The cities narrow the registry, the stores and the weather feed. The range narrows the history that a
+    job studies, and not the coming days that it forecasts.
+    """
+
+    folder: str
+    cities: Sequence[str] | None = None
+    first_day: date | None = None
+    last_day: date | None = None
+
+    def of_cities(self, rows: DataFrame) -> DataFrame:
+        return rows if self.cities is None else rows.where(F.col("city").isin(list(self.cities)))
+
+    def of_days(self, rows: DataFrame, day: Column) -> DataFrame:
+        rows = rows if self.first_day is None else rows.where(day >= self.first_day)
+        return rows if self.last_day is None else rows.where(day <= self.last_day)
+
+
+DataDir = str | Selection
+
+
 class Tables:
     """A data folder in which each table is a Parquet file or folder called ``<name>.parquet``.
 
     A table that holds a file per row may instead be a folder ``<name>`` of those files.
     """
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, data_dir: DataDir):
+        self.spark = spark
+        self.selection = data_dir if isinstance(data_dir, Selection) else Selection(data_dir)
+        self.folder = self.selection.folder
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table exactly as delivered, read with its declared schema."""
+        """The selected rows of a table exactly as delivered, read with its declared schema."""
         if name in LAYOUTS and is_folder(self.spark, f"{self.folder}/{name}"):
             return read_loose_files(self.spark, f"{self.folder}/{name}", name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if name in ("pollution_store", "weather_store"):
+            return self.selection.of_days(self.selection.of_cities(rows), F.col("date"))
+        return self.selection.of_cities(rows) if name in ("cities", "weather_feed") else rows
 
     def store(self, kind: str) -> DataFrame:
         """The daily ``pollution`` or ``weather`` store, with NaN as null."""

@@ -1,15 +1,17 @@
 """The models of single cities, and all that is built on them, against brute force."""
 
 from datetime import date
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from airshed.domain import MEASURES
-from airshed.models import solvers
-from airshed.plans import modelling, studies
+from airshed.models import selection, solvers
+from airshed.plans import inputs, modelling, studies
 from airshed.sources.outputs import Outputs
+from airshed.sources.tables import Selection, Tables
 from airshed.streaming.jobs import stream_forecast_alerts
 from tests import brute_force, made_up
 from tests.support import assert_same_rows, run_sql, settings, stated, tuples
@@ -44,6 +46,10 @@ def coming_weather(data_dir):
     return weather[weather["date"].isin(COMING_DAYS)]
 
 
+def alert_sentence(row):
+    return f"On {row.date} there is: {row.prob:.2%} probability of dangerous pollution in {row.city}"
+
+
 def coefficients(models, measures, training):
     terms, sizes = ["intercept", *measures, *brute_force.CALENDAR_TERMS], training["city"].value_counts()
     rows = [(city, *pair, sizes[city]) for city, weights in models.items() for pair in zip(terms, weights)]
@@ -98,6 +104,104 @@ def test_gust_classifiers(spark, data_dir, training):
     assert_same_rows(modelling.fit_logistic_gust(spark, data_dir), expected, 1e-7)
 
 
+def test_gust_report_from_fresh_and_from_saved_models(spark, data_dir, training, tmp_path):
+    measures = ["wpgt", "tavg"]
+    models = brute_force.city_classifiers(training, measures)
+    outlook = brute_force.scored(coming_weather(data_dir), models, measures).set_index(["city", "date"])["prob"]
+    history, rows = brute_force.scored(training, models, measures), []
+    for city, days in history.groupby("city"):
+        dangerous, safe = (days["prob"][days["is_pollution"] == label] for label in (1, 0))
+        coming = (outlook.get((city, day), np.nan) for day in COMING_DAYS)
+        rows.append((city, len(dangerous), len(safe), dangerous.mean(), safe.mean(), brute_force.auc(days), *coming))
+    columns = "city positives negatives mean_prob_positive mean_prob_negative auc prob_day1 prob_day2".split()
+    expected = pd.DataFrame(rows, columns=columns)
+
+    assert_same_rows(modelling.gust_model_report(spark, data_dir, str(tmp_path)), expected, 1e-7)
+    scores = Outputs(spark, tmp_path).read("gust_scores")
+    assert_same_rows(scores, history[["city", "date", "is_pollution", "prob"]], 1e-7)
+    again = modelling.gust_model_report(spark, data_dir, str(tmp_path / "again"), models_dir=str(tmp_path))
+    assert_same_rows(again, expected, 1e-7)
+    assert not (tmp_path / "again/gust_coefficients").exists()
+
+
+def test_model_selection(spark, data_dir, training, tmp_path):
+    rows, winning = [], []
+    for city, days in training.sort_values("date").groupby("city"):
+        labels, folds = days["is_pollution"].to_numpy(float), 5 * np.arange(len(days)) // len(days)
+        if any(len(set(labels[folds != fold])) < 2 for fold in range(5)):
+            continue
+        candidates = {
+            "wind_month": brute_force.matrix(days, ["wspd"]),
+            "gust_temperature_month": brute_force.matrix(days, ["wpgt", "tavg"]),
+            "wind_temperature": brute_force.matrix(days, ["wspd", "tavg"])[:, :4],
+        }
+        losses = {}
+        for name, x in candidates.items():
+            weights = np.array([brute_force.logistic(x[folds != fold], labels[folds != fold]) for fold in range(5)])
+            losses[name] = -np.log(np.abs(1 - labels - brute_force.probability(x, weights[folds]))).mean()
+        best = min(losses, key=losses.get)
+        rows += [(city, name, len(days), loss, name == best) for name, loss in losses.items()]
+        final = brute_force.logistic(candidates[best], labels)
+        winning.append(days[["city", "date"]].assign(prob=brute_force.probability(candidates[best], final)))
+    expected = pd.DataFrame(rows, columns=["city", "feature_set", "n_days", "log_loss", "is_best"])
+    assert_same_rows(modelling.model_selection(spark, data_dir, str(tmp_path)), expected, 1e-7)
+
+    written, days = Outputs(spark, tmp_path), inputs.training_days(Tables(spark, data_dir))
+    scored = selection.with_winning_probability(days, written.read("selected_coefficients"))
+    assert_same_rows(scored.select("city", "date", "prob"), pd.concat(winning), 1e-7)
+    known = run_sql(data_dir, "SELECT city FROM pollution_store UNION SELECT city FROM weather_store")["city"]
+    assert set(dict(tuples(written.read("unselected_cities")))) == set(known.to_pylist()) - set(expected["city"])
+
+
+def test_each_request_is_studied_on_its_own_days(spark, data_dir, tmp_path):
+    def slope(days, name):
+        pairs = days[[name, "pm10_mean"]].dropna()
+        return np.polyfit(pairs[name], pairs["pm10_mean"], 1)[0] if pairs[name].nunique() > 1 else np.nan
+
+    panel, rows = stated(data_dir, "city_panel").to_pandas(), []
+    for request in stated(data_dir, "checked_requests").to_pandas().query("status == 'ok'").itertuples():
+        days = panel[(panel["city"] == request.city) & panel["date"].between(request.first_day, request.last_day)]
+        complete = days.dropna(subset=list(MEASURES))
+        dangerous = (complete["pm10_mean"].round(6) > 40) | (complete["pm25_mean"].round(6) > 30)
+        complete = complete.assign(is_pollution=dangerous.astype(int))
+        model = brute_force.city_classifiers(complete, ["wspd"])
+        rows.append(
+            {
+                "request_id": request.request_id,
+                "city": request.city,
+                "panel_days": len(days),
+                "pm10_avg": days["pm10_mean"].mean(),
+                "weekday_avg": days["pm10_mean"][days["is_weekend"] == 0].mean(),
+                "weekend_avg": days["pm10_mean"][days["is_weekend"] == 1].mean(),
+                "wspd_slope": slope(days, "wspd"),
+                "tavg_slope": slope(days, "tavg"),
+                "training_days": len(complete),
+                "polluted_days": dangerous.sum(),
+                "wspd_coefficient": model[request.city][1] if model else np.nan,
+                "auc": brute_force.auc(brute_force.scored(complete, model, ["wspd"])) if model else np.nan,
+            }
+        )
+    expected = pd.DataFrame(rows)
+    assert_same_rows(studies.city_range_study(spark, data_dir, str(tmp_path)), expected, 1e-7)
+    written = Outputs(spark, tmp_path)
+    assert written.read("range_coefficients").count() == 14 * expected["auc"].count() > 0
+    for name in ("refused_requests", "range_monthly_profiles", "range_weekend_profiles"):
+        assert not written.read(name).isEmpty()
+
+
+def test_a_selection_narrows_the_panel_and_the_fits(spark, awkward):
+    chosen = Selection(awkward, ["Mårby", "Dateline"], date(2023, 6, 1), date(2024, 3, 10))
+
+    def selected(name):
+        days = stated(awkward, name).to_pandas()
+        return days[days["city"].isin(chosen.cities) & days["date"].between(chosen.first_day, chosen.last_day)]
+
+    assert_same_rows(studies.city_panel(spark, chosen), selected("city_panel"))
+    days = selected("training_days")
+    expected = coefficients(brute_force.city_classifiers(days, ["wspd"]), ["wspd"], days)
+    assert_same_rows(modelling.fit_logistic(spark, chosen), expected, 1e-7)
+
+
 def test_event_classifiers(spark, data_dir, training):
     events = run_sql(data_dir, "SELECT city, event_date, date_to FROM event_windows").to_pandas().dropna().values
     flags = [
@@ -193,10 +297,13 @@ def test_calibration(spark, data_dir, scored):
 def test_cities_without_a_model_are_warned_by_the_pooled_one(spark, data_dir, training, models, tmp_path):
     shared = brute_force.logistic(brute_force.matrix(training, ["wspd"]), training["is_pollution"].to_numpy())
     cities = run_sql(data_dir, "SELECT city FROM cities")["city"].to_pylist()
-    weather = coming_weather(data_dir)[["city", "date", "wspd"]].dropna()
+    every_day = pd.DataFrame(product(cities, COMING_DAYS), columns=["city", "date"])
+    weather = every_day.merge(coming_weather(data_dir)[["city", "date", "wspd"]], how="left")
     weather = weather.assign(model=np.where(weather["city"].isin(models), "city", "pooled"))
     expected = brute_force.scored(weather, {city: models.get(city, shared) for city in cities}, ["wspd"])
     assert set(expected["model"]) == {"city", "pooled"}
+    expected["message"] = [None if np.isnan(row.wspd) else alert_sentence(row) for row in expected.itertuples()]
+    expected["reason"] = ["no_wind_forecast" if np.isnan(wind) else None for wind in expected["wspd"]]
     assert_same_rows(modelling.forecast_all_cities(spark, data_dir), expected, 1e-5)
 
     for fit in (modelling.fit_logistic, modelling.fit_logistic_pooled):
@@ -218,12 +325,7 @@ def test_holdout(spark, data_dir, training):
 
 def test_forecast_from_fresh_and_from_saved_models(spark, data_dir, models, tmp_path):
     coming = brute_force.scored(coming_weather(data_dir).dropna(subset="wspd"), models, ["wspd"])
-    expected = coming[["city", "date", "wspd", "prob"]].assign(
-        message=[
-            f"On {row.date} there is: {row.prob:.2%} probability of dangerous pollution in {row.city}"
-            for row in coming.itertuples()
-        ]
-    )
+    expected = coming[["city", "date", "wspd", "prob"]].assign(message=list(map(alert_sentence, coming.itertuples())))
     assert_same_rows(modelling.forecast_exceedance(spark, data_dir), expected, 1e-8)
 
     modelling.fit_logistic(spark, data_dir, str(tmp_path))
@@ -275,7 +377,7 @@ def test_study_of_the_exports(spark, data_dir, tmp_path):
         assert not written.read(name).isEmpty()
 
 
-def test_cities_without_a_model_are_reported_and_tied_scores_rate_one_half(spark, tmp_path):
+def test_cities_without_a_model_are_reported_and_tied_scores_rate_one_half(spark, tmp_path, monkeypatch):
     def days(city, levels, wind=5.0):
         dates = [date(2024, 1, number + 1) for number in range(len(levels))]
         pollution = [(city, day, level, 1.0, 1.0, 1.0, 1.0, 1.0) for day, level in zip(dates, levels)]
@@ -300,6 +402,14 @@ def test_cities_without_a_model_are_reported_and_tied_scores_rate_one_half(spark
     ]
     assert tuples(modelling.roc_auc(spark, data_dir)) == [("Tied", 1, 2, 0.5)]
 
+    modelling.fit_log_linear(spark, data_dir, str(tmp_path))
+    left_out = Outputs(spark, tmp_path).read("log_linear_unmodelled_cities")
+    assert tuples(left_out) == [("Stormy", "infinite_measure"), ("Windless", "no_complete_day")]
+
+    monkeypatch.setattr(solvers, "MAX_NEWTON_STEPS", 0)
+    assert modelling.fit_logistic(spark, data_dir, str(tmp_path)).isEmpty()
+    assert ("Tied", "not_converged") in tuples(Outputs(spark, tmp_path).read("wind_unmodelled_cities"))
+
 
 @pytest.mark.parametrize("scale", [1e-3, 1.0, 1e3, 1e6])
 def test_the_solver_reaches_the_optimum_of_separable_days(scale):

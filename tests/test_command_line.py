@@ -25,6 +25,13 @@ def test_options_have_the_types_of_the_parameters(spark, awkward, capsys):
     assert "Moor  Side" in shown and "Mz" not in shown
 
 
+def test_cities_and_days_can_be_chosen(spark, awkward, tmp_path):
+    chosen = ["--cities", "Twin", "--first-day", "2023-05-01", "--last-day", "2023-06-30"]
+    cli.main(["monthly_profile", "--data-dir", awkward, "--output-dir", str(tmp_path), *chosen])
+    profile = Outputs(spark, tmp_path).read("results/monthly_profile")
+    assert tuples(profile, "city", "month") == [("Twin", 5), ("Twin", 6)]
+
+
 def test_a_missing_option_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         cli.main(["fetch_city", "--data-dir", "anywhere", "--kind", "weather"])

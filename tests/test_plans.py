@@ -1,12 +1,16 @@
 """The shape of the physical plans, on which the behaviour at scale rests."""
 
 import re
+from datetime import date
+from pathlib import Path
 
 import pytest
 
+from airshed import runtime
 from airshed.catalog import JOBS
+from airshed.operators import ranges
 from airshed.plans import inputs
-from airshed.sources.tables import Tables
+from airshed.sources.tables import Selection, Tables
 from tests.support import physical_plan, settings
 
 
@@ -26,7 +30,9 @@ def columns_read(scan: str) -> list[str]:
 
 
 @pytest.mark.parametrize("broadcast_threshold", ["10MB", "-1"])
-def test_readings_are_filtered_pruned_and_summed_before_any_shuffle(spark, sample, broadcast_threshold):
+def test_readings_are_filtered_pruned_and_summed_before_any_shuffle(spark, sample, monkeypatch, broadcast_threshold):
+    # A checkpoint would hide the part of the plan that lies before it.
+    monkeypatch.setattr("airshed.operators.places.checkpoint", lambda rows: rows)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
         plan = physical_plan(inputs.feed_days(Tables(spark, sample), "pollution"))
     scan = scan_of(plan, "readings")
@@ -44,6 +50,54 @@ def test_a_profile_reads_only_the_columns_it_needs(spark, sample):
     assert columns_read(scan_of(plan, "pollution_store")) == ["city", "date", "pm10_mean", "pm10_max", "pm25_max"]
 
 
+def test_the_panel_scans_each_table_once_and_a_selection_reaches_the_scans(spark, sample):
+    chosen = Selection(sample, ["A", "B"], date(2024, 1, 1), date(2024, 6, 30))
+    plan = physical_plan(inputs.topped_up_panel(Tables(spark, chosen)))
+    for table, day in (("pollution_store", "date"), ("weather_store", "date"), ("weather_feed", "time")):
+        bounds = (f"GreaterThanOrEqual({day},2024-01-01)", f"LessThanOrEqual({day},2024-06-30)")
+        for pushed in ("In(city, [A,B])", *bounds):
+            assert pushed in scan_of(plan, table)
+    for pushed in ("GreaterThanOrEqual(ts_local,2024-01-01T00:00)", "LessThan(ts_local,2024-07-01T00:00)"):
+        assert pushed in scan_of(plan, "readings")
+
+
+def test_the_feed_is_scanned_only_for_the_days_that_a_store_lacks(spark, sample):
+    wanted = spark.sql("SELECT 'A' AS city, date '2024-01-01' AS first_day, date '2024-12-31' AS last_day")
+    stored = spark.range(2, 365).selectExpr("'A' AS city", "date '2024-01-01' + int(id) AS date")
+    spans = ranges.covering_spans(ranges.gaps_in_ranges(wanted, stored))
+    scan = scan_of(physical_plan(inputs.feed_days(Tables(spark, sample), "pollution", spans=spans)), "readings")
+    assert re.findall(r"\(ts_local,([\d-]+)T", scan) == ["2024-01-01", "2024-01-03", "2024-12-31", "2025-01-01"]
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10MB", "-1"])
+@pytest.mark.parametrize("name, expected", [("daily_percentiles", 1), ("clip_station_outliers", 2)])
+def test_the_readings_are_not_read_again_and_again(spark, sample, monkeypatch, name, expected, broadcast_threshold):
+    rows_read, read = spark.sparkContext.accumulator(0), Tables.__getitem__
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counting(tables, table):
+        rows = read(tables, table)
+        return rows.mapInArrow(count, rows.schema) if table == "readings" else rows
+
+    n_readings = Tables(spark, sample)["readings"].count()
+    monkeypatch.setattr(Tables, "__getitem__", counting)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        JOBS[name](spark, sample).collect()
+    assert rows_read.value == expected * n_readings
+
+
+def test_costly_work_gets_more_tasks_as_its_input_grows(spark, sample, monkeypatch):
+    readings = Tables(spark, sample)["readings"]
+    assert runtime.task_count(readings) == 8
+    monkeypatch.setattr(runtime, "TASK_BYTES", 1_000)
+    size = Path(sample, "readings.parquet").stat().st_size
+    assert runtime.task_count(readings.groupBy("city").count()) == size // 1_000
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -85,9 +139,13 @@ def test_fitting_and_scoring_share_one_pass_over_the_stores(spark, sample, name)
         "roc_curve_all_cities",
         "pollution_vs_demographics",
         "reconcile_city_labels",
+        "station_list_audit",
+        "downwind_transport",
     ],
 )
 def test_large_tables_need_no_broadcast_product_or_single_task(spark, sample, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    # Spark merges its own runtime filters, which have a fixed size, in a single task.
+    no_runtime_filters = {"spark.sql.optimizer.runtime.bloomFilter.enabled": "false"}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"} | no_runtime_filters):
         plan = physical_plan(JOBS[name](spark, sample))
     assert not re.search("Broadcast|CartesianProduct|SinglePartition|BatchEvalPython", plan)

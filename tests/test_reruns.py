@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 
 from airshed.catalog import JOBS
-from airshed.domain import CITY_DAY, POLLUTION_MEASURES
+from airshed.domain import CITY_DAY, POLLUTION_MEASURES, WEATHER_MEASURES
 from airshed.plans import feeds, fetching, studies
 from airshed.sources.csv_store import CsvStore
 from airshed.sources.landing import LandedReadings
 from airshed.sources.outputs import Outputs
 from airshed.sources.tables import Tables
 from tests import made_up
+from tests.made_up import utc
 from tests.support import Stopped, assert_matches_statement, assert_same_rows, files_under, stopping, tuples
 
 WRITING_JOBS = [
@@ -41,6 +42,17 @@ def test_a_fetch_adds_the_missing_days_once_and_all_together(spark, awkward, tmp
     assert reasons == {"bad_kind", "unknown_city", "bad_date", "reversed"}
 
 
+@pytest.mark.parametrize("kind", ["pollution", "weather"])
+def test_a_stored_range_is_served_without_the_feed_or_a_copy_of_the_store(spark, tmp_path, kind):
+    made_up.write_table(tmp_path / "cities.parquet", "cities", [("A", "XA")])
+    stored = [(city, date(2024, 1, day), 1.0) for city in "AB" for day in (1, 2, 3)]
+    made_up.write_table(tmp_path / f"{kind}_store.parquet", f"{kind}_store", stored)
+    request = {"city": "A", "kind": kind, "date_from": "2024-01-02", "date_to": "2024-01-03"}
+    served = fetching.fetch_city(spark, str(tmp_path), str(tmp_path / "out"), **request)
+    assert tuples(served, "origin") == [("store",)] * 2
+    assert spark.read.parquet(str(tmp_path / f"out/{kind}_store/*")).isEmpty()
+
+
 def test_a_single_request_is_served_or_refused(spark, awkward, tmp_path):
     days = fetching.fetch_city(spark, awkward, str(tmp_path), city="Twin", kind="weather", date_from="29012025")
     assert [(row.date.day, row.origin) for row in days.collect()] == [(29, "feed"), (30, "feed")]
@@ -105,6 +117,32 @@ def test_the_report_resumes_without_redoing_finished_tables(spark, awkward, tmp_
     assert all("probability of dangerous pollution" in row.message for row in report.read("alerts").collect())
 
 
+def test_a_later_report_revises_partial_days_and_forecasts_but_not_given_days(spark, tmp_path):
+    def issue(day, issued_at, wspd):
+        measures = dict.fromkeys(WEATHER_MEASURES, wspd)
+        return {"city": "Mårby", "time": date(2025, 1, day), "issued_at": issued_at} | measures
+
+    def measured(day, value):
+        return [made_up.reading(value, utc(2025, 1, day, 9), parameter=name) for name in ("pm10", "pm25")]
+
+    tables = made_up.awkward_tables() | {
+        "pollution_store": [("Mårby", date(2025, 1, 28), *[5.0] * 6)],
+        "weather_store": [],
+        "readings": measured(28, 99.0) + measured(29, 10.0),
+        "weather_feed": [issue(day, utc(2025, 1, 28), 30.0) for day in (28, 29)],
+    }
+    output_dir = str(tmp_path / "out")
+    studies.air_quality_report(spark, made_up.write_tables(tmp_path, **tables), output_dir, date(2025, 1, 29))
+    tables["readings"] += measured(29, 150.0)
+    tables["weather_feed"] += [issue(29, utc(2025, 1, 30), 2.0)]
+    summary = studies.air_quality_report(spark, made_up.write_tables(tmp_path, **tables), output_dir)
+
+    panel = Outputs(spark, output_dir).read("report/2025-01-30/panel")
+    assert tuples(panel, "pm10_mean", "wspd") == [(5.0, 30.0), (80.0, 2.0)]
+    assert_matches_statement(panel, str(tmp_path), "city_panel")
+    assert summary.where("city = 'Mårby'").first().polluted_days == 1
+
+
 def test_one_city_of_the_daily_table_is_replaced_alone(spark, awkward, tmp_path):
     output_dir = str(tmp_path / "out")
     others = feeds.daily_pollution(spark, awkward, output_dir).where("city NOT IN ('Mårby', 'Pole')")
