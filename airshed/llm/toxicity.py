@@ -30,8 +30,8 @@ DICTIONARY_BYTES = 8_192
 FOLDS = 4
 MIN_LIFT = 10
 MIN_EVIDENCE = 10
-# Zstandard stores a window as it is unless it saves enough, which would hide small differences.
-COMPRESSIBLE_LEAD = bytes(64)
+# Zstandard stores its input as it is unless it saves enough, and seeks no match in the last bytes.
+PADDING = b"-" * 64
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def _windows(words: np.ndarray) -> list[bytes]:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     search = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, window_log=16, hash_log=17, chain_log=16, search_log=4, min_match=6
+        strategy=zstandard.STRATEGY_LAZY, window_log=16, hash_log=17, chain_log=16, search_log=4, min_match=6
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=search)
@@ -68,7 +68,7 @@ def _evidence(texts: Sequence[np.ndarray], dictionaries: Dictionaries) -> np.nda
     toxic, ordinary = _compressor(dictionaries.toxic).compress, _compressor(dictionaries.ordinary).compress
     rows = []
     for words in texts:
-        windows = [COMPRESSIBLE_LEAD + window for window in _windows(words)]
+        windows = [window + PADDING for window in _windows(words)]
         saved = [max(len(ordinary(window)) - len(toxic(window)), 0) for window in windows]
         rows.append((sum(saved), max(saved, default=0), sum(saved) / max(len(words) / WINDOW_WORDS, 1)))
     return np.log1p(np.reshape(rows, (-1, 3)))
@@ -108,8 +108,9 @@ def _train_dictionaries(texts: Sequence[np.ndarray], toxic: np.ndarray, ordinary
     toxic_words, ordinary_words = (
         np.concatenate([np.empty(0, np.uint64), *compress(texts, chosen)]) for chosen in (toxic, ordinary)
     )
-    background = _train(ordinary_words)
-    return Dictionaries(_train(_telling_words(toxic_words, ordinary_words)) + background, background)
+    telling, background = _train(_telling_words(toxic_words, ordinary_words)), _train(ordinary_words)
+    # Zstandard tunes its search to a dictionary's size. Reversed bytes match no word, and even the sizes out.
+    return Dictionaries(telling + background, telling[::-1] + background)
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
