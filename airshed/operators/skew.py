@@ -31,6 +31,8 @@ def _salts(sizes: DataFrame, on: Sequence[str], max_key_rows: int) -> DataFrame:
 
 def _salted(left: DataFrame, right: DataFrame, on: Sequence[str], salts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deal a hot key's rows of ``left`` out by their content, and copy just its rows of ``right`` to each share."""
+    if left.select(*on).dtypes != right.select(*on).dtypes:
+        raise TypeError("Hot keys are known by their hash, so both sides must give them the same types.")
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.join(F.broadcast(salts), F.xxhash64(*on) == F.col("_key"), "left")
