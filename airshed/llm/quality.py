@@ -17,6 +17,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+HARMLESS_REPEATS = 2  # A short text may well have its header again as a footer.
 SAMPLE_ROWS = 2_000
 MIN_SECONDS = 1e-3
 
@@ -78,7 +79,9 @@ CONTENT_RULES: Mapping[str, Rule] = {
     "symbols": lambda text: _count(text, SYMBOL) > 0.1 * _count(text, WORD),
     "few_letters": lambda text: _count(text, r"(?<!\S)[^\s\p{L}]++(?!\S)") > 0.2 * _count(text, WORD),
     "shouting": lambda text: _count(text, r"\p{Lu}{2,}") > 0.5 * _count(text, WORD),
-    "repeated_lines": lambda text: let(_lines(text), lambda lines: _repeats(lines) > 0.3 * F.size(lines)),
+    "repeated_lines": lambda text: let(
+        _lines(text), lambda lines: _repeats(lines) > F.greatest(0.3 * F.size(lines), F.lit(HARMLESS_REPEATS))
+    ),
     "bullet_list": lambda text: _count(text, r"(?md)^[ \t]*[-*•]") > 0.9 * F.size(_lines(text)),
     "cut_off_lines": lambda text: _count(text, r"(?md)(?:\.\.\.|…)[ \t\r]*$") > 0.3 * F.size(_lines(text)),
     "placeholder": lambda text: text.rlike("(?i)lorem ipsum"),
