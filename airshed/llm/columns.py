@@ -1,5 +1,6 @@
 """Column expressions on texts and arrays that stay inside the JVM."""
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -32,3 +33,42 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 def end_offsets(parts: Column) -> Column:
     """Where each of an array of strings ends in their concatenation, in code points."""
     return running(F.transform(parts, lambda part: F.length(part)), lambda before, own: before + own)
+
+
+def merged(spans: Column) -> Column:
+    """One or more spans in order of ``start``, with those that touch or overlap joined."""
+
+    def join(reach: Column, opening: Column) -> Column:
+        closing = F.concat(F.slice(opening, 2, F.size(opening)), F.array(F.size(spans)))
+        return F.zip_with(
+            opening,
+            closing,
+            lambda first, after: F.struct(spans[first]["start"].alias("start"), reach[after - 1].alias("end")),
+        )
+
+    def openings(reach: Column) -> Column:
+        everywhere = F.sequence(F.lit(0), F.size(spans) - 1)
+        return F.filter(everywhere, lambda at: F.coalesce(spans[at]["start"] > F.get(reach, at - 1), F.lit(True)))
+
+    ends = running(F.transform(spans, lambda span: span["end"]), F.greatest)
+    return let(ends, lambda reach: let(openings(reach), lambda opening: join(reach, opening)))
+
+
+def gaps(spans: Column, length: Column, cut: Callable[[Column, Column], Column]) -> Column:
+    """Apply ``cut`` to the start and length of each stretch before, between and after merged spans."""
+    starts, ends = F.concat(F.array(F.lit(0)), spans["end"]), F.concat(spans["start"], F.array(length))
+    return F.zip_with(starts, ends, lambda start, end: cut(start, end - start))
+
+
+def replaced(text: Column, spans: Column, mask: str) -> Column:
+    """The text with ``mask`` in place of each of some merged spans of code points."""
+
+    def parts(wide: Column) -> Column:
+        def cut(start: Column, length: Column) -> Column:
+            # Decoding drops a leading byte order mark, so each part is given one to spare.
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), F.substring(wide, 4 * start + 1, 4 * length)), "UTF-32")
+
+        return gaps(spans, F.length(text), cut)
+
+    # Four bytes to a character make a cut cost its own length instead of its offset.
+    return F.when(F.size(spans) > 0, F.array_join(let(F.encode(text, "UTF-32"), parts), mask)).otherwise(text)

@@ -1,70 +1,110 @@
-"""Removing lines or paragraphs that the corpus already has, by grouping the digests of their normal form."""
+"""Removing lines or paragraphs that the corpus already has, by grouping the digests of their normal form.
 
+A passage that was pasted into the middle of a line makes no line repeat. So texts are also read as if
+wrapped into lines of a fixed number of words. These soft lines start where their hash is the least in
+its neighbourhood, which is at the same words in every copy, and they are units like the real ones.
+"""
+
+import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.columns import end_offsets, let, whole_text
-from airshed.llm.frames import document_key, join_results, stored, with_results
+from airshed.llm.columns import merged, replaced, whole_text
+from airshed.llm.frames import document_key, join_results, stored
+from airshed.llm.words import hash_shingles, hash_words, plain, small_slices, sorted_distinct
 from airshed.operators.skew import join_groups
 
-# Where a unit ends. It keeps its line ends, so a text is the concatenation of its units.
-BOUNDARIES = {"line": r"(?<=\n)", "paragraph": r"(?<=\n\n|\n\r\n)(?!\r?\n)"}
-MIN_CHARACTERS = 30
+# What ends a unit, and belongs to it.
+LINE = r"\n"
+PARAGRAPH = r"\n(?:[ \t\r]*\n)+"
+
 
+@dataclass(frozen=True)
+class Units:
+    """How a text is divided. The normal form of a unit is its words in lower case, with single spaces.
 
-def normalised(unit: Column) -> Column:
-    """Lower case, with single spaces between the runs of letters, marks and digits."""
-    return F.trim(F.regexp_replace(F.lower(unit), r"[^\p{L}\p{M}\p{N}]+", " "))
+    A unit whose normal form is shorter than ``min_characters`` always stays, as such units repeat by chance.
+    Soft lines find every repeated passage of twice ``soft_line_words``; 0 turns them off.
+    """
 
+    ending: str = LINE
+    min_characters: int = 30
+    soft_line_words: int = 20
 
-def _later_occurrences(docs: DataFrame, units: Column, rank: Column, min_characters: int) -> DataFrame:
-    """For each ``document`` that loses something, the ``positions`` of the units that go."""
-    order = F.struct(rank.isNull().alias("unranked"), rank.alias("rank")).alias("order")
-    split = docs.select(order, document_key().alias("document"), units.alias("units"))
-    occurrences = stored(
-        split.select("order", "document", F.posexplode(F.transform("units", normalised)).alias("position", "unit"))
-        .where(F.length("unit") >= min_characters)
-        .select(F.unhex(F.md5("unit")).alias("digest"), F.struct("order", "document", "position").alias("place"))
-    )
-    groups = occurrences.groupBy("digest").agg(F.min("place").alias("earliest"), F.count("*").alias("size"))
-    later = join_groups(occurrences, stored(groups.where("size > 1")), ["digest"]).where(
-        "place.document != earliest.document OR place.position != earliest.position"
+
+def _soft_line_starts(words: np.ndarray, length: int) -> np.ndarray:
+    """Of every ``length`` successive starts, the first with the least hash. So the soft lines leave no gap."""
+    if not 0 < length <= len(words):
+        return np.empty(0, np.int64)
+    hashes = hash_shingles(words, length)
+    least = sliding_window_view(hashes, min(length, len(hashes))).argmin(axis=1)
+    return sorted_distinct(least + np.arange(len(least)))
+
+
+def _divide(text: str, plain_text: str, words: np.ndarray, units: Units) -> tuple[list[bytes], np.ndarray]:
+    """The digests of a text's units, and their starts and ends."""
+    in_word = np.frombuffer(f" {plain_text} ".encode("utf-32-le"), np.uint32) != ord(" ")
+    word_starts, word_ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+    cuts = np.array([0, *(ending.end() for ending in re.finditer(units.ending, text)), len(text)])
+    words_before, soft = np.searchsorted(word_starts, cuts), _soft_line_starts(words, units.soft_line_words)
+    after_soft = soft + units.soft_line_words
+    first, after, *offsets = np.hstack(
+        [
+            [words_before[:-1], words_before[1:], cuts[:-1], cuts[1:]],
+            [soft, after_soft, word_starts[soft], word_ends[after_soft - 1]],
+        ]
     )
-    return stored(later.groupBy("place.document").agg(F.sort_array(F.collect_set("place.position")).alias("positions")))
+    spelled = np.concatenate([[0], np.cumsum(word_ends - word_starts + 1)])
+    long = spelled[after] - spelled[first] > max(units.min_characters, 1)
+    digests = [xxhash.xxh3_128_digest(words[a:b]) for a, b in zip(first[long].tolist(), after[long].tolist())]
+    return digests, np.array(offsets, np.int32)[:, long]
+
 
+def _digested(text: Column, units: Units) -> Column:
+    @F.arrow_udf("array<struct<digest: binary, start: int, end: int>>")
+    def divide(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in small_slices(batches):
+            plain_texts = plain(texts)
+            rows = zip(texts.to_pylist(), plain_texts.to_pylist(), hash_words(plain_texts))
+            digests, offsets = zip(*(_divide(*row, units) for row in rows))
+            listed = pa.array(digests, pa.list_(pa.binary()))
+            found = pa.StructArray.from_arrays([listed.values, *np.hstack(offsets)], ["digest", "start", "end"])
+            yield pa.ListArray.from_arrays(listed.offsets, found)
 
-def _cut(units: Column, positions: Column) -> Column:
-    """The remaining text, and where the units at ``positions`` stood."""
+    return divide(text)
 
-    def span(ends: Column, at: Column) -> Column:
-        return F.struct((ends[at] - F.length(units[at])).alias("start"), ends[at].alias("end"))
 
-    staying = F.array_except(F.sequence(F.lit(0), F.size(units) - 1), positions)
-    return F.struct(
-        F.array_join(F.transform(staying, lambda at: units[at]), "").alias("text"),
-        let(end_offsets(units), lambda ends: F.transform(positions, lambda at: span(ends, at))).alias("spans"),
+def _later_occurrences(docs: DataFrame, text: Column, units: Units, rank: Column) -> DataFrame:
+    """For each ``document`` that loses something, the ``spans`` that go."""
+    ranked = docs.select(rank.alias("rank"), document_key().alias("document"), text.alias("text"))
+    occurrences = stored(ranked.select("rank", "document", F.inline(_digested(F.col("text"), units))))
+    sizes = stored(occurrences.groupBy("digest").agg(F.count("*").alias("size")).where("size > 1"))
+    repeated = stored(join_groups(occurrences, sizes, ["digest"]))
+
+    place = F.struct(F.col("rank").isNull().alias("unranked"), "rank", "document", "start", "end")
+    groups = stored(repeated.groupBy("digest", "size").agg(F.min(place).alias("earliest")))
+    later = join_groups(repeated.drop("size"), groups, ["digest"]).where(
+        "document != earliest.document OR start >= earliest.end"
     )
+    spans = later.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return stored(spans.withColumn("spans", merged(F.col("spans"))))
 
 
-def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", rank: Column | None = None, min_characters: int = MIN_CHARACTERS
-) -> DataFrame:
-    """Add ``kept_text``, without the units that occur earlier, and ``removed``, their original offsets.
+def remove_repeated_units(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
+    """Add ``kept_text``, without the units that occur earlier, and ``removed``, the runs where those stood.
 
     Earlier means a lower ``rank`` (by default ``doc_id``; null is last), then a lower id, a fixed order of
-    the texts, and a lower position in the text. Offsets count code points from 0, end excluded. A unit
-    whose normal form is shorter than ``min_characters`` always stays, as such units repeat by chance.
-    Rows equal in id and text are one document and get the same result. A null text is kept as empty.
+    the texts, and a wholly earlier place in the text. Offsets count the original code points from 0, end
+    excluded. Rows equal in id and text are one document and get the same result. Null is kept as empty.
     """
-    units = F.split(whole_text(), BOUNDARIES[unit])
-    losses = _later_occurrences(docs, units, F.col("doc_id") if rank is None else rank, max(min_characters, 1))
-    marked = join_results(docs, document_key(), losses, lambda loss: {"removed": loss["positions"]})
-    positions = F.col("removed")
-    return with_results(
-        marked,
-        F.when(positions.isNotNull(), let(units, lambda split: _cut(split, positions))),
-        lambda cut: {
-            "kept_text": F.coalesce(cut["text"], whole_text()),
-            "removed": F.coalesce(cut["spans"], F.array()),
-        },
-    )
+    text = F.make_valid_utf8(whole_text())
+    losses = _later_occurrences(docs, text, units, F.col("doc_id") if rank is None else rank)
+    marked = join_results(docs, document_key(), losses, lambda loss: {"removed": F.coalesce(loss["spans"], F.array())})
+    return marked.withColumn("kept_text", replaced(text, F.col("removed"), ""))

@@ -73,10 +73,10 @@ def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None =
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that occur earlier in the corpus, and where those stood."""
+    """Each document without the lines and passages that occur earlier in the corpus, and where those stood."""
     return remove_repeated_units(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        F.size("removed").cast("long").alias("n_removed_lines"),
+        F.size("removed").cast("long").alias("n_spans"),
         (F.length(whole_text()) - F.length("kept_text")).cast("long").alias("n_removed_chars"),
         "removed",
         F.col("kept_text").alias("text"),

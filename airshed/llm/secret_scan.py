@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm import trigrams
-from airshed.llm.columns import end_offsets, let, running, whole_text
+from airshed.llm.columns import end_offsets, let, merged, replaced, whole_text
 from airshed.llm.frames import join_results
 
 
@@ -101,18 +101,4 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
 
 def redacted(text: Column, secrets: Column, mask: str = "[REDACTED]") -> Column:
     """The text with one ``mask`` for each run of overlapping or touching secrets. Null stays null."""
-
-    def cut(wide: Column, covered: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            return F.decode(F.substring(wide, 4 * start + 1, 4 * (end - start)), "UTF-32")
-
-        def up_to(span: Column, at: Column) -> Column:
-            done = F.when(at > 0, covered[at - 1]).otherwise(0)
-            return F.when((at == 0) | (span["start"] > done), F.concat(between(done, span["start"]), F.lit(mask)))
-
-        return F.concat(F.array_join(F.transform(secrets, up_to), ""), between(F.array_max(covered), F.length(text)))
-
-    ends = running(F.transform(secrets, lambda span: span["end"]), F.greatest)
-    # Four bytes to a character make a cut cost its own length instead of its offset.
-    masked = let(F.encode(text, "UTF-32"), lambda wide: let(ends, lambda covered: cut(wide, covered)))
-    return F.when(F.size(secrets) > 0, masked).otherwise(text)
+    return F.when(F.size(secrets) > 0, let(merged(secrets), lambda spans: replaced(text, spans, mask))).otherwise(text)

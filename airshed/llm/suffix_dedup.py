@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.bwt import MAX_STRING_BYTES, SEGMENT_SYMBOLS, repeated_runs
-from airshed.llm.columns import let, running, whole_text
+from airshed.llm.columns import gaps, let, merged, whole_text
 from airshed.llm.frames import document_key, join_results, stored
 from airshed.llm.words import KARP_RABIN_BASE, small_slices, spans_of_weight
 from airshed.operators.skew import join_groups
@@ -103,25 +103,6 @@ def _search_collections(
             yield pa.record_batch([anchors[owners], digests[owners], starts, ends], [*FRAGMENT, "start", "end"])
 
 
-def _merged(spans: Column) -> Column:
-    """Sorted spans, with those that touch or overlap joined."""
-
-    def join(reach: Column, opening: Column) -> Column:
-        closing = F.concat(F.slice(opening, 2, F.size(opening)), F.array(F.size(spans)))
-        return F.zip_with(
-            opening,
-            closing,
-            lambda first, after: F.struct(spans[first]["start"].alias("start"), reach[after - 1].alias("end")),
-        )
-
-    def openings(reach: Column) -> Column:
-        everywhere = F.sequence(F.lit(0), F.size(spans) - 1)
-        return F.filter(everywhere, lambda at: F.coalesce(spans[at]["start"] > F.get(reach, at - 1), F.lit(True)))
-
-    ends = running(F.transform(spans, lambda span: span["end"]), F.greatest)
-    return let(ends, lambda reach: let(openings(reach), lambda opening: join(reach, opening)))
-
-
 def _tally() -> list[Column]:
     return [F.count("*").alias("size"), F.max("periodic").alias("periodic")]
 
@@ -189,9 +170,7 @@ class _Search:
 
 
 def _without(data: Column, spans: Column) -> Column:
-    starts = F.concat(F.array(F.lit(0)), spans["end"])
-    ends = F.concat(spans["start"], F.array(F.length(data)))
-    parts = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+    parts = gaps(spans, F.length(data), lambda start, length: F.substring(data, start + 1, length).cast("string"))
     return F.array_join(parts, "").cast("binary")
 
 
@@ -216,6 +195,6 @@ def remove_repeated_substrings(
 
     span = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
     gathered = spans.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    losses = stored(gathered.withColumn("spans", _merged(F.col("spans"))))
+    losses = stored(gathered.withColumn("spans", merged(F.col("spans"))))
     marked = join_results(docs, document_key(), losses, lambda loss: {"removed": F.coalesce(loss["spans"], F.array())})
     return marked.withColumn("kept_bytes", let(data, lambda whole: _without(whole, F.col("removed"))))

@@ -27,8 +27,8 @@ def small_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 
 def plain(texts: pa.Array) -> pa.Array:
-    """Lower case, with a space for everything but letters, marks and digits."""
-    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N} ]+", " ")
+    """Lower case, with a space for each character but letters, marks and digits. Every offset stays the same."""
+    return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N} ]", " ")
 
 
 def hash_words(texts: pa.Array) -> list[np.ndarray]:

@@ -3,47 +3,81 @@ import regex
 from pyspark.sql import functions as F
 
 from airshed.llm import queries
-from airshed.llm.line_dedup import remove_repeated_units
+from airshed.llm.line_dedup import PARAGRAPH, Units, remove_repeated_units
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import tuples
 
 LINE = "Subscribe to our newsletter for 10 more stories"
+WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
 
-def brute_force(rows: list[tuple]) -> dict:
-    seen, results = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
-        kept, removed = "", []
-        for line in regex.finditer(r"[^\n]*\n|[^\n]+", text or ""):
-            normal = " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line[0].lower()))
-            if len(normal) >= 30 and normal in seen:
-                removed.append(line.span())
-            else:
-                kept += line[0]
-            seen.add(normal)
-        results[doc_id, text] = (kept, removed)
-    return results
+def lines(text: str):
+    for line in regex.finditer(r"[^\n]*\n|[^\n]+", text):
+        if len(normal := " ".join(WORD.findall(line[0].lower()))) >= 30:
+            yield normal, *line.span()
 
 
-def test_later_occurrences_go_whatever_their_case_and_punctuation(spark, monkeypatch):
+def runs_of(length: int):
+    def runs(text: str):
+        words = list(WORD.finditer(text))
+        normal = [word[0].lower() for word in words]
+        for at in range(len(words) - length + 1):
+            yield " ".join(normal[at : at + length]), words[at].start(), words[at + length - 1].end()
+
+    return runs
+
+
+def later_units(rows: list[tuple], units) -> dict:
+    """For each row, the ranges of its units that have occurred before."""
+    earliest, later = {}, {}
+    for row in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
+        later[row] = []
+        for normal, start, end in units(row[1] or ""):
+            first_row, first_end = earliest.setdefault(normal, (row, end))
+            if first_row != row or start >= first_end:
+                later[row].append(range(start, end))
+    return later
+
+
+def removed_offsets(removed: list, text: str, kept_text: str) -> set[int]:
+    gone = {at for start, end in removed for at in range(start, end)}
+    assert all(before.end < after.start for before, after in zip(removed, removed[1:]))
+    assert kept_text == "".join(character for at, character in enumerate(text) if at not in gone)
+    return gone
+
+
+def test_later_lines_go_whatever_their_case_and_punctuation(spark, monkeypatch):
     monkeypatch.setattr("airshed.operators.skew.MAX_GROUP_ROWS", 10)
     texts = [
         f"{LINE}\nYes.\n{LINE}",
-        f"é😀\n  {LINE.upper()}!!\r\nYes.\n\n{LINE.replace('10', '11')}\n",
+        f"é😀İ\n  {LINE.upper()}!!\r\nYes.\n\n{LINE.replace('10', '11')}\n",
         f"{LINE}\n" * 5000,
         *(f"{prose(seed, 24)}\n{LINE}\n{prose(seed + 1, 12)}" for seed in range(40)),
     ]
     rows = [*enumerate(texts), *ODD_ROWS, (None, LINE)]
-    expected, found = brute_force(rows), remove_repeated_units(documents(spark, rows)).collect()
-    assert len(found) == len(rows)
-    assert {(row.doc_id, row.text): (row.kept_text, list(map(tuple, row.removed))) for row in found} == expected
-    assert expected[0, texts[0]] == (f"{LINE}\nYes.\n", [(53, 100)])
+    expected = later_units(rows, lines)
+    found = remove_repeated_units(documents(spark, rows), Units(soft_line_words=0)).collect()
+    assert len(found) == len(rows) and expected[0, texts[0]] == [range(53, 100)]
+    for row in found:
+        gone = removed_offsets(row.removed, row.text or "", row.kept_text)
+        assert gone == set().union(*expected[row.doc_id, row.text])
+
+
+def test_a_passage_inside_a_line_is_cut_from_all_but_its_first_document(spark):
+    passages = [prose(seed, 40, per_line=40) for seed in range(30)] * 2
+    texts = [f"{prose(100 + at, 30)} {passage} {prose(200 + at, 5)}" for at, passage in enumerate(passages)]
+    for row in remove_repeated_units(documents(spark, [*enumerate(texts), *ODD_ROWS])).collect():
+        if row.doc_id in range(30, 60):
+            ((start, end),) = row.removed
+            assert row.text[start:end] in passages[row.doc_id] and len(row.text[start:end].split()) >= 20
+        else:
+            assert row.kept_text == (row.text or "")
 
 
 def test_paragraphs_and_a_rank_of_the_callers(spark):
     paragraph = prose(1, 24)
     rows = [(1, f"{paragraph}\n\n\nThe end."), (2, f"A start.\n\n{' '.join(paragraph.split())}"), (3, prose(1, 12))]
-    found = remove_repeated_units(documents(spark, rows), "paragraph", rank=-F.col("doc_id"))
+    found = remove_repeated_units(documents(spark, rows), Units(PARAGRAPH), rank=-F.col("doc_id"))
     assert tuples(found, "doc_id", "kept_text") == [(1, "The end."), *rows[1:]]
 
 
@@ -52,9 +86,15 @@ def test_of_two_texts_with_one_id_just_one_keeps_a_shared_line(spark):
     assert sorted(LINE in row.kept_text for row in found) == [False, True]
 
 
-def test_the_job_matches_brute_force(spark, sample):
-    docs = pq.read_table(f"{sample}/documents.parquet").to_pydict()
-    expected = {doc_id: result for (doc_id, _), result in brute_force(list(zip(docs["doc_id"], docs["text"]))).items()}
-    found = queries.deduplicated_lines(spark, sample).collect()
-    assert {row.doc_id: (row.text, list(map(tuple, row.removed))) for row in found} == expected
-    assert all(row.n_removed_chars == sum(end - start for start, end in row.removed) for row in found)
+def test_the_job_removes_every_later_line_cuts_every_later_passage_and_touches_nothing_new(spark, data_root):
+    docs = pq.read_table(data_root / "sf0.001/documents.parquet").to_pydict()
+    texts = dict(zip(docs["doc_id"], docs["text"]))
+    whole, short, long = (later_units(list(texts.items()), units) for units in (lines, runs_of(20), runs_of(40)))
+    found = queries.deduplicated_lines(spark, str(data_root / "sf0.001")).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        key = (row.doc_id, texts[row.doc_id])
+        gone = removed_offsets(row.removed, key[1], row.text)
+        assert set().union(*whole[key]) <= gone <= set().union(*whole[key], *short[key])
+        assert all(gone.intersection(passage) for passage in long[key])
+        assert (row.n_spans, row.n_removed_chars) == (len(row.removed), len(gone))

@@ -25,7 +25,7 @@ TEXTS = [
     f"ghp_{'m' * 36} xoxb-made-up-token Bearer {'z' * 30} https://me:made-up@example.org",
     "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----",
     f"eyJ{'m' * 10}.eyJ{'n' * 10}.{'o' * 10}",
-    "to\u212aen=kelvin-sign",
+    f"\ufeffto\u212aen=kelvin-sign {HEX}\ufeff",
     f"é secret={HEX} " * 3000,
 ]
 ROWS = [*enumerate(TEXTS), *ODD_ROWS, (None, TEXTS[0]), (905, TEXTS[2])]
