@@ -189,14 +189,9 @@ def keep_one_of_each_group(docs: DataFrame, settings: MinHash = MinHash()) -> Da
     Where the least id is repeated or null, a hash of the texts picks one. Rows without a word count as
     one only if they are equal in id and text.
     """
-    name = spare_name(docs)
-
-    def group_if_kept(match: Column) -> dict[str, Column]:
-        group = F.struct(match["component"], F.when(match.isNull(), document_key()))
-        return {name: F.when(_results(match)["kept"], group)}
-
     found = _components(docs, settings, TILE_SIDE, BLOCK_SHINGLES)
-    kept = join_results(docs.withColumn(name, F.lit(None)), document_key(), found, group_if_kept).dropna(subset=name)
-    # Spark keeps only each task's first row of a group before it shuffles for a ranking like this.
-    place = F.row_number().over(Window.partitionBy(name).orderBy(F.xxhash64("text")))
-    return kept.withColumn(name, place).where(F.col(name) == 1).drop(name)
+    first = F.min_by("document", F.struct(F.col("document.doc_id").isNull(), "document"))
+    others = found.join(found.groupBy("component").agg(first.alias("document")), "document", "left_anti")
+    key = spare_name(docs)
+    kept = docs.withColumn(key, document_key()).join(others.select(F.col("document").alias(key)), key, "left_anti")
+    return kept.dropDuplicates([key]).drop(key)
