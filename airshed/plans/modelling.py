@@ -31,11 +31,12 @@ def design_matrix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return features.design_matrix(inputs.training_days(Tables(spark, data_dir)))
 
 
-def _fit_and_publish(tables: Tables, outputs: Outputs, name: str, terms: Sequence[str], target: str) -> DataFrame:
+def _publish(
+    tables: Tables, output_dir: str | None, name: str, models: DataFrame, terms: Sequence[str], target: str = LABEL
+) -> DataFrame:
     """Write ``<name>_coefficients`` and, with the reason for each, ``<name>_unmodelled_cities``."""
-    days = per_city.by_city(inputs.training_days(tables), terms, target)
-    fit = per_city.fit_classifiers if target == LABEL else per_city.fit_log_linear
-    coefficients = outputs.write(f"{name}_coefficients", per_city.to_coefficients(fit(days, terms)))
+    outputs = Outputs(tables.spark, output_dir)
+    coefficients = outputs.write(f"{name}_coefficients", per_city.to_coefficients(models))
     known, training = stores.stack_kinds(tables.stores()), inputs.training_days(tables)
     outputs.write(f"{name}_unmodelled_cities", per_city.cities_left_out(known, coefficients, training, terms, target))
     return coefficients
@@ -46,7 +47,8 @@ def fit_logistic(spark: SparkSession, data_dir: DataDir, output_dir: str | None
 
     Writes ``wind_coefficients`` and, with the reason for each, ``wind_unmodelled_cities``.
     """
-    return _fit_and_publish(Tables(spark, data_dir), Outputs(spark, output_dir), "wind", WIND_FEATURES, LABEL)
+    tables = Tables(spark, data_dir)
+    return _publish(tables, output_dir, "wind", inputs.wind_classifiers(tables), WIND_FEATURES)
 
 
 def fit_logistic_gust(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
@@ -54,7 +56,9 @@ def fit_logistic_gust(spark: SparkSession, data_dir: DataDir, output_dir: str |
 
     Writes ``gust_coefficients`` and ``gust_unmodelled_cities``.
     """
-    return _fit_and_publish(Tables(spark, data_dir), Outputs(spark, output_dir), "gust", GUST_FEATURES, LABEL)
+    tables = Tables(spark, data_dir)
+    days = per_city.by_city(inputs.training_days(tables), GUST_FEATURES, LABEL)
+    return _publish(tables, output_dir, "gust", per_city.fit_classifiers(days, GUST_FEATURES), GUST_FEATURES)
 
 
 def gust_model_report(
@@ -102,11 +106,15 @@ def model_selection(spark: SparkSession, data_dir: DataDir, output_dir: str | No
     return ratings
 
 
-def fit_logistic_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Each city's classifier with an event indicator, whose coefficient is the shift in log odds."""
+def fit_logistic_events(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
+    """Each city's classifier with an event indicator, whose coefficient is the shift in log odds.
+
+    Writes ``event_coefficients`` and ``event_unmodelled_cities``.
+    """
     tables = Tables(spark, data_dir)
     days = events.with_event_flag(inputs.wind_days(tables), tables["event_windows"])
-    return per_city.to_coefficients(per_city.fit_classifiers(days, EVENT_FEATURES)).drop("n_days")
+    models = per_city.fit_classifiers(days, EVENT_FEATURES)
+    return _publish(tables, output_dir, "event", models, WIND_FEATURES).drop("n_days")
 
 
 def fit_log_linear(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
@@ -114,8 +122,8 @@ def fit_log_linear(spark: SparkSession, data_dir: DataDir, output_dir: str | Non
 
     Writes ``log_linear_coefficients`` and ``log_linear_unmodelled_cities``.
     """
-    outputs = Outputs(spark, output_dir)
-    return _fit_and_publish(Tables(spark, data_dir), outputs, "log_linear", WEATHER_FEATURES, LOG_PM10)
+    tables = Tables(spark, data_dir)
+    return _publish(tables, output_dir, "log_linear", inputs.log_linear_models(tables), WEATHER_FEATURES, LOG_PM10)
 
 
 def predict_residuals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
