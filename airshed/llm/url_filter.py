@@ -24,6 +24,9 @@ CRITICAL_CHI_SQUARED = 10.83  # One degree of freedom, p = 0.001.
 PRIOR_WEIGHT = 5.0
 MIN_PURITY = 0.7
 
+# A hash or UUID at the start of a segment: 16 or more hexadecimal digits and hyphens, but not a plain number.
+LONG_ID = r"(?<=/)(?![0-9]++(?![^/.]))(?=[a-fA-F-]*+[0-9])[0-9a-fA-F-]{16,}+"
+
 # Words of an address that suggest gambling, drug, adult or advertising spam.
 SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
@@ -55,7 +58,7 @@ def path_of(url: Column) -> Column:
 def _at_root(url: Column, max_depth: int) -> list[Column]:
     """A URL's ``host``, generalised ``segments`` and empty ``template``. The last level holds all deeper ones."""
     path = F.regexp_replace(path_of(url), r"/(?=/|\z)", "")
-    without_ids = F.regexp_replace(path, r"(?<=/)(?![0-9]++(?![^/.]))(?=[a-fA-F-]*+[0-9])[0-9a-fA-F-]{16,}+", "{id}")
+    without_ids = F.regexp_replace(path, LONG_ID, "{id}")
     general = F.regexp_replace(without_ids, r"[0-9]+", "{n}")
     segments = F.slice(F.split(general, "/", max_depth + 1), 2, max_depth)
     return [host_of(url).alias("host"), segments.alias("segments"), F.lit("").alias("template")]
