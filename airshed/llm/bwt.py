@@ -10,24 +10,14 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 from pyarrow import fs
 
 SEGMENT_SYMBOLS = 2**20
-ALPHABET = np.arange(256, dtype=np.uint8)
-
-
-class Segment(NamedTuple):
-    """Sorted suffixes: where each starts, its common prefix with the one above, and the byte before it."""
-
-    suffixes: np.ndarray
-    prefixes: np.ndarray
-    symbols: np.ndarray
-
-
-COLUMN_TYPES = (np.dtype(np.int32), np.dtype(np.uint16), np.dtype(np.uint8))
+# A segment is an array of sorted suffixes: where each starts, its common prefix with the one above it,
+# and the byte before it. A row fills one machine word, and is moved as one.
+ROW = np.dtype([("start", np.int32), ("prefix", np.uint16), ("symbol", np.uint16)])
 MAX_STRING_BYTES = np.iinfo(np.uint16).max
 
 
@@ -37,15 +27,13 @@ class _SegmentFiles:
     def __init__(self, system: fs.FileSystem, folder: str):
         self.system, self.folder = system, folder
 
-    def __setitem__(self, number: int, segment: Segment) -> None:
+    def __setitem__(self, number: int, segment: np.ndarray) -> None:
         with self.system.open_output_stream(f"{self.folder}/{number}") as file:
-            for column in (np.array([len(segment.symbols)], np.int64), *segment):
-                file.write(column.tobytes())
+            file.write(segment.view(np.uint8))
 
-    def __getitem__(self, number: int) -> Segment:
-        with self.system.open_input_stream(f"{self.folder}/{number}") as file:
-            rows = int(np.frombuffer(file.read(8), np.int64)[0])
-            return Segment(*(np.frombuffer(file.read(rows * kind.itemsize), kind) for kind in COLUMN_TYPES))
+    def __getitem__(self, number: int) -> np.ndarray:
+        with self.system.open_input_file(f"{self.folder}/{number}") as file:
+            return np.frombuffer(file.read(), ROW)
 
 
 @contextmanager
@@ -62,16 +50,14 @@ def _segment_store(count: int, shared_folder: str) -> Iterator[dict | _SegmentFi
         system.delete_dir(own_folder)
 
 
-def _insert(segment: Segment, rows: np.ndarray, new: Segment, prefixes_below: np.ndarray) -> Segment:
+def _insert(segment: np.ndarray, rows: np.ndarray, new: np.ndarray, prefixes_below: np.ndarray) -> np.ndarray:
     """Put new suffixes at ``rows``, and renew the common prefix of the suffix below each."""
-    is_old = np.ones(len(segment.symbols) + len(rows), bool)
+    is_old = np.ones(len(segment) + len(rows), bool)
     is_old[rows] = False
-    merged = Segment(*(np.empty(len(is_old), kind) for kind in COLUMN_TYPES))
-    for column, old_values, new_values in zip(merged, segment, new):
-        column[is_old] = old_values
-        column[rows] = new_values
-    has_next = rows + 1 < len(is_old)
-    merged.prefixes[rows[has_next] + 1] = prefixes_below[has_next]
+    words = np.empty(len(is_old), np.int64)
+    words[is_old], words[rows] = segment.view(np.int64), new.view(np.int64)
+    merged, has_next = words.view(ROW), rows + 1 < len(words)
+    merged["prefix"][rows[has_next] + 1] = prefixes_below[has_next]
     return merged
 
 
@@ -84,32 +70,32 @@ def _common_prefixes(prefixes: np.ndarray, upper: np.ndarray, lower: np.ndarray)
     return np.minimum(least, prefixes[lower])
 
 
-def _extend(segment: Segment, rows: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _extend(segment: np.ndarray, rows: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place the suffixes at ``rows``, one byte longer, among those that start with that byte.
 
     ``seen`` counts each byte in the earlier segments, and is returned with this one added. For each
     suffix, the result has its start, its rank, and its common prefixes with its two neighbours. These
     come from the nearest rows with the same symbol. One in another segment shares only the new byte.
     """
-    by_symbol = np.argsort(segment.symbols, kind="stable")
-    is_newest = np.zeros(len(by_symbol), bool)
-    is_newest[rows] = True
-    places = np.flatnonzero(is_newest.take(by_symbol))
-    rows = by_symbol[places]
-    bounds = np.append(np.searchsorted(segment.symbols, ALPHABET, sorter=by_symbol), len(by_symbol))
-    symbols = segment.symbols[rows].astype(np.int64)
+    size = len(segment)
+    # Sorted, the keys symbol * size + row list the rows of each symbol in order.
+    keys = np.multiply(segment["symbol"], size, dtype=np.int32 if 256 * size < 2**31 else np.int64)
+    keys += np.arange(size, dtype=keys.dtype)
+    own_keys, symbols = keys[rows], segment["symbol"][rows]
+    keys.sort()
+    places, bounds = np.searchsorted(keys, own_keys), np.searchsorted(keys, np.arange(257, dtype=keys.dtype) * size)
 
     has_neighbour = np.concatenate([places > bounds[symbols], places + 1 < bounds[symbols + 1]])
     uppers = np.concatenate([places - 1, places])[has_neighbour]
     shared = np.ones(2 * len(rows), np.int64)
-    shared[has_neighbour] += _common_prefixes(segment.prefixes, by_symbol[uppers], by_symbol[uppers + 1])
+    shared[has_neighbour] += _common_prefixes(segment["prefix"], keys[uppers] % size, keys[uppers + 1] % size)
     ranks = seen[symbols] + places - bounds[symbols]
-    return np.vstack([segment.suffixes[rows] - 1, ranks, shared.reshape(2, -1)]), seen + np.diff(bounds)
+    return np.concatenate([segment["start"][rows] - 1, ranks, shared]).reshape(4, -1), seen + np.diff(bounds)
 
 
 def sorted_suffixes(
     strings: Sequence[bytes], shared_folder: str, segment_symbols: int = SEGMENT_SYMBOLS
-) -> Iterator[Segment]:
+) -> Iterator[np.ndarray]:
     """All suffixes of the strings in order, segment by segment, the empty ones first.
 
     Suffixes are offsets into the concatenation in which an end marker follows each string, and no common
@@ -126,7 +112,7 @@ def sorted_suffixes(
 
     with _segment_store(len(numbers), shared_folder) as segments:
         for number in numbers:
-            segments[number] = Segment(*(np.empty(0, kind) for kind in COLUMN_TYPES))
+            segments[number] = np.empty(0, ROW)
         extended, seen, markers = [np.empty((4, 0), np.int64)], np.zeros(256, np.int64), 0
 
         for column in range(lengths.max(), -1, -1):
@@ -138,15 +124,16 @@ def sorted_suffixes(
             longer = [first_rows[heads] + ranks, starts, above * (ranks > 0), below * (ranks + 1 < seen[heads])]
             empty = [np.arange(markers - len(joining), markers), joining, 0 * joining, 0 * joining]
             new = np.hstack([empty, longer])
-            rows, starts, above, below = new[:, np.argsort(new[0])]
+            rows, starts, above, below = new.take(np.argsort(new[0]), axis=1)
+            inserted = np.empty(len(rows), ROW)
+            inserted["start"], inserted["prefix"], inserted["symbol"] = starts, above, text[starts - 1]
 
             extended, seen = [], np.zeros(256, np.int64)
             tops = [0, *first_rows[first_bytes]]
             for number, span in enumerate(pairwise([*np.searchsorted(rows, tops), len(rows)])):
                 own = slice(*span)
                 own_rows = rows[own] - tops[number]
-                inserted = Segment(starts[own], above[own], text[starts[own] - 1])
-                segments[number] = segment = _insert(segments[number], own_rows, inserted, below[own])
+                segments[number] = segment = _insert(segments[number], own_rows, inserted[own], below[own])
                 following, seen = _extend(segment, own_rows, seen)
                 extended.append(following)
 
@@ -161,8 +148,8 @@ def repeated_runs(
     offsets = np.cumsum([0, *(len(string) + 1 for string in strings)])
     repeats = np.zeros(offsets[-1], np.int8)
     for segment in sorted_suffixes(strings, shared_folder, segment_symbols):
-        rows = np.flatnonzero(segment.prefixes >= length)
-        repeats[segment.suffixes[rows]] = repeats[segment.suffixes[rows - 1]] = 1
+        rows = np.flatnonzero(segment["prefix"] >= length)
+        repeats[segment["start"][rows]] = repeats[segment["start"][rows - 1]] = 1
     first, after_last = np.flatnonzero(np.diff(repeats, prepend=0)).reshape(-1, 2).T
     owners = np.searchsorted(offsets, first, "right") - 1
     return owners, first - offsets[owners], after_last - offsets[owners] + length - 1

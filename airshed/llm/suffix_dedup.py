@@ -7,10 +7,11 @@ all their repeats. Equal fragments enter it once, and an anchor with one fragmen
 An anchor with too many is dealt out again by longer anchors, in the end by whole windows.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +24,15 @@ from airshed.llm.columns import gaps, let, merged, whole_text
 from airshed.llm.frames import document_key, join_results, stored
 from airshed.llm.words import KARP_RABIN_BASE, small_slices, spans_of_weight
 from airshed.operators.skew import join_groups
+from airshed.runtime import task_count
 
 MIN_BYTES = 400
 MAX_ANCHOR_FRAGMENTS = 8_192
-COLLECTION_BYTES = 2**18
+SORTING_TASKS = 4  # For each usual task, since a byte takes far longer to sort into a suffix array than to scan.
+COLLECTION_BYTES = 2**19
 HASHED_BYTES = 2**15
+TAG_START = b"\xff"  # No UTF-8 text has this byte.
+TAG_BYTES = 6
 
 FRAGMENT = ["anchor", "digest"]
 
@@ -89,18 +94,39 @@ def _cut(strings: Column, window: int, anchor_bytes: int) -> Column:
     return cut(strings)
 
 
+def _abridged(fragments: list[bytes], number: int, window: int, anchor_bytes: int) -> list[bytes] | None:
+    """One anchor's fragments with a short tag in its place, or None unless every window has it exactly once.
+
+    The tag starts with a byte that the fragments lack, so windows are equal afterwards just if they were before.
+    """
+    at = _window_anchors(fragments[0], anchor_bytes, anchor_bytes).argmin()
+    anchor = fragments[0][at : at + anchor_bytes]
+    for fragment in fragments:
+        at = fragment.find(anchor)
+        if not len(fragment) - window <= at == fragment.rfind(anchor) <= window - anchor_bytes or TAG_START in fragment:
+            return None
+    return [fragment.replace(anchor, TAG_START + b"%0*x" % (TAG_BYTES - 1, number)) for fragment in fragments]
+
+
 def _search_collections(
-    batches: Iterator[pa.RecordBatch], window: int, folder: str, segment_symbols: int
+    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int, folder: str, segment_symbols: int
 ) -> Iterator[pa.RecordBatch]:
-    """Pack whole anchors into collections, and return the repeated runs of each fragment."""
+    """Pack whole anchors into collections, and return the repeated runs of each fragment.
+
+    A string costs the square of its length, so fragments are abridged where they can be.
+    """
     for batch in batches:
         for some in spans_of_weight(batch["bytes"].to_numpy(), COLLECTION_BYTES):
-            groups = batch["strings"][some]
-            strings = groups.flatten().to_pylist()
-            anchors = np.repeat(batch["anchor"][some].to_numpy(), groups.value_lengths().to_numpy())
-            digests = np.array([_digest(string) for string in strings], np.int64)
-            owners, starts, ends = repeated_runs(strings, window, folder, segment_symbols)
-            yield pa.record_batch([anchors[owners], digests[owners], starts, ends], [*FRAGMENT, "start", "end"])
+            by_saving = defaultdict(list)
+            for number, group in enumerate(batch[some].to_pylist()):
+                shorter = _abridged(group["strings"], number, window, anchor_bytes)
+                members = zip(repeat(group["anchor"]), map(_digest, group["strings"]), shorter or group["strings"])
+                by_saving[anchor_bytes - TAG_BYTES if shorter else None] += members
+            for saving, members in by_saving.items():
+                anchors, digests, strings = zip(*members)
+                owners, starts, ends = repeated_runs(strings, window - (saving or 0), folder, segment_symbols)
+                columns = [np.take(anchors, owners), np.take(digests, owners), starts, ends + (saving or 0)]
+                yield pa.record_batch(columns, [*FRAGMENT, "start", "end"])
 
 
 def _tally() -> list[Column]:
@@ -119,6 +145,7 @@ class _Search:
     window: int
     max_anchor_fragments: int
     segment_symbols: int
+    tasks: int
 
     def repeats(self, strings: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
         """The ``key``, ``start`` and ``end`` of spans that together cover exactly the repeated windows."""
@@ -132,10 +159,10 @@ class _Search:
         is_crowded = F.col("size") > self.max_anchor_fragments
         if len(anchor_lengths) > 1 and not variants.where(is_crowded).isEmpty():
             compared = stored(compared)
-            crowded = compared.where(is_crowded).select(F.struct(*FRAGMENT).alias("key"), "bytes").distinct()
-            runs = runs.union(self.repeats(stored(crowded), anchor_lengths[1:]).select("key.*", "start", "end"))
+            crowded = compared.where(is_crowded).select(F.struct(*FRAGMENT).alias("key"), "bytes")
+            runs = runs.union(self.repeats(crowded, anchor_lengths[1:]).select("key.*", "start", "end"))
             compared = compared.where(~is_crowded)
-        runs = runs.union(self._sort_suffixes(compared))
+        runs = runs.union(self._sort_suffixes(compared, anchor_lengths[0]))
 
         by_fragment = runs.groupBy(*FRAGMENT).agg(F.collect_set(F.struct("start", "end")).alias("runs"))
         found = stored(by_fragment.join(distinct.select(*FRAGMENT, "size"), FRAGMENT))
@@ -158,14 +185,17 @@ class _Search:
             return fragment.withField("bytes", F.substring(data, fragment["offset"] + 1, fragment["length"]))
 
         filled = let(F.col("bytes"), lambda data: F.transform("wanted", lambda fragment: cut_out(data, fragment)))
-        return strings.join(wanted, "key").select(F.inline(filled)).select(*FRAGMENT, "size", "bytes")
+        sources = strings.join(wanted, "key").dropDuplicates(["key"])
+        return sources.select(F.inline(filled)).select(*FRAGMENT, "size", "bytes")
 
-    def _sort_suffixes(self, fragments: DataFrame) -> DataFrame:
-        groups = fragments.groupBy("anchor").agg(F.collect_set("bytes").alias("strings"))
+    def _sort_suffixes(self, fragments: DataFrame, anchor_bytes: int) -> DataFrame:
+        dealt = fragments.repartition(self.tasks, "anchor")
+        groups = dealt.groupBy("anchor").agg(F.collect_set("bytes").alias("strings"))
         sized = groups.withColumn("bytes", F.aggregate("strings", F.lit(0), lambda total, one: total + F.length(one)))
         # The shared folder as a full URI, which names its file system even if the setting does not.
         folder = fragments.sparkSession.sparkContext.getCheckpointDir()
-        search = partial(_search_collections, window=self.window, folder=folder, segment_symbols=self.segment_symbols)
+        sizes = {"window": self.window, "anchor_bytes": anchor_bytes, "segment_symbols": self.segment_symbols}
+        search = partial(_search_collections, folder=folder, **sizes)
         return sized.mapInArrow(search, "anchor long, digest long, start long, end long")
 
 
@@ -190,7 +220,7 @@ def remove_repeated_substrings(
         raise ValueError(f"min_bytes must be from 2 to {MAX_STRING_BYTES // 2}.")
     data = whole_text().cast("binary")
     strings = docs.where(F.octet_length("text") >= min_bytes).select(document_key().alias("key"), data.alias("bytes"))
-    search = _Search(min_bytes, max_anchor_fragments, segment_symbols)
+    search = _Search(min_bytes, max_anchor_fragments, segment_symbols, SORTING_TASKS * task_count(docs))
     spans = search.repeats(strings, sorted({min_bytes // 2, min_bytes * 9 // 10, min_bytes}))
 
     span = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))

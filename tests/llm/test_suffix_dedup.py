@@ -6,7 +6,6 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -50,7 +49,8 @@ def test_the_construction_sorts_all_suffixes_and_finds_their_common_prefixes(tmp
         for string, start in zip(strings, starts)
         for at in range(len(string) + 1)
     )
-    suffixes, prefixes, symbols = map(np.concatenate, zip(*bwt.sorted_suffixes(strings, str(folder), segment)))
+    rows = np.concatenate(list(bwt.sorted_suffixes(strings, str(folder), segment)))
+    suffixes, prefixes, symbols = rows["start"], rows["prefix"], rows["symbol"]
 
     assert suffixes.tolist() == [start for *_, start in expected]
     assert prefixes.tolist() == [0, *(len(os.path.commonprefix([a[0], b[0]])) for a, b in zip(expected, expected[1:]))]
