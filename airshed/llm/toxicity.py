@@ -113,7 +113,7 @@ def _train_dictionaries(texts: Sequence[np.ndarray], toxic: np.ndarray, ordinary
     return Dictionaries(telling + background, telling[::-1] + background)
 
 
-def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
     """Of each class, the distinct whole texts that come first in a fixed random order and fit both bounds."""
     toxic, ordinary = (
         labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
@@ -129,7 +129,28 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_byte
         sizes = drawn.where(of_class).select("draw", F.octet_length("text")).orderBy("draw").limit(max_rows).collect()
         if count := np.searchsorted(np.cumsum([size for _, size in sizes]), max_bytes, "right"):
             fitting |= of_class & (F.col("draw") <= sizes[count - 1]["draw"])
-    return drawn.where(fitting).toArrow().sort_by("draw")
+    return drawn.where(fitting).repartition(1).sortWithinPartitions("draw")
+
+
+def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The dictionaries, and logistic weights for classes of equal size. Nothing unless the sample has both classes."""
+    texts, toxic = [], np.empty(0, bool)
+    for batch in batches:
+        texts += [words for some in small_slices([batch["text"]]) for words in hash_words(plain(some))]
+        toxic = np.append(toxic, batch["toxic"].to_numpy(zero_copy_only=False))
+    if toxic.all() or not toxic.any():
+        return
+    fresh = _without_repeats(texts)
+
+    evidence = np.empty((len(texts), 3))
+    for fold in range(FOLDS):
+        unseen = np.arange(len(texts)) % FOLDS == fold
+        without_fold = _train_dictionaries(fresh, toxic & ~unseen, ~toxic & ~unseen)
+        evidence[unseen] = _evidence(list(compress(texts, unseen)), without_fold)
+    weights = ridge_logistic(evidence, toxic.astype(float))
+    weights[0] -= math.log(toxic.sum() / (~toxic).sum())
+    dictionaries = _train_dictionaries(fresh, toxic, ~toxic)
+    yield pa.record_batch({"toxic": [dictionaries.toxic], "ordinary": [dictionaries.ordinary], "weights": [weights]})
 
 
 def fit_toxicity(
@@ -138,9 +159,9 @@ def fit_toxicity(
     """Train the dictionaries and calibrate them on a sample of the labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic``. Of each class the sample takes at most ``max_class_rows`` whole
-    texts and ``max_class_bytes``. Calibration sees each text through dictionaries that were trained
-    without it, and is corrected to the class shares of all labels. Labels with a null are ignored, and
-    toxic wins where they disagree. Without texts of both classes, all scores are the smoothed toxic share.
+    texts and ``max_class_bytes``, and one task fits it. Calibration sees each text through dictionaries that
+    were trained without it, and is corrected to the class shares of all labels. Labels with a null are ignored,
+    and toxic wins where they disagree. Without texts of both classes, all scores are the smoothed toxic share.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
     verdicts = stored(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
@@ -148,20 +169,11 @@ def fit_toxicity(
     prior = math.log((n_toxic + 0.1) / (n_ordinary + 0.9))
 
     sample = _training_sample(docs, verdicts, max_class_rows, max_class_bytes)
-    toxic = sample["toxic"].to_numpy()
-    if toxic.all() or not toxic.any():
+    fits = sample.mapInArrow(_fit_sample, "toxic binary, ordinary binary, weights array<double>").collect()
+    if not fits:
         return ToxicityModel(Dictionaries(), prior)
-    texts = [words for some in small_slices(sample["text"].chunks) for words in hash_words(plain(some))]
-    fresh = _without_repeats(texts)
-
-    evidence = np.empty((len(texts), 3))
-    for fold in range(FOLDS):
-        unseen = np.arange(len(texts)) % FOLDS == fold
-        without_fold = _train_dictionaries(fresh, toxic & ~unseen, ~toxic & ~unseen)
-        evidence[unseen] = _evidence(list(compress(texts, unseen)), without_fold)
-    intercept, *weights = ridge_logistic(evidence, toxic.astype(float)).tolist()
-    sampled_odds = math.log(toxic.sum() / (~toxic).sum())
-    return ToxicityModel(_train_dictionaries(fresh, toxic, ~toxic), intercept + prior - sampled_odds, tuple(weights))
+    toxic, ordinary, (intercept, *weights) = fits[0]
+    return ToxicityModel(Dictionaries(bytes(toxic), bytes(ordinary)), intercept + prior, tuple(weights))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
