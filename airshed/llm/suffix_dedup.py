@@ -7,7 +7,7 @@ all their repeats. Equal fragments enter it once, and an anchor with one fragmen
 An anchor with too many is dealt out again by longer anchors, in the end by whole windows.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -22,17 +22,16 @@ from pyspark.sql import functions as F
 from airshed.llm.bwt import MAX_STRING_BYTES, SEGMENT_SYMBOLS, repeated_runs
 from airshed.llm.columns import gaps, let, merged, whole_text
 from airshed.llm.frames import document_key, join_results, stored
-from airshed.llm.words import KARP_RABIN_BASE, small_slices, spans_of_weight
+from airshed.llm.words import KARP_RABIN_BASE, small_slices
 from airshed.operators.skew import join_groups
 from airshed.runtime import task_count
 
 MIN_BYTES = 400
 MAX_ANCHOR_FRAGMENTS = 8_192
-SORTING_TASKS = 4  # For each usual task, since a byte takes far longer to sort into a suffix array than to scan.
-COLLECTION_BYTES = 2**19
+COLLECTION_BYTES = 2**18
 HASHED_BYTES = 2**15
 TAG_START = b"\xff"  # No UTF-8 text has this byte.
-TAG_BYTES = 6
+TAG_BYTES = 6  # Room for any offset in a collection, in hexadecimal.
 
 FRAGMENT = ["anchor", "digest"]
 
@@ -63,6 +62,12 @@ def _digest(fragment: bytes) -> int:
     return xxhash.xxh3_64_intdigest(fragment) - 2**63
 
 
+def _periodic_stride(data: bytes, at: int, window: int) -> int:
+    """How many windows to give each fragment of a long run around ``at``. Whole periods make the fragments equal."""
+    again = data.find(data[at : at + window], at + 1 + window // 8, at + 2 * window)
+    return again - at if again >= 0 else window
+
+
 def _fragments(data: bytes, window: int, anchor_bytes: int) -> Iterator[tuple[int, int, int, int, bool]]:
     """Each fragment's anchor, digest, offset and length, and whether it may repeat a window of its own.
 
@@ -72,8 +77,9 @@ def _fragments(data: bytes, window: int, anchor_bytes: int) -> Iterator[tuple[in
         anchors = _window_anchors(data[block : block + HASHED_BYTES + window - 1], window, anchor_bytes)
         changes = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
         for anchor, (first, after) in zip(anchors[changes].tolist(), pairwise([*changes, len(anchors)])):
-            for start in range(block + first, block + after, window):
-                windows = min(window, block + after - start)
+            stride = window if after - first <= window else _periodic_stride(data, block + (first + after) // 2, window)
+            for start in range(block + first, block + after, stride):
+                windows = min(stride, block + after - start)
                 fragment = data[start : start + windows + window - 1]
                 periodic = fragment.find(fragment[windows - 1 : window], windows) >= 0
                 yield anchor, _digest(fragment), start, len(fragment), periodic
@@ -95,38 +101,45 @@ def _cut(strings: Column, window: int, anchor_bytes: int) -> Column:
 
 
 def _abridged(fragments: list[bytes], number: int, window: int, anchor_bytes: int) -> list[bytes] | None:
-    """One anchor's fragments with a short tag in its place, or None unless every window has it exactly once.
+    """One anchor's fragments with a short tag where it first occurs, or None unless that lies in every window.
 
     The tag starts with a byte that the fragments lack, so windows are equal afterwards just if they were before.
     """
     at = _window_anchors(fragments[0], anchor_bytes, anchor_bytes).argmin()
     anchor = fragments[0][at : at + anchor_bytes]
     for fragment in fragments:
-        at = fragment.find(anchor)
-        if not len(fragment) - window <= at == fragment.rfind(anchor) <= window - anchor_bytes or TAG_START in fragment:
+        if not len(fragment) - window <= fragment.find(anchor) <= window - anchor_bytes or TAG_START in fragment:
             return None
-    return [fragment.replace(anchor, TAG_START + b"%0*x" % (TAG_BYTES - 1, number)) for fragment in fragments]
+    return [fragment.replace(anchor, TAG_START + b"%0*x" % (TAG_BYTES - 1, number), 1) for fragment in fragments]
 
 
-def _search_collections(
-    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int, folder: str, segment_symbols: int
-) -> Iterator[pa.RecordBatch]:
-    """Pack whole anchors into collections, and return the repeated runs of each fragment.
+def _collections(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[tuple[bool, list]]:
+    """Pack whole anchors into lists of anchor, digest and string, and say whether their strings are abridged.
 
     A string costs the square of its length, so fragments are abridged where they can be.
     """
-    for batch in batches:
-        for some in spans_of_weight(batch["bytes"].to_numpy(), COLLECTION_BYTES):
-            by_saving = defaultdict(list)
-            for number, group in enumerate(batch[some].to_pylist()):
-                shorter = _abridged(group["strings"], number, window, anchor_bytes)
-                members = zip(repeat(group["anchor"]), map(_digest, group["strings"]), shorter or group["strings"])
-                by_saving[anchor_bytes - TAG_BYTES if shorter else None] += members
-            for saving, members in by_saving.items():
-                anchors, digests, strings = zip(*members)
-                owners, starts, ends = repeated_runs(strings, window - (saving or 0), folder, segment_symbols)
-                columns = [np.take(anchors, owners), np.take(digests, owners), starts, ends + (saving or 0)]
-                yield pa.record_batch(columns, [*FRAGMENT, "start", "end"])
+    members, sizes = defaultdict(list), Counter()
+    for group in chain.from_iterable(batch.to_pylist() for batch in batches):
+        shorter = _abridged(group["strings"], sizes[True], window, anchor_bytes)
+        is_abridged, strings = shorter is not None, shorter or group["strings"]
+        members[is_abridged] += zip(repeat(group["anchor"]), map(_digest, group["strings"]), strings)
+        sizes[is_abridged] += sum(map(len, strings))
+        if sizes[is_abridged] >= COLLECTION_BYTES:
+            yield is_abridged, members.pop(is_abridged)
+            sizes[is_abridged] = 0
+    yield from members.items()
+
+
+def _search_collections(
+    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int, folder: str, segment_symbols: int
+) -> Iterator[pa.RecordBatch]:
+    """The repeated runs of each fragment, from the suffix array of its collection."""
+    for is_abridged, members in _collections(batches, window, anchor_bytes):
+        saving = anchor_bytes - TAG_BYTES if is_abridged else 0
+        anchors, digests, strings = zip(*members)
+        owners, starts, ends = repeated_runs(strings, window - saving, folder, segment_symbols)
+        columns = [np.take(anchors, owners), np.take(digests, owners), starts, ends + saving]
+        yield pa.record_batch(columns, [*FRAGMENT, "start", "end"])
 
 
 def _tally() -> list[Column]:
@@ -189,14 +202,14 @@ class _Search:
         return sources.select(F.inline(filled)).select(*FRAGMENT, "size", "bytes")
 
     def _sort_suffixes(self, fragments: DataFrame, anchor_bytes: int) -> DataFrame:
+        # A fixed number of tasks, since adaptive execution would size them by bytes and not by their far greater work.
         dealt = fragments.repartition(self.tasks, "anchor")
         groups = dealt.groupBy("anchor").agg(F.collect_set("bytes").alias("strings"))
-        sized = groups.withColumn("bytes", F.aggregate("strings", F.lit(0), lambda total, one: total + F.length(one)))
         # The shared folder as a full URI, which names its file system even if the setting does not.
         folder = fragments.sparkSession.sparkContext.getCheckpointDir()
         sizes = {"window": self.window, "anchor_bytes": anchor_bytes, "segment_symbols": self.segment_symbols}
         search = partial(_search_collections, folder=folder, **sizes)
-        return sized.mapInArrow(search, "anchor long, digest long, start long, end long")
+        return groups.mapInArrow(search, "anchor long, digest long, start long, end long")
 
 
 def _without(data: Column, spans: Column) -> Column:
@@ -220,8 +233,8 @@ def remove_repeated_substrings(
         raise ValueError(f"min_bytes must be from 2 to {MAX_STRING_BYTES // 2}.")
     data = whole_text().cast("binary")
     strings = docs.where(F.octet_length("text") >= min_bytes).select(document_key().alias("key"), data.alias("bytes"))
-    search = _Search(min_bytes, max_anchor_fragments, segment_symbols, SORTING_TASKS * task_count(docs))
-    spans = search.repeats(strings, sorted({min_bytes // 2, min_bytes * 9 // 10, min_bytes}))
+    search = _Search(min_bytes, max_anchor_fragments, segment_symbols, task_count(docs))
+    spans = search.repeats(strings, sorted({min_bytes * 2 // 3, min_bytes * 9 // 10, min_bytes}))
 
     span = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
     gathered = spans.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
