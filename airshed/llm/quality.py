@@ -67,6 +67,11 @@ def _is_repetitive(repeated: Column, total: Column) -> Column:
     return 100 * repeated > MAX_REPEATED_PERCENT * total.cast("long")
 
 
+def _too_frequent(pattern: str, share: float, parts: Callable[[Column], Column]) -> Rule:
+    """Rejects more matches than ``share`` of a text's words or lines. Without a match, those are not counted."""
+    return lambda text: let(_count(text, pattern), lambda found: (found > 0) & (found > share * F.size(parts(text))))
+
+
 # Each rule is true for a text that it rejects.
 BASE_RULES: Mapping[str, Rule] = {
     "too_short": lambda text: _count(text, WORD) < MIN_WORDS,
@@ -76,14 +81,14 @@ CONTENT_RULES: Mapping[str, Rule] = {
     "odd_word_length": lambda text: let(
         words(text), lambda split: ~_characters(split).between(3.0 * F.size(split), 10.0 * F.size(split))
     ),
-    "symbols": lambda text: _count(text, SYMBOL) > 0.1 * _count(text, WORD),
-    "few_letters": lambda text: _count(text, r"(?<!\S)[^\s\p{L}]++(?!\S)") > 0.2 * _count(text, WORD),
-    "shouting": lambda text: _count(text, r"\p{Lu}{2,}") > 0.5 * _count(text, WORD),
+    "symbols": _too_frequent(SYMBOL, 0.1, words),
+    "few_letters": _too_frequent(r"(?<!\S)[^\s\p{L}]++(?!\S)", 0.2, words),
+    "shouting": _too_frequent(r"\p{Lu}{2,}", 0.5, words),
     "repeated_lines": lambda text: let(
         _lines(text), lambda lines: _repeats(lines) > F.greatest(0.3 * F.size(lines), F.lit(HARMLESS_REPEATS))
     ),
-    "bullet_list": lambda text: _count(text, r"(?md)^[ \t]*[-*•]") > 0.9 * F.size(_lines(text)),
-    "cut_off_lines": lambda text: _count(text, r"(?md)(?:\.\.\.|…)[ \t\r]*$") > 0.3 * F.size(_lines(text)),
+    "bullet_list": _too_frequent(r"(?md)^[ \t]*[-*•]", 0.9, _lines),
+    "cut_off_lines": _too_frequent(r"(?md)(?:\.\.\.|…)[ \t\r]*$", 0.3, _lines),
     "placeholder": lambda text: text.rlike("(?i)lorem ipsum"),
 }
 RULES = {**BASE_RULES, **CONTENT_RULES}
