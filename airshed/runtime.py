@@ -53,14 +53,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return sum(int(scan.relation().sizeInBytes()) for scan in scans)
+
+
 def task_count(rows: DataFrame) -> int:
     """Partitions for costly work on ``rows``: by the size of their files, but the tuned number or cores at least."""
     spark = rows.sparkSession
     tuned = spark.conf.get("spark.sql.shuffle.partitions", None)
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
-    size = sum(int(scan.relation().sizeInBytes()) for scan in scans)
-    return max(int(tuned) if tuned else spark.sparkContext.defaultParallelism, min(size // TASK_BYTES, MAX_TASKS))
+    by_size = min(input_bytes(rows) // TASK_BYTES, MAX_TASKS)
+    return max(int(tuned) if tuned else spark.sparkContext.defaultParallelism, by_size)
 
 
 def may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
