@@ -1,9 +1,11 @@
 """Toxicity by compression distance: how much shorter a text is under a toxic Zstandard dictionary.
 
-Texts are compressed in windows, with eight bytes for each word, so that a dictionary matches whole words
-and nothing else. The ordinary dictionary is trained on ordinary texts. Toxic texts are mostly ordinary
-too, and two unrelated dictionaries would differ mainly by chance. The toxic one is therefore trained on
-what sets toxic texts apart, and is given the ordinary one as its background.
+Texts are compressed in windows, with eight bytes for each word and eight for its stem, so that a dictionary
+matches those and nothing else. By the stem it knows an insult in an inflection that it has not seen.
+
+The ordinary dictionary is trained on ordinary texts. Toxic texts are mostly ordinary too, and two unrelated
+dictionaries would differ mainly by chance. The toxic one is therefore trained on what sets toxic texts
+apart, and is given the ordinary one as its background.
 """
 
 import math
@@ -19,13 +21,14 @@ from pyspark.sql import functions as F
 
 from airshed.llm.columns import whole_text
 from airshed.llm.frames import stored, with_results
-from airshed.llm.words import hash_shingles, hash_words, plain, small_slices
+from airshed.llm.words import hash_shingles, hash_stems, plain, small_slices
 from airshed.models.solvers import ridge_logistic
 
 THRESHOLD = 0.3
 MAX_CLASS_ROWS = 5_000
 MAX_CLASS_BYTES = 16 * 2**20
 WINDOW_WORDS = 64
+STEM_LENGTH = 5
 DICTIONARY_BYTES = 8_192
 FOLDS = 4
 MIN_LIFT = 10
@@ -51,6 +54,10 @@ class ToxicityModel:
     weights: tuple[float, ...] = (0.0, 0.0, 0.0)
 
 
+def _coded(texts: pa.Array) -> list[np.ndarray]:
+    return hash_stems(plain(texts), STEM_LENGTH)
+
+
 def _windows(words: np.ndarray) -> list[bytes]:
     return [words[start : start + WINDOW_WORDS].tobytes() for start in range(0, len(words), WINDOW_WORDS)]
 
@@ -76,15 +83,15 @@ def _evidence(texts: Sequence[np.ndarray], dictionaries: Dictionaries) -> np.nda
 
 def _without_repeats(texts: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Keep a word only where the three before it and the three after it are new, so that copies teach nothing twice."""
-    words = np.concatenate([*texts, np.zeros(3, np.uint64)])
+    words = np.concatenate([*(text[:, 0] for text in texts), np.zeros(3, np.uint64)])
     is_new = np.zeros(len(words), bool)
     is_new[np.unique(hash_shingles(np.r_[words[-3:], words], 4), return_index=True)[1]] = True
     fresh = np.split(is_new[:-3] & is_new[3:], np.cumsum([len(text) for text in texts])[:-1])
     return [text[keep] for text, keep in zip(texts, fresh)]
 
 
-def _telling_words(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """The toxic texts' words, without those that are not far and significantly more frequent in them."""
+def _telling_codes(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """The toxic texts' codes, without those that are not far and significantly more frequent in them."""
     distinct, which, in_toxic = np.unique(toxic, return_inverse=True, return_counts=True)
     ordinary = np.sort(ordinary)
     in_ordinary = np.searchsorted(ordinary, distinct, "right") - np.searchsorted(ordinary, distinct)
@@ -106,9 +113,10 @@ def _train(words: np.ndarray) -> bytes:
 
 def _train_dictionaries(texts: Sequence[np.ndarray], toxic: np.ndarray, ordinary: np.ndarray) -> Dictionaries:
     toxic_words, ordinary_words = (
-        np.concatenate([np.empty(0, np.uint64), *compress(texts, chosen)]) for chosen in (toxic, ordinary)
+        np.concatenate([texts[0][:0], *compress(texts, chosen)]) for chosen in (toxic, ordinary)
     )
-    telling, background = _train(_telling_words(toxic_words, ordinary_words)), _train(ordinary_words)
+    telling = b"".join(map(_train, map(_telling_codes, toxic_words.T, ordinary_words.T)))
+    background = _train(ordinary_words[:, 0])
     # Zstandard tunes its search to a dictionary's size. Reversed bytes match no word, and even the sizes out.
     return Dictionaries(telling + background, telling[::-1] + background)
 
@@ -136,7 +144,7 @@ def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The dictionaries, and logistic weights for classes of equal size. Nothing unless the sample has both classes."""
     texts, toxic = [], np.empty(0, bool)
     for batch in batches:
-        texts += [words for some in small_slices([batch["text"]]) for words in hash_words(plain(some))]
+        texts += [words for some in small_slices([batch["text"]]) for words in _coded(some)]
         toxic = np.append(toxic, batch["toxic"].to_numpy(zero_copy_only=False))
     if toxic.all() or not toxic.any():
         return
@@ -185,7 +193,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     @F.arrow_udf("double")
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in small_slices(batches):
-            evidence = _evidence(hash_words(plain(texts)), model.dictionaries)
+            evidence = _evidence(_coded(texts), model.dictionaries)
             log_odds = model.intercept + (evidence * model.weights).sum(axis=1)
             yield pa.array((1 + np.tanh(log_odds / 2)) / 2)
 

@@ -1,6 +1,6 @@
 """Turning Arrow batches of texts into 64-bit hashes of their words, inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -31,18 +31,34 @@ def plain(texts: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N} ]", " ")
 
 
-def hash_words(texts: pa.Array) -> list[np.ndarray]:
-    """For each text, the hashes of the runs between ASCII white space."""
+def _hashes(strings: pa.Array) -> np.ndarray:
+    spelled = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
+
+
+def _per_word(texts: pa.Array, hash_distinct: Callable[[pa.Array], np.ndarray]) -> list[np.ndarray]:
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten().dictionary_encode()
-    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     codes = words.indices.to_numpy()
     real = np.flatnonzero(pc.binary_length(words.dictionary).to_numpy()[codes])
-    hashes = hashes[codes[real]]
+    hashes = hash_distinct(words.dictionary).take(codes[real], axis=0)
     return [hashes[start:end] for start, end in pairwise(np.searchsorted(real, split.offsets.to_numpy()).tolist())]
 
 
+def hash_words(texts: pa.Array) -> list[np.ndarray]:
+    """For each text, the hashes of the runs between ASCII white space."""
+    return _per_word(texts, _hashes)
+
+
+def hash_stems(texts: pa.Array, length: int) -> list[np.ndarray]:
+    """For each text a row per word: its hash, and a different hash of its first ``length`` characters."""
+
+    def with_stems(words: pa.Array) -> np.ndarray:
+        return np.column_stack([_hashes(words), ~_hashes(pc.utf8_slice_codeunits(words, 0, length))])
+
+    return _per_word(texts, with_stems)
+
+
 def hash_shingles(words: np.ndarray, length: int) -> np.ndarray:
     """The Karp-Rabin hash of every run of ``length`` words, in order."""
     count = max(len(words) - length + 1, 0)

@@ -40,6 +40,16 @@ def test_unseen_texts_are_told_apart_by_any_of_their_windows(spark):
     assert {row.text for row in found if row.is_toxic} == set(toxic)
 
 
+def test_an_insult_is_known_in_an_inflection_that_no_label_has(spark):
+    def inflected(seed: int, root: str) -> str:
+        return " ".join([speech(seed, 80, 0), *(root + ending for ending in prose(5000 + seed, 3).split())])
+
+    training = [(doc_id, inflected(doc_id, "fopdood" if toxic else "garden")) for doc_id, toxic in LABELS]
+    model = fit_toxicity(documents(spark, training), labels(spark, LABELS))
+    unseen = documents(spark, [(1, inflected(1001, "fopdood")), (2, inflected(1002, "garden"))])
+    assert tuples(score_toxicity(unseen, model), "doc_id", "is_toxic") == [(1, True), (2, False)]
+
+
 def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
     harmless = prose(1, 60).split()
     copies = [(1000 + seed, edited(" ".join(harmless + INSULTS), 1, seed)) for seed in range(60)]
