@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.runtime import checkpoint
+from airshed.runtime import TASK_BYTES, checkpoint, input_bytes
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -23,6 +23,17 @@ def stored(rows: DataFrame) -> DataFrame:
         conf.set(SHUFFLE_CLEANUP, before)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """The same rows, dealt out to all cores if their files would leave half of those idle.
+
+    Spark cannot split a Parquet row group, so all work on the texts of a small file would fall to one task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if input_bytes(rows) <= TASK_BYTES * cores / 2 and 0 < len(rows.inputFiles()) <= cores / 2:
+        return stored(rows.repartition(cores))
+    return rows
+
+
 def document_key() -> Column:
     """Tells documents apart even where ids repeat or are null. Rows equal in id and text share a key."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))

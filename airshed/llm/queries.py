@@ -9,7 +9,7 @@ from airshed.llm.decontamination import find_leaks
 from airshed.llm.line_dedup import remove_repeated_units
 from airshed.llm.near_duplicates import group_near_duplicates
 from airshed.llm.suffix_dedup import remove_repeated_substrings
-from airshed.llm.tables import is_held_out, read_table, training_labels
+from airshed.llm.tables import is_held_out, read_documents, read_table, training_labels
 from airshed.runtime import new_work_folder
 
 SHARDS = 64
@@ -45,7 +45,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
         return F.array_join(written, ",")
 
-    return secret_scan.scan_secrets(read_table(spark, data_dir, "documents")).select(
+    return secret_scan.scan_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
@@ -64,7 +64,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode each document, and return its number of tokens and digests of the ids and the bytes."""
     model = bpe.serialise_model(bpe.read_ranks(rank_file))
-    return bpe.encode(read_table(spark, data_dir, "documents"), model, round_trip=True).select(
+    return bpe.encode(read_documents(spark, data_dir), model, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -74,7 +74,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None =
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines and passages that occur earlier in the corpus, and where those stood."""
-    return remove_repeated_units(read_table(spark, data_dir, "documents")).select(
+    return remove_repeated_units(read_documents(spark, data_dir)).select(
         "doc_id",
         F.size("removed").cast("long").alias("n_spans"),
         (F.length(whole_text()) - F.length("kept_text")).cast("long").alias("n_removed_chars"),
@@ -85,7 +85,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document leaks benchmark items, which ones, and the largest share of an item that it has."""
-    found = find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_leaks(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         "contaminated",
@@ -96,7 +96,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic, from a model that has not seen the held-out labels."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, training_labels(spark, data_dir))).select(
         "doc_id",
         is_held_out().alias("held_out"),
@@ -107,7 +107,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses to strings of 400 bytes that the corpus has twice, with a digest of the rest."""
-    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
+    return remove_repeated_substrings(read_documents(spark, data_dir)).select(
         "doc_id",
         _n_bytes().alias("n_bytes"),
         (_n_bytes() - F.length("kept_bytes")).alias("n_removed"),
@@ -118,7 +118,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality counts, and whether it passes both their limits and the cascade of content rules."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     judged = quality.apply_cascade(quality.measure(docs), quality.plan_cascade(docs, quality.CONTENT_RULES))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", (~F.col("base_failed") & F.col("kept")).alias("kept"))
@@ -126,5 +126,5 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that stays."""
-    grouped = group_near_duplicates(read_table(spark, data_dir, "documents"))
+    grouped = group_near_duplicates(read_documents(spark, data_dir))
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")

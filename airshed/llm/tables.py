@@ -3,12 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.llm.frames import spread
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents``, ``labels``, ``benchmark`` or ``pages``, with all the columns that it has."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, in enough partitions for costly work on their texts."""
+    return spread(read_table(spark, data_dir, "documents"))
+
+
 def is_held_out() -> Column:
     """True for the quarter of the documents whose labels serve only to evaluate. A null id is not among them."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)

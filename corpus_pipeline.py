@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm import bpe
 from airshed.llm.decontamination import find_leaks
+from airshed.llm.frames import spread
 from airshed.llm.near_duplicates import keep_one_of_each_group
 from airshed.llm.secret_scan import redacted, scan_secrets
 from airshed.llm.tables import read_table, training_labels
@@ -33,7 +34,7 @@ def _shaped_like(docs: DataFrame, result: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a model fitted on the folder's labelled documents finds toxic."""
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
-    return _shaped_like(docs, score_toxicity(_with_safe_names(docs), model).where("NOT is_toxic"))
+    return _shaped_like(docs, score_toxicity(spread(_with_safe_names(docs)), model).where("NOT is_toxic"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
