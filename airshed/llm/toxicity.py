@@ -15,6 +15,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ MAX_CLASS_ROWS = 5_000
 MAX_CLASS_BYTES = 16 * 2**20
 WINDOW_WORDS = 64
 STEM_LENGTH = 5
+WORD, STEM = 0, 1  # The columns of a coded text.
 DICTIONARY_BYTES = 8_192
 FOLDS = 4
 MIN_LIFT = 10
@@ -81,18 +83,20 @@ def _evidence(texts: Sequence[np.ndarray], dictionaries: Dictionaries) -> np.nda
     return np.log1p(np.reshape(rows, (-1, 3)))
 
 
-def _without_repeats(texts: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Keep a word only where the three before it and the three after it are new, so that copies teach nothing twice."""
-    words = np.concatenate([*(text[:, 0] for text in texts), np.zeros(3, np.uint64)])
-    is_new = np.zeros(len(words), bool)
-    is_new[np.unique(hash_shingles(np.r_[words[-3:], words], 4), return_index=True)[1]] = True
-    fresh = np.split(is_new[:-3] & is_new[3:], np.cumsum([len(text) for text in texts])[:-1])
-    return [text[keep] for text, keep in zip(texts, fresh)]
+def _fresh_words(texts: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Mark a word only where the three before it and the three after it are new, so that copies teach nothing twice."""
+    margin = np.zeros(3, np.uint64)
+    phrases = hash_shingles(np.concatenate([margin, *(text[:, WORD] for text in texts), margin]), 4)
+    order = phrases.argsort(kind="stable")
+    phrases.sort()
+    is_new = np.empty(len(phrases), bool)
+    is_new[order] = np.r_[True, phrases[1:] != phrases[:-1]]
+    return np.split(is_new[:-3] & is_new[3:], np.cumsum([len(text) for text in texts])[:-1])
 
 
 def _telling_codes(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
     """The toxic texts' codes, without those that are not far and significantly more frequent in them."""
-    distinct, which, in_toxic = np.unique(toxic, return_inverse=True, return_counts=True)
+    distinct, in_toxic = np.unique(toxic, return_counts=True)
     ordinary = np.sort(ordinary)
     in_ordinary = np.searchsorted(ordinary, distinct, "right") - np.searchsorted(ordinary, distinct)
     share = (len(toxic) + 1) / (len(toxic) + len(ordinary) + 2)
@@ -101,7 +105,7 @@ def _telling_codes(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
         np.maximum(in_ordinary, 1) / uses / (1 - share)
     )
     telling = (log_likelihood_ratio >= MIN_EVIDENCE) & (in_toxic / share >= MIN_LIFT * in_ordinary / (1 - share))
-    return toxic[telling[which]]
+    return toxic[np.asarray(pc.is_in(toxic, pa.array(distinct[telling])))]
 
 
 def _train(words: np.ndarray) -> bytes:
@@ -111,12 +115,15 @@ def _train(words: np.ndarray) -> bytes:
     return zstandard.train_dictionary(DICTIONARY_BYTES, _windows(words), k=16, d=8, split_point=1.0).as_bytes()
 
 
-def _train_dictionaries(texts: Sequence[np.ndarray], toxic: np.ndarray, ordinary: np.ndarray) -> Dictionaries:
-    toxic_words, ordinary_words = (
-        np.concatenate([texts[0][:0], *compress(texts, chosen)]) for chosen in (toxic, ordinary)
-    )
-    telling = b"".join(map(_train, map(_telling_codes, toxic_words.T, ordinary_words.T)))
-    background = _train(ordinary_words[:, 0])
+def _train_dictionaries(
+    texts: Sequence[np.ndarray], fresh: Sequence[np.ndarray], toxic: np.ndarray, ordinary: np.ndarray
+) -> Dictionaries:
+    def codes(chosen: np.ndarray, column: int) -> np.ndarray:
+        parts = (text[:, column][marked] for text, marked in compress(zip(texts, fresh), chosen))
+        return np.concatenate([np.empty(0, np.uint64), *parts])
+
+    telling = b"".join(_train(_telling_codes(codes(toxic, column), codes(ordinary, column))) for column in (WORD, STEM))
+    background = _train(codes(ordinary, WORD))
     # Zstandard tunes its search to a dictionary's size. Reversed bytes match no word, and even the sizes out.
     return Dictionaries(telling + background, telling[::-1] + background)
 
@@ -148,16 +155,16 @@ def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         toxic = np.append(toxic, batch["toxic"].to_numpy(zero_copy_only=False))
     if toxic.all() or not toxic.any():
         return
-    fresh = _without_repeats(texts)
+    fresh = _fresh_words(texts)
 
     evidence = np.empty((len(texts), 3))
     for fold in range(FOLDS):
         unseen = np.arange(len(texts)) % FOLDS == fold
-        without_fold = _train_dictionaries(fresh, toxic & ~unseen, ~toxic & ~unseen)
+        without_fold = _train_dictionaries(texts, fresh, toxic & ~unseen, ~toxic & ~unseen)
         evidence[unseen] = _evidence(list(compress(texts, unseen)), without_fold)
     weights = ridge_logistic(evidence, toxic.astype(float))
     weights[0] -= math.log(toxic.sum() / (~toxic).sum())
-    dictionaries = _train_dictionaries(fresh, toxic, ~toxic)
+    dictionaries = _train_dictionaries(texts, fresh, toxic, ~toxic)
     yield pa.record_batch({"toxic": [dictionaries.toxic], "ordinary": [dictionaries.ordinary], "weights": [weights]})
 
 
