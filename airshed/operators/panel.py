@@ -9,12 +9,30 @@ from pyspark.sql import functions as F
 from airshed.domain import CITY_DAY, MEASURES_BY_KIND
 from airshed.functions.air_quality import has_plausible_maxima
 from airshed.functions.dates import with_calendar
-from airshed.operators.skew import merge_join
+from airshed.runtime import task_count
+
+
+def _stacked(sources: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
+    """All daily tables in one. A column named after a row's kind holds the rank of its table."""
+    ranked = (days.withColumn(kind, F.lit(rank)) for kind in sources for rank, days in enumerate(sources[kind]))
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), ranked)
+    return stacked.where("city IS NOT NULL AND date IS NOT NULL")
+
+
+def _side_by_side(stacked: DataFrame) -> DataFrame:
+    """A row for each day that has both kinds, each from its first table."""
+    chosen = (F.min_by(name, kind).alias(name) for kind, names in MEASURES_BY_KIND.items() for name in names)
+    has_both = (F.least(*map(F.count, MEASURES_BY_KIND)) > 0).alias("has_both")
+    return stacked.groupBy(CITY_DAY).agg(*chosen, has_both).where("has_both").drop("has_both")
 
 
 def joined_days(pollution: DataFrame, weather: DataFrame) -> DataFrame:
-    """The days for which both pollution and weather are known."""
-    return merge_join(pollution, weather, CITY_DAY)
+    """The twelve measures of the days that are in both tables, each of which has one row per city and day.
+
+    The only shuffle is by city, so whatever is then grouped, ordered or fitted per city needs no other.
+    """
+    stacked = _stacked({"pollution": [pollution], "weather": [weather]})
+    return _side_by_side(stacked.repartition(task_count(stacked), "city"))
 
 
 def without_spikes(days: DataFrame, cities: DataFrame, registered_only: bool = False) -> DataFrame:
@@ -32,9 +50,5 @@ def city_panel(sources: Mapping[str, Sequence[DataFrame]], cities: DataFrame) ->
     ``sources`` lists the daily tables of each kind, and the first that has a day gives its whole row.
     All are stacked, so that one pass and one shuffle both choose and join.
     """
-    ranked = (days.withColumn(kind, F.lit(rank)) for kind in sources for rank, days in enumerate(sources[kind]))
-    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), ranked)
-    chosen = (F.min_by(name, kind).alias(name) for kind, names in MEASURES_BY_KIND.items() for name in names)
-    has_both = (F.least(*map(F.count, MEASURES_BY_KIND)) > 0).alias("has_both")
-    days = stacked.repartition("city").groupBy(CITY_DAY).agg(*chosen, has_both).where("has_both").drop("has_both")
+    days = _side_by_side(_stacked(sources).repartition("city"))
     return with_calendar(without_spikes(days, cities, registered_only=True))

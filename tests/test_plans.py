@@ -117,6 +117,13 @@ def test_one_shuffle_is_enough(spark, sample, name):
     assert physical_plan(JOBS[name](spark, sample)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    "name", ["monthly_profile", "weekday_profile", "group_mean_ci", "weather_trend", "wind_rose", "class_counts"]
+)
+def test_the_stores_are_joined_and_summed_by_city_in_one_shuffle(spark, sample, name):
+    assert physical_plan(JOBS[name](spark, sample)).count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize(
     "name", ["score_probability", "roc_curve", "roc_auc", "holdout_evaluation", "predict_residuals"]
 )
