@@ -30,12 +30,11 @@ PARAGRAPH = r"\n(?:[ \t\r]*\n)+"
 class Units:
     """How a text is divided. The normal form of a unit is its words in lower case, with single spaces.
 
-    A unit whose normal form is shorter than ``min_characters`` always stays, as such units repeat by chance.
+    Every unit with a word is compared, however short. One without, such as a blank line, has no normal form.
     Soft lines find every repeated passage of twice ``soft_line_words``; 0 turns them off.
     """
 
     ending: str = LINE
-    min_characters: int = 30
     soft_line_words: int = 20
 
 
@@ -61,10 +60,9 @@ def _divide(text: str, plain_text: str, words: np.ndarray, units: Units) -> tupl
             [soft, after_soft, word_starts[soft], word_ends[after_soft - 1]],
         ]
     )
-    spelled = np.concatenate([[0], np.cumsum(word_ends - word_starts + 1)])
-    long = spelled[after] - spelled[first] > max(units.min_characters, 1)
-    digests = [xxhash.xxh3_128_digest(words[a:b]) for a, b in zip(first[long].tolist(), after[long].tolist())]
-    return digests, np.array(offsets, np.int32)[:, long]
+    worded = after > first
+    digests = [xxhash.xxh3_128_digest(words[a:b]) for a, b in zip(first[worded].tolist(), after[worded].tolist())]
+    return digests, np.array(offsets, np.int32)[:, worded]
 
 
 def _digested(text: Column, units: Units) -> Column:

@@ -13,7 +13,7 @@ WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
 def lines(text: str):
     for line in regex.finditer(r"[^\n]*\n|[^\n]+", text):
-        if len(normal := " ".join(WORD.findall(line[0].lower()))) >= 30:
+        if normal := " ".join(WORD.findall(line[0].lower())):
             yield normal, *line.span()
 
 
@@ -63,6 +63,16 @@ def test_later_lines_go_whatever_their_case_and_punctuation(spark, monkeypatch):
         assert gone == set().union(*expected[row.doc_id, row.text])
 
 
+def test_a_short_line_stays_only_where_it_first_occurs(spark):
+    rows = [(1, "All rights reserved.\n\nA\n---\na\n"), (2, "New.\n\nALL RIGHTS RESERVED\n---\nA"), (3, "new")]
+    found = remove_repeated_units(documents(spark, rows))
+    assert tuples(found, "doc_id", "kept_text") == [
+        (1, "All rights reserved.\n\nA\n---\n"),
+        (2, "New.\n\n---\n"),
+        (3, ""),
+    ]
+
+
 def test_a_passage_inside_a_line_is_cut_from_all_but_its_first_document(spark):
     passages = [prose(seed, 40, per_line=40) for seed in range(30)] * 2
     texts = [f"{prose(100 + at, 30)} {passage} {prose(200 + at, 5)}" for at, passage in enumerate(passages)]
