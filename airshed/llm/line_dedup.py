@@ -1,16 +1,21 @@
 """Removing lines or paragraphs that the corpus already has, by grouping the digests of their normal form.
 
-A passage that was pasted into the middle of a line makes no line repeat. So texts are also read as if
-wrapped into lines of a fixed number of words. These soft lines start where their hash is the least in
-its neighbourhood, which is at the same words in every copy, and they are units like the real ones.
+A passage that was pasted into the middle of a line makes no line repeat. So every run of a fixed number
+of words is a unit too, a soft line. As one starts at each word, they are first compared in bulk. A soft
+line's anchor is the least hash of a shorter run inside it, and successive soft lines with one anchor form
+a fragment. Equal soft lines have equal anchors, so a fragment whose anchor is unique has no repeat, and a
+later copy of a fragment goes whole. Soft lines are compared one by one only where neither settles it.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
@@ -18,80 +23,134 @@ from pyspark.sql import functions as F
 
 from airshed.llm.columns import merged, replaced, whole_text
 from airshed.llm.frames import document_key, join_results, stored
-from airshed.llm.words import hash_shingles, hash_words, plain, small_slices, sorted_distinct
-from airshed.operators.skew import join_groups
+from airshed.llm.words import SLICE_BYTES, hash_shingles, hash_words, plain, sorted_distinct, spans_of_weight
+from airshed.operators.skew import join_groups, merge_join
 
 # What ends a unit, and belongs to it.
 LINE = r"\n"
 PARAGRAPH = r"\n(?:[ \t\r]*\n)+"
 
+CONTENT = ["anchor", "digest"]
+OCCURRENCE = [*CONTENT, "start", "end"]
+SPAN = ["document", "start", "end"]
+
 
 @dataclass(frozen=True)
 class Units:
     """How a text is divided. The normal form of a unit is its words in lower case, with single spaces.
 
     Every unit with a word is compared, however short. One without, such as a blank line, has no normal form.
-    Soft lines find every repeated passage of twice ``soft_line_words``; 0 turns them off.
+    Soft lines cover the whole of every repeated passage of ``soft_line_words`` or more; 0 turns them off.
     """
 
     ending: str = LINE
     soft_line_words: int = 20
 
 
-def _soft_line_starts(words: np.ndarray, length: int) -> np.ndarray:
-    """Of every ``length`` successive starts, the first with the least hash. So the soft lines leave no gap."""
-    if not 0 < length <= len(words):
-        return np.empty(0, np.int64)
-    hashes = hash_shingles(words, length)
-    least = sliding_window_view(hashes, min(length, len(hashes))).argmin(axis=1)
-    return sorted_distinct(least + np.arange(len(least)))
+class _Words:
+    """A text with the hashes and offsets of its words."""
+
+    def __init__(self, text: str, plain_text: str, hashes: np.ndarray):
+        self.text, self.hashes = text, hashes
+        in_word = np.frombuffer(f" {plain_text} ".encode("utf-32-le"), np.uint32) != ord(" ")
+        self.starts, self.ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
+
+    def digests(self, first: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Both halves of the digest of each run of words. The first is the anchor of a unit that is no fragment."""
+        digests = [xxhash.xxh3_128_digest(self.hashes[a:b]) for a, b in zip(first.tolist(), after.tolist())]
+        return np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2).T
+
+
+def _fragments(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Each fragment's anchor, first word and end. Its soft lines share the anchor's words, so they all overlap."""
+    if not 0 < length <= len(hashes):
+        return np.empty((3, 0), np.int64)
+    anchor_words = (length + 2) // 3
+    anchors = hash_shingles(hashes, anchor_words).view(np.int64)
+    least = sliding_window_view(anchors, length - anchor_words + 1).argmin(axis=1)
+    least += np.arange(len(least))
+    bounds = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)]])
+    return np.array([anchors[least[bounds[:-1]]], bounds[:-1], bounds[1:] + length - 1])
 
 
-def _divide(text: str, plain_text: str, words: np.ndarray, units: Units) -> tuple[list[bytes], np.ndarray]:
-    """The digests of a text's units, and their starts and ends."""
-    in_word = np.frombuffer(f" {plain_text} ".encode("utf-32-le"), np.uint32) != ord(" ")
-    word_starts, word_ends = np.flatnonzero(in_word[1:] != in_word[:-1]).reshape(-1, 2).T
-    cuts = np.array([0, *(ending.end() for ending in re.finditer(units.ending, text)), len(text)])
-    words_before, soft = np.searchsorted(word_starts, cuts), _soft_line_starts(words, units.soft_line_words)
-    after_soft = soft + units.soft_line_words
-    first, after, *offsets = np.hstack(
+def _lines_and_fragments(words: _Words, units: Units) -> np.ndarray:
+    """The anchors, digests, starts and ends of a text's real units and of its fragments."""
+    cuts = np.array([0, *(ending.end() for ending in re.finditer(units.ending, words.text)), len(words.text)])
+    before = np.searchsorted(words.starts, cuts)
+    worded = np.flatnonzero(before[1:] > before[:-1])
+    anchors, first, after = _fragments(words.hashes, units.soft_line_words)
+    return np.hstack(
         [
-            [words_before[:-1], words_before[1:], cuts[:-1], cuts[1:]],
-            [soft, after_soft, word_starts[soft], word_ends[after_soft - 1]],
+            [*words.digests(before[worded], before[worded + 1]), cuts[worded], cuts[worded + 1]],
+            [anchors, words.digests(first, after)[1], words.starts[first], words.ends[after - 1]],
         ]
     )
-    worded = after > first
-    digests = [xxhash.xxh3_128_digest(words[a:b]) for a, b in zip(first[worded].tolist(), after[worded].tolist())]
-    return digests, np.array(offsets, np.int32)[:, worded]
 
 
-def _digested(text: Column, units: Units) -> Column:
-    @F.arrow_udf("array<struct<digest: binary, start: int, end: int>>")
-    def divide(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in small_slices(batches):
-            plain_texts = plain(texts)
-            rows = zip(texts.to_pylist(), plain_texts.to_pylist(), hash_words(plain_texts))
-            digests, offsets = zip(*(_divide(*row, units) for row in rows))
-            listed = pa.array(digests, pa.list_(pa.binary()))
-            found = pa.StructArray.from_arrays([listed.values, *np.hstack(offsets)], ["digest", "start", "end"])
-            yield pa.ListArray.from_arrays(listed.offsets, found)
+def _soft_lines(words: _Words, spans: list[dict], length: int) -> np.ndarray:
+    """The anchors, digests, starts and ends of all soft lines that lie within one of the spans."""
+    bounds = np.searchsorted(words.starts, [(span["start"], span["end"]) for span in spans]).tolist()
+    first = sorted_distinct(np.concatenate([np.arange(begin, end - length + 1) for begin, end in bounds]))
+    return np.array([*words.digests(first, first + length), words.starts[first], words.ends[first + length - 1]])
+
+
+def _occurrences(texts: DataFrame, divide: Callable[..., np.ndarray], *arguments: str) -> DataFrame:
+    """A row for each unit that ``divide`` finds, given a text's words and the columns named in ``arguments``."""
+
+    @F.arrow_udf("array<struct<anchor: long, digest: long, start: int, end: int>>")
+    def divided(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for some in spans_of_weight(pc.binary_length(batch.field("text")).to_numpy(), SLICE_BYTES):
+                given, *others = batch[some].flatten()
+                plain_texts = plain(given)
+                words = map(_Words, given.to_pylist(), plain_texts.to_pylist(), hash_words(plain_texts))
+                found = list(map(divide, words, *(other.to_pylist() for other in others)))
+                columns = map(np.ascontiguousarray, np.hstack(found), [np.int64, np.int64, np.int32, np.int32])
+                offsets = [0, *accumulate(units.shape[1] for units in found)]
+                yield pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(columns), OCCURRENCE))
+
+    listed = texts.select("rank", "document", divided(F.struct("text", *arguments)).alias("units"))
+    # Arrays of plain numbers take less room than a row for each unit.
+    packed = stored(listed.select("rank", "document", *(F.col("units")[name].alias(name) for name in OCCURRENCE)))
+    return packed.select("rank", "document", F.inline(F.arrays_zip(*OCCURRENCE)))
+
 
-    return divide(text)
+def _sharing_an_anchor(rows: DataFrame) -> DataFrame:
+    sizes = stored(rows.groupBy("anchor").agg(F.count("*").alias("size")).where("size > 1"))
+    return join_groups(rows, sizes, ["anchor"], "left_semi")
+
+
+def _originals_and_copies(occurrences: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of the units whose anchor recurs, the earliest occurrences and the others.
+
+    A copy ``is_later`` unless it overlaps its original, which starts at ``original_start``.
+    """
+    shared = stored(_sharing_an_anchor(occurrences))
+    place = F.struct(F.col("rank").isNull().alias("unranked"), "rank", *SPAN)
+    groups = stored(shared.groupBy(*CONTENT).agg(F.count("*").alias("size"), F.min(place).alias("earliest")))
+    placed = join_groups(shared.drop("rank"), groups.where("size > 1"), CONTENT)
+    copies = placed.where("document != earliest.document OR start != earliest.start").selectExpr(
+        *SPAN, "document != earliest.document OR start >= earliest.end AS is_later", "earliest.start AS original_start"
+    )
+    return groups.select("anchor", *(f"earliest.{name}" for name in SPAN)), stored(copies)
+
+
+def _by_document(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
 def _later_occurrences(docs: DataFrame, text: Column, units: Units, rank: Column) -> DataFrame:
     """For each ``document`` that loses something, the ``spans`` that go."""
     ranked = docs.select(rank.alias("rank"), document_key().alias("document"), text.alias("text"))
-    occurrences = stored(ranked.select("rank", "document", F.inline(_digested(F.col("text"), units))))
-    sizes = stored(occurrences.groupBy("digest").agg(F.count("*").alias("size")).where("size > 1"))
-    repeated = stored(join_groups(occurrences, sizes, ["digest"]))
-
-    place = F.struct(F.col("rank").isNull().alias("unranked"), "rank", "document", "start", "end")
-    groups = stored(repeated.groupBy("digest", "size").agg(F.min(place).alias("earliest")))
-    later = join_groups(repeated.drop("size"), groups, ["digest"]).where(
-        "document != earliest.document OR start >= earliest.end"
-    )
-    spans = later.groupBy("document").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    originals, copies = _originals_and_copies(_occurrences(ranked, partial(_lines_and_fragments, units=units)))
+
+    # A soft line never occurs first in a later copy of a fragment, so only the other fragments can hold its original.
+    overlapping = copies.where("NOT is_later").select("document", "original_start", "end")
+    unsettled = stored(_by_document(_sharing_an_anchor(originals).select(SPAN).union(overlapping)))
+    soft_lines = partial(_soft_lines, length=units.soft_line_words)
+    _, soft = _originals_and_copies(_occurrences(merge_join(ranked, unsettled, ["document"]), soft_lines, "spans"))
+
+    spans = _by_document(copies.union(soft).where("is_later"))
     return stored(spans.withColumn("spans", merged(F.col("spans"))))
 
 

@@ -1,4 +1,7 @@
+import random
+
 import pyarrow.parquet as pq
+import pytest
 import regex
 from pyspark.sql import functions as F
 
@@ -84,6 +87,32 @@ def test_a_passage_inside_a_line_is_cut_from_all_but_its_first_document(spark):
             assert row.kept_text == (row.text or "")
 
 
+def test_a_passage_of_twenty_words_or_more_goes_to_its_very_edges(spark):
+    passages = {length: prose(length, length, per_line=length) for length in range(19, 60)}
+    rows = [(n, f"{prose(100 + n, 30)} {passage} {prose(200 + n, 5)}") for n, passage in passages.items()]
+    rows += [(100 + n, f"{prose(300 + n, 7)} {passage} {prose(400 + n, 30)}") for n, passage in passages.items()]
+    found = remove_repeated_units(documents(spark, rows)).collect()
+    cut = {row.doc_id: [row.text[start:end] for start, end in row.removed] for row in found if row.removed}
+    assert cut == {100 + length: [passages[length]] for length in range(20, 60)}
+
+
+@pytest.mark.parametrize("length", [5, 20])
+def test_periodic_and_spliced_texts_lose_just_what_occurred_wholly_earlier(spark, monkeypatch, length):
+    monkeypatch.setattr("airshed.operators.skew.MAX_GROUP_ROWS", 50)
+    draw = random.Random(length)
+    texts = [(prose(period, period).split() * 70)[: draw.randint(length, 70)] for period in range(1, 30)]
+    texts += [draw.choices(["a", "é", "O!\n"], [9, 3, 1], k=draw.randint(1, 200)) for _ in range(60)]
+    for _ in range(60):
+        texts.append([word for part in draw.sample(texts, 3) for word in part[draw.randrange(9) : draw.randrange(60)]])
+    rows = [(at, " ".join(words)) for at, words in enumerate(draw.sample(texts, len(texts)))]
+    whole, soft = later_units(rows, lines), later_units(rows, runs_of(length))
+    found = remove_repeated_units(documents(spark, rows + rows[:20]), Units(soft_line_words=length)).collect()
+    assert len(found) == len(rows) + 20
+    for row in found:
+        gone = removed_offsets(row.removed, row.text, row.kept_text)
+        assert gone == set().union(*whole[row.doc_id, row.text], *soft[row.doc_id, row.text])
+
+
 def test_paragraphs_and_a_rank_of_the_callers(spark):
     paragraph = prose(1, 24)
     rows = [(1, f"{paragraph}\n\n\nThe end."), (2, f"A start.\n\n{' '.join(paragraph.split())}"), (3, prose(1, 12))]
@@ -105,6 +134,6 @@ def test_the_job_removes_every_later_line_cuts_every_later_passage_and_touches_n
     for row in found:
         key = (row.doc_id, texts[row.doc_id])
         gone = removed_offsets(row.removed, key[1], row.text)
-        assert set().union(*whole[key]) <= gone <= set().union(*whole[key], *short[key])
+        assert gone == set().union(*whole[key], *short[key])
         assert all(gone.intersection(passage) for passage in long[key])
         assert (row.n_spans, row.n_removed_chars) == (len(row.removed), len(gone))
