@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import bpe, quality, secret_scan, sharding, toxicity, url_filter
+from airshed.llm import bpe, infilling, proofs, quality, secret_scan, sharding, toxicity, url_filter
 from airshed.llm.columns import whole_text
 from airshed.llm.decontamination import find_leaks
+from airshed.llm.license_scan import scan_licenses
 from airshed.llm.line_dedup import remove_repeated_units
+from airshed.llm.manifest import Manifest, build_manifest
 from airshed.llm.near_duplicates import group_near_duplicates
 from airshed.llm.suffix_dedup import remove_repeated_substrings
 from airshed.llm.tables import is_held_out, read_documents, read_table, training_labels
 from airshed.runtime import new_work_folder
+from airshed.sources.outputs import Outputs
 
 SHARDS = 64
 URL_RULES = (
@@ -128,3 +131,45 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one that stays."""
     grouped = group_near_duplicates(read_documents(spark, data_dir))
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange each document's lines for fill-in-the-middle training, with digests of that and of its undoing."""
+    return infilling.fill_in_middle(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def publish_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the documents' Merkle ``manifest``, and return each document's proof against its root."""
+    manifest = build_manifest(read_table(spark, data_dir, "documents"))
+    manifest.save(Outputs(spark, output_dir))
+    return proofs.prove(manifest, manifest.entries).select("doc_id", "leaf", "subroot", "root", "proof")
+
+
+def audit_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Whether each document in the manifest that was published to ``manifest_dir`` is intact, changed or missing."""
+    audited = proofs.audit(Manifest.load(Outputs(spark, manifest_dir)), read_table(spark, data_dir, "documents"))
+    return audited.select("doc_id", "leaf", "status", "folded_root", "verified")
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses and their strictest terms, and where it mentions one of the four main families."""
+    scanned = scan_licenses(read_documents(spark, data_dir))
+    return scanned.withColumn("base", F.filter("detections", lambda found: found["kind"] == "mention")).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start_word").alias("first_word"),
+        F.array_max("base.start_word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("base.label", "licenses")), ",").alias("labels"),
+        F.col("license_score").alias("score"),
+        F.col("license_terms").alias("terms"),
+    )
