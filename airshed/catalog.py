@@ -16,11 +16,14 @@ from airshed.plans import (
     modelling,
     places,
     quality,
+    repairs,
     studies,
 )
 from airshed.streaming import jobs as streams
 
-JOB_MODULES = (studies, feeds, places, fetching, files, quality, exploration, events, demographics, modelling, streams)
+JOB_MODULES = (
+    studies, feeds, places, fetching, files, quality, repairs, exploration, events, demographics, modelling, streams,
+)
 
 Jobs = dict[str, Callable[..., DataFrame]]
 

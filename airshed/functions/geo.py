@@ -35,3 +35,14 @@ def cartesian_km(latitude: str, longitude: str) -> dict[str, Column]:
         "y": F.expr(f"{EARTH_RADIUS_KM} * cos({north}) * sin({east})"),
         "z": F.expr(f"{EARTH_RADIUS_KM} * sin({north})"),
     }
+
+
+def shorter_turn(start: Column, end: Column) -> Column:
+    """The degrees from one direction to another, clockwise if positive. Opposite directions turn clockwise."""
+    clockwise = F.pmod(end - start, F.lit(360.0))
+    return F.when(clockwise > 180 + 1e-6, clockwise - 360).otherwise(clockwise)
+
+
+def compass_degrees(angle: Column) -> Column:
+    """An angle to six decimals, from 0 up to but not including 360."""
+    return F.pmod(F.round(angle, 6), F.lit(360.0)) + 0.0

@@ -27,6 +27,11 @@ def is_finite(number: Column) -> Column:
     return (number > -math.inf) & (number < math.inf)
 
 
+def finite(number: Column) -> Column:
+    """The number, or null for NaN and the infinities."""
+    return F.when(is_finite(number), number)
+
+
 def clamp(number: Column, low: Column, high: Column) -> Column:
     """The value nearest to ``number`` from ``low`` to ``high``; null stays null."""
     return F.when(number < low, low).when(number > high, high).otherwise(number)

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.models import change_points
 from airshed.operators import events
 from airshed.operators.profiles import calendar_profile
 from airshed.plans import inputs
 from airshed.sources.outputs import Outputs
-from airshed.sources.tables import Tables
+from airshed.sources.tables import DataDir, Tables
 
 
 def event_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,18 @@ def event_effect_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.seasonal_event_effects(tables["event_windows"], inputs.panel_days(tables))
 
 
+def pollution_change_points(
+    spark: SparkSession,
+    data_dir: DataDir,
+    penalty: float = change_points.PENALTY,
+    min_days: int = change_points.MIN_SEGMENT_DAYS,
+) -> DataFrame:
+    """When each city's PM10 level shifted, found from the data alone, with the known event nearest to each shift."""
+    tables = Tables(spark, data_dir)
+    segments = change_points.level_segments(tables["pollution_store"], penalty, min_days)
+    return change_points.with_nearest_event(segments, tables["event_windows"])
+
+
 def event_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each event's PM10 level, weekend effect and weather slopes over its whole range.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.numeric import is_finite
+from airshed.models import bootstrap, seasons
 from airshed.operators import places, profiles, series, transport, trends, yearly
 from airshed.plans.inputs import centres, panel_days
 from airshed.runtime import checkpoint
@@ -53,6 +54,20 @@ def log_pm10_wind_band(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return trends.log_wind_bands(panel_days(Tables(spark, data_dir)))
 
 
+def weather_trend_bootstrap(
+    spark: SparkSession, data_dir: DataDir, resamples: int = bootstrap.RESAMPLES, seed: int = 0
+) -> DataFrame:
+    """The repeatable 95% bootstrap band around each city's three trends, which assumes no even, normal scatter."""
+    return bootstrap.trend_bands(panel_days(Tables(spark, data_dir)), resamples, seed=seed)
+
+
+def seasonal_decomposition(
+    spark: SparkSession, data_dir: DataDir, bandwidth_days: int = seasons.BANDWIDTH_DAYS
+) -> DataFrame:
+    """Each city's daily PM10 as long-run trend, yearly season and remainder."""
+    return seasons.decompose(Tables(spark, data_dir)["pollution_store"], bandwidth_days=bandwidth_days)
+
+
 def weather_correlations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How strongly each weather measure moves with particulate levels in each city."""
     return trends.weather_correlations(panel_days(Tables(spark, data_dir)))
