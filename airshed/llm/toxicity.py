@@ -3,13 +3,13 @@
 Texts are compressed in windows, with eight bytes for each word and eight for its stem, so that a dictionary
 matches those and nothing else. By the stem it knows an insult in an inflection that it has not seen.
 
-The ordinary dictionary is trained on ordinary texts. Toxic texts are mostly ordinary too, and two unrelated
-dictionaries would differ mainly by chance. The toxic one is therefore trained on what sets toxic texts
-apart, and is given the ordinary one as its background.
+One dictionary is trained on the windows of toxic texts and one on those of ordinary texts. Toxic texts are
+mostly ordinary too, so much of the difference between these two is chance. A second pair sharpens it: both
+have the ordinary dictionary as their background, and only one has what sets the toxic texts apart.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
 
@@ -37,11 +37,14 @@ MIN_LIFT = 10
 MIN_EVIDENCE = 10
 # Zstandard stores its input as it is unless it saves enough, and seeks no match in the last bytes.
 PADDING = b"-" * 64
+# The trainer refuses fewer samples than these, so they are added to those of every dictionary.
+FILLER = [PADDING] * 8
+N_FEATURES = 5
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of the two dictionaries."""
+    """The contents of two dictionaries whose compression lengths are compared."""
 
     toxic: bytes = b""
     ordinary: bytes = b""
@@ -49,11 +52,12 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The dictionaries, and the logistic weights that turn their differences into a probability."""
+    """Both pairs of dictionaries, and the logistic weights that turn their differences into a probability."""
 
-    dictionaries: Dictionaries
     intercept: float
-    weights: tuple[float, ...] = (0.0, 0.0, 0.0)
+    weights: tuple[float, ...] = (0.0,) * N_FEATURES
+    by_class: Dictionaries = Dictionaries()
+    sharpened: Dictionaries = Dictionaries()
 
 
 def _coded(texts: pa.Array) -> list[np.ndarray]:
@@ -72,15 +76,24 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=search)
 
 
-def _evidence(texts: Sequence[np.ndarray], dictionaries: Dictionaries) -> np.ndarray:
-    """Per text, the logs of the bytes that the toxic dictionary saves in all, at best and on average in a window."""
+def _saving(dictionaries: Dictionaries) -> Callable[[bytes], int]:
     toxic, ordinary = _compressor(dictionaries.toxic).compress, _compressor(dictionaries.ordinary).compress
+    return lambda window: len(ordinary(window)) - len(toxic(window))
+
+
+def _evidence(texts: Sequence[np.ndarray], by_class: Dictionaries, sharpened: Dictionaries) -> np.ndarray:
+    """Per text, the bytes that the toxic dictionaries save, on a logarithmic scale.
+
+    For both pairs these are the savings in the best window and on average, and for the sharpened one also in all.
+    """
+    class_saving, sharp_saving = _saving(by_class), _saving(sharpened)
     rows = []
     for words in texts:
-        windows = [window + PADDING for window in _windows(words)]
-        saved = [max(len(ordinary(window)) - len(toxic(window)), 0) for window in windows]
-        rows.append((sum(saved), max(saved, default=0), sum(saved) / max(len(words) / WINDOW_WORDS, 1)))
-    return np.log1p(np.reshape(rows, (-1, 3)))
+        windows, length = [window + PADDING for window in _windows(words)], max(len(words) / WINDOW_WORDS, 1)
+        broad, sharp = list(map(class_saving, windows)), [max(sharp_saving(window), 0) for window in windows]
+        rows.append((max(broad, default=0), sum(broad) / length, max(sharp, default=0), sum(sharp) / length, sum(sharp)))
+    saved = np.reshape(rows, (-1, N_FEATURES))
+    return np.sign(saved) * np.log1p(np.abs(saved))
 
 
 def _fresh_words(texts: Sequence[np.ndarray]) -> list[np.ndarray]:
@@ -109,23 +122,24 @@ def _telling_codes(toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
 
 
 def _train(words: np.ndarray) -> bytes:
-    """A dictionary for some words. Words that are too few to choose from are their own dictionary."""
-    if words.nbytes <= DICTIONARY_BYTES:
-        return words.tobytes()
-    return zstandard.train_dictionary(DICTIONARY_BYTES, _windows(words), k=16, d=8, split_point=1.0).as_bytes()
+    samples = _windows(words) + FILLER
+    return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=16, d=8, split_point=1.0).as_bytes()
 
 
 def _train_dictionaries(
-    texts: Sequence[np.ndarray], fresh: Sequence[np.ndarray], toxic: np.ndarray, ordinary: np.ndarray
-) -> Dictionaries:
-    def codes(chosen: np.ndarray, column: int) -> np.ndarray:
-        parts = (text[:, column][marked] for text, marked in compress(zip(texts, fresh), chosen))
-        return np.concatenate([np.empty(0, np.uint64), *parts])
-
-    telling = b"".join(_train(_telling_codes(codes(toxic, column), codes(ordinary, column))) for column in (WORD, STEM))
-    background = _train(codes(ordinary, WORD))
+    texts: Sequence[np.ndarray], fresh: Sequence[np.ndarray], is_toxic: np.ndarray, is_ordinary: np.ndarray
+) -> tuple[Dictionaries, Dictionaries]:
+    """The pair by class and the sharpened pair, from the fresh words of the chosen texts."""
+
+    def words_of(chosen: np.ndarray) -> np.ndarray:
+        parts = (text[marked] for text, marked in compress(zip(texts, fresh), chosen))
+        return np.concatenate([np.empty((0, 2), np.uint64), *parts])
+
+    toxic, ordinary = words_of(is_toxic), words_of(is_ordinary)
+    by_class = Dictionaries(_train(toxic), _train(ordinary))
+    telling = b"".join(_train(_telling_codes(toxic[:, column], ordinary[:, column])) for column in (WORD, STEM))
     # Zstandard tunes its search to a dictionary's size. Reversed bytes match no word, and even the sizes out.
-    return Dictionaries(telling + background, telling[::-1] + background)
+    return by_class, Dictionaries(telling + by_class.ordinary, telling[::-1] + by_class.ordinary)
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
@@ -157,15 +171,15 @@ def _fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     fresh = _fresh_words(texts)
 
-    evidence = np.empty((len(texts), 3))
+    evidence = np.empty((len(texts), N_FEATURES))
     for fold in range(FOLDS):
         unseen = np.arange(len(texts)) % FOLDS == fold
         without_fold = _train_dictionaries(texts, fresh, toxic & ~unseen, ~toxic & ~unseen)
-        evidence[unseen] = _evidence(list(compress(texts, unseen)), without_fold)
+        evidence[unseen] = _evidence(list(compress(texts, unseen)), *without_fold)
     weights = ridge_logistic(evidence, toxic.astype(float))
     weights[0] -= math.log(toxic.sum() / (~toxic).sum())
-    dictionaries = _train_dictionaries(texts, fresh, toxic, ~toxic)
-    yield pa.record_batch({"toxic": [dictionaries.toxic], "ordinary": [dictionaries.ordinary], "weights": [weights]})
+    pairs = [[pair.toxic, pair.ordinary] for pair in _train_dictionaries(texts, fresh, toxic, ~toxic)]
+    yield pa.record_batch({"pairs": [pairs], "weights": [weights]})
 
 
 def fit_toxicity(
@@ -184,23 +198,24 @@ def fit_toxicity(
     prior = math.log((n_toxic + 0.1) / (n_ordinary + 0.9))
 
     sample = _training_sample(docs, verdicts, max_class_rows, max_class_bytes)
-    fits = sample.mapInArrow(_fit_sample, "toxic binary, ordinary binary, weights array<double>").collect()
+    fits = sample.mapInArrow(_fit_sample, "pairs array<array<binary>>, weights array<double>").collect()
     if not fits:
-        return ToxicityModel(Dictionaries(), prior)
-    toxic, ordinary, (intercept, *weights) = fits[0]
-    return ToxicityModel(Dictionaries(bytes(toxic), bytes(ordinary)), intercept + prior, tuple(weights))
+        return ToxicityModel(prior)
+    pairs, (intercept, *weights) = fits[0]
+    return ToxicityModel(intercept + prior, tuple(weights), *(Dictionaries(*map(bytes, pair)) for pair in pairs))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``toxicity``, a probability from all windows of the text alone, and ``is_toxic`` from ``threshold`` on.
 
     Equal texts get equal scores, whatever their ids. A null or empty text is scored as one without evidence.
+    A text of any length is compressed window by window to its end.
     """
 
     @F.arrow_udf("double")
     def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in small_slices(batches):
-            evidence = _evidence(_coded(texts), model.dictionaries)
+            evidence = _evidence(_coded(texts), model.by_class, model.sharpened)
             log_odds = model.intercept + (evidence * model.weights).sum(axis=1)
             yield pa.array((1 + np.tanh(log_odds / 2)) / 2)
 

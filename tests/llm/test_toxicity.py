@@ -1,5 +1,6 @@
 """The insults here are made up for the tests."""
 
+import math
 import random
 import shutil
 import zlib
@@ -7,9 +8,10 @@ import zlib
 import pandas as pd
 import pyarrow as pa
 import pytest
+import xxhash
 
 from airshed.llm import queries
-from airshed.llm.toxicity import fit_toxicity, score_toxicity
+from airshed.llm.toxicity import _compressor, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_ROWS, documents, edited, prose, table
 from tests.support import tuples
 
@@ -40,6 +42,38 @@ def test_unseen_texts_are_told_apart_by_any_of_their_windows(spark):
     assert {row.text for row in found if row.is_toxic} == set(toxic)
 
 
+def code(word: str) -> bytes:
+    whole, stem = (xxhash.xxh3_64_intdigest(part.encode()) for part in (word, word[:5]))
+    return whole.to_bytes(8, "little") + (2**64 - 1 - stem).to_bytes(8, "little")
+
+
+def score_by_hand(text: str, model) -> float:
+    words = text.split()
+    windows = [b"".join(map(code, words[at : at + 64])) + b"-" * 64 for at in range(0, len(words), 64)]
+
+    def saved(pair) -> list[int]:
+        ordinary, toxic = _compressor(pair.ordinary), _compressor(pair.toxic)
+        return [len(ordinary.compress(window)) - len(toxic.compress(window)) for window in windows] or [0]
+
+    broad, sharp, length = saved(model.by_class), [max(n, 0) for n in saved(model.sharpened)], max(len(words) / 64, 1)
+    savings = max(broad), sum(broad) / length, max(sharp), sum(sharp) / length, sum(sharp)
+    evidence = sum(weight * math.copysign(math.log1p(abs(n)), n) for weight, n in zip(model.weights, savings))
+    return 1 / (1 + math.exp(-model.intercept - evidence))
+
+
+@pytest.mark.parametrize("size", [10, 300])
+def test_each_class_trains_its_dictionary_at_any_size_and_scores_follow_the_window_lengths(spark, size):
+    model = fit_toxicity(documents(spark, TRAINING[:size]), labels(spark, LABELS[:size]))
+    trained = [model.by_class.toxic, model.by_class.ordinary, model.sharpened.toxic]
+    assert all(content.startswith(b"\x37\xa4\x30\xec") for content in trained)
+    known = [sum(code(insult)[:8] in content or code(insult)[8:] in content for insult in INSULTS) for content in trained]
+    assert known[0] > known[1] == 0
+
+    unseen = documents(spark, enumerate(["", speech(1000, 9, 1), speech(1001, 200, 0), speech(1002, 200, 6)]))
+    for row in score_toxicity(unseen, model).collect():
+        assert row.toxicity == pytest.approx(score_by_hand(row.text, model))
+
+
 def test_an_insult_is_known_in_an_inflection_that_no_label_has(spark):
     def inflected(seed: int, root: str) -> str:
         return " ".join([speech(seed, 80, 0), *(root + ending for ending in prose(5000 + seed, 3).split())])
