@@ -56,10 +56,24 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page's URL, by the rules or else by templates learned from the crawl's weak labels."""
+def _url_labels(spark: SparkSession, data_dir: str, labels_path: str | None) -> DataFrame:
+    if labels_path is None:
+        return url_filter.weak_labels(read_table(spark, data_dir, "pages"))
+    return spark.read.parquet(labels_path).withColumn("is_bad", F.col("is_bad").cast("boolean"))
+
+
+def url_filter_accuracy(spark: SparkSession, data_dir: str, labels_path: str | None = None) -> DataFrame:
+    """The precision and recall of the learned templates on labelled URLs that they have not seen."""
+    return url_filter.held_out_accuracy(_url_labels(spark, data_dir, labels_path))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, labels_path: str | None = None) -> DataFrame:
+    """Allow or block each page's URL, by the rules or else by learned templates.
+
+    These learn from a Parquet table of ``url`` and ``is_bad`` or, without one, from the content of the pages.
+    """
     pages = read_table(spark, data_dir, "pages")
-    tree = url_filter.learn_templates(url_filter.weak_labels(pages))
+    tree = url_filter.learn_templates(_url_labels(spark, data_dir, labels_path))
     judged = url_filter.judge_urls(pages.select("page_id", "url"), tree, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 

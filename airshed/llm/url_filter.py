@@ -6,15 +6,16 @@ others merge into one ``*`` branch, subtrees included. A template is rejected wh
 labels, smoothed towards the share in the whole crawl, is high enough.
 """
 
+import operator
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm import quality
-from airshed.llm.columns import let
 from airshed.llm.frames import stored
 from airshed.operators.skew import Lookup, join_groups
 
@@ -27,8 +28,10 @@ MIN_PURITY = 0.7
 # A hash or UUID at the start of a segment: 16 or more hexadecimal digits and hyphens, but not a plain number.
 LONG_ID = r"(?<=/)(?![0-9]++(?![^/.]))(?=[a-fA-F-]*+[0-9])[0-9a-fA-F-]{16,}+"
 
-# Words of an address that suggest gambling, drug, adult or advertising spam.
-SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+# What a page shows apart from its body, then all other markup.
+NOT_BODY = r"(?is)<(script|style|title|nav|header|footer|aside)\b.*?(?:</\1>|\z)|<[^<>]*>|&#?\w+;"
+POOR_BODY_RULES = ("too_short", "symbols", "shouting")
+MIN_BODY_COPIES = 3
 
 
 @dataclass(frozen=True)
@@ -139,7 +142,7 @@ def judge_urls(
     The longest fitting rule decides, and block wins a tie. Without one, a URL is blocked if its
     template's purity reaches ``min_purity``. A template without labels has a null purity and is allowed,
     as is a URL that is null or has no ``://``. Repeated rows get the same verdict, and other columns
-    pass through unless they have one of those names.
+    pass through unless they have one of those names. A URL of any length is judged whole.
     """
     rows = pages.select(F.struct("*").alias("page"), *_at_root(F.col("url"), tree.max_depth))
     for depth, level in enumerate(tree.levels):
@@ -158,11 +161,37 @@ def judge_urls(
 
 
 def weak_labels(pages: DataFrame) -> DataFrame:
-    """Labels for a crawl that has none: bad if the address has a spam word or the visible text is junk.
+    """A ``url`` and ``is_bad`` for each page of a crawl without labels, from its content and never from its address.
 
-    A page whose ``html`` is null stays unlabelled unless its address decides.
+    A page is bad if its body is thin or junk, or if three pages or more, not all with one URL, have that body.
+    A page of any length is read whole, and one whose ``html`` is null stays unlabelled.
     """
-    visible = F.regexp_replace("html", r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*>|&#?\w+;", " ")
-    is_junk = let(visible, lambda text: quality.RULES["symbols"](text) | quality.RULES["shouting"](text))
-    is_spam = F.col("url").rlike(rf"(?i)(?<![a-z])(?:{'|'.join(SPAM_WORDS)})(?![a-z])")
-    return pages.select("url", (is_spam | is_junk).alias("is_bad"))
+
+    def judged(body: Column) -> Column:
+        is_poor = reduce(operator.or_, (quality.RULES[name](body) for name in POOR_BODY_RULES))
+        return F.struct(F.when(body.isNotNull(), is_poor).alias("is_poor"), F.xxhash64(body).alias("digest"))
+
+    bodies = stored(pages.select("url", F.inline(F.transform(F.array(F.regexp_replace("html", NOT_BODY, " ")), judged))))
+    address = F.xxhash64("url")
+    copies = bodies.where("NOT is_poor").groupBy("digest").agg(
+        F.count("*").alias("size"), (F.min(address) < F.max(address)).alias("is_repeated")
+    )
+    repeated = stored(copies.where(F.col("is_repeated") & (F.col("size") >= MIN_BODY_COPIES)))
+    marked = join_groups(bodies.where("NOT is_poor"), repeated, ["digest"], "left")
+    return marked.selectExpr("url", "size IS NOT NULL AS is_bad").union(
+        bodies.where("is_poor IS NOT FALSE").select("url", "is_poor")
+    )
+
+
+def held_out_accuracy(labelled: DataFrame, min_purity: float = MIN_PURITY) -> DataFrame:
+    """One row on how templates learned from three quarters of the URLs judge the rest. A ratio of nothing is null."""
+    known = stored(labelled.select("url", "is_bad").dropna())
+    is_held_out = F.crc32("url") % 4 == 0
+    judged = judge_urls(known.where(is_held_out), learn_templates(known.where(~is_held_out)), min_purity=min_purity)
+    counts = judged.selectExpr(
+        "count(*) AS n_pages",
+        "count_if(is_bad) AS n_bad",
+        "count_if(verdict = 'block') AS n_blocked",
+        "count_if(is_bad AND verdict = 'block') AS n_caught",
+    )
+    return counts.selectExpr("*", "try_divide(n_caught, n_blocked) AS precision", "try_divide(n_caught, n_bad) AS recall")
