@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cache
 from itertools import accumulate, count, pairwise
 
 import numpy as np
@@ -43,6 +44,16 @@ class MinHash:
     def hashes(self) -> int:
         return self.bands * self.band_hashes
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as two whole numbers, so that no rounding decides a pair."""
+        return Fraction(str(self.threshold)).limit_denominator(10**6).as_integer_ratio()
+
+    def checkpoints(self) -> dict[int, int]:
+        """``least_matches`` after each batch of hashes."""
+        ends = [*range(self.batch_hashes, self.hashes, self.batch_hashes), self.hashes]
+        return {end: self.least_matches(end) for end in ends}
+
     def least_matches(self, compared: int) -> int:
         """The fewest equal hashes among ``compared`` with which a pair survives.
 
@@ -54,12 +65,17 @@ class MinHash:
         return sum(posterior < self.miss_probability for posterior in accumulate(masses))
 
 
+def shingle_set(words: np.ndarray, settings: MinHash) -> np.ndarray:
+    """The distinct hashed shingles of hashed words. Words that are too few for one make one together."""
+    return sorted_distinct(hash_shingles(words, max(min(len(words), settings.shingle_words), 1)))
+
+
 def sketch(texts: list[np.ndarray], settings: MinHash) -> pa.StructArray:
     """For each text's hashed words: the size and a digest of its shingle set, and 16 bits of each min-hash."""
     multipliers = np.array([xxhash.xxh32_intdigest(b"", seed) | 1 for seed in range(settings.hashes)], np.uint32)
     sizes, digests, signatures = [], [], []
     for words in texts:
-        shingles = sorted_distinct(hash_shingles(words, max(min(len(words), settings.shingle_words), 1)))
+        shingles = shingle_set(words, settings)
         keys = (shingles >> 32).astype(np.uint32) | 1
         least = np.full(settings.hashes, 2**32 - 1, np.uint32)
         for start in range(0, len(keys), SHINGLES_AT_ONCE):
@@ -79,12 +95,29 @@ def _pairs_within(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return left, left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(followers) - followers, followers)
 
 
-def _survivors(tiles: pa.RecordBatch, settings: MinHash, checkpoints: dict[int, int]) -> pa.Table:
+def _signatures(members: pa.StructArray) -> np.ndarray:
+    packed = b"".join(members.field("signature").to_numpy(zero_copy_only=False))
+    return np.frombuffer(packed, np.uint16).reshape(len(members), -1)
+
+
+def _plausible(pairs: np.ndarray, signatures: np.ndarray, checkpoints: dict[int, int]) -> np.ndarray:
+    """The pairs that survive the sequential test. One that is pruned has no further hash compared."""
+    matches = np.zeros(pairs.shape[1], np.int64)
+    for start, end in pairwise([0, *checkpoints]):
+        if not len(matches):
+            break
+        batch = signatures[:, start:end]
+        matches += np.count_nonzero(batch[pairs[0]] == batch[pairs[1]], axis=1)
+        plausible = matches >= checkpoints[end]
+        pairs, matches = pairs.compress(plausible, axis=1), matches[plausible]
+    return pairs
+
+
+def _survivors(tiles: pa.RecordBatch, settings: MinHash, checkpoints: dict[int, int]) -> pa.RecordBatch:
     members = tiles["members"].flatten()
     sizes = tiles["members"].value_lengths().to_numpy()
     node, component, block, side = (members.field(name).to_numpy() for name in ("node", "component", "block", "side"))
-    packed = b"".join(members.field("signature").to_numpy(zero_copy_only=False))
-    signatures = np.frombuffer(packed, np.uint16).reshape(len(members), settings.hashes)
+    signatures = _signatures(members)
 
     pairs = np.stack(_pairs_within(sizes))
     pairs = pairs.compress((component[pairs[0]] != component[pairs[1]]) & (side[pairs[0]] != side[pairs[1]]), axis=1)
@@ -95,30 +128,24 @@ def _survivors(tiles: pa.RecordBatch, settings: MinHash, checkpoints: dict[int,
         keys = np.where(own_band > band, values @ weights, np.arange(len(members), dtype=np.uint64))
         pairs = pairs.compress(keys[pairs[0]] != keys[pairs[1]], axis=1)
 
-    matches = np.zeros(pairs.shape[1], np.int64)
-    for start, end in pairwise([0, *checkpoints]):
-        batch = signatures[:, start:end]
-        matches += np.count_nonzero(batch[pairs[0]] == batch[pairs[1]], axis=1)
-        plausible = matches >= checkpoints[end]
-        pairs, matches = pairs.compress(plausible, axis=1), matches[plausible]
-
-    blocks = ["low_block", "high_block"]
-    table = pa.table([*np.sort(block[pairs], axis=0), *node[pairs]], [*blocks, "left", "right"])
-    listed = table.group_by(blocks, use_threads=False).aggregate([("left", "list"), ("right", "list")])
-    return listed.select([*blocks, "left_list", "right_list"]).rename_columns(table.column_names)
+    pairs = _plausible(pairs, signatures, checkpoints)
+    blocks, block_numbers = np.unique(block, return_inverse=True)
+    own, other = np.divmod(sorted_distinct((pairs * len(blocks) + block_numbers[pairs[::-1]]).ravel()), len(blocks))
+    meetings = np.sort([block[own], blocks[other]], axis=0)
+    return pa.record_batch([*meetings, node[own]], ["low_block", "high_block", "node"])
 
 
 def prune(batches: Iterator[pa.RecordBatch], settings: MinHash) -> Iterator[pa.RecordBatch]:
-    """Compare each tile's signatures a batch of hashes at a time, and list the surviving pairs by their blocks.
+    """Compare each tile's signatures a batch of hashes at a time, and list the pairs of blocks that need a node.
 
     Members are compared if they differ in ``side`` and ``component`` and met in no band before the tile's.
+    The surviving pairs themselves never leave the task.
     """
-    ends = [*range(settings.batch_hashes, settings.hashes, settings.batch_hashes), settings.hashes]
-    checkpoints = {end: settings.least_matches(end) for end in ends}
+    checkpoints = settings.checkpoints()
     for tiles in batches:
         sizes = tiles["members"].value_lengths().to_numpy().astype(np.int64)
         for some in spans_of_weight(sizes * (sizes + 8) // 2, PAIRS_AT_ONCE):
-            yield from _survivors(tiles[some], settings, checkpoints).to_batches()
+            yield _survivors(tiles[some], settings, checkpoints)
 
 
 def _shingles(text: bytes, length: int) -> set[bytes]:
@@ -126,30 +153,31 @@ def _shingles(text: bytes, length: int) -> set[bytes]:
     return set(map(b" ".join, zip(*(words[start:] for start in range(min(length, len(words)))))))
 
 
-def _confirmed_links(members: pa.StructArray, pairs: pa.StructArray, settings: MinHash) -> np.ndarray:
+def _confirmed_links(members: pa.StructArray, settings: MinHash, checkpoints: dict[int, int]) -> np.ndarray:
     """Links between components that connect what all true pairs would. Pairs already connected are skipped."""
+    texts, signatures = members.field("text").to_numpy(zero_copy_only=False), _signatures(members)
+    blocks, components = members.field("block").to_numpy(), members.field("component").to_numpy()
     numbers, unused = {}, count()
-    sets = [
-        np.fromiter(map(numbers.setdefault, _shingles(text, settings.shingle_words), unused), np.int32)
-        for text in members.field("text").to_numpy(zero_copy_only=False)
-    ]
-    sizes = np.array([len(shingles) for shingles in sets])
-    nodes, components = members.field("node").to_numpy(), members.field("component").to_numpy()
-    left, right = (np.searchsorted(nodes, pairs.field(name).to_numpy()) for name in ("left", "right"))
-    order = np.argsort(left)
-    owners, firsts = np.unique(left[order], return_index=True)
-
-    part, whole = Fraction(str(settings.threshold)).limit_denominator(10**6).as_integer_ratio()
-    labels, is_own = components.copy(), np.zeros(sizes.sum() + len(sets), bool)
-    for own, partners in zip(owners, np.split(right[order], firsts[1:])):
-        partners = partners[labels[partners] != labels[own]]
+
+    @cache
+    def numbered_set(member: int) -> np.ndarray:
+        return np.fromiter(map(numbers.setdefault, _shingles(texts[member], settings.shingle_words), unused), np.int32)
+
+    part, whole = settings.ratio
+    labels, is_own = components.copy(), np.zeros(sum(map(len, texts)), bool)
+    in_first_block = np.count_nonzero(blocks == blocks[0])
+    for own in range(in_first_block):
+        first_partner = in_first_block if in_first_block < len(blocks) else own + 1
+        apart = first_partner + np.flatnonzero(labels[first_partner:] != labels[own])
+        _, partners = _plausible(np.stack([np.full(len(apart), own), apart]), signatures, checkpoints)
         if not len(partners):
             continue
-        is_own[sets[own]] = True
-        hits = is_own[np.concatenate([sets[partner] for partner in partners.tolist()])]
-        is_own[sets[own]] = False
-        shared = np.add.reduceat(hits, np.cumsum(sizes[partners]) - sizes[partners], dtype=np.int64)
-        linked = partners[whole * shared >= part * (sizes[own] + sizes[partners] - shared)]
+        own_set, sets = numbered_set(own), list(map(numbered_set, partners.tolist()))
+        sizes = np.array(list(map(len, sets)))
+        is_own[own_set] = True
+        shared = np.add.reduceat(is_own[np.concatenate(sets)], np.cumsum(sizes) - sizes, dtype=np.int64)
+        is_own[own_set] = False
+        linked = partners[whole * shared >= part * (len(own_set) + sizes - shared)]
         if len(linked):
             joined = labels[np.append(linked, own)]
             labels[np.isin(labels, joined)] = joined.min()
@@ -157,8 +185,8 @@ def _confirmed_links(members: pa.StructArray, pairs: pa.StructArray, settings: M
 
 
 def verify(batches: Iterator[pa.RecordBatch], settings: MinHash) -> Iterator[pa.RecordBatch]:
-    """Check each row's ``pairs`` on the full shingle sets of its ``members``, which are sorted by node."""
+    """Check the surviving pairs of each row's ``members``, one block or two in order, on their full shingle sets."""
+    checkpoints = settings.checkpoints()
     for batch in batches:
-        rows = zip(batch["members"], batch["pairs"])
-        links = np.hstack([_confirmed_links(members.values, pairs.values, settings) for members, pairs in rows])
+        links = np.hstack([_confirmed_links(members.values, settings, checkpoints) for members in batch["members"]])
         yield pa.record_batch(list(links), ["node", "component"])

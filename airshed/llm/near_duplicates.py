@@ -3,11 +3,13 @@
 Texts with equal shingle sets are one node. Pairs are then searched in two rounds, so that a large group
 of copies costs about one comparison for each. First, every node is compared with its leader, the most
 central node of its buckets. Then only nodes that share a bucket but not yet a component are compared.
-No bucket is capped: a large one is cut into tiles, and texts meet in blocks of a bounded size.
+Buckets in which many components remain, as with pages on one template, first pass an exact prefix filter.
+No bucket is capped: a large one is cut into tiles, and texts meet in blocks of a bounded size. Pairs exist
+only inside tasks, which put out nothing but links.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,14 +21,17 @@ from airshed.llm.columns import whole_text
 from airshed.llm.components import connected_components
 from airshed.llm.frames import document_key, join_results, spare_name, stored
 from airshed.llm.minhash import MinHash
+from airshed.llm.prefix_filter import rare_buckets
 from airshed.llm.words import hash_words, small_slices
 from airshed.operators.skew import join_groups
 
 TILE_SIDE = 256
+CROWD = 32  # Up to so many partners in a bucket, a node is simply compared with all.
 BLOCK_SHINGLES = 400_000
 NODE_WEIGHT = 400  # Counted as shingles, so that a block of very short texts has a bounded number of pairs too.
 
 BLOCKS = ["low_block", "high_block"]
+MEMBERSHIP = ["bucket", "band", "node"]
 
 
 def _sketches(docs: DataFrame, settings: MinHash) -> DataFrame:
@@ -95,18 +100,21 @@ def _leader_tiles(nodes: DataFrame) -> DataFrame:
     return pairs.select(F.lit(0).alias("band"), F.array("leading", "follower").alias("members"))
 
 
-def _remaining_tiles(members: DataFrame, nodes: DataFrame, labels: DataFrame, tile_side: int) -> DataFrame:
+def _undecided(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets with several components, with the bucket's ``size`` and its ``main`` component."""
+    labelled = stored(_labelled(members.select(MEMBERSHIP), components))
+    shares = labelled.groupBy("bucket", "component").count()
+    main = F.max(F.struct("count", "component")).alias("main")
+    mixed = shares.groupBy("bucket").agg(F.sum("count").alias("size"), main)
+    return stored(join_groups(labelled, stored(mixed.where("main.count < size")), ["bucket"]))
+
+
+def _remaining_tiles(undecided: DataFrame, nodes: DataFrame, tile_side: int) -> DataFrame:
     """Tiles that cover the pairs of each bucket that lie in different components.
 
     A large bucket is cut into parts, apart for its main component and for the rest. Each part of the rest
     meets every part. Parts of the main component never meet each other, however many they are.
     """
-    labelled = stored(members.select("bucket", "band", "node").join(labels, "node"))
-    shares = labelled.groupBy("bucket", "component").count()
-    main = F.max(F.struct("count", "component")).alias("main")
-    mixed = shares.groupBy("bucket").agg(F.sum("count").alias("size"), main)
-    undecided = join_groups(labelled, stored(mixed.where("main.count < size")), ["bucket"])
-
     is_large = F.col("size") > tile_side
     is_main = is_large & (F.col("component") == F.col("main.component"))
     other_parts = F.ceil((F.col("size") - F.col("main.count")) / tile_side)
@@ -122,17 +130,16 @@ def _remaining_tiles(members: DataFrame, nodes: DataFrame, labels: DataFrame, ti
     return tiles.agg(F.collect_list(_member(F.col("component"), side)).alias("members")).select("band", "members")
 
 
-def _links(tiles: DataFrame, texts: DataFrame, settings: MinHash) -> DataFrame:
+def _meetings(tiles: DataFrame, settings: MinHash) -> DataFrame:
+    """Each ``node`` with the pairs of blocks in which it has a partner that survives pruning."""
+    pruned = tiles.mapInArrow(partial(minhash.prune, settings=settings), "low_block long, high_block long, node long")
+    return stored(pruned.distinct())
+
+
+def _links(tiles: DataFrame, nodes: DataFrame, settings: MinHash) -> DataFrame:
     """Prune the tiles' pairs, and verify the rest. A text is sent once to each pair of blocks that needs it."""
-    survivors = tiles.mapInArrow(
-        partial(minhash.prune, settings=settings),
-        "low_block long, high_block long, left array<long>, right array<long>",
-    )
-    pairs = F.flatten(F.collect_list(F.arrays_zip("left", "right"))).alias("pairs")
-    listed = stored(survivors.groupBy(*BLOCKS).agg(pairs))
-    needed = listed.select(*BLOCKS, F.explode(F.array_union("pairs.left", "pairs.right")).alias("node"))
-    members = F.sort_array(F.collect_list(F.struct("node", "component", "text"))).alias("members")
-    gathered = needed.join(texts, "node").groupBy(*BLOCKS).agg(members).join(listed, BLOCKS)
+    members = F.sort_array(F.collect_list(F.struct("block", "node", "component", "signature", "text")))
+    gathered = _meetings(tiles, settings).join(nodes, "node").groupBy(*BLOCKS).agg(members.alias("members"))
     return gathered.mapInArrow(partial(minhash.verify, settings=settings), "node long, component long")
 
 
@@ -140,6 +147,32 @@ def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _joined(components: DataFrame, tiles: DataFrame, nodes: DataFrame, settings: MinHash) -> DataFrame:
+    """The components after the links within some tiles."""
+    return connected_components(components.union(_links(tiles, _labelled(nodes, components), settings)))
+
+
+def _thinned(
+    undecided: DataFrame, components: DataFrame, nodes: DataFrame, settings: MinHash, crowd: int
+) -> tuple[DataFrame, DataFrame]:
+    """The undecided members and the components once the crowded buckets have passed the prefix filter.
+
+    Any link of a crowded bucket lies in a bucket of a rare shingle too. Small ones of those take its place.
+    The nodes of large ones try their leader, and only they stay in the crowded buckets.
+    """
+    is_crowded = F.col("size") - F.col("main.count") > crowd
+    crowded = undecided.where(is_crowded)
+    if crowded.isEmpty():
+        return undecided, components
+    rare = rare_buckets(nodes.join(crowded, "node", "left_semi"), settings).withColumn("band", F.lit(0))
+    leader = F.max_by("leader", F.struct("size", "leader")).alias("leader")
+    dense = stored(rare.where(F.col("size") > crowd).groupBy("node").agg(leader))
+    if not dense.isEmpty():
+        components = _joined(components, _leader_tiles(nodes.drop("leader").join(dense, "node")), nodes, settings)
+    kept = undecided.where(~is_crowded), crowded.join(dense, "node", "left_semi"), rare.where(F.col("size") <= crowd)
+    return _undecided(reduce(DataFrame.union, (part.select(MEMBERSHIP) for part in kept)), components), components
+
+
 def _components(docs: DataFrame, settings: MinHash, tile_side: int, block_shingles: int) -> DataFrame:
     """Each ``document`` that has a word, with ``n_shingles``, its ``component`` and that component's least id."""
     sketches = _sketches(docs, settings)
@@ -147,11 +180,11 @@ def _components(docs: DataFrame, settings: MinHash, tile_side: int, block_shingl
     members = _memberships(sets, settings)
     nodes = _with_leaders(members, sets, docs, block_shingles)
 
-    alone = nodes.selectExpr("node", "node AS component", "text")
-    near_leaders = connected_components(_links(_leader_tiles(nodes), alone, settings))
-    tiles = _remaining_tiles(members, nodes, _labelled(nodes.select("node"), near_leaders), tile_side)
-    further = _links(tiles, _labelled(nodes.select("node", "text"), near_leaders), settings)
-    components = connected_components(near_leaders.union(further))
+    alone = nodes.withColumn("component", F.col("node"))
+    components = connected_components(_links(_leader_tiles(nodes), alone, settings))
+    undecided = _undecided(members, components)
+    undecided, components = _thinned(undecided, components, nodes, settings, min(tile_side, CROWD))
+    components = _joined(components, _remaining_tiles(undecided, nodes, tile_side), nodes, settings)
 
     grouped = stored(_labelled(sets.select("node", "digest", "least_id", F.col("size").alias("copies")), components))
     least = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"), F.count("*").alias("size"))
@@ -179,6 +212,7 @@ def group_near_duplicates(
     Two texts are linked if the Jaccard similarity of their full shingle sets reaches the threshold.
     Links follow texts, not ids. A row with a null id links like any other, and is kept only if its whole
     component has no id. Repeated rows get the same result, so all repeats of a kept row are kept.
+    A text of any length is sketched and compared whole, and a longer one takes more of its block.
     """
     return join_results(docs, document_key(), _components(docs, settings, tile_side, block_shingles), _results)
 

@@ -6,10 +6,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from airshed.llm import minhash, queries
+from airshed.llm import minhash, near_duplicates, queries
 from airshed.llm.components import connected_components
 from airshed.llm.minhash import MinHash
 from airshed.llm.near_duplicates import group_near_duplicates, keep_one_of_each_group
+from airshed.llm.prefix_filter import rare_buckets
 from airshed.llm.words import hash_words
 from tests.llm.support import ODD_ROWS, documents, edited, prose, table
 from tests.support import tuples
@@ -65,6 +66,40 @@ def test_a_hot_group_in_small_tiles_and_blocks_loses_no_link(spark):
     assert tuples(grouped, "doc_id", "n_shingles", "component_id", "kept") == brute_force(rows)
 
 
+def templated(own_words: list[int]) -> list[tuple[int, str]]:
+    return [(number, f"{prose(0, 200)} {prose(number + 1, words)}") for number, words in enumerate(own_words)]
+
+
+def test_pages_that_share_only_a_template_are_not_all_compared(spark, monkeypatch):
+    tiled_pairs, meetings = [], near_duplicates._meetings
+
+    def counting(tiles, settings):
+        tiled_pairs.append(tiles.selectExpr("sum(size(members) * (size(members) - 1) DIV 2)").first()[0] or 0)
+        return meetings(tiles, settings)
+
+    monkeypatch.setattr(near_duplicates, "_meetings", counting)
+    rows = templated([44] * 2_000)
+    rows.append((2_000, edited(rows[7][1], 1, 0)))
+    dropped = group_near_duplicates(documents(spark, rows)).where("NOT kept")
+    assert tuples(dropped, "doc_id", "component_id") == [(2_000, 7)]
+    assert sum(tiled_pairs) < 5 * len(rows)
+
+
+def test_templated_pages_of_many_lengths_lose_no_link(spark):
+    rows = templated([28 + number % 25 for number in range(250)])
+    grouped = group_near_duplicates(documents(spark, rows))
+    assert tuples(grouped, "doc_id", "n_shingles", "component_id", "kept") == brute_force(rows)
+
+
+def test_every_pair_at_the_threshold_shares_a_rare_bucket(spark):
+    draw, words = random.Random(2), prose(8, 60).split()
+    texts = [" ".join(words[draw.randrange(12) : draw.randrange(20, 60)]) for _ in range(80)]
+    members = tuples(rare_buckets(documents(spark, enumerate(texts)).toDF("node", "text"), MinHash()), "node", "bucket")
+    buckets, sets = [{bucket for node, bucket in members if node == own} for own in range(80)], [*map(shingles, texts)]
+    linked = [(a, b) for a, b in combinations(range(80), 2) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    assert linked and all(buckets[a] & buckets[b] for a, b in linked)
+
+
 def test_just_one_row_of_a_group_stays_even_if_ids_repeat_or_are_null(spark):
     first, second = prose(6, 200), prose(7, 200)
     rows = [(1, first), (1, first), (1, edited(first, 1, 0)), (2, first), (None, second), (None, edited(second, 1, 0))]
