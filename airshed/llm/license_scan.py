@@ -102,9 +102,12 @@ def standard_rules() -> list[Rule]:
     rules = [Rule(label, "name", name, terms) for terms, names in known.NAMES.items() for label, name in names.items()]
     rules += [*_gnu_rules(), *_creative_commons_rules()]
     terms = {rule.label: rule.terms for rule in rules}
-    for name in [rule for rule in rules if rule.kind == "name"]:
-        rules.append(Rule(name.label, "grant", f"(?:{known.GRANTED}){name.pattern}", name.terms))
-        rules.append(Rule(None, "denial", f"(?:{known.DENIED}){name.pattern}"))
+    names = [(rule.label, rule.pattern) for rule in rules if rule.kind == "name"]
+    for label, name in [*names, *known.ABBREVIATIONS.items()]:
+        rules.append(Rule(label, "grant", f"(?:{known.GRANTED}){name}", terms[label]))
+        rules.append(Rule(None, "denial", f"(?:{known.DENIED}){name}"))
+    for label, short in known.ABBREVIATIONS.items():
+        rules.append(Rule(label, "name", f"license {short}", terms[label]))
     rules += [Rule(label, "tag", f"spdx license identifier {_spoken(label)}", terms[label]) for label in terms]
     terms |= known.UNNAMED
     for kind, listed in (("clause", known.CLAUSES), ("address", known.ADDRESSES), ("mention", known.MENTIONS.items())):

@@ -135,6 +135,40 @@ NAMES = {
     },
 }
 
+# Short forms that mean a license only after a grant or the word "license", as in a package's metadata.
+ABBREVIATIONS = {
+    "mit": r"mit",
+    "isc": r"isc",
+    "bsd": r"bsd",
+    "zlib": r"zlib",
+    "apache": r"apache",
+    "apache-2.0": rf"a(?:pache|sl) ?{VERSION}2(?: 0)?",
+    "bsl-1.0": r"bsl 1 0",
+    "psf-2.0": r"psf(?: 2 0)?",
+    "afl-3.0": rf"afl ?{VERSION}3(?: 0)?",
+    "artistic-2.0": r"artistic 2(?: 0)?",
+    "upl-1.0": r"upl(?: 1 0)?",
+    "zpl-2.1": r"zpl 2 1",
+    "ms-pl": r"ms pl",
+    "ms-rl": r"ms rl",
+    "mpl": r"mpl",
+    "mpl-1.1": rf"mpl ?{VERSION}1 1",
+    "mpl-2.0": rf"mpl ?{VERSION}2(?: 0)?",
+    "epl": r"epl",
+    "epl-1.0": rf"epl ?{VERSION}1(?: 0)?",
+    "epl-2.0": rf"epl ?{VERSION}2(?: 0)?",
+    "cddl": r"cddl(?: 1 [01])?",
+    "eupl": rf"eupl(?: {VERSION}1 [012])?",
+    "osl": rf"osl ?{VERSION}[123] [01]",
+    "lppl": r"lppl",
+    "ofl": r"(?:sil )?ofl(?: 1 1)?",
+    "odbl-1.0": r"odbl(?: 1 0)?",
+    "odc-by-1.0": r"odc by(?: 1 0)?",
+    "pddl-1.0": r"pddl(?: 1 0)?",
+    "sspl-1.0": rf"sspl(?: ?{VERSION}1(?: 0)?)?",
+    "busl-1.1": r"bu?sl 1 1",
+}
+
 # The GNU families: terms, full name and versions. Each is also known by its label, as in "GPLv3".
 GNU = {
     "gpl": ("copyleft", rf"(?:gnu )?general public {LICENSE}", ("1.0", "2.0", "3.0")),
@@ -218,12 +252,14 @@ CLAUSES = (
     ("public-domain", r"(?:released|placed|put|dedicated) (?:in|into|to) the public domain"),
     ("public-domain", r"this (?:work|file|code|text|image|software|document) is in the public domain"),
     ("public-domain", r"the authors? disclaims? copyright to this source code"),
+    ("public-domain", r"no known copyright restrictions"),
+    ("public-domain", r"not subject to copyright protection in the united states"),
     ("non-commercial", r"for (?:personal (?:and |or )?)?non ?commercial (?:use|purposes) only"),
     ("non-commercial", r"(?:may|must|shall) not be used for (?:any )?commercial purposes?"),
     ("non-commercial", r"commercial use is (?:strictly )?(?:prohibited|forbidden|not permitted|not allowed)"),
     ("research-only", r"for (?:academic (?:and |or )?)?research (?:use|purposes) only"),
     ("no-text-mining", r"including (?:those|rights) for text and data mining"),
-    ("no-text-mining", r"not be used (?:to|for) train(?:ing)? (?:any )?(?:ai|artificial intelligence|machine learning)"),
+    ("no-text-mining", r"not be used (?:to|for) train(?:ing)? (?:ai|artificial intelligence|machine learning)"),
     ("all-rights-reserved", r"all rights (?:are )?reserved"),
     ("all-rights-reserved", r"alle rechte vorbehalten"),
     ("all-rights-reserved", r"tous droits r[ée]serv[ée]s"),
@@ -231,6 +267,11 @@ CLAUSES = (
     ("all-rights-reserved", r"todos os direitos reservados"),
     ("all-rights-reserved", r"tutti i diritti (?:sono )?riservati"),
     ("all-rights-reserved", r"alle rechten voorbehouden"),
+    ("all-rights-reserved", r"wszelkie prawa zastrze[żz]one"),
+    ("all-rights-reserved", r"alla rättigheter förbehållna"),
+    ("all-rights-reserved", r"tüm haklar[ıi] sakl[ıi]d[ıi]r"),
+    ("all-rights-reserved", r"[Вв]се права защищены"),
+    ("all-rights-reserved", r"reproduction (?:in whole or in part )?without (?:written )?permission is prohibited"),
     ("all-rights-reserved", r"no part of this (?:book|work|publication|document) may be reproduced"),
     ("all-rights-reserved", r"may not be published broadcast rewritten or redistributed"),
     ("confidential", r"(?:proprietary|private) (?:and )?confidential"),

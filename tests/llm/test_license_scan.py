@@ -34,6 +34,8 @@ NOTICES = {
     BSD + "All advertising materials must name us. " + ENDORSING: ["bsd-4-clause"],
     "This is not licensed under the MIT License, but under the new BSD license.": ["bsd-3-clause"],
     "Send me a cc by email. The server runs Apache 2.0.64, and we permit licenses.": [],
+    '{"license": "MIT", "description": "Parts are available under the MPL-2.0."}': ["mit", "mpl-2.0"],
+    "Sie studiert am MIT und spielt mit der EPL.": [],
     "cc by cc by CC-BY": ["cc-by"],
     "écc by, mit licenseé, mit\u00a0license": [],
 }
