@@ -12,6 +12,7 @@ from airshed.sources.tables import DataDir, Selection
 
 OPTION_TYPES = {date: date.fromisoformat, int: int, float: float}
 COMMON_PARAMETERS = ("spark", "data_dir", "output_dir")
+SELECTION_OPTIONS = ("data_dir", "cities", "first_day", "last_day", "stores_dir")
 
 
 def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
@@ -27,6 +28,7 @@ def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
             command.add_argument("--cities", nargs="+", help="study only these registered cities")
             command.add_argument("--first-day", type=date.fromisoformat, help="study no earlier day")
             command.add_argument("--last-day", type=date.fromisoformat, help="study no later day")
+            command.add_argument("--stores-dir", help="read the stores from this output folder of bucketed_panel")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in COMMON_PARAMETERS:
                 required = parameter.default is parameter.empty
@@ -47,7 +49,7 @@ def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     if "output_dir" in inspect.signature(jobs[name]).parameters:
         options["output_dir"] = output_dir
     if "cities" in options:
-        options["data_dir"] = Selection(*map(options.pop, ("data_dir", "cities", "first_day", "last_day")))
+        options["data_dir"] = Selection(*map(options.pop, SELECTION_OPTIONS))
     spark = build_session()
     result = jobs[name](spark, **options)
     if output_dir is not None:

@@ -112,8 +112,9 @@ def trend_bands(
             chance = np.random.default_rng(pairs["seed"][0].as_py() % 2**64)
             curves = np.vstack([grid, band(x, y, grid, resamples, confidence, chance)])
         numbers = np.arange(curves.shape[1], dtype=np.int32)
-        columns = [*pairs.select(["city", "relation"]).take(0 * numbers).columns, numbers, np.full(len(numbers), len(x))]
-        return pa.table([*columns, *curves], [field.split()[0] for field in BANDS.split(", ")])
+        key = pairs.select(["city", "relation"]).take(np.zeros_like(numbers))
+        columns = [*key.columns, numbers, np.full(len(numbers), len(x)), *curves]
+        return pa.table(columns, [field.split()[0] for field in BANDS.split(", ")])
 
     stacked = ", ".join(f"struct('{name}' AS relation, {x} AS x, {y} AS y)" for name, (x, y) in RELATIONS.items())
     return (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airshed.domain import CITY_DAY
 from airshed.functions.numeric import is_finite
-from airshed.runtime import task_count
+from airshed.runtime import partitioned_by_city
 
 MIN_SEGMENT_DAYS = 3
 PENALTY = 2.0
@@ -70,7 +70,7 @@ def level_segments(pollution: DataFrame, penalty: float = PENALTY, min_days: int
         )
 
     series = pollution.where(is_finite(F.col("pm10_mean")) & (F.col("pm10_mean") > 0)).select(*CITY_DAY, "pm10_mean")
-    return series.repartition(task_count(series), "city").groupBy("city").applyInArrow(segments, SEGMENTS)
+    return partitioned_by_city(series).groupBy("city").applyInArrow(segments, SEGMENTS)
 
 
 def with_nearest_event(segments: DataFrame, events: DataFrame, tolerance_days: int = EVENT_TOLERANCE_DAYS) -> DataFrame:

@@ -34,9 +34,21 @@ def feature(name: str) -> Column:
 
 def training_days(days: DataFrame, settle: bool = False) -> DataFrame:
     """The joined days with all twelve measures, with their label and log PM10 (null unless above 0)."""
-    return days.where(is_complete()).withColumns(
-        {LABEL: is_dangerous(settle).cast("int"), LOG_PM10: F.log("pm10_mean")}
-    )
+    return with_targets(days.where(is_complete()), settle)
+
+
+def all_or_nothing(days: DataFrame) -> DataFrame:
+    """A daily table in which a day that lacks one measure has none, so that any one of them tells the two apart."""
+    measures = [name for name in days.columns if name not in CITY_DAY]
+    is_whole = " AND ".join(f"{name} IS NOT NULL" for name in measures)
+    return days.selectExpr(*CITY_DAY, *(f"if({is_whole}, {name}, NULL) AS {name}" for name in measures))
+
+
+def with_targets(days: DataFrame, settle: bool = False) -> DataFrame:
+    """Add the label and log PM10 to joined days whose two sides are each whole or empty. They need both whole."""
+    targets = {LABEL: is_dangerous(settle).cast("int"), LOG_PM10: F.log("pm10_mean")}
+    has_both = F.expr("pm10_mean IS NOT NULL AND wspd IS NOT NULL")
+    return days.withColumns({name: F.when(has_both, value) for name, value in targets.items()})
 
 
 def design_matrix(training: DataFrame) -> DataFrame:

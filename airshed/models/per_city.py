@@ -4,11 +4,12 @@ MLlib fits one model per call, which would mean a job for every city. A city has
 per calendar day, so Spark groups the days by city and each task fits its cities in turn.
 
 A table of models has a row per city with ``n_days`` and ``weights``, a struct of the intercept and
-one field per feature. Scoring joins that table and stays in the JVM.
+one field per feature. Scoring joins that table and stays in the JVM. A table of attempts also has a
+row for each city without a model, and says why in ``reason``.
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 import numpy as np
@@ -25,10 +26,9 @@ from airshed.models.features import (
     LOG_PM10,
     WEATHER_FEATURES,
     WIND_FEATURES,
-    feature,
     feature_sql,
 )
-from airshed.runtime import task_count
+from airshed.runtime import partitioned_by_city
 
 
 def _measured(features: Sequence[str]) -> list[str]:
@@ -42,78 +42,96 @@ def _key(rows: DataFrame, *payload: str) -> list[str]:
 
 def by_city(training: DataFrame, features: Sequence[str], *keep: str) -> DataFrame:
     """The columns that a model needs, shuffled by city once for fitting, scoring and rating alike."""
-    narrow = training.select(*CITY_DAY, *_measured(features), *keep)
-    return narrow.repartition(task_count(training), "city")
+    return partitioned_by_city(training.select(*CITY_DAY, *_measured(features), *keep))
 
 
-def fit_classifiers(
-    training: DataFrame, features: Sequence[str] = WIND_FEATURES, per: Sequence[str] = ("city",)
+def attempt_classifiers(
+    days: DataFrame, features: Sequence[str] = WIND_FEATURES, per: Sequence[str] = ("city",)
 ) -> DataFrame:
-    """An L2-penalised logistic model of dangerous days for each city that has both kinds of day.
+    """Try an L2-penalised logistic model of dangerous days for each city. It takes labelled days of both kinds.
 
     ``per`` may divide a city's days further, as by request or by fold.
     """
+    return _attempt_each(days, per, features, LABEL, solvers.ridge_logistic, {0: "no_dangerous_day", 1: "no_safe_day"})
+
+
+def attempt_log_linear(days: DataFrame, features: Sequence[str] = WEATHER_FEATURES) -> DataFrame:
+    """Try a least-squares model of log PM10 for each city, over its days that have one."""
+    return _attempt_each(days, ["city"], features, LOG_PM10, solvers.least_squares, {})
 
-    def fit(matrix: np.ndarray, labels: np.ndarray) -> np.ndarray | None:
-        return solvers.ridge_logistic(matrix, labels) if labels.min() < labels.max() else None
 
-    return _fit_each(training, per, features, LABEL, fit)
+def successes(attempts: DataFrame) -> DataFrame:
+    """The table of models among some attempts."""
+    return attempts.where("reason IS NULL").drop("reason")
+
+
+def fit_classifiers(
+    training: DataFrame, features: Sequence[str] = WIND_FEATURES, per: Sequence[str] = ("city",)
+) -> DataFrame:
+    """The models that ``attempt_classifiers`` finds."""
+    return successes(attempt_classifiers(training, features, per))
 
 
 def fit_log_linear(training: DataFrame, features: Sequence[str] = WEATHER_FEATURES) -> DataFrame:
-    """A least-squares model of log PM10 for each city, over its days with PM10 above 0."""
-    positive = training.where(F.col(LOG_PM10).isNotNull())
-    return _fit_each(positive, ["city"], features, LOG_PM10, solvers.least_squares)
+    """The models that ``attempt_log_linear`` finds."""
+    return successes(attempt_log_linear(training, features))
 
 
-def _fit_each(
-    training: DataFrame,
+def _attempt_each(
+    days: DataFrame,
     per: Sequence[str],
     features: Sequence[str],
     target: str,
-    fit: Callable[[np.ndarray, np.ndarray], np.ndarray | None],
+    fit: Callable[[np.ndarray, np.ndarray], np.ndarray],
+    hopeless_constants: Mapping[int, str],
 ) -> DataFrame:
-    """Days with an infinite measure have no optimum. They give no model, nor does a fit that fails to converge."""
-
-    def fit_days(days: pa.Table) -> pa.Table:
-        numbers = np.column_stack([days[name].to_numpy() for name in (target, *features)])
-        # Date order fixes the order of the sums, so a rerun gives the very same model.
-        numbers = numbers[np.argsort(days["date"].to_numpy())].astype(float)
+    """Days without a ``target`` only show that their city exists. A constant target may be a reason not to try."""
+
+    def attempt(numbers: np.ndarray) -> tuple[np.ndarray | None, str | None]:
+        if not len(numbers):
+            return None, "no_complete_day"
+        if numbers[0, 0] in hopeless_constants and (numbers[:, 0] == numbers[0, 0]).all():
+            return None, hopeless_constants[numbers[0, 0]]
+        if not np.isfinite(numbers).all():
+            return None, "infinite_measure"
         try:
-            weights = fit(numbers[:, 1:], numbers[:, 0]) if np.isfinite(numbers).all() else None
+            # Noise around a weight of 0 would break ties between days that score the same.
+            return fit(numbers[:, 1:], numbers[:, 0]).round(13) + 0.0, None
         except (solvers.NotConverged, np.linalg.LinAlgError):
-            weights = None
-        # Noise around a weight of 0 would break ties between days that score the same.
-        fits = pa.array([] if weights is None else [weights.round(13) + 0.0], pa.list_(pa.float64()))
-        sizes = pa.array([len(days)] * len(fits), pa.int64())
-        return days.select(list(per))[: len(fits)].append_column("n_days", sizes).append_column("fit", fits)
-
-    schema = training.selectExpr(*per, "bigint(NULL) AS n_days", "CAST(NULL AS array<double>) AS fit").schema
-    terms = (F.expr(f"fit[{index}] AS {term}") for index, term in enumerate(("intercept", *features)))
+            return None, "not_converged"
+
+    def fit_days(own: pa.Table) -> pa.Table:
+        numbers = np.column_stack([own[name].to_numpy() for name in (target, *features)])
+        # Date order fixes the order of the sums, so a rerun gives the very same model.
+        numbers = numbers[np.argsort(own["date"].to_numpy())].astype(float)
+        numbers = numbers[~np.isnan(numbers[:, 0])]
+        weights, reason = attempt(numbers)
+        found = [pa.array([len(numbers)]), pa.array([weights], pa.list_(pa.float64())), pa.array([reason], pa.string())]
+        return pa.table([*own.select(list(per))[:1].columns, *found], [*per, "n_days", "fit", "reason"])
+
+    results = "bigint(NULL) AS n_days", "CAST(NULL AS array<double>) AS fit", "string(NULL) AS reason"
+    terms = ", ".join(f"fit[{index}] AS {term}" for index, term in enumerate(("intercept", *features)))
     return (
-        training.select(*per, "date", target, *map(feature, features))
+        days.selectExpr(*per, "date", target, *(f"{feature_sql(name)} AS {name}" for name in features))
         .groupBy(*per)
-        .applyInArrow(fit_days, schema)
-        .select(*per, "n_days", F.struct(*terms).alias("weights"))
+        .applyInArrow(fit_days, days.selectExpr(*per, *results).schema)
+        .selectExpr(*per, "n_days", f"struct({terms}) AS weights", "reason")
     )
 
 
 def cities_left_out(
-    known: DataFrame,
-    modelled: DataFrame,
-    training: DataFrame,
-    features: Sequence[str] = WIND_FEATURES,
-    target: str = LABEL,
-    other_reason: str = "not_converged",
+    known: DataFrame, modelled: DataFrame, training: DataFrame, features: Sequence[str], other_reason: str
 ) -> DataFrame:
-    """The cities that occur in ``known`` but not in ``modelled``, each with the ``reason``."""
-    all_finite = reduce(operator.and_, (is_finite(F.col(name)) for name in (target, *_measured(features))))
-    by_own_city = training.dropna(subset=target).groupBy("city")
-    seen = by_own_city.agg(F.avg(target).alias("mean"), F.bool_and(all_finite).alias("finite"))
-    reason = F.when(F.col("finite").isNull(), "no_complete_day")
-    if target == LABEL:
-        reason = reason.when(F.col("mean") == 0, "no_dangerous_day").when(F.col("mean") == 1, "no_safe_day")
-    reason = reason.when(~F.col("finite"), "infinite_measure").otherwise(other_reason)
+    """The cities that occur in ``known`` but have no classifier in ``modelled``, each with the ``reason``."""
+    all_finite = reduce(operator.and_, (is_finite(F.col(name)) for name in _measured(features)))
+    seen = training.groupBy("city").agg(F.avg(LABEL).alias("mean"), F.bool_and(all_finite).alias("finite"))
+    reason = (
+        F.when(F.col("finite").isNull(), "no_complete_day")
+        .when(F.col("mean") == 0, "no_dangerous_day")
+        .when(F.col("mean") == 1, "no_safe_day")
+        .when(~F.col("finite"), "infinite_measure")
+        .otherwise(other_reason)
+    )
     cities = known.select("city").distinct().join(modelled, "city", "left_anti")
     return cities.join(seen, "city", "left").select("city", reason.alias("reason"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airshed.domain import CITY_DAY
 from airshed.functions.numeric import is_finite
-from airshed.runtime import task_count
+from airshed.runtime import partitioned_by_city
 
 YEAR_DAYS = 365.25
 BANDWIDTH_DAYS = 548
@@ -64,5 +64,5 @@ def decompose(days: DataFrame, measure: str = "pm10_mean", bandwidth_days: int =
 
     known = days.where(is_finite(F.col(measure))).select(*CITY_DAY, measure)
     schema = f"city string, date date, {measure} double, n_days bigint, trend double, seasonal double"
-    fitted = known.repartition(task_count(known), "city").groupBy("city").applyInArrow(parts, schema)
+    fitted = partitioned_by_city(known).groupBy("city").applyInArrow(parts, schema)
     return fitted.withColumn("remainder", F.col(measure) - F.col("trend") - F.col("seasonal"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.domain import CITY_DAY
 from airshed.functions.numeric import is_finite, settled
-from airshed.runtime import task_count
+from airshed.runtime import partitioned_by_city
 
 HALF_WINDOW_DAYS = 7
 MIN_WINDOW_VALUES = 7
@@ -36,7 +36,7 @@ def screen_jumps(
     around = in_order.rangeBetween(-half_window_days, half_window_days)
     excess = F.abs(F.col("value") - F.col("median")) - sigmas * SIGMA_PER_MAD * F.col("mad")
     return (
-        days.repartition(task_count(days), "city")
+        partitioned_by_city(days)
         .select(*CITY_DAY, F.inline(F.array(*stacked)))
         .where(is_finite(F.col("value")))
         .withColumn("nearby", F.sort_array(F.collect_list("value").over(around)))

@@ -9,30 +9,33 @@ from pyspark.sql import functions as F
 from airshed.domain import CITY_DAY, MEASURES_BY_KIND
 from airshed.functions.air_quality import has_plausible_maxima
 from airshed.functions.dates import with_calendar
-from airshed.runtime import task_count
+from airshed.runtime import partitioned_by_city
 
 
 def _stacked(sources: Mapping[str, Sequence[DataFrame]]) -> DataFrame:
     """All daily tables in one. A column named after a row's kind holds the rank of its table."""
     ranked = (days.withColumn(kind, F.lit(rank)) for kind in sources for rank, days in enumerate(sources[kind]))
-    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), ranked)
-    return stacked.where("city IS NOT NULL AND date IS NOT NULL")
+    # A union keeps its inputs' buckets only if their key is an alias, and so is not qualified by a table's name.
+    aliased = (days.withColumnRenamed("city", "_city") for days in ranked)
+    stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), aliased)
+    return stacked.withColumnRenamed("_city", "city").where("city IS NOT NULL AND date IS NOT NULL")
 
 
-def _side_by_side(stacked: DataFrame) -> DataFrame:
-    """A row for each day that has both kinds, each from its first table."""
+def _side_by_side(sources: Mapping[str, Sequence[DataFrame]], both_only: bool = True) -> DataFrame:
+    """A row for each day that has both kinds, or else either, each from its first table."""
     chosen = (F.min_by(name, kind).alias(name) for kind, names in MEASURES_BY_KIND.items() for name in names)
     has_both = (F.least(*map(F.count, MEASURES_BY_KIND)) > 0).alias("has_both")
-    return stacked.groupBy(CITY_DAY).agg(*chosen, has_both).where("has_both").drop("has_both")
+    days = partitioned_by_city(_stacked(sources)).groupBy(CITY_DAY).agg(*chosen, has_both)
+    return (days.where("has_both") if both_only else days).drop("has_both")
 
 
-def joined_days(pollution: DataFrame, weather: DataFrame) -> DataFrame:
-    """The twelve measures of the days that are in both tables, each of which has one row per city and day.
+def joined_days(pollution: DataFrame, weather: DataFrame, both_only: bool = True) -> DataFrame:
+    """The twelve measures of the days that are in both tables, or else in either. Each has one row per city and day.
 
     The only shuffle is by city, so whatever is then grouped, ordered or fitted per city needs no other.
+    Tables that are bucketed by city need none at all, whereas Spark would shuffle them for a join on city and date.
     """
-    stacked = _stacked({"pollution": [pollution], "weather": [weather]})
-    return _side_by_side(stacked.repartition(task_count(stacked), "city"))
+    return _side_by_side({"pollution": [pollution], "weather": [weather]}, both_only)
 
 
 def without_spikes(days: DataFrame, cities: DataFrame, registered_only: bool = False) -> DataFrame:
@@ -50,5 +53,4 @@ def city_panel(sources: Mapping[str, Sequence[DataFrame]], cities: DataFrame) ->
     ``sources`` lists the daily tables of each kind, and the first that has a day gives its whole row.
     All are stacked, so that one pass and one shuffle both choose and join.
     """
-    days = _side_by_side(_stacked(sources).repartition("city"))
-    return with_calendar(without_spikes(days, cities, registered_only=True))
+    return with_calendar(without_spikes(_side_by_side(sources), cities, registered_only=True))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.dates import with_calendar
-from airshed.runtime import task_count
+from airshed.runtime import partitioned_by_city
 
 PROFILES = {"month": ("month", "month_string"), "day": ("day",), "is_weekend": ("is_weekend",)}
 
@@ -50,7 +50,7 @@ def profile_intervals(days: DataFrame, resamples: int = 1_000, confidence: float
     levels = ", ".join(f"struct('{name}' AS profile, {name} AS level)" for name in PROFILES)
     shuffled = F.sort_array(F.collect_list(F.struct("order", "pm10_mean")))["pm10_mean"]
     return (
-        with_calendar(values.repartition(task_count(days), "city"))
+        with_calendar(partitioned_by_city(values))
         .withColumn("order", F.xxhash64("city", "date", F.lit(seed)))
         .selectExpr("city", "order", "pm10_mean", f"inline(array({levels}))")
         .groupBy(key)

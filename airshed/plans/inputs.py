@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airshed.domain import CITY_DAY, MEASURES_BY_KIND
 from airshed.models import features, per_city, pooled
 from airshed.operators import daily, panel, places, readings
-from airshed.sources.folders import full_uri
+from airshed.sources.folders import qualified
 from airshed.sources.outputs import Outputs
 from airshed.sources.tables import SCHEMAS, Tables
 from airshed.sources.versioned import VersionedTable
@@ -55,7 +55,7 @@ def working_store(tables: Tables, outputs: Outputs, kind: str) -> VersionedTable
     name = f"{kind}_store"
     store = outputs.table(name, CITY_DAY)
     if not store.exists():
-        store.link(full_uri(tables.spark, tables.path(name)), SCHEMAS[name])
+        store.link(qualified(tables.spark, tables.path(name)), SCHEMAS[name])
     return store
 
 
@@ -70,8 +70,18 @@ def panel_days(tables: Tables) -> DataFrame:
 
 
 def training_days(tables: Tables) -> DataFrame:
-    """The labelled days for which the stores hold all twelve measures."""
-    return features.training_days(joined_days(tables))
+    """The labelled days for which the stores hold all twelve measures.
+
+    Each store is screened before the two meet, so that only the measures which a model uses are shuffled.
+    """
+    whole = (tables[f"{kind}_store"].dropna() for kind in MEASURES_BY_KIND)
+    return features.with_targets(panel.joined_days(*whole))
+
+
+def stored_days(tables: Tables) -> DataFrame:
+    """The days of either store, of which only the training days are labelled. A fit on these misses no city."""
+    whole = map(features.all_or_nothing, tables.stores().values())
+    return features.with_targets(panel.joined_days(*whole, both_only=False))
 
 
 def wind_days(tables: Tables) -> DataFrame:

@@ -31,15 +31,14 @@ def design_matrix(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return features.design_matrix(inputs.training_days(Tables(spark, data_dir)))
 
 
-def _publish(
-    tables: Tables, output_dir: str | None, name: str, models: DataFrame, terms: Sequence[str], target: str = LABEL
-) -> DataFrame:
-    """Write ``<name>_coefficients`` and, with the reason for each, ``<name>_unmodelled_cities``."""
-    outputs = Outputs(tables.spark, output_dir)
-    coefficients = outputs.write(f"{name}_coefficients", per_city.to_coefficients(models))
-    known, training = stores.stack_kinds(tables.stores()), inputs.training_days(tables)
-    outputs.write(f"{name}_unmodelled_cities", per_city.cities_left_out(known, coefficients, training, terms, target))
-    return coefficients
+def _publish(outputs: Outputs, name: str, attempts: DataFrame) -> DataFrame:
+    """From one pass over the stores, write ``<name>_coefficients`` and, with reasons, ``<name>_unmodelled_cities``."""
+    attempts = checkpoint(attempts)
+    tables = {
+        f"{name}_coefficients": per_city.to_coefficients(per_city.successes(attempts)),
+        f"{name}_unmodelled_cities": attempts.select("city", "reason").dropna(),
+    }
+    return outputs.write_all(**tables)[f"{name}_coefficients"]
 
 
 def fit_logistic(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
@@ -47,8 +46,8 @@ def fit_logistic(spark: SparkSession, data_dir: DataDir, output_dir: str | None
 
     Writes ``wind_coefficients`` and, with the reason for each, ``wind_unmodelled_cities``.
     """
-    tables = Tables(spark, data_dir)
-    return _publish(tables, output_dir, "wind", inputs.wind_classifiers(tables), WIND_FEATURES)
+    days = inputs.stored_days(Tables(spark, data_dir))
+    return _publish(Outputs(spark, output_dir), "wind", per_city.attempt_classifiers(days, WIND_FEATURES))
 
 
 def fit_logistic_gust(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
@@ -56,9 +55,8 @@ def fit_logistic_gust(spark: SparkSession, data_dir: DataDir, output_dir: str |
 
     Writes ``gust_coefficients`` and ``gust_unmodelled_cities``.
     """
-    tables = Tables(spark, data_dir)
-    days = per_city.by_city(inputs.training_days(tables), GUST_FEATURES, LABEL)
-    return _publish(tables, output_dir, "gust", per_city.fit_classifiers(days, GUST_FEATURES), GUST_FEATURES)
+    days = inputs.stored_days(Tables(spark, data_dir))
+    return _publish(Outputs(spark, output_dir), "gust", per_city.attempt_classifiers(days, GUST_FEATURES))
 
 
 def gust_model_report(
@@ -112,9 +110,9 @@ def fit_logistic_events(spark: SparkSession, data_dir: DataDir, output_dir: str
     Writes ``event_coefficients`` and ``event_unmodelled_cities``.
     """
     tables = Tables(spark, data_dir)
-    days = events.with_event_flag(inputs.wind_days(tables), tables["event_windows"])
-    models = per_city.fit_classifiers(days, EVENT_FEATURES)
-    return _publish(tables, output_dir, "event", models, WIND_FEATURES).drop("n_days")
+    days = per_city.by_city(inputs.stored_days(tables), WIND_FEATURES, LABEL)
+    attempts = per_city.attempt_classifiers(events.with_event_flag(days, tables["event_windows"]), EVENT_FEATURES)
+    return _publish(Outputs(spark, output_dir), "event", attempts).drop("n_days")
 
 
 def fit_log_linear(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
@@ -122,8 +120,8 @@ def fit_log_linear(spark: SparkSession, data_dir: DataDir, output_dir: str | Non
 
     Writes ``log_linear_coefficients`` and ``log_linear_unmodelled_cities``.
     """
-    tables = Tables(spark, data_dir)
-    return _publish(tables, output_dir, "log_linear", inputs.log_linear_models(tables), WEATHER_FEATURES, LOG_PM10)
+    days = inputs.stored_days(Tables(spark, data_dir))
+    return _publish(Outputs(spark, output_dir), "log_linear", per_city.attempt_log_linear(days))
 
 
 def predict_residuals(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -31,7 +31,7 @@ def resolve_misspelt_cities(
 
     written, reports = {}, []
     for source, (name, key) in TYPED_TABLES.items():
-        rows, columns = spelling.with_resolved_city(tables[name], resolutions), tables[name].columns
+        rows, columns = checkpoint(spelling.with_resolved_city(tables[name], resolutions)), tables[name].columns
         written[f"resolved_{source}s"] = rows.where("n_candidates > 0").select(*columns, "typed", "distance")
         as_typed = rows.withColumn("city", F.col("typed"))
         written[f"unresolved_{source}s"] = as_typed.where("n_candidates = 0").select(columns)

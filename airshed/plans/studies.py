@@ -13,8 +13,9 @@ from airshed.operators import demographics, events, panel, quality, ranges, requ
 from airshed.operators.profiles import calendar_profile
 from airshed.plans import files, inputs
 from airshed.runtime import checkpoint, in_parallel, task_count
+from airshed.sources.bucketed import STORES, BucketedStores
 from airshed.sources.outputs import Outputs
-from airshed.sources.tables import DataDir, Tables
+from airshed.sources.tables import DataDir, Selection, Tables
 
 
 def city_panel(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
@@ -25,6 +26,19 @@ def city_panel(spark: SparkSession, data_dir: DataDir, output_dir: str | None =
     return Outputs(spark, output_dir).write("panel", inputs.topped_up_panel(Tables(spark, data_dir)))
 
 
+def bucketed_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 0) -> DataFrame:
+    """Write both stores in buckets by city, and return their panel, which then takes no shuffle of the days.
+
+    Writes ``bucketed_stores``. Later studies, fits and forecasts read those in place, given this ``output_dir``
+    as their ``stores_dir``. By default the number of buckets follows the size of the stores.
+    """
+    folder, given = Outputs(spark, output_dir).folder, Tables(spark, data_dir)
+    buckets = buckets or task_count(stores.stack_kinds(given.stores()))
+    BucketedStores(spark, folder).write({name: given[name] for name in STORES}, buckets)
+    in_place = Tables(spark, Selection(data_dir, stores_dir=folder))
+    return panel.city_panel({kind: [days] for kind, days in in_place.stores().items()}, given["cities"])
+
+
 def _refreshed_panel(tables: Tables, outputs: Outputs) -> DataFrame:
     """Bring the working copies of both stores up to the feeds, and join those into the panel."""
 

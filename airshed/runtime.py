@@ -53,11 +53,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _scans(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files that ``rows`` are computed from."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
-    return sum(int(scan.relation().sizeInBytes()) for scan in scans)
+    return sum(int(scan.relation().sizeInBytes()) for scan in _scans(rows))
 
 
 def task_count(rows: DataFrame) -> int:
@@ -68,6 +71,14 @@ def task_count(rows: DataFrame) -> int:
     return max(int(tuned) if tuned else spark.sparkContext.defaultParallelism, by_size)
 
 
+def partitioned_by_city(rows: DataFrame) -> DataFrame:
+    """Shuffle ``rows`` by city for all that follows, unless they come from bucketed tables and lie so already."""
+    tables = (scan.catalogTable() for scan in _scans(rows))
+    if any(table.isDefined() and table.get().bucketSpec().isDefined() for table in tables):
+        return rows
+    return rows.repartition(task_count(rows), "city")
+
+
 def may_broadcast(spark: SparkSession, size_in_bytes: int) -> bool:
     """Whether data of a measured size is small enough, in a session that has not turned broadcasts off."""
     turned_off = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")

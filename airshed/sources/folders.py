@@ -3,9 +3,14 @@
 from pyspark.sql import SparkSession
 
 
+def _on_file_system(spark: SparkSession, text: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(text)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def _matches(spark: SparkSession, pattern: str) -> list:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or [])
+    system, path = _on_file_system(spark, pattern)
+    return list(system.globStatus(path) or [])
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -18,9 +23,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return any(status.isDirectory() for status in _matches(spark, path))
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """An existing path with its file system, so that it means the same from any working directory."""
-    found = glob(spark, path)
-    if not found:
-        raise FileNotFoundError(path)
-    return found[0]
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its file system, so that it means the same from any working directory."""
+    system, own = _on_file_system(spark, path)
+    return system.makeQualified(own).toString()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of all data files at or below ``path``. None of them is opened."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airshed.domain import MEASURES_BY_KIND
 from airshed.functions.numeric import nan_to_null
+from airshed.sources.bucketed import STORES, BucketedStores
 from airshed.sources.folders import is_folder
 from airshed.sources.loose_files import LAYOUTS, read_loose_files
 
@@ -56,13 +57,15 @@ class Selection:
     """A data folder narrowed to some registered cities, or to a range of days with both ends included.
 
     The cities narrow the registry, the stores and the weather feed. The range narrows the history that a
-    job studies, and not the coming days that it forecasts.
+    job studies, and not the coming days that it forecasts. With ``stores_dir``, the stores are read from the
+    bucketed copy in that output folder.
     """
 
     folder: str
     cities: Sequence[str] | None = None
     first_day: date | None = None
     last_day: date | None = None
+    stores_dir: str | None = None
 
     def of_cities(self, rows: DataFrame) -> DataFrame:
         return rows if self.cities is None else rows.where(F.col("city").isin(list(self.cities)))
@@ -93,8 +96,11 @@ class Tables:
         """The selected rows of a table exactly as delivered, read with its declared schema."""
         if name in LAYOUTS and is_folder(self.spark, f"{self.folder}/{name}"):
             return read_loose_files(self.spark, f"{self.folder}/{name}", name)
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        if name in ("pollution_store", "weather_store"):
+        if name in STORES and self.selection.stores_dir is not None:
+            rows = BucketedStores(self.spark, self.selection.stores_dir).read(name, SCHEMAS[name])
+        else:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        if name in STORES:
             return self.selection.of_days(self.selection.of_cities(rows), F.col("date"))
         return self.selection.of_cities(rows) if name in ("cities", "weather_feed") else rows
 

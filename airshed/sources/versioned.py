@@ -7,8 +7,9 @@ ordinary Spark write into a new numbered folder, which counts once Spark has mar
     table/patch/version=2               the rows of the keys that changed since
     table/merged/version=3/_bucket=…    the buckets that the patches touched, with those folded in
 
-Patches are folded in as soon as they are too large to broadcast, so a reader never shuffles the bulk
-of a table. Nothing is overwritten or deleted, and a table has one writer at a time.
+Readers broadcast small patches. Beyond that, a bucket is rewritten once its patches reach half its size, so
+all that is written stays a small multiple of the changes, however late and scattered these are. Nothing is
+overwritten or deleted, and a table has one writer at a time.
 """
 
 import re
@@ -21,11 +22,12 @@ from pyspark.sql.types import StructType
 from airshed.functions.dates import utc_day
 from airshed.functions.numeric import nan_to_null
 from airshed.runtime import checkpoint
-from airshed.sources.folders import glob
+from airshed.sources.folders import fingerprint, glob
 
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 MAX_BROADCAST_KEYS = 100_000
 MAX_PATCHES = 100
+FOLD_SHARE = 0.5
 ROWS_PER_SLICE = 20_000_000
 BUCKET_FOLDER = "/_bucket="
 
@@ -44,6 +46,10 @@ def next_version(spark: SparkSession, folder: str) -> int:
     return max(_version_numbers(spark, f"{folder}/version=*"), default=0) + 1
 
 
+def _name_of(folder: str) -> str:
+    return folder.rpartition(BUCKET_FOLDER)[2]
+
+
 def _slices_of(folder: str) -> int | None:
     """Into how many slices a bucket's table is hashed. None for a folder that is no bucket."""
     return int(folder.rpartition("_of_")[2]) if BUCKET_FOLDER in folder else None
@@ -69,7 +75,7 @@ class VersionedTable:
         self.key = list(key)
         self.newest_by = list(newest_by)
         self._schema = schema
-        self._patches_by_folders = {}
+        self._patches_by_folders, self._sizes_by_folder, self._fingerprint = {}, {}, None
 
     def exists(self) -> bool:
         return bool(finished_versions(self.spark, f"{self.path}/full"))
@@ -97,9 +103,13 @@ class VersionedTable:
         return written
 
     def link(self, source: str, schema: str) -> None:
-        """Start as a copy of a Parquet table, with NaN as null, without copying a row. It must stay in place."""
-        columns = self.spark.read.schema(schema).parquet(source).limit(0)
-        self.replace(columns.select("*", F.lit(True).alias("_link", metadata={"source": source})))
+        """Start as a copy of a Parquet table, with NaN as null, without copying a row.
+
+        A later run raises if the files of ``source`` have changed while the copy still depends on them.
+        """
+        self._fingerprint = fingerprint(self.spark, source)
+        mark = F.lit(True).alias("_link", metadata={"source": source, "fingerprint": self._fingerprint})
+        self.replace(self.spark.read.schema(schema).parquet(source).limit(0).select("*", mark))
 
     def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Replace the keys in ``rows``, which must not be null, and return the rows as written.
@@ -118,7 +128,7 @@ class VersionedTable:
         written = self._write("patch", patch.withMetadata("_gone", rule))
         folders = self._layout()[1]
         if len(folders) > MAX_PATCHES or self._patches(folders)[1] > MAX_BROADCAST_KEYS:
-            self.compact()
+            self.compact(FOLD_SHARE)
         return written.where("NOT _gone").drop("_gone")
 
     def insert_missing(self, rows: DataFrame) -> DataFrame:
@@ -130,26 +140,50 @@ class VersionedTable:
             self.upsert(missing)
         return missing
 
-    def compact(self) -> None:
+    def compact(self, min_share: float = 0.0) -> None:
         """Fold the patches into the buckets that they touch: a month of a hash slice of the first key column.
 
+        A bucket is left alone while its patches have less than ``min_share`` of its rows. Those move on to one
+        new patch, so this waits until it can fold more than it moves, or the patches are too many.
         The whole table is written only when it is first laid out in buckets, and each time it has grown fourfold.
         """
         bulk, patch_folders = self._layout()
         if not patch_folders:
             return
         patches, n_patched = self._patches(patch_folders)
-        slices, n_rows = _slices_of(bulk[0]) or 1, self._scan(bulk).count() + n_patched
-        while slices * ROWS_PER_SLICE < n_rows:
+        slices, sizes = _slices_of(bulk[0]) or 1, self._sizes(bulk)
+        while slices * ROWS_PER_SLICE < sum(sizes.values()) + n_patched:
             slices *= 4
-        is_laid_out = slices == _slices_of(bulk[0])
-        rows = self._read_buckets(patches if is_laid_out else None)
-        bucket = self._bucket(rows, slices)
+        bucket, number = self._bucket(patches, slices), next_version(self.spark, f"{self.path}/*")
+        if slices != _slices_of(bulk[0]):
+            return self._write_buckets("full", self.read(), patches, bucket, number)
+
+        waiting = patches.groupBy(bucket).count().collect()
+        ripe = {name: count for name, count in waiting if count >= min_share * sizes.get(name, 0)}
+        if 2 * sum(ripe.values()) >= n_patched or len(patch_folders) > MAX_PATCHES:
+            is_ripe = bucket.isin(list(ripe))
+            rows = self._with_patches([folder for folder in bulk if _name_of(folder) in ripe], patch_folders)
+            if len(ripe) < len(waiting):
+                # Written first but numbered last. Until the fold is finished, it only repeats the older patches.
+                self._write("patch", self._newest(patches.where(~is_ripe)), number=number + 1)
+            self._write_buckets("merged", rows.where(is_ripe), patches.where(is_ripe), bucket, number)
+
+    def _write_buckets(self, extent: str, rows: DataFrame, patches: DataFrame, bucket: Column, number: int) -> None:
         # A marker row gives every touched bucket a folder, even if it has lost all its rows.
         markers = patches.select(bucket, F.lit(True).alias("_gone")).distinct()
         merged = rows.select("*", bucket, F.lit(False).alias("_gone")).unionByName(markers, allowMissingColumns=True)
         in_order = merged.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", *self.key)
-        self._write("merged" if is_laid_out else "full", in_order, ["_bucket"])
+        self._write(extent, in_order, ["_bucket"], number)
+
+    def _sizes(self, bulk: Sequence[str]) -> dict[str, int]:
+        """The rows of each bucket. A folder never changes, so it is counted once."""
+        if not _slices_of(bulk[0]):
+            return {"": self._scan(bulk).count()}
+        if new := {_name_of(folder): folder for folder in bulk if folder not in self._sizes_by_folder}:
+            files = self.spark.read.parquet(*new.values()).groupBy("_metadata.file_path").count()
+            counts = files.groupBy(F.regexp_extract("file_path", r"(\w+)/[^/]+$", 1)).sum("count").collect()
+            self._sizes_by_folder |= {new[name]: count for name, count in counts}
+        return {_name_of(folder): self._sizes_by_folder[folder] for folder in bulk}
 
     def _bucket(self, rows: DataFrame, slices: int) -> Column:
         types = dict(rows.dtypes)
@@ -170,7 +204,7 @@ class VersionedTable:
         merged = [number for number in finished_versions(self.spark, f"{self.path}/merged") if number > full[-1]]
         versions = [f"{self.path}/full/version={full[-1]}", *(f"{self.path}/merged/version={n}" for n in merged)]
         folders = (folder for version in versions for folder in glob(self.spark, f"{version}{BUCKET_FOLDER}*"))
-        buckets = {folder.rpartition(BUCKET_FOLDER)[2]: folder for folder in folders}
+        buckets = {_name_of(folder): folder for folder in folders}
         patches = (n for n in finished_versions(self.spark, f"{self.path}/patch") if n > max(full + merged))
         return list(buckets.values()) or versions[:1], [f"{self.path}/patch/version={n}" for n in patches]
 
@@ -180,43 +214,62 @@ class VersionedTable:
         rows = (self.spark.read.schema(self._schema) if self._schema else self.spark.read).parquet(*bulk)
         if "_link" not in rows.columns:
             return rows
-        source = rows.schema["_link"].metadata["source"]
-        return nan_to_null(self.spark.read.schema(rows.drop("_link").schema).parquet(source))
+        link = rows.schema["_link"].metadata
+        self._fingerprint = self._fingerprint or fingerprint(self.spark, link["source"])
+        if self._fingerprint != link.get("fingerprint"):
+            raise ValueError(f"{link['source']} has changed under its copy {self.path}. Use a new output folder.")
+        return nan_to_null(self.spark.read.schema(rows.drop("_link").schema).parquet(link["source"]))
 
     def _patches(self, folders: Sequence[str]) -> tuple[DataFrame, int]:
         """The patches' rows and their number. They also tell the table its key."""
         if tuple(folders) not in self._patches_by_folders:
             patches = self.spark.read.option("basePath", f"{self.path}/patch").parquet(*folders)
-            self.key, self.newest_by = (patches.schema["_gone"].metadata[name].split() for name in ("key", "newest_by"))
+            key, self.newest_by = (patches.schema["_gone"].metadata[name].split() for name in ("key", "newest_by"))
+            if self.key not in ([], key):
+                raise ValueError(f"{self.path} was written with the key {key}.")
+            self.key = key
             self._patches_by_folders = {tuple(folders): (patches, patches.count())}
         return self._patches_by_folders[tuple(folders)]
 
-    def _read_buckets(self, keys: DataFrame | None) -> DataFrame:
-        """The whole table, or a part of it that is right for the buckets of ``keys``."""
-        folders, patch_folders = self._layout()
-        if keys is not None and (slices := _slices_of(folders[0])):
-            names = {name for (name,) in keys.select(self._bucket(keys, slices)).distinct().collect()}
-            needed = [folder for folder in folders if folder.rpartition(BUCKET_FOLDER)[2] in names]
-            bulk = self._scan(needed) if needed else self._scan(folders[:1]).limit(0)
-        else:
-            bulk = self._scan(folders)
-        if not patch_folders:
+    def _touched(self, bulk: Sequence[str], keys: DataFrame | None) -> Sequence[str]:
+        """Those of some folders in which ``keys`` could lie."""
+        if keys is None or not (bulk and _slices_of(bulk[0])):
             return bulk
-        patches, n_patched = self._patches(patch_folders)
-        originals = bulk.selectExpr("*", "false AS _gone", "0 AS version")
+        names = {name for (name,) in keys.select(self._bucket(keys, _slices_of(bulk[0]))).distinct().collect()}
+        return [folder for folder in bulk if _name_of(folder) in names]
 
-        def winners(rows: DataFrame) -> DataFrame:
-            age = F.rank().over(Window.partitionBy(self.key).orderBy(*map(F.desc, [*self.newest_by, "version"])))
-            return rows.withColumn("_age", age).where("_age = 1 AND NOT _gone").select(bulk.columns)
+    def _read_buckets(self, keys: DataFrame | None) -> DataFrame:
+        """The whole table, or a part of it that is right for the buckets of ``keys``."""
+        bulk, patch_folders = self._layout()
+        needed = self._touched(bulk, keys)
+        if patch_folders:
+            return self._with_patches(needed, patch_folders)
+        return self._scan(needed) if needed else self._scan(bulk[:1]).limit(0)
 
-        if n_patched > MAX_BROADCAST_KEYS:
-            return winners(originals.unionByName(patches))
-        changed = F.broadcast(patches.select(self.key))
-        contenders = patches.unionByName(originals.join(changed, self.key, "left_semi")) if self.newest_by else patches
-        return winners(contenders).unionByName(bulk.join(changed, self.key, "left_anti"))
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(self.key).orderBy(*map(F.desc, [*self.newest_by, "version"])))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age", "version")
 
-    def _write(self, extent: str, rows: DataFrame, partition_by: Sequence[str] = (), **options) -> DataFrame:
-        number = next_version(self.spark, f"{self.path}/*")
+    def _with_patches(self, bulk: Sequence[str], patch_folders: Sequence[str]) -> DataFrame:
+        """Only rows that a patch may replace are shuffled: those of its keys or, if it is large, of its buckets."""
+        patches, n_patched = self._patches(patch_folders)
+        if n_patched > MAX_BROADCAST_KEYS or not bulk:
+            touched = self._touched(bulk, patches)
+            parts = touched, sorted(set(bulk) - set(touched))
+            rivals, others = (self._scan(part) if part else None for part in parts)
+        else:
+            rows, changed = self._scan(bulk), F.broadcast(patches.select(self.key))
+            rivals = rows.join(changed, self.key, "left_semi") if self.newest_by else None
+            others = rows.join(changed, self.key, "left_anti")
+        if rivals is not None:
+            patches = rivals.selectExpr("*", "false AS _gone", "0 AS version").unionByName(patches)
+        winners = self._newest(patches).where("NOT _gone").drop("_gone")
+        return winners if others is None else others.unionByName(winners)
+
+    def _write(
+        self, extent: str, rows: DataFrame, partition_by: Sequence[str] = (), number: int = 0, **options
+    ) -> DataFrame:
+        number = number or next_version(self.spark, f"{self.path}/*")
         folder = f"{self.path}/{extent}/version={number}"
         writer = rows.write.options(**MARK_SUCCESS, **options)
         writer.parquet(folder, partitionBy=list(partition_by) or None)

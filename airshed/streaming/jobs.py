@@ -125,8 +125,8 @@ def stream_station_uptime(
 ) -> DataFrame:
     """Keep the spells in which each station reports in ``station_spells``.
 
-    A late reading can fuse two spells, so a batch replaces all spells of its own stations.
+    A late reading can fuse two spells, so a batch replaces the spells that its readings adjoin, and no others.
     """
-    table = Outputs(spark, output_dir).table("station_spells", ["station_id"])
+    table = Outputs(spark, output_dir).table("station_spells", ["station_id", "first_ts"])
     feed = read_stream(Tables(spark, data_dir), "readings", ["station_id", "ts_utc"], table, batches)
-    return accumulate(table, feed, operators.station_spells, operators.fuse_spells)
+    return accumulate(table, feed, operators.station_spells, operators.fuse_spells, operators.adjoining_spells)

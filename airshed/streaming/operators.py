@@ -26,6 +26,16 @@ def fuse_spells(spells: DataFrame) -> DataFrame:
     )
 
 
+def adjoining_spells(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored spells that an arrived one would fuse with."""
+    close = (
+        f"unix_micros({late}.first_ts) - unix_micros({early}.last_ts) <= {MAX_SILENCE_MICROS}"
+        for early, late in (("old", "new"), ("new", "old"))
+    )
+    adjoins = F.expr(" AND ".join(["old.station_id = new.station_id", *close]))
+    return stored.alias("old").join(arrived.alias("new"), adjoins, "left_semi")
+
+
 def station_spells(readings: DataFrame) -> DataFrame:
     """The spells in which each station reports. No UTC day can hold a break, so days are summed up first."""
     days = readings.groupBy("station_id", utc_day(F.col("ts_utc")).alias("day")).agg(

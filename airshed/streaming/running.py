@@ -19,6 +19,7 @@ STREAM_SETTINGS = {
 }
 
 Step = Callable[[DataFrame], DataFrame]
+Match = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @contextmanager
@@ -57,23 +58,30 @@ def keep_current(
     return table.read()
 
 
-def accumulate(table: VersionedTable, stream: DataFrame, summarise: Step, merge: Step) -> DataFrame:
+def accumulate(
+    table: VersionedTable, stream: DataFrame, summarise: Step, merge: Step, absorbed: Match | None = None
+) -> DataFrame:
     """Keep a running summary whose only state is ``table``, and return it.
 
     Each batch is summarised by itself, and ``merge`` combines that with the stored rows of its keys and no
-    others. The rows record their last ``batch``, so one that is delivered again is not added twice.
+    others. Where merging changes keys, ``absorbed`` picks those rows from the table by the summary, and they
+    are cleared. The rows record their last ``batch``, so one that is delivered again is not added twice.
     """
     may_be_repeat = True
 
     def add(batch: DataFrame, number: int) -> None:
         nonlocal may_be_repeat
-        rows = summarise(batch)
+        rows, cleared = summarise(batch), None
         if table.exists():
             if may_be_repeat and not table.read().where(F.col("batch") == number).isEmpty():
                 return
             rows = checkpoint(rows)
-            rows = merge(rows.unionByName(table.rows_of(rows.select(table.key)).drop("batch")))
-        table.upsert(rows.withColumn("batch", F.lit(number).cast("long")))
+            if absorbed is None:
+                stored = table.rows_of(rows.select(table.key))
+            else:
+                stored = cleared = checkpoint(absorbed(table.read(), rows))
+            rows = merge(rows.unionByName(stored.drop("batch")))
+        table.upsert(rows.withColumn("batch", F.lit(number).cast("long")), cleared)
         may_be_repeat = False
 
     return keep_current(table, stream, add).drop("batch")

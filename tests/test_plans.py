@@ -69,9 +69,8 @@ def test_the_feed_is_scanned_only_for_the_days_that_a_store_lacks(spark, sample)
     assert re.findall(r"\(ts_local,([\d-]+)T", scan) == ["2024-01-01", "2024-01-03", "2024-12-31", "2025-01-01"]
 
 
-@pytest.mark.parametrize("broadcast_threshold", ["10MB", "-1"])
-@pytest.mark.parametrize("name, expected", [("daily_percentiles", 1), ("clip_station_outliers", 2)])
-def test_the_readings_are_not_read_again_and_again(spark, sample, monkeypatch, name, expected, broadcast_threshold):
+def passes_over(table_names: list[str], job: str, spark, sample, monkeypatch) -> float:
+    """How often a job reads the rows of some tables, for its result and for all that it writes."""
     rows_read, read = spark.sparkContext.accumulator(0), Tables.__getitem__
 
     def count(batches):
@@ -81,13 +80,26 @@ def test_the_readings_are_not_read_again_and_again(spark, sample, monkeypatch, n
 
     def counting(tables, table):
         rows = read(tables, table)
-        return rows.mapInArrow(count, rows.schema) if table == "readings" else rows
+        return rows.mapInArrow(count, rows.schema) if table in table_names else rows
 
-    n_readings = Tables(spark, sample)["readings"].count()
+    n_rows = sum(Tables(spark, sample)[table].count() for table in table_names)
     monkeypatch.setattr(Tables, "__getitem__", counting)
+    JOBS[job](spark, sample).collect()
+    return rows_read.value / n_rows
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10MB", "-1"])
+@pytest.mark.parametrize(
+    "name, expected", [("daily_percentiles", 1), ("clip_station_outliers", 2), ("sampling_hour_error", 1)]
+)
+def test_the_readings_are_not_read_again_and_again(spark, sample, monkeypatch, name, expected, broadcast_threshold):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
-        JOBS[name](spark, sample).collect()
-    assert rows_read.value == expected * n_readings
+        assert passes_over(["readings"], name, spark, sample, monkeypatch) == expected
+
+
+@pytest.mark.parametrize("name", ["fit_logistic", "fit_logistic_gust", "fit_log_linear"])
+def test_a_fit_reads_each_store_once_for_both_of_its_tables(spark, sample, monkeypatch, name):
+    assert passes_over(["pollution_store", "weather_store"], name, spark, sample, monkeypatch) == 1
 
 
 def test_costly_work_gets_more_tasks_as_its_input_grows(spark, sample, monkeypatch):
@@ -111,6 +123,8 @@ def test_costly_work_gets_more_tasks_as_its_input_grows(spark, sample, monkeypat
         "exceedance_episodes",
         "fill_calendar_gaps",
         "missing_day_runs",
+        "daily_jump_screen",
+        "seasonal_decomposition",
     ],
 )
 def test_one_shuffle_is_enough(spark, sample, name):
@@ -148,6 +162,9 @@ def test_fitting_and_scoring_share_one_pass_over_the_stores(spark, sample, name)
         "reconcile_city_labels",
         "station_list_audit",
         "downwind_transport",
+        "pollution_change_points",
+        "weather_trend_bootstrap",
+        "sampling_hour_error",
     ],
 )
 def test_large_tables_need_no_broadcast_product_or_single_task(spark, sample, name):

@@ -85,7 +85,7 @@ def test_a_single_file_that_has_lost_a_row_is_refused(spark, tmp_path):
     [
         ("stream_daily_pollution", ["city", "date"], {("Pole", date(2025, 1, 10))}),
         ("stream_exceedance_24h", ["city", "window_day"], {("Pole", date(2025, 1, 10)), ("Pole", date(2025, 1, 11))}),
-        ("stream_station_uptime", ["station_id"], {(2,)}),
+        ("stream_station_uptime", ["station_id", "n_readings"], {(2, 2), (2, None)}),
     ],
 )
 def test_one_late_reading_rewrites_only_its_own_keys(spark, deliver, tmp_path, name, key, expected):

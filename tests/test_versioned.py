@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +117,54 @@ def test_a_stop_before_a_large_patch_is_folded_in_loses_nothing(spark, tmp_path,
     assert tuples(table.read()) == [(number,) for number in range(5)]
 
 
+def test_twenty_large_batches_with_scattered_late_rows_write_a_small_multiple_of_the_feed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("airshed.sources.versioned.MAX_BROADCAST_KEYS", 500)
+    table, expected = VersionedTable(spark, str(tmp_path), ["city", "date"]), {}
+    for number in range(20):
+        # Twenty new days of fifty cities, and a revision of one earlier day of each.
+        day = f"if(id < 1000, {20 * number} + id DIV 50, pmod(hash(id, {number}), {20 * number + 1}) - 1)"
+        batch = spark.range(1_050, numPartitions=1).selectExpr(
+            "string(id % 50) AS city", f"date '2024-01-01' + int({day}) AS date", f"{number} AS level"
+        )
+        expected |= {(city, day): level for city, day, level in table.upsert(batch).collect()}
+    assert tuples(table.read()) == sorted((*key, level) for key, level in expected.items())
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) < 3.5 * 20 * 1_050
+
+
+@pytest.mark.parametrize("newest_by", [(), ("level",)])
+def test_a_stop_between_moving_patches_on_and_folding_loses_nothing(spark, tmp_path, monkeypatch, newest_by):
+    def days(level: int, month: int, *numbers: int) -> list[tuple]:
+        return [("A", date(2024, month, number), level) for number in numbers]
+
+    def frame(rows: list[tuple]):
+        return spark.createDataFrame(rows, "city string, date date, level int").coalesce(1)
+
+    monkeypatch.setattr("airshed.sources.versioned.MAX_BROADCAST_KEYS", 0)
+    table = VersionedTable(spark, str(tmp_path / "days"), ["city", "date"], newest_by)
+    table.replace(frame(days(1, 1, *range(1, 9))))
+    table.upsert(frame(days(1, 2, 1)))
+    with stopping("days", at_write=3), pytest.raises(Stopped):
+        table.upsert(frame(days(2, 1, 1) + days(2, 2, 1, 2)))
+    expected = days(2, 1, 1) + days(1, 1, *range(2, 9)) + days(2, 2, 1, 2)
+    assert tuples(table.read()) == expected
+
+    table.upsert(frame(days(3, 2, 3)))
+    assert tuples(table.read()) == expected + days(3, 2, 3)
+    assert [path.name for path in tmp_path.glob("days/merged/*/_bucket=*")] == ["_bucket=2024_2_0_of_1"]
+    with pytest.raises(ValueError, match="key"):
+        VersionedTable(spark, table.path, ["city"]).read()
+
+
+def test_a_copy_whose_source_has_changed_is_refused(spark, tmp_path):
+    source, path = str(tmp_path / "source"), str(tmp_path / "copy")
+    spark.range(5).write.parquet(source)
+    VersionedTable(spark, path, ["id"]).link(source, "id bigint")
+    assert VersionedTable(spark, path).read().count() == 5
+    spark.range(1).write.mode("append").parquet(source)
+    with pytest.raises(ValueError, match="has changed"):
+        VersionedTable(spark, path).read()
+
+
 def test_patches_do_not_pile_up(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("airshed.sources.versioned.MAX_PATCHES", 1)
     table = VersionedTable(spark, str(tmp_path), ["id"])
