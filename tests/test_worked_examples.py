@@ -1,7 +1,7 @@
 """Jobs on a few made-up rows, against values that were worked out by hand."""
 
 import math
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -120,3 +120,54 @@ def test_a_west_wind_carries_pollution_east_and_a_neighbour_may_be_very_far(run)
         ("Twin", "East", pytest.approx(KM_PER_DEGREE), 0, 0, None, None),
         ("West", "East", pytest.approx(KM_PER_DEGREE), 0, 0, None, None),
     ]
+
+
+def four_days(levels: list[float]) -> dict:
+    keys = [{"city": "A", "date": date(2024, 1, day + 1)} for day in range(4)]
+    return {
+        "pollution_store": [key | {"pm10_mean": level} for key, level in zip(keys, levels)],
+        "weather_store": [key | {"wspd": float(speed)} for speed, key in enumerate(keys)],
+    }
+
+
+@pytest.mark.parametrize("name, scale", [("weather_trend_band", float), ("log_pm10_wind_band", math.exp)])
+def test_confidence_bands(run, name, scale):
+    # The line is 1.3 + 0.8 x, with a residual variance of 0.9. At both ends 1/n + (x - 1.5)² / 5 is 0.7.
+    ends = run(name, **four_days([*map(scale, (1, 3, 2, 4))])).where("point_no IN (0, 99)")
+    margin = 1.96 * math.sqrt(0.9 * 0.7)
+    expected = [(0, 1.3, 1.3 - margin, 1.3 + margin), (3, 3.7, 3.7 - margin, 3.7 + margin)]
+    assert tuples(ends, "x", "fitted", "band_low", "band_high") == list(map(pytest.approx, expected))
+
+
+def test_daily_stats_and_the_pivot(run):
+    feed = [reading(1.0), reading(5.0), reading(-1.0), reading(8.0, parameter="no2")]
+    feed.append(reading(9.0, utc(2025, 1, 10, 22)))
+    assert tuples(run("daily_stats", readings=feed).drop("city")) == [
+        (date(2025, 1, 10), "no2", 1, 8, 8, 8),
+        (date(2025, 1, 10), "pm10", 2, 3, 5, 1),
+        (date(2025, 1, 11), "pm10", 1, 9, 9, 9),
+    ]
+    assert tuples(run("pivot_parameters", readings=feed), "pm10", "no2", "o3") == [(3, 8, None), (9, None, None)]
+
+
+def test_coverage(run):
+    request = {"city": "A", "kind": "weather", "requested_at": datetime(2025, 1, 1), "date_from": "02012024"}
+    requests = [request | {"request_id": day, "date_to": f"2024-01-0{day}"} for day in (4, 6)]
+    covered = run("coverage_check", cities=[("A", "XA")], fetch_requests=requests, **four_days([1.0] * 4))
+    assert tuples(covered, "expected_days", "stored_days", "needs_more_data") == [(3, 3, False), (5, 3, True)]
+
+
+def test_counts_of_classes_and_columns_and_the_trajectory(run):
+    stores = four_days([40.0, made_up.NAN, 41.0, None])
+    counts = run("class_counts", **stores)
+    assert tuples(counts, "is_pollution", "n_days", "n_pm10_mean", "n_wspd") == [(0, 3, 1, 3), (1, 1, 1, 1)]
+    profile = run("table_profile", **stores).where("column_name = 'pm10_mean'")
+    assert tuples(profile) == [("pollution_store", "pm10_mean", 3, "double", 4, 2)]
+    points = [(day.day, *rest) for _, day, *rest in tuples(run("city_trajectories", **stores))]
+    assert points == [(1, "pm10_mean", 40, 1), (3, "pm10_mean", 41, 2)]
+
+
+def test_calendar_gaps_over_a_leap_day(run):
+    stored = [("A", date(2024, 2, 28), 1.0), ("A", date(2024, 3, 1), None)]
+    filled = tuples(run("fill_calendar_gaps", weather_store=stored), "date", "tavg", "is_gap")
+    assert filled == [(date(2024, 2, 28), 1, False), (date(2024, 2, 29), None, True), (date(2024, 3, 1), None, False)]
