@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.skew import Lookup
 from airshed.runtime import TASK_BYTES, checkpoint, input_bytes
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -23,6 +24,12 @@ def stored(rows: DataFrame) -> DataFrame:
         conf.set(SHUFFLE_CLEANUP, before)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Store ``rows``, and mark them for broadcast if their size allows it. Else a join with them shuffles as usual."""
+    lookup = Lookup(rows)
+    return F.broadcast(lookup.table) if lookup.is_broadcast else lookup.table
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """The same rows, dealt out to all cores if their files would leave half of those idle.
 
