@@ -6,6 +6,7 @@ collection's Burrows-Wheeler transform in one sequential pass over its segments.
 suffixes whose first byte lies in one range, and only one segment is open at a time.
 """
 
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -36,6 +37,17 @@ class _SegmentFiles:
             return np.frombuffer(file.read(), ROW)
 
 
+def reachable_folder(hadoop_uri: str) -> str:
+    """The shared folder as PyArrow names it. Raises unless that can open it, whether or not files will be needed."""
+    uri = re.sub(r"^s3[an]://", "s3://", hadoop_uri)
+    try:
+        system, path = fs.FileSystem.from_uri(uri)
+        system.get_file_info(path)
+    except (ValueError, OSError, NotImplementedError) as error:
+        raise ValueError(f"Segment files need a shared folder that PyArrow can open, unlike {hadoop_uri}.") from error
+    return uri
+
+
 @contextmanager
 def _segment_store(count: int, shared_folder: str) -> Iterator[dict | _SegmentFiles]:
     """A lone segment is always the open one and needs no file. Several get a new folder while they last."""

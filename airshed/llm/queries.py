@@ -10,7 +10,7 @@ from airshed.llm.license_scan import scan_licenses
 from airshed.llm.line_dedup import remove_repeated_units
 from airshed.llm.manifest import Manifest, build_manifest
 from airshed.llm.near_duplicates import group_near_duplicates
-from airshed.llm.suffix_dedup import remove_repeated_substrings
+from airshed.llm.suffix_dedup import PASSAGE_BYTES, remove_repeated_substrings
 from airshed.llm.tables import is_held_out, read_documents, read_table, training_labels
 from airshed.runtime import new_work_folder
 from airshed.sources.outputs import Outputs
@@ -123,13 +123,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to strings of 400 bytes that the corpus has twice, with a digest of the rest."""
-    return remove_repeated_substrings(read_documents(spark, data_dir)).select(
+    """What each document loses to strings of 400 bytes that the corpus has twice, with a digest of the rest.
+
+    A passage of fifty words is often shorter than that, so ``has_repeat`` also marks repeats of 200 bytes.
+    """
+    return remove_repeated_substrings(read_documents(spark, data_dir), passage_bytes=PASSAGE_BYTES).select(
         "doc_id",
         _n_bytes().alias("n_bytes"),
         (_n_bytes() - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "has_repeat",
     )
 
 

@@ -9,7 +9,7 @@ An anchor with too many is dealt out again by longer anchors, in the end by whol
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate, chain, pairwise, repeat
 
@@ -19,14 +19,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.bwt import MAX_STRING_BYTES, SEGMENT_SYMBOLS, repeated_runs
+from airshed.llm.bwt import MAX_STRING_BYTES, SEGMENT_SYMBOLS, reachable_folder, repeated_runs
 from airshed.llm.columns import gaps, let, merged, whole_text
 from airshed.llm.frames import document_key, join_results, stored
 from airshed.llm.words import KARP_RABIN_BASE, small_slices
 from airshed.operators.skew import join_groups
-from airshed.runtime import task_count
+from airshed.runtime import shared_folder, task_count
 
 MIN_BYTES = 400
+PASSAGE_BYTES = 200  # Fifty words of three letters.
 MAX_ANCHOR_FRAGMENTS = 8_192
 COLLECTION_BYTES = 2**18
 HASHED_BYTES = 2**15
@@ -146,6 +147,11 @@ def _tally() -> list[Column]:
     return [F.count("*").alias("size"), F.max("periodic").alias("periodic")]
 
 
+def _distinct_fragments(cuts: DataFrame) -> DataFrame:
+    """Each fragment once, with an ``example`` of where it lies and the number of its copies as ``size``."""
+    return stored(cuts.groupBy(*FRAGMENT).agg(F.min(F.struct("key", "offset", "length")).alias("example"), *_tally()))
+
+
 def _recurring_anchors(fragments: DataFrame) -> DataFrame:
     """Each ``anchor`` that has several of the fragments or a periodic one, with their number as ``size``."""
     return stored(fragments.groupBy("anchor").agg(*_tally()).where("size > 1 OR periodic").drop("periodic"))
@@ -159,29 +165,50 @@ class _Search:
     max_anchor_fragments: int
     segment_symbols: int
     tasks: int
+    folder: str
+
+    def anchor_lengths(self, first_share: float) -> list[int]:
+        """The anchors to try in turn, from that share of a window on. Shorter ones give fewer and longer fragments."""
+        return sorted({int(self.window * first_share), self.window * 9 // 10, self.window})
 
     def repeats(self, strings: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
         """The ``key``, ``start`` and ``end`` of spans that together cover exactly the repeated windows."""
         cuts = self._shared_cuts(strings, anchor_lengths[0])
-        example = F.min(F.struct("key", "offset", "length")).alias("example")
-        distinct = stored(cuts.groupBy(*FRAGMENT).agg(example, *_tally()))
-        runs = distinct.where("size > 1").selectExpr(*FRAGMENT, "0L AS start", "example.length AS end")
-
-        variants = _recurring_anchors(distinct)
-        compared = self._with_bytes(join_groups(distinct.select(*FRAGMENT, "example.*"), variants, ["anchor"]), strings)
-        is_crowded = F.col("size") > self.max_anchor_fragments
-        if len(anchor_lengths) > 1 and not variants.where(is_crowded).isEmpty():
-            compared = stored(compared)
-            crowded = compared.where(is_crowded).select(F.struct(*FRAGMENT).alias("key"), "bytes")
-            runs = runs.union(self.repeats(crowded, anchor_lengths[1:]).select("key.*", "start", "end"))
-            compared = compared.where(~is_crowded)
-        runs = runs.union(self._sort_suffixes(compared, anchor_lengths[0]))
+        distinct = _distinct_fragments(cuts)
+        copied = distinct.where("size > 1").selectExpr(*FRAGMENT, "0L AS start", "example.length AS end")
+        runs = copied.union(self._runs_of_variants(distinct, _recurring_anchors(distinct), strings, anchor_lengths))
 
         by_fragment = runs.groupBy(*FRAGMENT).agg(F.collect_set(F.struct("start", "end")).alias("runs"))
         found = stored(by_fragment.join(distinct.select(*FRAGMENT, "size"), FRAGMENT))
         placed = join_groups(cuts.drop("length"), found, FRAGMENT).select("key", "offset", F.inline("runs"))
         return placed.selectExpr("key", "offset + start AS start", "offset + end AS end")
 
+    def holders(self, strings: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
+        """The ``key`` of each string with a repeated window.
+
+        A copied fragment settles that for its strings, so suffixes are sorted only for the anchors of the others.
+        """
+        cuts = self._shared_cuts(strings, anchor_lengths[0])
+        distinct = _distinct_fragments(cuts)
+        settled = stored(join_groups(cuts, distinct.where("size > 1"), FRAGMENT, "left_semi").select("key").distinct())
+        unsettled = stored(distinct.where("size = 1").select(*FRAGMENT, "example.key").join(settled, "key", "anti"))
+        variants = stored(_recurring_anchors(distinct).join(unsettled.select("anchor").distinct(), "anchor"))
+        runs = self._runs_of_variants(distinct, variants, strings, anchor_lengths)
+        return settled.union(stored(unsettled.join(runs, FRAGMENT, "left_semi").select("key").distinct()))
+
+    def _runs_of_variants(
+        self, distinct: DataFrame, variants: DataFrame, strings: DataFrame, anchor_lengths: Sequence[int]
+    ) -> DataFrame:
+        """The runs that the distinct fragments of some anchors share with each other or repeat in themselves."""
+        compared = self._with_bytes(join_groups(distinct.select(*FRAGMENT, "example.*"), variants, ["anchor"]), strings)
+        is_crowded = F.col("size") > self.max_anchor_fragments
+        if len(anchor_lengths) == 1 or variants.where(is_crowded).isEmpty():
+            return self._sort_suffixes(compared, anchor_lengths[0])
+        compared = stored(compared)
+        crowded = compared.where(is_crowded).select(F.struct(*FRAGMENT).alias("key"), "bytes")
+        dealt_again = self.repeats(crowded, anchor_lengths[1:]).select("key.*", "start", "end")
+        return dealt_again.union(self._sort_suffixes(compared.where(~is_crowded), anchor_lengths[0]))
+
     def _shared_cuts(self, strings: DataFrame, anchor_bytes: int) -> DataFrame:
         """Where the fragments lie whose anchor occurs more than once. No text is shuffled for this."""
         cuts = stored(strings.select("key", F.inline(_cut(F.col("bytes"), self.window, anchor_bytes))))
@@ -205,10 +232,8 @@ class _Search:
         # A fixed number of tasks, since adaptive execution would size them by bytes and not by their far greater work.
         dealt = fragments.repartition(self.tasks, "anchor")
         groups = dealt.groupBy("anchor").agg(F.collect_set("bytes").alias("strings"))
-        # The shared folder as a full URI, which names its file system even if the setting does not.
-        folder = fragments.sparkSession.sparkContext.getCheckpointDir()
         sizes = {"window": self.window, "anchor_bytes": anchor_bytes, "segment_symbols": self.segment_symbols}
-        search = partial(_search_collections, folder=folder, **sizes)
+        search = partial(_search_collections, folder=self.folder, **sizes)
         return groups.mapInArrow(search, "anchor long, digest long, start long, end long")
 
 
@@ -220,6 +245,7 @@ def _without(data: Column, spans: Column) -> Column:
 def remove_repeated_substrings(
     docs: DataFrame,
     min_bytes: int = MIN_BYTES,
+    passage_bytes: int | None = None,
     max_anchor_fragments: int = MAX_ANCHOR_FRAGMENTS,
     segment_symbols: int = SEGMENT_SYMBOLS,
 ) -> DataFrame:
@@ -228,16 +254,35 @@ def remove_repeated_substrings(
     Adds ``removed``, the maximal runs as byte offsets from 0 with the end excluded, and ``kept_bytes``.
     All occurrences go, and a cut may split a character. Every row is a document of its own, whatever its
     id, so repeated rows remove each other. A text shorter than ``min_bytes`` stays; null stays as empty.
+    A text of any length is searched whole, as it is dealt out in fragments.
+
+    With ``passage_bytes``, also adds ``has_repeat``: whether a string of that shorter length repeats, removed or
+    not. The shared folder must be one that PyArrow can open, which is checked before any work.
     """
-    if not 2 <= min_bytes <= MAX_STRING_BYTES // 2:
-        raise ValueError(f"min_bytes must be from 2 to {MAX_STRING_BYTES // 2}.")
+    if not 2 <= (passage_bytes or min_bytes) <= min_bytes <= MAX_STRING_BYTES // 2:
+        raise ValueError(f"Both lengths must be from 2 to {MAX_STRING_BYTES // 2}, and passage_bytes the lesser.")
+    shared_folder(docs.sparkSession)
+    # The full URI names the folder's file system even if the setting does not.
+    folder = reachable_folder(docs.sparkSession.sparkContext.getCheckpointDir())
+    search = _Search(min_bytes, max_anchor_fragments, segment_symbols, task_count(docs), folder)
     data = whole_text().cast("binary")
-    strings = docs.where(F.octet_length("text") >= min_bytes).select(document_key().alias("key"), data.alias("bytes"))
-    search = _Search(min_bytes, max_anchor_fragments, segment_symbols, task_count(docs))
-    spans = search.repeats(strings, sorted({min_bytes * 2 // 3, min_bytes * 9 // 10, min_bytes}))
+    long_enough = docs.where(F.octet_length("text") >= (passage_bytes or min_bytes))
+    strings = long_enough.select(document_key().alias("key"), data.alias("bytes"))
+    if passage_bytes:
+        screening = replace(search, window=passage_bytes)
+        holders = screening.holders(strings, screening.anchor_lengths(1 / 2))
+        # A text without the shorter repeat has no longer one.
+        strings = stored(strings.join(holders, "key", "left_semi"))
+    spans = search.repeats(strings, search.anchor_lengths(2 / 3))
 
     span = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
     gathered = spans.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
     losses = stored(gathered.withColumn("spans", merged(F.col("spans"))))
-    marked = join_results(docs, document_key(), losses, lambda loss: {"removed": F.coalesce(loss["spans"], F.array())})
+
+    def results(loss: Column) -> dict[str, Column]:
+        flag = {"has_repeat": loss.isNotNull()} if passage_bytes else {}
+        return {"removed": F.coalesce(loss["spans"], F.array()), **flag}
+
+    found = holders.join(losses, "key", "left") if passage_bytes else losses
+    marked = join_results(docs, document_key(), found, results)
     return marked.withColumn("kept_bytes", let(data, lambda whole: _without(whole, F.col("removed"))))

@@ -6,6 +6,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -34,6 +35,10 @@ def assert_matches_brute_force(spark, rows, window, **options):
     assert len(found) == len(rows)
     for row in found:
         assert (list(map(tuple, row.removed)), row.kept_bytes) == expected[row.text]
+    if "passage_bytes" in options:
+        shorter = brute_force([text for _, text in rows], options["passage_bytes"])
+        assert [row.has_repeat for row in found] == [bool(shorter[row.text][0]) for row in found]
+        assert any(row.has_repeat and not row.removed for row in found)
 
 
 @settings(max_examples=150, deadline=None)
@@ -58,7 +63,8 @@ def test_the_construction_sorts_all_suffixes_and_finds_their_common_prefixes(tmp
     assert not list(folder.iterdir())
 
 
-def test_copies_passages_periodic_texts_and_odd_rows(spark):
+@pytest.mark.parametrize("options", [{}, {"passage_bytes": 200}], ids=["one length", "two lengths"])
+def test_copies_passages_periodic_texts_and_odd_rows(spark, options):
     passage, original = prose(1, 120), prose(2, 600, per_line=600)
     texts = [
         f"{prose(3, 80)} {passage} {prose(4, 50)}",
@@ -72,8 +78,16 @@ def test_copies_passages_periodic_texts_and_odd_rows(spark):
         "é" * 40_000,
         "<" + "q" * 399 + ">",
         "(" + "q" * 399 + ")",
+        *(f"{prose(seed, 20)} {prose(8, 51)} {prose(seed + 1, 20)}" for seed in (10, 12)),
+        *(f"{mark * 50}{prose(size, 60).replace('é', 'e')[:size]}{mark * 50}" for size in (199, 200) for mark in "01"),
     ]
-    assert_matches_brute_force(spark, [*enumerate(texts), *ODD_ROWS], 400)
+    assert_matches_brute_force(spark, [*enumerate(texts), *ODD_ROWS], 400, **options)
+
+
+def test_a_shared_folder_that_segment_files_cannot_reach_is_refused_before_any_work(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: "elsewhere://store/shared")
+    with pytest.raises(ValueError, match="shared folder"):
+        remove_repeated_substrings(documents(spark, []))
 
 
 def test_crowded_anchors_and_segment_files_give_the_same_result(spark):
@@ -83,11 +97,20 @@ def test_crowded_anchors_and_segment_files_give_the_same_result(spark):
     assert_matches_brute_force(spark, list(enumerate(texts)), 20, max_anchor_fragments=2, segment_symbols=64)
 
 
+def test_crowded_anchors_give_the_same_flags(spark):
+    draw = random.Random(1)
+    texts = ["".join(draw.choices("abcd", k=30)) for _ in range(120)]
+    texts = [f"{text[:15]}shared-middle{text[15:]}" for text in texts]
+    assert_matches_brute_force(spark, list(enumerate(texts)), 60, passage_bytes=18, max_anchor_fragments=20)
+
+
 def test_the_job_matches_brute_force(spark, data_root):
     docs = pq.read_table(data_root / "sf0.001/documents.parquet").to_pydict()
     expected, texts = brute_force(docs["text"], 400), dict(zip(docs["doc_id"], docs["text"]))
     found = queries.repeated_substrings(spark, str(data_root / "sf0.001")).collect()
     assert len(found) == len(texts) and any(row.n_removed for row in found)
-    for doc_id, *figures in found:
+    shorter = brute_force(docs["text"], 200)
+    for doc_id, *figures, has_repeat in found:
+        assert has_repeat == bool(shorter[texts[doc_id]][0])
         size, (spans, kept) = len(texts[doc_id].encode()), expected[texts[doc_id]]
         assert figures == [size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()]
