@@ -2,7 +2,8 @@
 
 Every stage works on all that the stage before it kept. All but the last return the columns that they
 were given, whatever those are called. An empty table passes through as one. A null or empty text is
-clean and has no tokens, and a null id excludes no row by itself.
+clean and has no tokens, and a null id excludes no row by itself. Every stage reads a text of any
+length whole.
 """
 
 import argparse
@@ -59,7 +60,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``. The job fails if any ids do not decode to their text."""
+    """Add ``token_ids`` and ``n_tokens``, in place of given ones. The job fails if ids do not decode to their text."""
     encoded = bpe.encode(_with_safe_names(docs), bpe.serialise_model(bpe.read_ranks()), round_trip=True)
     intact = F.col("decoded") == F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary")
     ids = F.when(intact, F.col("token_ids")).otherwise(F.raise_error("Tokens do not decode to their text."))

@@ -135,13 +135,19 @@ def test_a_later_report_revises_partial_days_and_forecasts_but_not_given_days(sp
     studies.air_quality_report(spark, made_up.write_tables(tmp_path, **tables), output_dir, date(2025, 1, 29))
     tables["readings"] += measured(29, 150.0)
     tables["weather_feed"] += [issue(29, utc(2025, 1, 30), 2.0)]
-    summary = studies.air_quality_report(spark, made_up.write_tables(tmp_path, **tables), output_dir)
+    for feed in ("readings", "weather_feed"):
+        made_up.write_table(tmp_path / f"{feed}.parquet", feed, tables[feed])
+    summary = studies.air_quality_report(spark, str(tmp_path), output_dir)
 
     panel = Outputs(spark, output_dir).read("report/2025-01-30/panel")
     assert tuples(panel, "pm10_mean", "wspd") == [(5.0, 30.0), (80.0, 2.0)]
     assert_matches_statement(panel, str(tmp_path), "city_panel")
     assert summary.where("city = 'Mårby'").first().polluted_days == 1
 
+    made_up.write_table(tmp_path / "pollution_store.parquet", "pollution_store", [])
+    with pytest.raises(ValueError, match="has changed"):
+        studies.air_quality_report(spark, str(tmp_path), output_dir, date(2025, 1, 31))
+
 
 def test_one_city_of_the_daily_table_is_replaced_alone(spark, awkward, tmp_path):
     output_dir = str(tmp_path / "out")

@@ -163,8 +163,8 @@ def test_counts_of_classes_and_columns_and_the_trajectory(run):
     assert tuples(counts, "is_pollution", "n_days", "n_pm10_mean", "n_wspd") == [(0, 3, 1, 3), (1, 1, 1, 1)]
     profile = run("table_profile", **stores).where("column_name = 'pm10_mean'")
     assert tuples(profile) == [("pollution_store", "pm10_mean", 3, "double", 4, 2)]
-    points = [(day.day, *rest) for _, day, *rest in tuples(run("city_trajectories", **stores))]
-    assert points == [(1, "pm10_mean", 40, 1), (3, "pm10_mean", 41, 2)]
+    points = tuples(run("city_trajectories", **stores))
+    assert points == [("A", "pm10_mean", date(2024, 1, 1), 40, 1), ("A", "pm10_mean", date(2024, 1, 3), 41, 2)]
 
 
 def test_calendar_gaps_over_a_leap_day(run):
