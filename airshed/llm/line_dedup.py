@@ -160,6 +160,7 @@ def remove_repeated_units(docs: DataFrame, units: Units = Units(), rank: Column
     Earlier means a lower ``rank`` (by default ``doc_id``; null is last), then a lower id, a fixed order of
     the texts, and a wholly earlier place in the text. Offsets count the original code points from 0, end
     excluded. Rows equal in id and text are one document and get the same result. Null is kept as empty.
+    A text of any length is compared whole.
     """
     text = F.make_valid_utf8(whole_text())
     losses = _later_occurrences(docs, text, units, F.col("doc_id") if rank is None else rank)

@@ -143,7 +143,7 @@ def plan_cascade(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_rows
 def apply_cascade(docs: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """Add ``rejected_by``, the first step that rejects a text, and ``kept``. Later steps do not see that text.
 
-    ``kept`` is the same for every order. Each row is judged by its own whole text, whatever its id.
+    ``kept`` is the same for every order. Each row is judged by its own whole text, whatever its id or length.
     A null text counts as empty, and a rule that gives null does not reject.
     """
     verdicts = (F.when(step.rejects(whole_text()), step.name) for step in steps)

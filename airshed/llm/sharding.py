@@ -48,7 +48,7 @@ def assign_shards(
     """Add each row's ``slot`` and ``shard`` without a shuffle, from the broadcast table.
 
     Only the ``key`` columns count, so a large source or group of copies spreads like any other rows.
-    Rows with equal keys, null ones included, share a shard.
+    Rows with equal keys, null ones included, share a shard. A text of any length stays one row.
     """
     owners = pa.table({"slot": pa.array(range(table_size), pa.int64()), "shard": lookup_table(shards, table_size)})
     table = F.broadcast(docs.sparkSession.createDataFrame(owners))

@@ -91,7 +91,7 @@ def _evidence(texts: Sequence[np.ndarray], by_class: Dictionaries, sharpened: Di
     for words in texts:
         windows, length = [window + PADDING for window in _windows(words)], max(len(words) / WINDOW_WORDS, 1)
         broad, sharp = list(map(class_saving, windows)), [max(sharp_saving(window), 0) for window in windows]
-        rows.append((max(broad, default=0), sum(broad) / length, max(sharp, default=0), sum(sharp) / length, sum(sharp)))
+        rows += [max(broad, default=0), sum(broad) / length, max(sharp, default=0), sum(sharp) / length, sum(sharp)]
     saved = np.reshape(rows, (-1, N_FEATURES))
     return np.sign(saved) * np.log1p(np.abs(saved))
 

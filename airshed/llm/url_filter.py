@@ -171,7 +171,8 @@ def weak_labels(pages: DataFrame) -> DataFrame:
         is_poor = reduce(operator.or_, (quality.RULES[name](body) for name in POOR_BODY_RULES))
         return F.struct(F.when(body.isNotNull(), is_poor).alias("is_poor"), F.xxhash64(body).alias("digest"))
 
-    bodies = stored(pages.select("url", F.inline(F.transform(F.array(F.regexp_replace("html", NOT_BODY, " ")), judged))))
+    visible = F.regexp_replace("html", NOT_BODY, " ")
+    bodies = stored(pages.select("url", F.inline(F.transform(F.array(visible), judged))))
     address = F.xxhash64("url")
     copies = bodies.where("NOT is_poor").groupBy("digest").agg(
         F.count("*").alias("size"), (F.min(address) < F.max(address)).alias("is_repeated")
@@ -194,4 +195,5 @@ def held_out_accuracy(labelled: DataFrame, min_purity: float = MIN_PURITY) -> Da
         "count_if(verdict = 'block') AS n_blocked",
         "count_if(is_bad AND verdict = 'block') AS n_caught",
     )
-    return counts.selectExpr("*", "try_divide(n_caught, n_blocked) AS precision", "try_divide(n_caught, n_bad) AS recall")
+    ratios = {"precision": F.try_divide("n_caught", "n_blocked"), "recall": F.try_divide("n_caught", "n_bad")}
+    return counts.withColumns(ratios)

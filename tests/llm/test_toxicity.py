@@ -66,7 +66,7 @@ def test_each_class_trains_its_dictionary_at_any_size_and_scores_follow_the_wind
     model = fit_toxicity(documents(spark, TRAINING[:size]), labels(spark, LABELS[:size]))
     trained = [model.by_class.toxic, model.by_class.ordinary, model.sharpened.toxic]
     assert all(content.startswith(b"\x37\xa4\x30\xec") for content in trained)
-    known = [sum(code(insult)[:8] in content or code(insult)[8:] in content for insult in INSULTS) for content in trained]
+    known = [sum(code(word)[:8] in content or code(word)[8:] in content for word in INSULTS) for content in trained]
     assert known[0] > known[1] == 0
 
     unseen = documents(spark, enumerate(["", speech(1000, 9, 1), speech(1001, 200, 0), speech(1002, 200, 6)]))
