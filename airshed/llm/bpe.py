@@ -27,6 +27,15 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The pre-token pattern that the rank files were made with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and digits that Unicode gained after version 16. To tiktoken they are neither.
+NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+NEWER_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", NEWER_CODE_POINTS) + "]"
 
 BYTE_TO_CHARACTER = {byte: 0x100 + byte for byte in range(256)}
 CHARACTER_TO_BYTE = {character: byte for byte, character in BYTE_TO_CHARACTER.items()}
@@ -81,7 +90,7 @@ class _Codec:
 
     def __init__(self, model: bytes, pattern: str = SPLIT_PATTERN):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.split = regex.compile(pattern).findall
+        self.pattern = regex.compile(pattern)
         self.cache, self.cache_bytes = {}, 0
         piece_ids = list(range(1, len(self.model)))
         self.rank_of_piece_id = np.array([1, *self.model.get_score(piece_ids)], np.int32) * -1
@@ -91,6 +100,14 @@ class _Codec:
             tokens[rank] = piece.translate(CHARACTER_TO_BYTE).encode("latin-1")
         self.tokens = pa.array(tokens, pa.binary())
 
+    def _split(self, texts: pa.Array) -> Iterator[list[str]]:
+        masked_texts = pc.replace_substring_regex(texts, NEWER_CHARACTER, "\N{REPLACEMENT CHARACTER}")
+        for text, masked in zip(texts.to_pylist(), masked_texts.to_pylist()):
+            if text == masked:
+                yield self.pattern.findall(text)
+            else:
+                yield [text[found.start() : found.end()] for found in self.pattern.finditer(masked)]
+
     def _learn(self, pre_tokens: list[str]) -> None:
         pieces = [_to_piece(pre_token.encode()) for pre_token in pre_tokens]
         merged = self.model.encode(pieces, num_threads=1)
@@ -106,7 +123,7 @@ class _Codec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self.cache_bytes > CACHE_BYTES:
             self.cache, self.cache_bytes = {}, 0
-        split = [self.split(text) for text in texts.to_pylist()]
+        split = list(self._split(texts))
         self._learn(list(set().union(*split).difference(self.cache)))
         encoded = [b"".join(map(self.cache.__getitem__, pre_tokens)) for pre_tokens in split]
         offsets = np.cumsum([0, *map(len, encoded)]) // 4

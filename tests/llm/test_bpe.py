@@ -32,6 +32,15 @@ def test_ids_equal_tiktokens_and_decode_to_the_text(spark):
         assert (row.n_tokens, row.decoded) == (len(row.token_ids), (row.text or "").encode())
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    # These two tokens show whether the apostrophe or the digit went with the character before it.
+    ranks = BYTES | {b"'s": 256} | {bytes([byte]) + b"1": 257 + byte for byte in range(256)}
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f"{char}'s{char}1 " for char in characters[start::64]) for start in range(64)]
+    encoded = bpe._Codec(bpe.serialise_model(ranks)).encode(pa.array(texts))
+    assert encoded.to_pylist() == list(map(expected_encoder(ranks), texts))
+
+
 def test_ranks_may_have_gaps_and_tokens_that_no_merge_reaches(spark):
     ranks = BYTES | {b"bc": 300, b"ab": 310, b"xyz": 400}
     encoded = bpe.encode(documents(spark, enumerate(["abc", "xyz", "xyzx"])), bpe.serialise_model(ranks))
