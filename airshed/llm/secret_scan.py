@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm import trigrams
 from airshed.llm.columns import end_offsets, let, merged, replaced, whole_text
-from airshed.llm.frames import join_results
+from airshed.llm.frames import join_results, measured
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
     Offsets count code points from 0, and the end is excluded. A rule with mandatory trigrams reads only
     the candidates of the index, which is built from ``docs`` unless a stored one is given. Other rules
     read every text. Each row is verified on its own text, so null or repeated ids change nothing, and
-    a null or empty text has no secrets.
+    a null or empty text has no secrets. A text of any length is indexed and verified whole.
     """
     queries = {rule: trigrams.trigram_query(rule.pattern) for rule in rules}
     indexed = [rule for rule in rules if queries[rule] != trigrams.EVERYTHING]
@@ -96,7 +96,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
         spans = F.concat(*(verify(block, rule, rank) for rank, rule in enumerate(rules)))
         return {"secrets": F.transform(F.sort_array(spans), named)}
 
-    return join_results(docs, trigrams.posting_block(), blocks, secrets)
+    return join_results(docs, trigrams.posting_block(), measured(blocks), secrets)
 
 
 def redacted(text: Column, secrets: Column, mask: str = "[REDACTED]") -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from airshed.llm import queries, trigrams
 from airshed.llm.secret_scan import FORMAT_RULES, RULES, SecretRule, redacted, scan_secrets
 from tests.llm.support import ODD_ROWS, documents, prose, uses_python
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 HEX = "0123456789abcdef" * 2
 ACCESS = "AKIA" + "MADEUP00" * 2
@@ -56,7 +56,7 @@ def satisfies(text: str, term: trigrams.Query | str) -> bool:
 
 def test_spans_and_redaction_match_a_plain_scan(spark):
     scanned = scan_secrets(documents(spark, ROWS)).withColumn("masked", redacted(F.col("text"), F.col("secrets"), "█"))
-    assert not uses_python(scanned)
+    assert not uses_python(scanned) and "hashpartitioning" not in physical_plan(scanned)
     found = scanned.collect()
     assert len(found) == len(ROWS)
     assert {span.kind for row in found for span in row.secrets} == {rule.kind for rule in RULES}
