@@ -89,18 +89,20 @@ def _extend(segment: np.ndarray, rows: np.ndarray, seen: np.ndarray) -> tuple[np
     suffix, the result has its start, its rank, and its common prefixes with its two neighbours. These
     come from the nearest rows with the same symbol. One in another segment shares only the new byte.
     """
-    size = len(segment)
-    # Sorted, the keys symbol * size + row list the rows of each symbol in order.
-    keys = np.multiply(segment["symbol"], size, dtype=np.int32 if 256 * size < 2**31 else np.int64)
-    keys += np.arange(size, dtype=keys.dtype)
-    own_keys, symbols = keys[rows], segment["symbol"][rows]
-    keys.sort()
-    places, bounds = np.searchsorted(keys, own_keys), np.searchsorted(keys, np.arange(257, dtype=keys.dtype) * size)
+    # A stable sort of bytes is a radix sort. It lists the rows of each symbol in order.
+    column = segment["symbol"].astype(np.uint8)
+    order = np.argsort(column, kind="stable")
+    is_own = np.zeros(len(segment), bool)
+    is_own[rows] = True
+    places = np.flatnonzero(is_own.take(order))
+    rows = order[places]
+    symbols = segment["symbol"][rows]
+    bounds = np.append(np.searchsorted(column, np.arange(256, dtype=np.uint8), sorter=order), len(segment))
 
     has_neighbour = np.concatenate([places > bounds[symbols], places + 1 < bounds[symbols + 1]])
     uppers = np.concatenate([places - 1, places])[has_neighbour]
     shared = np.ones(2 * len(rows), np.int64)
-    shared[has_neighbour] += _common_prefixes(segment["prefix"], keys[uppers] % size, keys[uppers + 1] % size)
+    shared[has_neighbour] += _common_prefixes(segment["prefix"], order[uppers], order[uppers + 1])
     ranks = seen[symbols] + places - bounds[symbols]
     return np.concatenate([segment["start"][rows] - 1, ranks, shared]).reshape(4, -1), seen + np.diff(bounds)
 

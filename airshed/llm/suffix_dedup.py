@@ -28,7 +28,7 @@ from airshed.runtime import shared_folder, task_count
 
 MIN_BYTES = 400
 PASSAGE_BYTES = 200  # Fifty words of three letters.
-MAX_ANCHOR_FRAGMENTS = 8_192
+MAX_ANCHOR_FRAGMENTS = 512
 COLLECTION_BYTES = 2**18
 HASHED_BYTES = 2**15
 TAG_START = b"\xff"  # No UTF-8 text has this byte.
@@ -46,13 +46,18 @@ def _doubling_steps(width: int) -> Iterator[int]:
 
 
 def _window_anchors(data: bytes, window: int, anchor_bytes: int) -> np.ndarray:
-    """For every window of the bytes, the least hash of ``anchor_bytes`` consecutive bytes in it."""
-    hashes = np.frombuffer(data, np.uint8).astype(np.uint64)
-    for step in _doubling_steps(anchor_bytes):
-        mixed = hashes[:-step] * KARP_RABIN_BASE
-        mixed ^= mixed >> 29
-        hashes = np.add(mixed, hashes[step:], out=mixed)
-    least = (hashes * KARP_RABIN_BASE).view(np.int64)
+    """For every window of the bytes, the least hash of ``anchor_bytes`` consecutive bytes in it.
+
+    That hash is the sum of their scrambled runs of eight bytes, so one running total gives all of them.
+    """
+    width = min(anchor_bytes, 8)
+    runs = np.ndarray(len(data) - width + 1, "<u8", data + bytes(8), strides=1) << 8 * (8 - width)
+    runs ^= runs >> 32
+    runs *= KARP_RABIN_BASE
+    runs ^= runs >> 29
+    totals = np.zeros(len(runs) + 1, np.uint64)
+    np.cumsum(runs * KARP_RABIN_BASE, out=totals[1:])
+    least = (totals[anchor_bytes - width + 1 :] - totals[: width - anchor_bytes - 1]).view(np.int64)
     for step in _doubling_steps(window - anchor_bytes + 1):
         least = np.minimum(least[:-step], least[step:])
     return least
@@ -273,7 +278,8 @@ def remove_repeated_substrings(
         holders = screening.holders(strings, screening.anchor_lengths(1 / 2))
         # A text without the shorter repeat has no longer one.
         strings = stored(strings.join(holders, "key", "left_semi"))
-    spans = search.repeats(strings, search.anchor_lengths(2 / 3))
+    # Screened texts are few but full of repeats, so short fragments save more in sorting than they add in shuffling.
+    spans = search.repeats(strings, search.anchor_lengths(4 / 5 if passage_bytes else 2 / 3))
 
     span = F.struct(F.col("start").cast("int").alias("start"), F.col("end").cast("int").alias("end"))
     gathered = spans.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans"))
