@@ -52,7 +52,7 @@ def keyword_of(pattern: str) -> str:
         bare, groups = re.subn(r"\([^()]*\)", ".", bare)
     if "|" in bare or re.search(r"\\[0-9NUux]", pattern):
         return ""
-    return max(re.split(r".(?:[?*+]|\{[0-9,]*\})+|[.^$]", bare), key=len)
+    return max(re.split(r".(?:[?*+]|\{[0-9,]*\})+|[.^$]", bare), key=lambda literal: len(literal.strip()))
 
 
 @dataclass(frozen=True)

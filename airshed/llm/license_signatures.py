@@ -142,7 +142,7 @@ ABBREVIATIONS = {
     "bsd": r"bsd",
     "zlib": r"zlib",
     "apache": r"apache",
-    "apache-2.0": rf"a(?:pache|sl) ?{VERSION}2(?: 0)?",
+    "apache-2.0": rf"apache ?{VERSION}2(?: 0)?",
     "bsl-1.0": r"bsl 1 0",
     "psf-2.0": r"psf(?: 2 0)?",
     "afl-3.0": rf"afl ?{VERSION}3(?: 0)?",
@@ -240,6 +240,7 @@ CLAUSES = (
                  r"gnu general public license"),
     ("agpl-3.0", r"the gnu affero general public license is a free copyleft license for software"),
     ("gfdl", r"with no invariant sections (?:with )?no front cover texts"),
+    ("artistic-1.0", r"to state the conditions under which a package may be copied"),
     ("artistic-1.0", r"under the same terms as perl(?: 5)? itself"),
     ("lppl", r"this work has the lppl maintenance status"),
     ("beerware", r"you can buy me a beer in return"),

@@ -109,6 +109,10 @@ def test_a_keyword_is_what_every_match_has(pattern, keyword):
     assert keyword_of(pattern) == keyword
 
 
+def test_no_standard_rule_has_a_gate_that_every_text_opens():
+    assert min(len(keyword_of(rule.pattern).strip()) for rule in RULES) >= 3
+
+
 def test_own_rules_may_lack_a_keyword_and_the_earlier_wins_a_tie(spark):
     rules = [Rule("first", "name", "a b|c d"), Rule("second", "name", "(?:a b)"), Rule("across", "name", "b c|x")]
     (row,) = scan_licenses(documents(spark, [(1, "A, b. C")]), rules).collect()
