@@ -216,7 +216,9 @@ class _Search:
 
     def _shared_cuts(self, strings: DataFrame, anchor_bytes: int) -> DataFrame:
         """Where the fragments lie whose anchor occurs more than once. No text is shuffled for this."""
-        cuts = stored(strings.select("key", F.inline(_cut(F.col("bytes"), self.window, anchor_bytes))))
+        # A checkpoint costs by the row, so the fragments are stored as one list for each string.
+        lists = stored(strings.select("key", _cut(F.col("bytes"), self.window, anchor_bytes).alias("cuts")))
+        cuts = lists.select("key", F.inline("cuts"))
         return stored(join_groups(cuts, _recurring_anchors(cuts), ["anchor"], "left_semi"))
 
     @staticmethod
