@@ -16,6 +16,7 @@ from airshed.plans import inputs
 from airshed.runtime import checkpoint, in_parallel
 from airshed.sources.outputs import Outputs
 from airshed.sources.tables import SCHEMAS, Selection, Tables
+from airshed.sources.versioned import VersionedTable
 
 
 def _checked_requests(tables: Tables) -> DataFrame:
@@ -52,9 +53,8 @@ def plan_fetch_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunks.select("request_id", "chunk_no", "city", "chunk_from", "chunk_to")
 
 
-def _serve(tables: Tables, outputs: Outputs, kind: str, wanted: DataFrame) -> DataFrame:
+def _serve(tables: Tables, store: VersionedTable, kind: str, wanted: DataFrame) -> DataFrame:
     """Serve valid requests from the working copy of a store. Only the days that it lacks are sought in the feed."""
-    store = inputs.working_store(tables, outputs, kind)
     stored = tables.selection.of_cities(store.read())
     gaps = checkpoint(ranges.gaps_in_ranges(wanted, stored))
     fetched = stored.limit(0)
@@ -62,16 +62,21 @@ def _serve(tables: Tables, outputs: Outputs, kind: str, wanted: DataFrame) -> Da
         offered = inputs.feed_days(tables, kind, tables["cities"].join(gaps, "city", "left_semi"), spans)
         in_gap = F.expr("day.city = gap.city AND date BETWEEN first_day AND last_day")
         fetched = checkpoint(offered.alias("day").join(gaps.alias("gap"), in_gap).select("day.*"))
-        if not fetched.isEmpty():
-            store.upsert(fetched)
-    return requests.serve(wanted, stored, fetched)
+    served, _ = in_parallel(
+        tables.spark,
+        lambda: requests.serve(wanted, stored, fetched),
+        lambda: None if fetched.isEmpty() else store.upsert(fetched),
+    )
+    return served
 
 
 def _fetch(tables: Tables, outputs: Outputs, kind: str) -> DataFrame:
-    checked = _checked_requests(tables)
+    checked, store = in_parallel(
+        tables.spark, lambda: _checked_requests(tables), lambda: inputs.working_store(tables, outputs, kind)
+    )
     served, _ = in_parallel(
         tables.spark,
-        lambda: _serve(tables, outputs, kind, requests.valid(checked, kind)),
+        lambda: _serve(tables, store, kind, requests.valid(checked, kind)),
         lambda: outputs.write("refused_requests", requests.refused(checked)),
     )
     return served
@@ -99,7 +104,8 @@ def fetch_city(
     status = checked.first().status
     if status != requests.OK:
         raise ValueError(f"Cannot fetch {kind!r} for {city!r}: {status}.")
-    return _serve(tables, Outputs(spark, output_dir), kind, requests.valid(checked)).drop("request_id").orderBy("date")
+    store = inputs.working_store(tables, Outputs(spark, output_dir), kind)
+    return _serve(tables, store, kind, requests.valid(checked)).drop("request_id").orderBy("date")
 
 
 def fetch_pollution(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

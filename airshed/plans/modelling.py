@@ -7,7 +7,6 @@ The forecasts fit their models afresh, or load them from ``models_dir``, the out
 earlier fits. Every job takes a data folder, or a ``Selection`` of its cities and days.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
