@@ -9,15 +9,30 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from re import _parser as regex_parser
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_ALTERNATIVES = 16
-# Syntax that Java, which runs the patterns, reads otherwise than Python, which analyses them:
-# nested or intersected classes, vertical space, octal escapes, and the Unicode-case and comment flags.
-DIALECT_SYNTAX = re.compile(r"\[(?:\\.|[^\]\\])*\[|&&|\\[v0]|\(\?[a-zA-Z-]*[ux]")
+CONTROLS = {"t": "\t", "n": "\n", "r": "\r", "f": "\f"}
+ESCAPED = r"\\x[0-9A-Fa-f]{2}|\\[tnrf]|\\[^A-Za-z0-9]"
+CLASS_MEMBER = re.compile(rf"({ESCAPED}|[^\\])(?:-({ESCAPED}|[^\\]))?|\\.")
+# The part of Java's syntax from which trigrams are derived. A pattern with any other scans every text.
+TOKEN = re.compile(
+    rf"""
+      (?P<empty>    [$^] | \\[bBAZz] | \(\?[idms-]+\) )
+    | (?P<look>     \(\?<?[=!] )
+    | (?P<group>    \((?!\?) | \(\?(?:[idms-]*: | > | <[A-Za-z0-9]+>) )
+    | (?P<close>    \) )
+    | (?P<bar>      \| )
+    | (?P<repeat>   [?*+] | \{{\d+(?:,\d*)?\}} ) [?+]?
+    | (?P<members>  \[\^?+(?:\\[^cQ] | [^\[\]\\])+\] )
+    | (?P<anything> \. | \\[dDhHsSvVwWR] | \\[1-9]\d* )
+    | (?P<literal>  {ESCAPED} | [^\\\[({{] )
+    | (?P<other>    . )
+    """,
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
 
 
 @dataclass(frozen=True)
@@ -33,6 +48,9 @@ class Query:
 
 EVERYTHING = Query(True, frozenset())
 
+# Every string that a part of a pattern can match if those are few, else a query that its matches satisfy.
+Known = set[str] | Query
+
 
 def _all_of(terms: Iterable[Query | str]) -> Query:
     return Query(True, frozenset(terms) - {EVERYTHING})
@@ -43,52 +61,40 @@ def _any_of(terms: Iterable[Query]) -> Query:
     return EVERYTHING if EVERYTHING in terms else Query(False, terms)
 
 
-def _as_query(known: set[str] | Query) -> Query:
+def _as_query(known: Known) -> Query:
     if isinstance(known, Query):
         return known
     return _any_of(_all_of(string[at : at + 3] for at in range(len(string) - 2)) for string in known)
 
 
-def _characters(members: list) -> set[str] | Query:
+def _code_point(written: str) -> int:
+    if written.startswith(r"\x"):
+        return int(written[2:], 16)
+    return ord(written if len(written) == 1 else CONTROLS.get(written[1], written[1]))
+
+
+def _characters(members: str) -> Known:
     """The lower-cased members of a small class of ASCII characters."""
-    if any(kind.name not in ("LITERAL", "RANGE") for kind, _ in members):
+    written = CLASS_MEMBER.findall(members)
+    if members.startswith("^") or "&&" in members or not all(first for first, _ in written):
         return EVERYTHING
-    ranges = [value if kind.name == "RANGE" else (value, value) for kind, value in members]
+    ranges = [(_code_point(first), _code_point(last or first)) for first, last in written]
     if any(last > 127 for _, last in ranges):
         return EVERYTHING
     characters = {chr(code).lower() for first, last in ranges for code in range(first, last + 1)}
-    return characters if len(characters) <= MAX_ALTERNATIVES else EVERYTHING
-
-
-def _element(kind, value) -> set[str] | Query:
-    """Every string that one element can match if those are few, else a query that its matches satisfy."""
-    match kind.name:
-        case "LITERAL":
-            return _characters([(kind, value)])
-        case "IN":
-            return _characters(value)
-        case "AT" | "ASSERT" | "ASSERT_NOT":
-            return {""}
-        case "SUBPATTERN":
-            return _sequence(value[-1])
-        case "BRANCH":
-            options = [_sequence(option) for option in value[1]]
-            if all(isinstance(option, set) for option in options):
-                return set().union(*options)
-            return _any_of(map(_as_query, options))
-        case "MAX_REPEAT" | "MIN_REPEAT" | "POSSESSIVE_REPEAT":
-            least, most, body = value
-            if least > 0:
-                return _as_query(_sequence(list(body) * min(least, 3)))
-            if most == 1 and isinstance(once := _sequence(body), set):
-                return once | {""}
-    return EVERYTHING
-
-
-def _sequence(elements: Iterable) -> set[str] | Query:
+    return characters if 0 < len(characters) <= MAX_ALTERNATIVES else EVERYTHING
+
+
+def _repeated(body: Known, times: str) -> Known:
+    least = int(times.strip("{}").split(",")[0]) if times.startswith("{") else int(times == "+")
+    if least > 0:
+        return _as_query(_sequence([body] * min(least, 3)))
+    return body | {""} if times in ("?", "{0,1}") and isinstance(body, set) else EVERYTHING
+
+
+def _sequence(parts: Iterable[Known]) -> Known:
     finished, strings = [], {""}
-    for kind, value in elements:
-        following = _element(kind, value)
+    for following in parts:
         if isinstance(following, Query):
             finished += [_as_query(strings), following]
             strings = {""}
@@ -100,14 +106,36 @@ def _sequence(elements: Iterable) -> set[str] | Query:
     return _all_of([*finished, _as_query(strings)]) if finished else strings
 
 
+def _choice(branches: Iterable[Iterable[Known]]) -> Known:
+    first, *others = options = list(map(_sequence, branches))
+    if all(isinstance(option, set) for option in options):
+        return first.union(*others)
+    return _any_of(map(_as_query, options)) if others else first
+
+
 def trigram_query(pattern: str) -> Query:
-    """What any text with a match must contain. ``EVERYTHING`` means that no trigram is mandatory."""
-    if DIALECT_SYNTAX.search(pattern):
-        return EVERYTHING
-    try:
-        return _as_query(_sequence(regex_parser.parse(pattern)))
-    except re.error:
-        return EVERYTHING
+    """What any text with a match of a Java pattern must contain. ``EVERYTHING`` means that no trigram is mandatory."""
+    outer, branches = [], [[]]
+    for token in TOKEN.finditer(pattern):
+        kind, written, parts = token.lastgroup, token[token.lastgroup], branches[-1]
+        match kind:
+            case "literal" | "members":
+                parts.append(_characters(written if kind == "literal" else written[1:-1]))
+            case "empty" | "anything":
+                parts.append({""} if kind == "empty" else EVERYTHING)
+            case "repeat" if parts and TOKEN.match(f"{pattern}|", token.end()).lastgroup != "repeat":
+                parts.append(_repeated(parts.pop(), written))
+            case "bar":
+                branches.append([])
+            case "group" | "look":
+                outer.append((kind, branches))
+                branches = [[]]
+            case "close" if outer:
+                inside, (opened, branches) = _choice(branches), outer.pop()
+                branches[-1].append(inside if opened == "group" else {""})
+            case _:
+                return EVERYTHING
+    return EVERYTHING if outer else _as_query(_choice(branches))
 
 
 def _posting_id() -> Column:

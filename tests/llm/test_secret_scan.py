@@ -1,7 +1,9 @@
 """Every credential here is made up for the tests."""
 
 import hashlib
+import random
 import re
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -82,6 +84,37 @@ def test_a_pattern_without_sure_trigrams_scans_everything(pattern):
     assert trigrams.trigram_query(pattern) == trigrams.EVERYTHING
 
 
+def random_pattern(chance: random.Random, depth: int = 2) -> str:
+    atoms = [*"aaabbbB-]", r"\-", r"\x61", r"\]", "[ab]", "[a-b-]", r"[\]a]", "[^a]", r"[\wb]", "[a-z&&b]", ".", r"\w"]
+
+    def part() -> str:
+        times = chance.choice([""] * 12 + ["?", "*", "+", "??", "++", "{2}", "{0,1}", "{1,}", "{0,2}"])
+        if not depth or chance.random() < 0.8:
+            return chance.choice(atoms) + times
+        inside = "|".join(random_pattern(chance, depth - 1) for _ in range(chance.randint(1, 2)))
+        return f"{chance.choice(['(', '(?:', '(?i:', '(?>', '(?=', '(?!'])}{inside}){times}"
+
+    return "".join(part() for _ in range(chance.randint(1 + depth, 2 + depth)))
+
+
+def test_no_text_that_java_matches_is_ruled_out(spark):
+    chance = random.Random(0)
+    tricky = ["[^]ab]", "[]ab]ab", r"a\Q-]\E?b", "ab{1}{3}", r"(?<x>a)\1?b-", r"a\055b", "(?x)a b -", r"[\Q]\Eab]"]
+    patterns = tricky + [random_pattern(chance) for _ in range(2_000)]
+    texts = documents(spark, [*enumerate(map("".join, product("abB-]", repeat=5)))])
+    pairs = texts.agg(F.collect_list("text").alias("texts")).select("texts", F.explode(F.lit(patterns)).alias("rule"))
+    narrowed = 0
+    for pattern, matched in pairs.select("rule", F.expr("filter(texts, text -> rlike(text, rule))")).collect():
+        query = trigrams.trigram_query(pattern)
+        assert all(satisfies(text, query) for text in matched), pattern
+        narrowed += bool(matched) and query != trigrams.EVERYTHING
+    assert narrowed > 50
+
+
+def test_a_group_named_in_javas_way_uses_the_index():
+    assert trigrams.trigram_query(r"(?<name>key)\h*=").trigrams() == {"key"}
+
+
 def test_only_the_hex_rule_goes_without_the_index():
     assert [rule.kind for rule in RULES if trigrams.trigram_query(rule.pattern) == trigrams.EVERYTHING] == ["hex"]
 
