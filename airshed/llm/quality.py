@@ -19,6 +19,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 HARMLESS_REPEATS = 2  # A short text may well have its header again as a footer.
 SAMPLE_ROWS = 2_000
+TIMINGS = 3
 MIN_SECONDS = 1e-3
 
 Rule = Callable[[Column], Column]
@@ -122,22 +123,32 @@ def order_rules(
     return steps
 
 
-def plan_cascade(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Step]:
-    """Time each rule and count its rejections on about ``sample_rows`` texts, and order the rules by that."""
-    fraction = min(1.0, sample_rows / max(docs.count(), 1))
-    sample = stored(docs.select(whole_text().alias("text")).sample(fraction, seed=0).hint("rebalance"))
-    text = F.col("text")
+def time_rules(sample: DataFrame, rules: Mapping[str, Rule]) -> dict[str, float]:
+    """Each rule's seconds on the ``text`` of a sample, beyond those of just reading it.
+
+    The rules take ``TIMINGS`` turns each and the fastest counts, so neither compiling a rule on its first turn
+    nor a busy moment of the cluster passes for its cost.
+    """
 
-    def time_of(condition: Column) -> float:
+    def time_of(rule: Rule) -> float:
+        verdicts = sample.select(rule(F.col("text")).alias("rejected")).write.format("noop").mode("append")
         started = time.perf_counter()
-        sample.agg(F.count_if(condition)).first()
+        verdicts.save()
         return time.perf_counter() - started
 
-    failed = F.array_compact(F.array(*(F.when(rule(text), name) for name, rule in rules.items())))
+    timed = [lambda text: F.octet_length(text) > 0, *rules.values()]
+    turns = [list(map(time_of, timed)) for _ in range(TIMINGS)]
+    reading, *fastest = map(min, zip(*turns))
+    return {name: max(seconds - reading, MIN_SECONDS) for name, seconds in zip(rules, fastest)}
+
+
+def plan_cascade(docs: DataFrame, rules: Mapping[str, Rule] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Step]:
+    """Time each rule and count its rejections on about ``sample_rows`` texts, and order the rules by that."""
+    fraction = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = stored(docs.select(whole_text().alias("text")).sample(fraction, seed=0).hint("rebalance"))
+    failed = F.array_compact(F.array(*(F.when(rule(F.col("text")), name) for name, rule in rules.items())))
     outcomes = {frozenset(names): rows for names, rows in sample.groupBy(failed).count().collect()}
-    overhead = min(time_of(F.octet_length(text) > 0) for _ in range(2))
-    seconds = {name: max(time_of(rule(text)) - overhead, MIN_SECONDS) for name, rule in rules.items()}
-    return order_rules(rules, seconds, outcomes)
+    return order_rules(rules, time_rules(sample, rules), outcomes)
 
 
 def apply_cascade(docs: DataFrame, steps: Sequence[Step]) -> DataFrame:

@@ -1,5 +1,6 @@
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -68,6 +69,15 @@ def test_rules_are_ordered_by_further_rejections_per_second():
     ]
 
 
+def test_a_cold_start_or_one_slow_turn_is_not_a_rules_cost(spark, monkeypatch):
+    # Made-up seconds of reading, of the cheap rule and of the dear one, in each of three turns.
+    turns = [(9, 30, 8), (1, 2, 50), (40, 60, 6)]
+    clock = iter([moment for turn in turns for seconds in turn for moment in (0, seconds)])
+    monkeypatch.setattr(quality, "time", SimpleNamespace(perf_counter=lambda: next(clock)))
+    rules = {"cheap": quality.RULES["placeholder"], "dear": quality.RULES["shouting"]}
+    assert quality.time_rules(documents(spark, [(1, "a text")]), rules) == {"cheap": 1, "dear": 5}
+
+
 def test_a_rejected_text_never_reaches_the_next_rule(spark):
     steps = [
         Step("short", lambda text: F.length(text) < 5, 0, 0),
