@@ -1,4 +1,4 @@
-"""Looking at folders on any file system that Spark can read."""
+"""Folders on any file system that Spark can read."""
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +23,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return any(status.isDirectory() for status in _matches(spark, path))
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The qualified paths of the folders directly inside one."""
+    system, path = _on_file_system(spark, folder)
+    return [status.getPath().toString() for status in system.listStatus(path) if status.isDirectory()]
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run has made, with all in it. Its name is never taken as a pattern."""
+    system, path = _on_file_system(spark, folder)
+    system.delete(path, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its file system, so that it means the same from any working directory."""
     system, own = _on_file_system(spark, path)

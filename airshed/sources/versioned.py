@@ -9,7 +9,7 @@ ordinary Spark write into a new numbered folder, which counts once Spark has mar
 
 Readers broadcast small patches. Beyond that, a bucket is rewritten once its patches reach half its size, so
 all that is written stays a small multiple of the changes, however late and scattered these are. Nothing is
-overwritten or deleted, and a table has one writer at a time.
+overwritten, only ``sweeping`` deletes, and a table has one writer at a time.
 """
 
 import re
@@ -74,6 +74,7 @@ class VersionedTable:
         self.path = path
         self.key = list(key)
         self.newest_by = list(newest_by)
+        self.written_folders: list[str] = []
         self._schema = schema
         self._patches_by_folders, self._sizes_by_folder, self._fingerprint = {}, {}, None
 
@@ -273,4 +274,5 @@ class VersionedTable:
         folder = f"{self.path}/{extent}/version={number}"
         writer = rows.write.options(**MARK_SUCCESS, **options)
         writer.parquet(folder, partitionBy=list(partition_by) or None)
+        self.written_folders.append(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)

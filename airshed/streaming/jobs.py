@@ -98,7 +98,7 @@ def stream_exceedance_24h(
         alerts.upsert(operators.dangerous_windows(hours.rows_of(operators.days_behind(days)), days), cleared=days)
 
     totals = operators.hourly_totals(readings.labelled(_usable_readings(tables, ["city", "ts_utc"], alerts, batches)))
-    return keep_current(alerts, totals, refresh_alerts, task_count(tables["readings"])).drop("window_day")
+    return keep_current(alerts, totals, refresh_alerts, task_count(tables["readings"]), [hours]).drop("window_day")
 
 
 def stream_forecast_alerts(

@@ -1,12 +1,13 @@
 """Running a stream into versioned tables."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.runtime import checkpoint
+from airshed.sources.sweeping import Sweeper
 from airshed.sources.versioned import VersionedTable
 
 # No row is ever too late, so state is never evicted: it belongs on disk and not on the heap.
@@ -17,6 +18,7 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+BATCHES_PER_SWEEP = 10
 
 Step = Callable[[DataFrame], DataFrame]
 Match = Callable[[DataFrame, DataFrame], DataFrame]
@@ -36,15 +38,27 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 
 def keep_current(
-    table: VersionedTable, stream: DataFrame, apply: Callable[[DataFrame, int], object], state_partitions: int = 0
+    table: VersionedTable,
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], object],
+    state_partitions: int = 0,
+    side_tables: Sequence[VersionedTable] = (),
 ) -> DataFrame:
     """Hand each batch of a stream and its number to ``apply`` until it has caught up, and return ``table``.
 
     The checkpoint lies beside the table, so the next run goes on where this one stopped. Its first batch
     may be one that was already applied. A stream with state keeps its ``state_partitions`` for life.
+    Every few batches, what this run has written and superseded in ``table`` and ``side_tables`` is freed.
     """
-    spark = table.spark
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
+    spark, sweepers = table.spark, [Sweeper(kept) for kept in (table, *side_tables)]
+
+    def apply_and_sweep(batch: DataFrame, number: int) -> None:
+        apply(batch, number)
+        if (number + 1) % BATCHES_PER_SWEEP == 0:
+            for sweeper in sweepers:
+                sweeper.sweep()
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_sweep).trigger(availableNow=True)
     sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     # A query copies the session's settings as it starts.
     with _defaults(spark, STREAM_SETTINGS | sizing):
