@@ -27,6 +27,31 @@ def _blend(measure: str) -> Column:
     return F.when(F.hypot(east, north) >= MIN_RESULTANT, compass_degrees(F.degrees(F.atan2(east, north))))
 
 
+def _finite_values(weather: DataFrame) -> DataFrame:
+    return weather.select(*CITY_DAY, *(finite(F.col(name)).alias(name) for name in WEATHER_MEASURES))
+
+
+def _lent_days(links: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each link once for every day of its source, with that day's values and the link's ``weight``."""
+    weights = links.withColumn("weight", 1 / F.greatest("distance_km", F.lit(MIN_DISTANCE_KM)))
+    days = _finite_values(weather).withColumnRenamed("city", "source")
+    return hot_key_join(weights, days, ["source"], max_key_rows=MAX_SERVED_CITIES)
+
+
+def weather_at_points(links: DataFrame, weather: DataFrame, key: str) -> DataFrame:
+    """The six blends of each point, known by ``key``, on every day that one of its sources has.
+
+    ``links`` has the key, ``source`` and ``distance_km``. To judge a row by, it has the ``n_sources`` with that
+    day and the distance ``nearest_km`` to the nearest of those.
+    """
+    lent = _lent_days(links.select(key, "source", "distance_km"), weather)
+    return lent.groupBy(key, "date").agg(
+        F.count("*").cast("int").alias("n_sources"),
+        F.min("distance_km").alias("nearest_km"),
+        *(_blend(name).alias(name) for name in WEATHER_MEASURES),
+    )
+
+
 def blend_days(links: DataFrame, weather: DataFrame, other_days: DataFrame) -> DataFrame:
     """Blend every day of ``weather`` and of ``other_days`` from the finite values of the city's sources.
 
@@ -34,10 +59,8 @@ def blend_days(links: DataFrame, weather: DataFrame, other_days: DataFrame) -> D
     the six blends, and the city's ``own`` values, which are null where it ``is_missing`` from ``weather``.
     All three kinds of rows are stacked, so that one shuffle both blends and joins.
     """
-    values = weather.select(*CITY_DAY, *(finite(F.col(name)).alias(name) for name in WEATHER_MEASURES))
-    weights = links.select("city", "source", (1 / F.greatest("distance_km", F.lit(MIN_DISTANCE_KM))).alias("weight"))
-    lent = hot_key_join(weights, values.withColumnRenamed("city", "source"), ["source"], max_key_rows=MAX_SERVED_CITIES)
-    own = values.select(*CITY_DAY, F.struct(*WEATHER_MEASURES).alias("own"))
+    lent = _lent_days(links, weather)
+    own = _finite_values(weather).select(*CITY_DAY, F.struct(*WEATHER_MEASURES).alias("own"))
     wanted = own.unionByName(other_days.select(CITY_DAY), allowMissingColumns=True)
     return (
         lent.unionByName(wanted, allowMissingColumns=True)

@@ -76,16 +76,28 @@ def candidate_sources(spots: DataFrame, sources: DataFrame, k: int) -> DataFrame
     return pairs.select(*SPOT, "source", great_circle_km("_lat", "_lon", *SPOT).alias("distance_km"))
 
 
+def _nearest(offered: DataFrame, k: int, per: list[str]) -> DataFrame:
+    return _first(offered, k, per, F.round("distance_km", 6), "source")
+
+
+def sources_of_points(points: DataFrame, cities: DataFrame, k: int) -> DataFrame:
+    """Each placed point with the k nearest of some cities, or all: ``source`` and ``distance_km``.
+
+    Distances tie at six decimals, and then the least name wins. Points on one spot search together.
+    """
+    if k < 1:
+        raise ValueError("At least one source must be asked for.")
+    placed, sources = points.where(has_position()), cities.selectExpr("city AS source", *SPOT).where(has_position())
+    found = candidate_sources(placed.select(SPOT).distinct(), sources, k)
+    return Lookup(_nearest(found, k, SPOT)).join(placed, SPOT)
+
+
 def nearest_sources(cities: DataFrame, sources: DataFrame, k: int) -> DataFrame:
     """Each placed ``city`` with the k nearest other cities of ``sources``, or all: ``source`` and ``distance_km``.
 
-    Distances tie at six decimals, and then the least name wins. Cities on one spot search together, for
-    one source more than they need, as each may find itself.
+    A city searches for one source more than it needs, as it may find itself.
     """
     if k < 1:
         raise ValueError("At least one source must be asked for.")
-    placed, sources = (rows.select("city", *SPOT).where(has_position()) for rows in (cities, sources))
-    by_distance = F.round("distance_km", 6), "source"
-    found = candidate_sources(placed.select(SPOT).distinct(), sources.withColumnRenamed("city", "source"), k + 1)
-    offered = Lookup(_first(found, k + 1, SPOT, *by_distance)).join(placed, SPOT).where("city != source")
-    return _first(offered, k, ["city"], *by_distance).select("city", "source", "distance_km")
+    offered = sources_of_points(cities.select("city", *SPOT), sources, k + 1).where("city != source")
+    return _nearest(offered, k, ["city"]).select("city", "source", "distance_km")

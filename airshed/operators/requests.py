@@ -9,6 +9,7 @@ from airshed.domain import LOOK_BACK_DAYS, MEASURES_BY_KIND
 from airshed.functions.dates import day_count, parse_typed_date
 from airshed.operators.ranges import days_in_ranges
 from airshed.operators.skew import Lookup
+from airshed.operators.spelling import with_ambiguity, with_resolved_city
 from airshed.operators.stores import stack_kinds
 
 OK = "ok"
@@ -45,6 +46,16 @@ def check_requests(requests: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
+def check_corrected(requests: DataFrame, resolutions: DataFrame, cities: DataFrame) -> DataFrame:
+    """``check_requests`` for the cities that ``spelling.resolve_names`` found for the ``typed`` names.
+
+    Serving the wrong city is worse than serving none, so a tie gets the status ``ambiguous_city``.
+    """
+    checked = check_requests(with_resolved_city(requests, Lookup(with_ambiguity(resolutions))), cities)
+    status = F.when(F.col("is_ambiguous"), "ambiguous_city").otherwise(F.col("status"))
+    return checked.withColumn("status", status).drop("is_ambiguous")
+
+
 def valid(checked: DataFrame, kind: str | None = None) -> DataFrame:
     """The checked requests that can be served, of one kind or of all, as date ranges."""
     accepted = checked.where(F.col("status") == OK)

@@ -102,6 +102,13 @@ def resolve_names(names: DataFrame, registry: DataFrame, max_edits: int = MAX_ED
     )
 
 
+def with_ambiguity(resolutions: DataFrame) -> DataFrame:
+    """Add ``is_ambiguous``: the name is not registered as typed, and its runner-up is just as close as its city."""
+    to_runner_up = F.levenshtein(fold_name(F.col("typed")), fold_name(F.col("runner_up")))
+    is_tied = to_runner_up.eqNullSafe(F.col("distance"))
+    return resolutions.withColumn("is_ambiguous", is_tied & (F.col("city") != F.col("typed")))
+
+
 def with_resolved_city(rows: DataFrame, resolutions: Lookup) -> DataFrame:
     """Keep each row's ``city`` as ``typed``, and add what ``resolve_names`` found. Without a candidate that is null."""
     return resolutions.join(rows.withColumnRenamed("city", "typed"), ["typed"], "left").fillna(0, ["n_candidates"])

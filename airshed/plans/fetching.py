@@ -5,13 +5,14 @@ keeps its changes there, and later runs with the same folder go on from that wor
 """
 
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.domain import CHUNK_DAYS, CITY_DAY, DEFAULT_AS_OF, HISTORY_START
+from airshed.domain import CHUNK_DAYS, CITY_DAY, DEFAULT_AS_OF, HISTORY_START, MEASURES_BY_KIND
 from airshed.functions.dates import day_count, midnight
-from airshed.operators import backfill, daily, places, ranges, readings, requests, stores
+from airshed.operators import backfill, daily, places, ranges, readings, requests, spelling, stores
 from airshed.plans import inputs
 from airshed.runtime import checkpoint, in_parallel
 from airshed.sources.outputs import Outputs
@@ -82,6 +83,14 @@ def _fetch(tables: Tables, outputs: Outputs, kind: str) -> DataFrame:
     return served
 
 
+def _meant_city(tables: Tables, typed: str, max_edits: int) -> str:
+    name = tables.spark.createDataFrame([(typed,)], "typed string")
+    found = spelling.with_ambiguity(spelling.resolve_names(name, inputs.registry(tables), max_edits)).first()
+    if found and found.is_ambiguous:
+        raise ValueError(f"{typed!r} may mean {found.city!r} or {found.runner_up!r}.")
+    return found.city if found else typed
+
+
 def fetch_city(
     spark: SparkSession,
     data_dir: str,
@@ -92,12 +101,15 @@ def fetch_city(
     date_from: str | None = None,
     date_to: str | None = None,
     as_of: date = DEFAULT_AS_OF,
+    max_edits: int = 0,
 ) -> DataFrame:
     """One city's daily pollution or weather, served and kept like any other request.
 
     The bounds are ddMMyyyy or yyyy-MM-dd, and by default look back 30 days from ``as_of``. An unknown
-    city or kind, or a bad range, raises ``ValueError``.
+    city or kind, or a bad range, raises ``ValueError``. With ``max_edits`` above 0, the city may be misspelt
+    by so many letters, and in case and accents, as long as one registered city is the closest.
     """
+    city = _meant_city(Tables(spark, data_dir), city, max_edits) if max_edits else city
     tables = Tables(spark, Selection(data_dir, [city]))
     call = (0, city, kind, date_from, date_to, datetime.combine(as_of, time.min))
     checked = requests.check_requests(spark.createDataFrame([call], SCHEMAS["fetch_requests"]), tables["cities"])
@@ -126,6 +138,29 @@ def fetch_weather(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return _fetch(Tables(spark, data_dir), Outputs(spark, output_dir), "weather")
 
 
+def fetch_misspelt(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_edits: int = spelling.MAX_EDITS
+) -> DataFrame:
+    """Serve the requests that the two fetches refuse for their city, where one registered city is the closest.
+
+    Days from the feeds are added to the working copies ``pollution_store`` and ``weather_store``, as in those
+    fetches. Writes ``corrected_requests``, with each name as typed and as served, and ``uncorrected_requests``,
+    with the reason and, for an ambiguous name, the two likeliest cities.
+    """
+    tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
+    unknown = requests.refused(_checked_requests(tables)).where("reason = 'unknown_city'").drop("reason")
+    resolutions = spelling.resolve_names(unknown.selectExpr("city AS typed"), inputs.registry(tables), max_edits)
+    checked = checkpoint(requests.check_corrected(unknown, resolutions, tables["cities"]))
+    corrected = checked.where(F.col("status") == requests.OK).drop("status")
+    outputs.write_all(corrected_requests=corrected, uncorrected_requests=requests.refused(checked))
+
+    def serve(kind: str) -> DataFrame:
+        return _serve(tables, inputs.working_store(tables, outputs, kind), kind, requests.valid(checked, kind))
+
+    served = in_parallel(spark, *(partial(serve, kind) for kind in MEASURES_BY_KIND))
+    return stores.stack_kinds(dict(zip(MEASURES_BY_KIND, served)))
+
+
 def _upsert(tables: Tables, outputs: Outputs, kind: str) -> DataFrame:
     store, fresh = in_parallel(
         tables.spark,

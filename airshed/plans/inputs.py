@@ -21,6 +21,11 @@ def centres(tables: Tables, cities: DataFrame | None = None) -> DataFrame:
     return places.resolve_cities(tables["cities"] if cities is None else cities, tables["geocode_responses"])
 
 
+def registry(tables: Tables) -> DataFrame:
+    """Every registered ``city`` with its ``population``, where the geocoder gives one."""
+    return tables["cities"].join(centres(tables), "city", "left").select("city", "population")
+
+
 def reach(tables: Tables, cities: DataFrame | None = None) -> places.Reach:
     """The areas around those centres from which the cities take their readings."""
     return places.Reach(centres(tables, cities))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airshed.domain import CITY_DAY
 from airshed.functions.geo import has_position
-from airshed.operators import blending, interpolation, neighbours, panel, places, spelling
+from airshed.operators import blending, gap_filling, interpolation, neighbours, panel, places, quality, spelling
 from airshed.operators.skew import Lookup
 from airshed.plans import inputs
 from airshed.runtime import checkpoint
@@ -26,8 +26,7 @@ def resolve_misspelt_cities(
     """
     tables = Tables(spark, data_dir)
     requested, planned = (tables[name].selectExpr("city AS typed") for name, _ in TYPED_TABLES.values())
-    registry = tables["cities"].select("city").join(inputs.centres(tables), "city", "left")
-    resolutions = Lookup(spelling.resolve_names(requested.union(planned), registry, max_edits))
+    resolutions = Lookup(spelling.resolve_names(requested.union(planned), inputs.registry(tables), max_edits))
 
     written, reports = {}, []
     for source, (name, key) in TYPED_TABLES.items():
@@ -41,9 +40,13 @@ def resolve_misspelt_cities(
     return DataFrame.union(*reports)
 
 
+def _with_weather(centres: DataFrame, weather: DataFrame) -> DataFrame:
+    return centres.join(weather.select("city").distinct(), "city")
+
+
 def _blends(tables: Tables, centres: DataFrame, sources: int) -> DataFrame:
     weather = tables.store("weather")
-    links = neighbours.nearest_sources(centres, centres.join(weather.select("city").distinct(), "city"), sources)
+    links = neighbours.nearest_sources(centres, _with_weather(centres, weather), sources)
     blends = blending.blend_days(checkpoint(links), weather, tables["pollution_store"])
     return checkpoint(blends.join(centres.where(has_position()), "city", "left_semi"))
 
@@ -76,6 +79,22 @@ def blended_panel(spark: SparkSession, data_dir: str, sources: int = blending.SO
     return days.join(supplied, CITY_DAY, "left").fillna(False, ["is_blended"])
 
 
+def station_weather(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sources: int = blending.SOURCES
+) -> DataFrame:
+    """The daily weather where each monitoring station stands, from the nearest cities by inverse distance.
+
+    Writes ``stations_without_position``: those with a missing coordinate, or at the placeholder (0, 0).
+    """
+    tables = Tables(spark, data_dir)
+    weather, stations = tables.store("weather"), tables["stations"].select("station_id", *neighbours.SPOT)
+    is_placed = (has_position() & F.expr("latitude != 0 OR longitude != 0")).eqNullSafe(True)
+    Outputs(spark, output_dir).write("stations_without_position", stations.where(~is_placed))
+    cities = _with_weather(inputs.centres(tables), weather)
+    links = checkpoint(neighbours.sources_of_points(stations.where(is_placed), cities, sources))
+    return blending.weather_at_points(links, weather, "station_id")
+
+
 def interpolate_weather_gaps(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Every missing value in each city's stored weather, on the line between the nearest days that have one.
 
@@ -84,3 +103,19 @@ def interpolate_weather_gaps(spark: SparkSession, data_dir: DataDir, output_dir:
     days = checkpoint(interpolation.with_gaps(Tables(spark, data_dir).store("weather")))
     Outputs(spark, output_dir).write("completed_weather", interpolation.completed(days))
     return interpolation.gap_values(days)
+
+
+def repair_weather(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, sources: int = blending.SOURCES
+) -> DataFrame:
+    """Every missing value in each city's stored weather, from its own days or its neighbours', whichever errs less.
+
+    The neighbours also give what no line can, such as the gusts of a city that never measures any. Writes
+    ``repaired_weather``, with a row for every day from a city's first to its last and a list of its ``repairs``.
+    """
+    tables = Tables(spark, data_dir)
+    weather, centres = tables.store("weather"), checkpoint(inputs.centres(tables))
+    links = checkpoint(neighbours.nearest_sources(centres, _with_weather(centres, weather), sources))
+    absent = quality.fill_calendar_gaps(weather.select(CITY_DAY)).where("is_gap")
+    repaired = gap_filling.repaired_days(blending.blend_days(links, weather, absent))
+    return Outputs(spark, output_dir).write("repaired_weather", repaired).select(*CITY_DAY, F.inline("repairs"))

@@ -1,22 +1,11 @@
--- Each request's and event's city, by comparing its name with every registered one.
+-- Each request's and event's city, with the runner-up.
 WITH mentions AS (
     SELECT 'request' AS source, request_id AS source_id, city AS typed FROM fetch_requests
     UNION ALL SELECT 'event', event_id, city FROM event_windows
-), forms AS (
-    SELECT name, trim(regexp_replace(lower(strip_accents(name)), '[\s\pZ]+', ' ', 'g')) AS form
-    FROM (SELECT typed AS name FROM mentions UNION SELECT city FROM cities) WHERE form <> ''
-), pairs AS (
-    -- levenshtein counts bytes, so the code points of each pair are first given one byte each.
-    SELECT t.name AS typed, c.name AS city, length(t.form) AS typed_length,
-           array_to_string(list_distinct(string_split(t.form || c.form, '')), '') AS used,
-           array_to_string([chr(code::INTEGER) FOR code IN range(1, 128)], '') AS narrow,
-           levenshtein(translate(t.form, used, narrow), translate(c.form, used, narrow))::INTEGER AS distance
-    FROM (FROM forms WHERE name IN (SELECT typed FROM mentions)) t
-    JOIN (FROM forms WHERE name IN (SELECT city FROM cities)) c ON abs(length(t.form) - length(c.form)) <= 2
 ), ranked AS (
     SELECT typed, min(distance) AS distance, count(*) AS n_candidates,
            list(city ORDER BY city <> typed, distance, coalesce(population, 0) DESC, city) AS best
-    FROM pairs LEFT JOIN {city_centres} USING (city) WHERE distance <= if(typed_length > 3, 2, 0) GROUP BY typed
+    FROM {close_names} LEFT JOIN {city_centres} USING (city) GROUP BY typed
 )
 SELECT source, source_id, typed, best[1] AS city, distance, best[2] AS runner_up,
        coalesce(n_candidates, 0) AS n_candidates

@@ -9,9 +9,10 @@ from itertools import product
 import pyarrow as pa
 import pytest
 
-from airshed.operators import neighbours, spelling
-from airshed.plans import repairs
+from airshed.operators import blending, gap_filling, neighbours, spelling
+from airshed.plans import fetching, repairs
 from airshed.sources.outputs import Outputs
+from airshed.sources.tables import Tables
 from tests import made_up
 from tests.made_up import INF, NAN, answer, place
 from tests.support import physical_plan, settings, tuples
@@ -196,3 +197,113 @@ def test_an_interpolation_worked_by_hand(spark, tmp_path):
     assert [row[1:] for row in tuples(completed, "date", "tavg", "tavg_estimated")] == [
         *zip([1, 3, 5, 7, 9, 4.5, 0], estimated)
     ]
+
+
+@pytest.fixture
+def misspelt_requests(tmp_path) -> str:
+    asked = {"kind": "weather", "date_from": "01012024", "requested_at": datetime(2024, 1, 9)}
+    typed = ["Marbyy", "MARBY", "Karby", "Mårby", "Nowhere", None]
+    calls = [asked | {"request_id": number, "city": name} for number, name in enumerate(typed)]
+    return made_up.write_tables(
+        tmp_path / "data",
+        cities=[{"city": name, "country_code": "XA"} for name in ("Mårby", "Darby")],
+        fetch_requests=[*calls, asked | {"request_id": 6, "city": "Darbi", "date_from": "never"}],
+        weather_store=[weather_day("Mårby", 1, tavg=1.0), weather_day("Darby", 1, tavg=7.0)],
+        weather_feed=[{"city": "Mårby", "time": date(2024, 1, 2), "issued_at": made_up.utc(2024, 1, 3), "tavg": 2.0}],
+    )
+
+
+def test_a_misspelt_request_is_served_unless_two_cities_are_as_close(spark, misspelt_requests, tmp_path):
+    served = fetching.fetch_misspelt(spark, misspelt_requests, str(tmp_path))
+    assert tuples(served, "request_id", "city", "tavg", "origin") == [
+        (number, "Mårby", *day) for number in (0, 1) for day in [(1, "store"), (2, "feed")]
+    ]
+    read = Outputs(spark, tmp_path).read
+    assert tuples(read("corrected_requests"), "typed", "distance") == [("MARBY", 0), ("Marbyy", 1)]
+    assert tuples(read("uncorrected_requests"), "request_id", "reason", "city", "runner_up") == [
+        (2, "ambiguous_city", "Darby", "Mårby"),
+        (4, "unknown_city", None, None),
+        (5, "unknown_city", None, None),
+        (6, "bad_date", "Darby", "Mårby"),
+    ]
+    assert tuples(read("weather_store"), "tavg") == [(1,), (2,), (7,)]
+
+
+def test_one_city_is_fetched_despite_its_spelling_only_on_request(spark, misspelt_requests):
+    def fetch(city: str, **options):
+        days = fetching.fetch_city(spark, misspelt_requests, city=city, kind="weather", date_from="01012024", **options)
+        return tuples(days, "city", "tavg")
+
+    assert fetch("darbyy", max_edits=1) == [("Darby", 7)]
+    with pytest.raises(ValueError, match="unknown_city"):
+        fetch("darbyy")
+    with pytest.raises(ValueError, match="may mean 'Darby' or 'Mårby'"):
+        fetch("Karby", max_edits=1)
+
+
+def on_the_equator(folder, east_km: dict, **tables) -> str:
+    """A data folder whose cities lie so many kilometres east of the prime meridian."""
+    return made_up.write_tables(
+        folder,
+        cities=[{"city": name, "country_code": "XA"} for name in east_km],
+        geocode_responses=[(name, answer(place(0, km and km / KM_PER_DEGREE))) for name, km in east_km.items()],
+        **tables,
+    )
+
+
+def test_the_weather_at_a_station_worked_by_hand(spark, tmp_path):
+    east_km = [12, 10, 0, NAN, None]
+    data_dir = on_the_equator(
+        tmp_path / "data",
+        {"West": 10, "Dry": 12, "East": 20},
+        stations=[
+            {"station_id": number, "latitude": 0.0, "longitude": km and km / KM_PER_DEGREE}
+            for number, km in enumerate(east_km)
+        ],
+        weather_store=[
+            weather_day("West", 1, tavg=0.0, wspd=NAN),
+            weather_day("East", 1, tavg=55.0, wspd=3.0),
+            weather_day("East", 2, tavg=4.0, wspd=5.0),
+        ],
+    )
+    days = repairs.station_weather(spark, data_dir, str(tmp_path))
+    found = tuples(days.selectExpr("station_id", "day(date)", "n_sources", "nearest_km", "tavg", "wspd"))
+    expected = [(0, 1, 2, 2, 11, 3), (0, 2, 1, 8, 4, 5), (1, 1, 2, 0, 5, 3), (1, 2, 1, 10, 4, 5)]
+    assert found == [pytest.approx(row, abs=1e-9) for row in expected]
+    assert tuples(Outputs(spark, tmp_path).read("stations_without_position"), "station_id") == [(2,), (3,), (4,)]
+
+
+def test_each_gap_is_filled_by_the_method_that_proved_better(spark, tmp_path):
+    swings = dict(enumerate([0.0, 9.0, 2.0, 20.0, 1.0, 8.0, 3.0], start=1))
+    valley = [
+        weather_day("Valley", day, tavg=swing, pres=swing, wpgt=swing, wdir=10 * swing, wspd=20 - swing)
+        for day, swing in swings.items()
+    ]
+    # The hill is cooler and calmer than the valley, with its wind turned, a steady rise in pressure and no gusts.
+    hill = [
+        weather_day("Hill", day, tavg=swing - 5, pres=900.0 + day, wdir=(10 * swing + 340) % 360, wspd=10 - swing)
+        for day, swing in swings.items()
+        if day != 4
+    ]
+    alone = [weather_day("Unplaced", 3, tavg=1.0), weather_day("Unplaced", 5, tavg=2.0)]
+    east_km = {"Valley": 1, "Hill": 9, "Unplaced": None}
+    data_dir = on_the_equator(tmp_path / "data", east_km, weather_store=valley + hill + alone)
+
+    gaps = repairs.repair_weather(spark, data_dir, str(tmp_path)).where("day(date) = 4")
+    assert tuples(gaps.where("city = 'Hill'").selectExpr("measure", "method", "round(value, 6)")) == [
+        ("prcp", None, None),
+        ("pres", "line", 904),
+        ("tavg", "neighbours", 15),
+        ("wdir", "neighbours", 180),
+        ("wpgt", "neighbours", 20),
+        ("wspd", "neighbours", 0),
+    ]
+    assert tuples(gaps.where("city = 'Unplaced' AND value IS NOT NULL"), "method", "value") == [("line", 1.5)]
+    days = Outputs(spark, tmp_path).read("repaired_weather").where("city = 'Hill'")
+    assert [tavg + 5 for _, tavg in tuples(days, "date", "tavg")] == pytest.approx(list(swings.values()))
+
+
+def test_choosing_the_repairs_adds_no_shuffle_to_the_blends(spark, sample):
+    weather = Tables(spark, sample).store("weather")
+    blends = blending.blend_days(frame(spark, [("A", "B", 1.0)], "city", "source", "distance_km"), weather, weather)
+    assert physical_plan(gap_filling.repaired_days(blends)).count("Exchange") == physical_plan(blends).count("Exchange")
