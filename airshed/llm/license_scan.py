@@ -8,7 +8,7 @@ overlap, the stronger kind of evidence wins, and within a kind the match that co
 import re
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -34,6 +34,9 @@ FOLDING = bytes.maketrans(
     string.ascii_uppercase.encode() + SEPARATORS, string.ascii_lowercase.encode() + b" " * len(SEPARATORS)
 )
 
+# What typeset text has in place of ASCII separators: special spaces, dashes, quotes, and a few signs.
+TYPOGRAPHY = "\u00a0\u2009\u202f\u3000\ufeff‐‑–—‘’“”„«»©®™…·•、。，：（）「」"
+
 DETECTION = pa.struct(
     {
         **dict.fromkeys(("label", "kind", "terms"), pa.string()),
@@ -57,7 +60,10 @@ def keyword_of(pattern: str) -> str:
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``pattern`` that is evidence of one ``kind`` for a license with that ``label`` and those ``terms``."""
+    """A ``pattern`` that is evidence of one ``kind`` for a license with that ``label`` and those ``terms``.
+
+    If the pattern has a group named ``place``, only that is the match, and the rest is its context.
+    """
 
     label: str | None
     kind: str
@@ -93,10 +99,20 @@ def _creative_commons_rules() -> Iterator[Rule]:
         for version in ("", *(f"-{number}" for number in known.CREATIVE_COMMONS_VERSIONS)):
             label = f"cc-{code}{version}"
             yield Rule(label, "name", _spoken(label), terms)
-            yield Rule(label, "name", f"creative commons attribution{conditions}{_spoken(version)}", terms)
+            numbered = version and f"(?: {known.LICENSE})?{_spoken(version)}"
+            yield Rule(label, "name", f"creative commons attribution{conditions}{numbered}", terms)
             yield Rule(label, "address", f"creativecommons org licenses {_spoken(code + version)}", terms)
 
 
+def _tag_rules(terms: Mapping[str, str]) -> Iterator[Rule]:
+    """Each license as the first operand of an SPDX expression, and as a later one, with no prose in between."""
+    words = sorted({word for label in terms for word in _spoken(label).split()} | {"and", "only", "or"})
+    earlier_operands = f"(?:(?:{'|'.join(words)}|{known.EXCEPTION}) ){{1,40}}?"
+    for label, own_terms in terms.items():
+        for operand in (_spoken(label), f"{earlier_operands}(?:and|or)(?P<place> {_spoken(label)})"):
+            yield Rule(label, "tag", f"spdx license identifier {operand}", own_terms)
+
+
 def standard_rules() -> list[Rule]:
     """A rule for each known wording. Every name also gives a grant and a denial, and every license an SPDX tag."""
     rules = [Rule(label, "name", name, terms) for terms, names in known.NAMES.items() for label, name in names.items()]
@@ -108,7 +124,7 @@ def standard_rules() -> list[Rule]:
         rules.append(Rule(None, "denial", f"(?:{known.DENIED}){name}"))
     for label, short in known.ABBREVIATIONS.items():
         rules.append(Rule(label, "name", f"license {short}", terms[label]))
-    rules += [Rule(label, "tag", f"spdx license identifier {_spoken(label)}", terms[label]) for label in terms]
+    rules += _tag_rules(terms)
     terms |= known.UNNAMED
     for kind, listed in (("clause", known.CLAUSES), ("address", known.ADDRESSES), ("mention", known.MENTIONS.items())):
         rules += [Rule(label, kind, pattern, terms[label]) for label, pattern in listed]
@@ -159,7 +175,8 @@ class _Scanner:
             rule = self.rules[number]
             if number not in self.compiled:
                 self.compiled[number] = re.compile(f" (?:{rule.pattern})(?= )")
-            yield from ((*found.span(), rule) for found in self.compiled[number].finditer(words))
+            place = self.compiled[number].groupindex.get("place", 0)
+            yield from ((*found.span(place), rule) for found in self.compiled[number].finditer(words))
 
     def scan(self, text: bytes) -> tuple[int, list[tuple]]:
         folded = text.translate(FOLDING)
@@ -189,14 +206,14 @@ def _results(scan: Column) -> dict[str, Column]:
     }
 
 
-def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
+def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None, separators: str = "") -> DataFrame:
     """Add the sorted ``licenses`` of each text, the strictest ``license_terms`` and the best ``license_score``.
 
     Also adds ``n_words``, and ``detections``: every match by its start, in words and in code points from 0 with the
     end excluded, suppressed ones too. Words are runs of digits, A to Z in either case and characters beyond ASCII.
     Of matches alike in place and kind, that of the earlier rule stands. Only the text decides, so ids may be null
     or repeated. A text of any length is read whole. One that is null, empty or without a match has no license,
-    null terms and a score of 0. Nothing is shuffled.
+    null terms and a score of 0. Nothing is shuffled. Further ``separators``, such as ``TYPOGRAPHY``, also end a word.
     """
     rules = standard_rules() if rules is None else list(rules)
     keywords = [keyword_of(rule.pattern) and keyword_of(f" {rule.pattern} ") for rule in rules]
@@ -207,4 +224,13 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
         for texts in small_slices(batches):
             yield pa.array(list(map(scanner.scan, texts.to_pylist())), SCAN)
 
-    return with_results(docs, scan(F.make_valid_utf8(whole_text()).cast("binary")), _results)
+    text = F.make_valid_utf8(whole_text())
+    separated = F.translate(text, separators, " " * len(separators)) if separators else text
+    return with_results(docs, scan(separated.cast("binary")), _results)
+
+
+def no_stricter_than(terms: str) -> Column:
+    """Whether a scanned text states no license with stricter terms than these. True for one that states none."""
+    if terms not in TERMS:
+        raise ValueError(f"The terms are one of {list(TERMS)}.")
+    return F.col("license_terms").isNull() | F.col("license_terms").isin(*TERMS[: TERMS.index(terms) + 1])

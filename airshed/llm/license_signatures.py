@@ -16,6 +16,9 @@ GRANTED = (
 )
 DENIED = rf"(?:not|never|no longer|isn t) (?:{GRANTED}|(?:under|covered by|subject to) (?:the |an? )?)"
 
+# An exception to a license in an SPDX expression, such as "WITH Classpath-exception-2.0".
+EXCEPTION = r"with (?:[^ ]+ ){1,4}?(?:exception|note)"
+
 
 def skipping(words: int) -> str:
     """A space and up to so many further words."""

@@ -126,23 +126,30 @@ def unlisted(manifest: Manifest, docs: DataFrame) -> DataFrame:
     return hashed.join(manifest.entries, "leaf", "left_anti").select("row.*")
 
 
-def audit(manifest: Manifest, docs: DataFrame) -> DataFrame:
+def audit(manifest: Manifest, docs: DataFrame, with_additions: bool = False) -> DataFrame:
     """Hold a dataset against its manifest. Returns every entry with its proof, and with what became of its row.
 
     ``status`` is ``intact`` if ``docs`` has the row, however often. It is ``changed`` if instead an unlisted
     row has its id, of several the one with the least digest, and else ``missing``. A null id matches no other.
     ``folded_root`` is where the proof leads from the row as it is now, and ``verified`` that this is the root.
+    ``with_additions`` also returns each other distinct row of ``docs``, as ``added``, unverified and without a proof.
     """
     present = stored(docs.select("doc_id", manifest.layout.leaf().alias("leaf")).distinct())
     strangers = present.join(manifest.entries.select("leaf").distinct(), "leaf", "left_anti")
     changes = Lookup(strangers.groupBy("doc_id").agg(F.min("leaf").alias("changed")))
     matched = hot_key_join(manifest.entries, present.selectExpr("leaf", "true AS is_intact"), ["leaf"], "left")
-    proven = prove(manifest, stored(changes.join(matched, ["doc_id"], "left")))
+    compared = stored(changes.join(matched, ["doc_id"], "left"))
 
     status = F.when(F.col("is_intact"), "intact").when(F.col("changed").isNotNull(), "changed").otherwise("missing")
     leaf_now = F.when(F.col("is_intact"), F.col("leaf")).otherwise(F.col("changed"))
-    return (
-        proven.withColumns({"status": status, "folded_root": folded(leaf_now, F.col("proof"))})
+    audited = (
+        prove(manifest, compared)
+        .withColumns({"status": status, "folded_root": folded(leaf_now, F.col("proof"))})
         .withColumn("verified", F.col("folded_root").eqNullSafe(manifest.root))
         .drop("is_intact", "changed")
     )
+    if not with_additions:
+        return audited
+    replacements = compared.where(status == "changed").selectExpr("changed AS leaf").distinct()
+    added = strangers.join(replacements, "leaf", "left_anti").selectExpr("*", "'added' AS status", "false AS verified")
+    return audited.unionByName(added, allowMissingColumns=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airshed.llm import bpe, infilling, proofs, quality, secret_scan, sharding, toxicity, url_filter
 from airshed.llm.columns import whole_text
 from airshed.llm.decontamination import find_leaks
-from airshed.llm.license_scan import scan_licenses
+from airshed.llm.license_scan import TYPOGRAPHY, no_stricter_than, scan_licenses
 from airshed.llm.line_dedup import remove_repeated_units
 from airshed.llm.manifest import Manifest, build_manifest
 from airshed.llm.near_duplicates import group_near_duplicates
@@ -164,6 +164,19 @@ def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def infill_documents(
+    spark: SparkSession, data_dir: str, seed: int = 7, percent: int = 100, spm_percent: int = 50
+) -> DataFrame:
+    """The documents with their lines rearranged for fill-in-the-middle training, and each one's ``form``.
+
+    Another ``seed`` gives other cuts, as for a further epoch.
+    """
+    docs, settings = read_documents(spark, data_dir), infilling.Infilling(seed, "\n", percent, spm_percent)
+    filled = infilling.fill_in_middle(docs.select("doc_id", "text", F.struct("*").alias("given")), settings)
+    rearranged = F.col("given").withField("text", F.col("output")).withField("form", F.col("form"))
+    return filled.select(rearranged.alias("document")).select("document.*")
+
+
 def publish_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the documents' Merkle ``manifest``, and return each document's proof against its root."""
     manifest = build_manifest(read_table(spark, data_dir, "documents"))
@@ -171,9 +184,15 @@ def publish_manifest(spark: SparkSession, data_dir: str, output_dir: str | None
     return proofs.prove(manifest, manifest.entries).select("doc_id", "leaf", "subroot", "root", "proof")
 
 
-def audit_documents(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
-    """Whether each document in the manifest that was published to ``manifest_dir`` is intact, changed or missing."""
-    audited = proofs.audit(Manifest.load(Outputs(spark, manifest_dir)), read_table(spark, data_dir, "documents"))
+def audit_documents(spark: SparkSession, data_dir: str, manifest_dir: str, root: str | None = None) -> DataFrame:
+    """Whether each document is intact, changed, missing or added since a manifest was published to ``manifest_dir``.
+
+    Whoever can change the documents may have published anew, so a manifest is refused unless it has the given ``root``.
+    """
+    manifest = Manifest.load(Outputs(spark, manifest_dir))
+    if root not in (None, manifest.root):
+        raise ValueError(f"The manifest in {manifest_dir} has the root {manifest.root}, not {root}.")
+    audited = proofs.audit(manifest, read_table(spark, data_dir, "documents"), with_additions=True)
     return audited.select("doc_id", "leaf", "status", "folded_root", "verified")
 
 
@@ -191,3 +210,12 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("license_score").alias("score"),
         F.col("license_terms").alias("terms"),
     )
+
+
+def filter_by_license(spark: SparkSession, data_dir: str, strictest: str = "permissive") -> DataFrame:
+    """The documents that state no license with stricter terms than ``strictest``, typeset notices included.
+
+    A document that states no license at all is kept.
+    """
+    docs = read_documents(spark, data_dir).select("text", F.struct("*").alias("given"))
+    return scan_licenses(docs, separators=TYPOGRAPHY).where(no_stricter_than(strictest)).select("given.*")

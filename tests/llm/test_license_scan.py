@@ -5,12 +5,13 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, Phase, find, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from airshed.llm import license_signatures as known
-from airshed.llm.license_scan import PRIORITY, Rule, keyword_of, scan_licenses, standard_rules
-from airshed.llm.queries import license_report
+from airshed.llm.license_scan import PRIORITY, TYPOGRAPHY, Rule, keyword_of, scan_licenses, standard_rules
+from airshed.llm.queries import filter_by_license, license_report
 from tests.llm.support import ODD_ROWS, documents, prose
-from tests.support import physical_plan
+from tests.support import physical_plan, tuples
 
 RULES = standard_rules()
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -23,6 +24,10 @@ ENDORSING = "Neither name may be used to endorse or promote products derived fro
 NOTICES = {
     "Released under the MIT License.": ["mit"],
     "// SPDX-License-Identifier: GPL-2.0-or-later": ["gpl-2.0-or-later"],
+    "SPDX-License-Identifier: MIT AND SSPL-1.0": ["mit", "sspl-1.0"],
+    "SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note OR MIT-0) AND Zlib": ["gpl-2.0", "mit-0", "zlib"],
+    "SPDX-License-Identifier: ISC\nWe use wget or curl and zlib.": ["isc"],
+    "Text is available under the Creative Commons Attribution-ShareAlike License 4.0": ["cc-by-sa-4.0"],
     "This work is licensed under the GNU General Public License, version 3.": ["gpl-3.0"],
     "modify it under the terms of the GNU Lesser General Public\n# License as published by the Free Software "
     "Foundation; either version 2.1 of the License, or (at your option) any later version.": ["lgpl-2.1-or-later"],
@@ -46,7 +51,7 @@ def detections_by_hand(text: str | None, rules=RULES) -> list[tuple]:
     words = list(WORD.finditer((text or "").translate(LOWER_CASE)))
     joined = f" {' '.join(word[0] for word in words)} "
     matches = [
-        (joined.count(" ", 0, found.start()), joined.count(" ", 0, found.end()), rule)
+        (*(joined.count(" ", 0, at) for at in found.span("place" if "<place>" in rule.pattern else 0)), rule)
         for rule in rules
         for found in re.finditer(f" (?:{rule.pattern})(?= )", joined)
     ]
@@ -127,6 +132,23 @@ def test_a_text_of_several_megabytes_is_read_to_its_end(spark):
     assert sum(hit.kind == "mention" for hit in row.detections) == 3_001
 
 
+def test_typeset_notices_are_found_at_their_own_offsets(spark):
+    text = "© “Licensed under CC\u00a0BY–NC–ND 4.0”"
+    (row,) = scan_licenses(documents(spark, [(1, text)]), separators=TYPOGRAPHY).collect()
+    standing = [(hit.label, text[hit.start : hit.end]) for hit in row.detections if not hit.suppressed]
+    assert standing == [("cc-by-nc-nd-4.0", text[3:-1])] and row.text == text
+
+
+def test_the_filter_drops_stricter_terms_and_keeps_the_columns(spark, tmp_path):
+    texts = [None, "no notice", "MIT License", "SPDX-License-Identifier: MIT AND GPL-3.0", "©All rights reserved"]
+    docs = documents(spark, enumerate(texts)).withColumn("license_terms", F.lit("given"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(filter_by_license(spark, str(tmp_path))) == tuples(docs)[:3]
+    assert tuples(filter_by_license(spark, str(tmp_path), "copyleft")) == tuples(docs)[:4]
+    with pytest.raises(ValueError, match="terms"):
+        filter_by_license(spark, str(tmp_path), "lenient")
+
+
 def test_the_job_on_the_sample(spark, sample):
     found = {row.doc_id: row for row in license_report(spark, sample).collect()}
     for doc in pq.read_table(f"{sample}/documents.parquet").to_pylist():

@@ -128,3 +128,23 @@ def test_a_published_manifest_verifies_the_sample(spark, sample, tmp_path):
     rows = [tuple(row.values()) for row in pq.read_table(f"{sample}/documents.parquet", columns=[*TYPES]).to_pylist()]
     assert proofs_of(publish_manifest(spark, sample, str(tmp_path))) == proofs_by_hand(rows)
     assert tuples(audit_documents(spark, sample, str(tmp_path)), "status", "verified") == [("intact", True)] * len(rows)
+
+
+def test_the_audit_job_reports_slipped_in_rows_and_refuses_another_root(spark, tmp_path):
+    def folder_of(name: str, rows) -> str:
+        table(spark, rows, **TYPES).write.parquet(str(tmp_path / name / "documents.parquet"))
+        return str(tmp_path / name)
+
+    root = publish_manifest(spark, folder_of("before", ROWS[:3]), str(tmp_path)).first().root
+    strangers = [(doc_id, "web", "en", 1, text) for doc_id, text in [(0, "a"), (1, "b"), (1, "c"), (None, "d")]]
+    after = folder_of("after", [ROWS[0], *strangers, *strangers])
+    assert tuples(audit_documents(spark, after, str(tmp_path), root), "doc_id", "status", "verified") == [
+        (None, "added", False),
+        (0, "added", False),
+        (0, "intact", True),
+        (1, "added", False),
+        (1, "changed", False),
+        (2, "missing", False),
+    ]
+    with pytest.raises(ValueError, match=root):
+        audit_documents(spark, after, str(tmp_path), digest("another"))
