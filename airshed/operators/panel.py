@@ -29,6 +29,12 @@ def _side_by_side(sources: Mapping[str, Sequence[DataFrame]], both_only: bool =
     return (days.where("has_both") if both_only else days).drop("has_both")
 
 
+def first_rows(tables: Sequence[DataFrame]) -> DataFrame:
+    """Each day's whole row from the first of some like tables that has it. Tables in the same buckets stay there."""
+    chosen = (F.min_by(name, "rank").alias(name) for name in tables[0].columns if name not in CITY_DAY)
+    return partitioned_by_city(_stacked({"rank": tables})).groupBy(CITY_DAY).agg(*chosen)
+
+
 def joined_days(pollution: DataFrame, weather: DataFrame, both_only: bool = True) -> DataFrame:
     """The twelve measures of the days that are in both tables, or else in either. Each has one row per city and day.
 

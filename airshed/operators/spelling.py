@@ -109,6 +109,31 @@ def with_ambiguity(resolutions: DataFrame) -> DataFrame:
     return resolutions.withColumn("is_ambiguous", is_tied & (F.col("city") != F.col("typed")))
 
 
+def with_corrected_city(rows: DataFrame, registry: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
+    """Every row with its ``city`` as ``typed``, and put right where one registered city is the closest.
+
+    A name that is registered, or is a ``city`` of ``known``, means what it says: a town with data of its own is no
+    misspelling of its neighbour. The ``verdict`` is ``known``, ``corrected``, ``ambiguous`` or ``unknown``, and an
+    ambiguous name has its two likeliest cities as ``choices``.
+    """
+    typed = rows.withColumnRenamed("city", "typed")
+    real_names = registry.select("city").union(known.select("city")).distinct().toDF("typed")
+    strange = checkpoint(merge_join(typed.select("typed").distinct(), real_names, ["typed"], "left_anti"))
+    verdicts = strange.join(with_ambiguity(resolve_names(strange, registry, max_edits)), "typed", "left").selectExpr(
+        "typed",
+        "if(is_ambiguous, NULL, city) AS city",
+        "CASE WHEN city IS NULL THEN 'unknown' WHEN is_ambiguous THEN 'ambiguous' ELSE 'corrected' END AS verdict",
+        "if(is_ambiguous, array(city, runner_up), NULL) AS choices",
+    )
+    unlisted = F.when(F.col("typed").isNull(), "unknown").otherwise("known")
+    return (
+        Lookup(verdicts)
+        .join(typed, ["typed"], "left")
+        .withColumns({"city": F.coalesce("city", "typed"), "verdict": F.coalesce("verdict", unlisted)})
+        .select(*rows.columns, "typed", "verdict", "choices")
+    )
+
+
 def with_resolved_city(rows: DataFrame, resolutions: Lookup) -> DataFrame:
     """Keep each row's ``city`` as ``typed``, and add what ``resolve_names`` found. Without a candidate that is null."""
     return resolutions.join(rows.withColumnRenamed("city", "typed"), ["typed"], "left").fillna(0, ["n_candidates"])

@@ -1,31 +1,56 @@
-"""Jobs that study pollution around events."""
+"""Jobs that study pollution around events.
+
+With ``max_edits`` above 0, an event's city may be misspelt by so many letters, and in case and accents.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.models import change_points
-from airshed.operators import events
+from airshed.operators import events, spelling
 from airshed.operators.profiles import calendar_profile
 from airshed.plans import inputs
 from airshed.sources.outputs import Outputs
 from airshed.sources.tables import DataDir, Tables
 
 
-def event_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def _corrected_events(tables: Tables, max_edits: int) -> DataFrame:
+    stored_cities = DataFrame.union(*(days.select("city") for days in tables.stores().values()))
+    return spelling.with_corrected_city(tables["event_windows"], inputs.registry(tables), stored_cities, max_edits)
+
+
+def _events(tables: Tables, max_edits: int) -> DataFrame:
+    return _corrected_events(tables, max_edits) if max_edits else tables["event_windows"]
+
+
+def event_window(spark: SparkSession, data_dir: str, max_edits: int = 0) -> DataFrame:
     """Each event's daily PM10 strictly between its bounds, with the event day marked."""
     tables = Tables(spark, data_dir)
-    return events.event_series(tables["event_windows"], inputs.panel_days(tables))
+    return events.event_series(_events(tables, max_edits), inputs.panel_days(tables))
 
 
-def event_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_effect(spark: SparkSession, data_dir: str, max_edits: int = 0) -> DataFrame:
     """Mean PM10 before and after each event, to see whether it had an impact."""
     tables = Tables(spark, data_dir)
-    return events.event_effects(tables["event_windows"], inputs.panel_days(tables))
+    return events.event_effects(_events(tables, max_edits), inputs.panel_days(tables))
+
+
+def event_effect_misspelt(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_edits: int = spelling.MAX_EDITS
+) -> DataFrame:
+    """Every event's effect in the city that it means, with the name as typed and the verdict on that.
+
+    Writes ``corrected_events``, in which an ambiguous name stays as typed, beside its two likeliest cities.
+    """
+    tables = Tables(spark, data_dir)
+    corrected = Outputs(spark, output_dir).write("corrected_events", _corrected_events(tables, max_edits))
+    effects = events.event_effects(corrected, inputs.panel_days(tables))
+    return corrected.select("event_id", "typed", "city", "verdict").join(effects, "event_id")
 
 
-def event_effect_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_effect_seasonal(spark: SparkSession, data_dir: str, max_edits: int = 0) -> DataFrame:
     """Each event's change in PM10, net of what the season alone did in the year before."""
     tables = Tables(spark, data_dir)
-    return events.seasonal_event_effects(tables["event_windows"], inputs.panel_days(tables))
+    return events.seasonal_event_effects(_events(tables, max_edits), inputs.panel_days(tables))
 
 
 def pollution_change_points(
@@ -40,13 +65,13 @@ def pollution_change_points(
     return change_points.with_nearest_event(segments, tables["event_windows"])
 
 
-def event_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def event_study(spark: SparkSession, data_dir: str, output_dir: str | None = None, max_edits: int = 0) -> DataFrame:
     """Each event's PM10 level, weekend effect and weather slopes over its whole range.
 
     Writes ``event_days``, ``event_month_profile`` and ``event_weekday_profile``.
     """
     tables, outputs = Tables(spark, data_dir), Outputs(spark, output_dir)
-    days = outputs.write("event_days", events.study_days(tables["event_windows"], inputs.joined_days(tables)))
+    days = outputs.write("event_days", events.study_days(_events(tables, max_edits), inputs.joined_days(tables)))
     outputs.write_all(
         event_month_profile=calendar_profile(days, "month", per=["event_id", "city"]),
         event_weekday_profile=calendar_profile(days, "day", per=["event_id", "city"]),

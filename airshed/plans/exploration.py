@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.functions.numeric import is_finite
-from airshed.models import bootstrap, seasons
+from airshed.models import bootstrap, poisson_bootstrap, seasons
 from airshed.operators import places, profiles, series, transport, trends, yearly
 from airshed.plans.inputs import centres, panel_days
 from airshed.runtime import checkpoint
@@ -61,6 +61,22 @@ def weather_trend_bootstrap(
     return bootstrap.trend_bands(panel_days(Tables(spark, data_dir)), resamples, seed=seed)
 
 
+def country_trend_bootstrap(
+    spark: SparkSession,
+    data_dir: DataDir,
+    resamples: int = bootstrap.RESAMPLES,
+    block_days: int = poisson_bootstrap.BLOCK_DAYS,
+    seed: int = 0,
+) -> DataFrame:
+    """The repeatable 95% band around the three trends of each country's registered cities together.
+
+    A city's days are resampled in blocks, so that one long spell of smog does not pass for many observations.
+    """
+    tables = Tables(spark, data_dir)
+    days = panel_days(tables).join(tables["cities"].select("city", "country_code"), "city")
+    return poisson_bootstrap.pooled_trend_bands(days, "country_code", resamples, block_days, seed=seed)
+
+
 def seasonal_decomposition(
     spark: SparkSession, data_dir: DataDir, bandwidth_days: int = seasons.BANDWIDTH_DAYS
 ) -> DataFrame:

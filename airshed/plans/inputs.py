@@ -51,10 +51,18 @@ def topped_up_panel(
     tables: Tables, cities: DataFrame | None = None, spans: Sequence[tuple[Column, Column]] = ()
 ) -> DataFrame:
     """The panel of the stores' days and, where a store lacks a day, of ``feed_days``."""
-    sources = {kind: [tables.store(kind), feed_days(tables, kind, cities, spans)] for kind in MEASURES_BY_KIND}
+    sources = {
+        kind: [stored, tables.beside_stores(feed_days(tables, kind, cities, spans))]
+        for kind, stored in tables.stores().items()
+    }
     return panel.city_panel(sources, tables["cities"] if cities is None else cities)
 
 
+def merged_store(tables: Tables, kind: str) -> DataFrame:
+    """A store with the days of its feed, where the feed's row wins."""
+    return panel.first_rows([tables.beside_stores(feed_days(tables, kind)), tables.store(kind)])
+
+
 def working_store(tables: Tables, outputs: Outputs, kind: str) -> VersionedTable:
     """The output folder's working copy of a daily store: a link to the store, and the changes made since."""
     name = f"{kind}_store"

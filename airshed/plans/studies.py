@@ -26,6 +26,11 @@ def city_panel(spark: SparkSession, data_dir: DataDir, output_dir: str | None =
     return Outputs(spark, output_dir).write("panel", inputs.topped_up_panel(Tables(spark, data_dir)))
 
 
+def _write_buckets(given: Tables, folder: str, buckets: int) -> None:
+    buckets = buckets or task_count(stores.stack_kinds(given.stores()))
+    BucketedStores(given.spark, folder).write({name: given[name] for name in STORES}, buckets)
+
+
 def bucketed_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 0) -> DataFrame:
     """Write both stores in buckets by city, and return their panel, which then takes no shuffle of the days.
 
@@ -33,12 +38,28 @@ def bucketed_panel(spark: SparkSession, data_dir: str, output_dir: str | None =
     as their ``stores_dir``. By default the number of buckets follows the size of the stores.
     """
     folder, given = Outputs(spark, output_dir).folder, Tables(spark, data_dir)
-    buckets = buckets or task_count(stores.stack_kinds(given.stores()))
-    BucketedStores(spark, folder).write({name: given[name] for name in STORES}, buckets)
+    _write_buckets(given, folder, buckets)
     in_place = Tables(spark, Selection(data_dir, stores_dir=folder))
     return panel.city_panel({kind: [days] for kind, days in in_place.stores().items()}, given["cities"])
 
 
+def upsert_bucketed_stores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int = 0
+) -> DataFrame:
+    """Merge both feeds into the bucketed copy of the stores, where the new row wins, and return both by ``kind``.
+
+    Only the feeds' days are shuffled: a task reads one stored bucket and writes its successor. The new copy in
+    ``bucketed_stores`` counts once both stores are complete, and merging the same feeds again changes no row.
+    Only a first run reads the input stores, and only that takes ``buckets``.
+    """
+    folder = Outputs(spark, output_dir).folder
+    copy, in_place = BucketedStores(spark, folder), Tables(spark, Selection(data_dir, stores_dir=folder))
+    if not copy.exists():
+        _write_buckets(Tables(spark, data_dir), folder, buckets)
+    copy.write({f"{kind}_store": inputs.merged_store(in_place, kind) for kind in MEASURES_BY_KIND}, copy.buckets())
+    return stores.stack_kinds(in_place.stores())
+
+
 def _refreshed_panel(tables: Tables, outputs: Outputs) -> DataFrame:
     """Bring the working copies of both stores up to the feeds, and join those into the panel."""
 

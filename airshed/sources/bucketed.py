@@ -28,6 +28,10 @@ def _table_name(location: str) -> str:
     return f"airshed_{sha256(location.encode()).hexdigest()[:24]}"
 
 
+def _buckets(location: str) -> int:
+    return int(location.rpartition("_in_")[2])
+
+
 class BucketedStores:
     """The copies under ``folder``. The newest in which both stores are complete counts."""
 
@@ -36,7 +40,7 @@ class BucketedStores:
         self.path = qualified(spark, f"{folder}/bucketed_stores")
 
     def write(self, stores: Mapping[str, DataFrame], buckets: int) -> None:
-        """Write a new copy of both stores, given by table name."""
+        """Write a new copy of both stores, given by table name. Rows that lie in their buckets already stay there."""
         version = f"{self.path}/version={next_version(self.spark, self.path)}"
 
         def write_store(name: str) -> None:
@@ -48,21 +52,29 @@ class BucketedStores:
 
         in_parallel(self.spark, *(partial(write_store, name) for name in STORES))
 
-    def _locations(self) -> dict[str, str]:
+    def _finished_copies(self) -> list[dict[str, str]]:
         versions = {}
         for mark in glob(self.spark, f"{self.path}/version=*/*_in_*/_SUCCESS"):
             location, number, name = re.fullmatch(r"(.*/version=(\d+)/(\w+)_in_\d+)/_SUCCESS", mark).groups()
             versions.setdefault(int(number), {})[name] = location
-        complete = [number for number, found in versions.items() if set(found) == set(STORES)]
-        if not complete:
+        return [found for _, found in sorted(versions.items()) if set(found) == set(STORES)]
+
+    def _locations(self) -> dict[str, str]:
+        if not (copies := self._finished_copies()):
             raise FileNotFoundError(f"{self.path} holds no finished copy of both stores.")
-        return versions[max(complete)]
+        return copies[-1]
+
+    def exists(self) -> bool:
+        return bool(self._finished_copies())
+
+    def buckets(self) -> int:
+        return _buckets(self._locations()[STORES[0]])
 
     def read(self, name: str, schema: str) -> DataFrame:
         location = self._locations()[name]
         quoted = location.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_table_name(location)} ({schema}) USING parquet CLUSTERED BY (city)"
-            f" SORTED BY (city, date) INTO {location.rpartition('_in_')[2]} BUCKETS LOCATION '{quoted}'"
+            f" SORTED BY (city, date) INTO {_buckets(location)} BUCKETS LOCATION '{quoted}'"
         )
         return self.spark.table(_table_name(location))

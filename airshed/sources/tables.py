@@ -111,3 +111,9 @@ class Tables:
     def stores(self) -> dict[str, DataFrame]:
         """Both daily stores by kind."""
         return {kind: self.store(kind) for kind in MEASURES_BY_KIND}
+
+    def beside_stores(self, days: DataFrame) -> DataFrame:
+        """Deal ``days`` out to the stores' buckets, if they have any, so that no stored day must move to meet them."""
+        if self.selection.stores_dir is None:
+            return days
+        return days.repartition(BucketedStores(self.spark, self.selection.stores_dir).buckets(), "city")

@@ -1,6 +1,7 @@
 """The bucketed copy of the stores gives the same rows as the stores, without shuffling their days."""
 
 import re
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,11 +9,12 @@ import pytest
 from airshed import cli
 from airshed.catalog import JOBS
 from airshed.plans import inputs
-from airshed.plans.studies import bucketed_panel
+from airshed.plans.studies import bucketed_panel, upsert_bucketed_stores
 from airshed.sources.bucketed import STORES, BucketedStores
 from airshed.sources.outputs import Outputs
 from airshed.sources.tables import Selection, Tables
-from tests.support import assert_same_rows, physical_plan, settings
+from tests import made_up
+from tests.support import assert_same_rows, physical_plan, settings, stated, tuples
 
 
 @pytest.fixture(scope="module")
@@ -80,3 +82,52 @@ def test_the_command_line_takes_the_folder(spark, sample, in_place, tmp_path):
     folders = ["--data-dir", sample, "--stores-dir", in_place.stores_dir, "--output-dir", str(tmp_path)]
     cli.main(["weekend_profile", *folders])
     assert_same_rows(Outputs(spark, tmp_path).read("results/weekend_profile"), JOBS["weekend_profile"](spark, sample))
+
+
+def shuffled_stores(rows) -> list[bool]:
+    """For each scan of a bucketed store in the plan as it ran, whether an exchange lies above it."""
+    above, found = [], []
+    for line in physical_plan(rows).splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [*(node for node in above if node[0] < depth), (depth, line)]
+        if "FileScan parquet spark_catalog" in line:
+            found.append(any("Exchange" in text for _, text in above))
+    return found
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["10MB", "-1"])
+def test_the_feeds_come_to_the_buckets_and_no_stored_day_moves(spark, sample, in_place, broadcast_threshold):
+    tables = Tables(spark, in_place)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold}):
+        topped_up = inputs.topped_up_panel(tables)
+        assert_same_rows(topped_up, stated(sample, "city_panel"))
+        assert shuffled_stores(topped_up) == [False, False]
+        for kind in ("pollution", "weather"):
+            as_written = inputs.merged_store(tables, kind).repartition(5, "city")
+            as_written.collect()
+            assert shuffled_stores(as_written) == [False]
+
+
+def test_merges_build_on_each_other_and_a_stopped_one_changes_nothing(spark, tmp_path):
+    def delivery(name: str, winds: dict[int, float | None], **tables: list) -> str:
+        issued = {"city": "Twin", "issued_at": made_up.utc(2025, 1, 9)}
+        feed = [issued | {"time": date(2025, 1, day), "wspd": wind} for day, wind in winds.items()]
+        return made_up.write_tables(tmp_path / name, cities=[("Twin", "XA")], weather_feed=feed, **tables)
+
+    def winds(rows) -> list[tuple]:
+        return tuples(rows.selectExpr("day(date)", "wspd", "tavg"))
+
+    folder = str(tmp_path / "out")
+    stored = [{"city": "Twin", "date": date(2025, 1, day), "wspd": 1.0, "tavg": 5.0} for day in (1, 2)]
+    first = upsert_bucketed_stores(spark, delivery("first", {2: None, 3: 3.0}, weather_store=stored), folder, buckets=3)
+    assert winds(first) == [(1, 1, 5), (2, None, None), (3, 3, None)]
+
+    broken = delivery("broken", {})
+    (tmp_path / "broken/weather_feed.parquet").write_text("made up, and no Parquet")
+    with pytest.raises(Exception, match="weather_feed.parquet"):
+        upsert_bucketed_stores(spark, broken, folder)
+    assert winds(Tables(spark, Selection(broken, stores_dir=folder)).store("weather")) == winds(first)
+
+    second = upsert_bucketed_stores(spark, delivery("second", {4: 4.0, 2: None}), folder, buckets=7)
+    assert winds(second) == [*winds(first), (4, 4, None)]
+    assert BucketedStores(spark, folder).buckets() == 3
