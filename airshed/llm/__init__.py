@@ -3,7 +3,8 @@
 An operator on documents needs the columns ``doc_id`` and ``text``. It returns every input row, repeated
 ones included, with all its columns plus the operator's results. An input column that has the name of
 a result is replaced by it, and any other name is safe. A null text counts as empty, and an empty
-table gives an empty result with the usual columns. A manifest and its proofs are tables of their own.
+table gives an empty result with the usual columns. A manifest and its proofs are tables of their own,
+and infilling in windows gives a row for each window.
 """
 
 import sys

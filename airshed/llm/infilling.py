@@ -2,7 +2,7 @@
 
 A batch of texts is split into lists of units and flattened. Each unit learns its text from the parent
 indices, and its role from its ordinal. The units of a role are filtered, made lists again and joined.
-No Python code runs per text, and nothing is shuffled.
+No Python code runs per text for that, and nothing is shuffled.
 """
 
 import re
@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.columns import let, whole_text
-from airshed.llm.frames import with_results
-from airshed.llm.words import SLICE_BYTES, spans_of_weight
+from airshed.llm.frames import spare_name, with_results
+from airshed.llm.words import SLICE_BYTES, small_slices, spans_of_weight
 
 RESULTS = {"n_units": "long", "form": "string", "prefix_chars": "long", "middle_chars": "long", "output": "string"}
 DRAWS = 4
+CONTEXT_CHARS = 8_192
 
 
 @dataclass(frozen=True)
@@ -136,6 +137,43 @@ def fill_in_middle(docs: DataFrame, settings: Infilling = Infilling()) -> DataFr
     return with_results(docs, transformed, lambda result: {name: result[name] for name in RESULTS})
 
 
+def _windows(text: str, size: int, separator: str) -> Iterator[str]:
+    """The text in pieces of at most ``size`` code points, each with as many whole units as fit."""
+    start = 0
+    while len(text) - start > size:
+        last = text.rfind(separator, start, start + size)
+        end = start + size if last < 0 else last + len(separator)
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
+def fill_in_windows(docs: DataFrame, max_chars: int = CONTEXT_CHARS, settings: Infilling = Infilling()) -> DataFrame:
+    """Transform each text in windows, so that no ``output`` has more than ``max_chars`` code points, marks included.
+
+    Where a long text is transformed first and cut to a model's context later, its middle is parted from its prefix
+    and suffix. Here each window is a row, with its ``window_no`` from 0, its own ``text`` and draws, and the columns
+    of ``fill_in_middle``. The windows add up to the text. A unit is split only if it fits no window. An empty or
+    null text gives one empty, plain window, and repeated rows give the same windows again.
+    """
+    size = max_chars - sum(map(len, settings.marks))
+    if size < 1:
+        raise ValueError("max_chars must leave room beside the three marks.")
+
+    @F.arrow_udf("array<string>")
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in small_slices(batches):
+            pieces = [list(_windows(text, size, settings.separator)) for text in texts.to_pylist()]
+            yield pa.array(pieces, pa.list_(pa.string()))
+
+    own_id, number, piece = (f"{spare_name(docs)}{part}" for part in ("id", "number", "piece"))
+    numbered = F.posexplode_outer(cut(F.make_valid_utf8(whole_text()))).alias(number, piece)
+    windows = docs.select("*", F.col("doc_id").alias(own_id), numbered).withColumns(
+        {"doc_id": F.concat_ws(":", "doc_id", number), "text": F.col(piece), "window_no": F.col(number)}
+    )
+    return fill_in_middle(windows, settings).withColumn("doc_id", F.col(own_id)).drop(own_id, number, piece)
+
+
 def restored(output: Column, form: Column, settings: Infilling = Infilling()) -> Column:
     """The text that an ``output`` of that ``form`` was made from."""
 

@@ -60,6 +60,7 @@ class Manifest:
 
     ``entries`` has each row's ``doc_id``, ``leaf``, ``tree``, ``position`` and the ``width`` of its tree.
     ``inner_nodes`` has the coordinates and ``digest`` of all other nodes, those of the crown included.
+    An excerpt has only some entries, and only the nodes that their proofs need.
     """
 
     entries: DataFrame
@@ -72,6 +73,11 @@ class Manifest:
     def nodes(self) -> DataFrame:
         return _as_nodes(self.entries).drop("width").union(self.inner_nodes)
 
+    def is_excerpt(self) -> bool:
+        """Whether the root also commits to rows that have no entry here."""
+        trees = self.entries.groupBy("tree", "width").agg(F.count_distinct("position").alias("listed"))
+        return trees.where("listed = width").select("tree").distinct().count() < self.n_trees
+
     def save(self, outputs: Outputs) -> None:
         """Write the manifest. Its head comes last and names the other tables, so a stop leaves the old one whole."""
         outputs.write(f"manifest/{self.root}/entries", self.entries)

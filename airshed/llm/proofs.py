@@ -7,6 +7,7 @@ partition of 1,024 leaves fetches one node for each level above it, where its le
 """
 
 from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +116,18 @@ def prove(manifest: Manifest, entries: DataFrame) -> DataFrame:
     return partitions.cogroup(stored(multiproofs(manifest, entries)).groupBy(PARTITION)).applyInArrow(expand, schema)
 
 
+def excerpt(manifest: Manifest, docs: DataFrame) -> Manifest:
+    """The part of a manifest that proves the rows of ``docs`` against the same root: their entries and multiproofs.
+
+    It names no other document. Rows that the manifest does not commit to are left out, so an audit reports them.
+    A row keeps all its entries however often ``docs`` has it, and no rows give an excerpt with nothing but the root.
+    """
+    wanted = docs.select(manifest.layout.leaf().alias("leaf")).distinct()
+    entries = stored(hot_key_join(manifest.entries, wanted, ["leaf"]).select(manifest.entries.columns))
+    nodes = multiproofs(manifest, entries).select(*COORDINATES, "digest").distinct()
+    return replace(manifest, entries=entries, inner_nodes=stored(nodes))
+
+
 def folded(leaf: Column, proof: Column) -> Column:
     """The root to which a proof leads from a leaf. This is all that a verifier needs."""
     return F.aggregate(proof, leaf, lambda below, step: F.sha2(F.concat(step["left"], below, step["right"]), 256))

@@ -13,6 +13,7 @@ from airshed.llm.near_duplicates import group_near_duplicates
 from airshed.llm.suffix_dedup import PASSAGE_BYTES, remove_repeated_substrings
 from airshed.llm.tables import is_held_out, read_documents, read_table, training_labels
 from airshed.runtime import new_work_folder
+from airshed.sources.folders import qualified
 from airshed.sources.outputs import Outputs
 
 SHARDS = 64
@@ -177,6 +178,15 @@ def infill_documents(
     return filled.select(rearranged.alias("document")).select("document.*")
 
 
+def infill_windows(
+    spark: SparkSession, data_dir: str, max_chars: int = infilling.CONTEXT_CHARS, seed: int = 7, percent: int = 100
+) -> DataFrame:
+    """All of each document as fill-in-the-middle examples that each fit a context of ``max_chars`` code points."""
+    settings = infilling.Infilling(seed, percent=percent)
+    windows = infilling.fill_in_windows(read_documents(spark, data_dir), max_chars, settings)
+    return windows.select("doc_id", "window_no", "form", F.col("output").alias("text"))
+
+
 def publish_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the documents' Merkle ``manifest``, and return each document's proof against its root."""
     manifest = build_manifest(read_table(spark, data_dir, "documents"))
@@ -184,31 +194,71 @@ def publish_manifest(spark: SparkSession, data_dir: str, output_dir: str | None
     return proofs.prove(manifest, manifest.entries).select("doc_id", "leaf", "subroot", "root", "proof")
 
 
-def audit_documents(spark: SparkSession, data_dir: str, manifest_dir: str, root: str | None = None) -> DataFrame:
-    """Whether each document is intact, changed, missing or added since a manifest was published to ``manifest_dir``.
+def publish_excerpt(spark: SparkSession, data_dir: str, manifest_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a ``manifest`` that proves just these documents part of a published corpus, and return its entries."""
+    source, outputs = Outputs(spark, manifest_dir), Outputs(spark, output_dir)
+    if qualified(spark, outputs.folder) == qualified(spark, source.folder):
+        raise ValueError("An excerpt needs a folder of its own, or it would take the whole manifest's place.")
+    part = proofs.excerpt(Manifest.load(source), read_table(spark, data_dir, "documents"))
+    part.save(outputs)
+    return part.entries
 
-    Whoever can change the documents may have published anew, so a manifest is refused unless it has the given ``root``.
-    """
+
+def _published(spark: SparkSession, manifest_dir: str, root: str | None) -> Manifest:
     manifest = Manifest.load(Outputs(spark, manifest_dir))
     if root not in (None, manifest.root):
         raise ValueError(f"The manifest in {manifest_dir} has the root {manifest.root}, not {root}.")
+    return manifest
+
+
+def _audit(spark: SparkSession, data_dir: str, manifest: Manifest) -> DataFrame:
     audited = proofs.audit(manifest, read_table(spark, data_dir, "documents"), with_additions=True)
     return audited.select("doc_id", "leaf", "status", "folded_root", "verified")
 
 
+def audit_documents(spark: SparkSession, data_dir: str, manifest_dir: str, root: str | None = None) -> DataFrame:
+    """Whether each document is intact, changed, missing or added since a manifest was published to ``manifest_dir``.
+
+    Whoever can change the documents may have published anew, so a manifest is refused unless it has the given ``root``.
+    An excerpt has that root too, but would hide lost documents, and so is refused as well.
+    """
+    manifest = _published(spark, manifest_dir, root)
+    if manifest.is_excerpt():
+        raise ValueError(f"The manifest in {manifest_dir} is an excerpt: it does not list all documents of its root.")
+    return _audit(spark, data_dir, manifest)
+
+
+def audit_excerpt(spark: SparkSession, data_dir: str, manifest_dir: str, root: str) -> DataFrame:
+    """Whether each document is part of the corpus with that ``root``, from nothing but an excerpt of its manifest."""
+    return _audit(spark, data_dir, _published(spark, manifest_dir, root))
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's licenses and their strictest terms, and where it mentions one of the four main families."""
-    scanned = scan_licenses(read_documents(spark, data_dir))
-    return scanned.withColumn("base", F.filter("detections", lambda found: found["kind"] == "mention")).select(
+    """Each document's licenses and their strictest terms, and where it mentions one of the four main families.
+
+    Words and mentions are counted between ASCII separators. A text with curly quotes, dashes or special spaces is
+    read once more for its licenses, with words that also end at those.
+    """
+    is_typeset = F.col("text").rlike(f"[{TYPOGRAPHY}]")
+    verdict = F.struct("licenses", "license_score", "license_terms")
+    counted = scan_licenses(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_words").alias("n_plain_words"),
+        F.filter("detections", lambda found: found["kind"] == "mention").alias("base"),
+        verdict.alias("verdict"),
+        F.when(is_typeset, F.col("text")).alias("text"),
+    )
+    final = F.when(F.col("text").isNull(), F.col("verdict")).otherwise(verdict)
+    return scan_licenses(counted, separators=TYPOGRAPHY).withColumn("verdict", final).select(
         "doc_id",
-        "n_words",
+        F.col("n_plain_words").alias("n_words"),
         F.size("base").cast("long").alias("n_base"),
         F.array_min("base.start_word").alias("first_word"),
         F.array_max("base.start_word").alias("last_word"),
         F.array_join(F.array_sort(F.array_distinct("base.label")), ",").alias("base_labels"),
-        F.array_join(F.array_sort(F.array_union("base.label", "licenses")), ",").alias("labels"),
-        F.col("license_score").alias("score"),
-        F.col("license_terms").alias("terms"),
+        F.array_join(F.array_sort(F.array_union("base.label", "verdict.licenses")), ",").alias("labels"),
+        F.col("verdict.license_score").alias("score"),
+        F.col("verdict.license_terms").alias("terms"),
     )
 
 

@@ -149,6 +149,17 @@ def test_the_filter_drops_stricter_terms_and_keeps_the_columns(spark, tmp_path):
         filter_by_license(spark, str(tmp_path), "lenient")
 
 
+def test_the_report_finds_typeset_notices_but_counts_words_between_ascii_separators(spark, tmp_path):
+    texts = ["“Licensed under CC\u00a0BY–NC 4.0”", "— the MIT License", "Licensed under the MIT License", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(license_report(spark, str(tmp_path)).drop("last_word", "terms")) == [
+        (0, 5, 0, None, "", "cc-by-nc-4.0", 0.9),
+        (1, 4, 1, 2, "mit", "mit", 0.5),
+        (2, 5, 1, 3, "mit", "mit", 0.9),
+        (3, 0, 0, None, "", "", 0),
+    ]
+
+
 def test_the_job_on_the_sample(spark, sample):
     found = {row.doc_id: row for row in license_report(spark, sample).collect()}
     for doc in pq.read_table(f"{sample}/documents.parquet").to_pylist():

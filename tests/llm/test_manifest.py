@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from airshed.llm.manifest import Layout, build_manifest
-from airshed.llm.proofs import audit, missing_nodes, multiproofs, prove, unlisted
-from airshed.llm.queries import audit_documents, publish_manifest
+from airshed.llm.proofs import audit, excerpt, missing_nodes, multiproofs, prove, unlisted
+from airshed.llm.queries import audit_documents, audit_excerpt, publish_excerpt, publish_manifest
+from airshed.sources.outputs import Outputs
 from tests.llm.support import ODD_ROWS, table
 from tests.support import tuples
 
@@ -148,3 +149,30 @@ def test_the_audit_job_reports_slipped_in_rows_and_refuses_another_root(spark, t
     ]
     with pytest.raises(ValueError, match=root):
         audit_documents(spark, after, str(tmp_path), digest("another"))
+
+
+def test_an_excerpt_gives_the_same_proofs_and_holds_no_node_beyond_them(spark, manifest):
+    ids = (None, 2, 3, 77, 500, 901, 904)
+    chosen = [row for row in ROWS if row[0] in ids]
+    docs = table(spark, [*chosen, *chosen[:2], (777, "web", "en", 1, "new")], **TYPES).withColumn("leaf", F.lit(0))
+    part = excerpt(manifest, docs)
+    expected = [proof for proof in proofs_by_hand(ROWS).elements() if proof[0] in ids]
+    assert proofs_of(prove(part, part.entries)) == Counter(expected)
+    beside_paths = {sibling for *_, proof in expected for step in proof for sibling in step}
+    assert {node.digest for node in part.inner_nodes.collect()} <= beside_paths
+    assert part.is_excerpt() and not manifest.is_excerpt()
+    assert excerpt(manifest, docs.limit(0)).nodes.collect() == []
+
+
+def test_a_published_excerpt_proves_a_delivery_but_does_not_pass_for_the_whole(spark, manifest, tmp_path):
+    whole, part, delivery = (str(tmp_path / name) for name in ("whole", "part", "delivery"))
+    manifest.save(Outputs(spark, whole))
+    delivered = [ROWS[5], ROWS[40], (6, "web", "Z", 1, "forged")]
+    table(spark, delivered, **TYPES).write.parquet(f"{delivery}/documents.parquet")
+    assert tuples(publish_excerpt(spark, delivery, whole, part), "doc_id") == [(5,), (40,)]
+    audited = tuples(audit_excerpt(spark, delivery, part, manifest.root), "doc_id", "status", "verified")
+    assert audited == [(5, "intact", True), (6, "added", False), (40, "intact", True)]
+    with pytest.raises(ValueError, match="is an excerpt"):
+        audit_documents(spark, delivery, part, manifest.root)
+    with pytest.raises(ValueError, match="a folder of its own"):
+        publish_excerpt(spark, delivery, whole, f"{whole}/")
