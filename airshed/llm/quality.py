@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from airshed.llm.columns import let, whole_text
 from airshed.llm.frames import stored, with_results
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"\S++"  # To Java, only ASCII white space is a space.
 SYMBOL = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 HARMLESS_REPEATS = 2  # A short text may well have its header again as a footer.
+PLACE_BITS = 31  # Enough for any index into an array.
 SAMPLE_ROWS = 2_000
 TIMINGS = 3
 MIN_SECONDS = 1e-3
@@ -46,22 +47,39 @@ def _characters(split: Column) -> Column:
     return F.length(F.array_join(split, "")).cast("long")
 
 
+def _twins(items: Column, value: Callable[[Column], Column], place: Callable[[Column], Column]) -> Column:
+    """The places of the items whose value another has too. Sorting must put those side by side."""
+
+    def of_ordered(ordered: Column) -> Column:
+        rows = F.sequence(F.lit(1), F.size(ordered) - 1)
+        again = F.filter(rows, lambda row: value(ordered[row]) == value(ordered[row - 1]))
+        places = F.flatten(F.transform(again, lambda row: F.array(place(ordered[row - 1]), place(ordered[row]))))
+        return F.when(F.size(ordered) > 1, F.array_distinct(places)).otherwise(F.array())
+
+    return let(F.sort_array(items), of_ordered)
+
+
 def _repeated_words(split: Column) -> Column:
-    """How many words lie in a window of three that the text has twice. Sorting puts equal windows side by side."""
+    """How many words lie in a window of three that the text has twice.
+
+    The windows are sorted as numbers, with a hash above the place. Only those that share a hash are compared as text.
+    """
+
+    def number(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(split[at], split[at + 1], split[at + 2]), PLACE_BITS).bitwiseOR(at)
 
     def window(at: Column) -> Column:
         phrase = F.concat_ws(" ", split[at], split[at + 1], split[at + 2])
         return F.struct(phrase.alias("phrase"), at.alias("at"))
 
-    def covered(ordered: Column) -> Column:
-        again = F.filter(
-            F.sequence(F.lit(1), F.size(ordered) - 1), lambda row: ordered[row]["phrase"] == ordered[row - 1]["phrase"]
-        )
-        starts = F.flatten(F.transform(again, lambda row: F.array(ordered[row - 1]["at"], ordered[row]["at"])))
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))))
-
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(split) - 3), window))
-    return F.when(F.size(split) > 3, let(windows, covered)).otherwise(0).cast("long")
+    suspects = _twins(
+        F.transform(F.sequence(F.lit(0), F.size(split) - 3), number),
+        value=lambda packed: F.shiftright(packed, PLACE_BITS),
+        place=lambda packed: packed.bitwiseAND(2**PLACE_BITS - 1).cast("int"),
+    )
+    starts = _twins(F.transform(suspects, window), value=lambda own: own["phrase"], place=lambda own: own["at"])
+    covered = F.array_distinct(F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2))))
+    return F.when(F.size(split) > 3, F.size(covered)).otherwise(0).cast("long")
 
 
 def _is_repetitive(repeated: Column, total: Column) -> Column:

@@ -34,6 +34,14 @@ def test_counts_match_brute_force(spark):
         assert [row[name] for name in COUNTS] == brute_force(row.text)
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats_and_only_ascii_spaces_end_words(spark):
+    # So many distinct windows have about fifteen pairs with the same 33 bits of hash.
+    distinct = " ".join(map(str, range(500_000)))
+    every_space = "x".join(chr(code) for code in range(0x3001) if code < 0x100 or chr(code).isspace())
+    for row in quality.measure(documents(spark, enumerate([f"{distinct} 7 8 9", every_space]))).collect():
+        assert [row[name] for name in COUNTS] == brute_force(row.text)
+
+
 def test_each_rule_rejects_its_kind_of_junk_and_the_order_changes_no_verdict(spark):
     clean = prose(3, 120)
     junk = {
