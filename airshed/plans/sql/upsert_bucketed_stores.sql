@@ -1,8 +1,3 @@
--- Both stores after the feeds' days of the registered cities have replaced or joined their own.
-WITH offered AS (
-    SELECT 'pollution' AS kind, *, false AS is_new FROM {stored_pollution}
-    UNION ALL BY NAME SELECT 'pollution' AS kind, *, true AS is_new FROM {daily_pollution}
-    UNION ALL BY NAME SELECT 'weather' AS kind, *, false AS is_new FROM {stored_weather}
-    UNION ALL BY NAME SELECT 'weather' AS kind, *, true AS is_new FROM {daily_weather}
-)
-SELECT * EXCLUDE (is_new) FROM offered QUALIFY is_new = max(is_new) OVER (PARTITION BY kind, city, date)
+-- Both stores as the two plain upserts leave them. Buckets change no row.
+SELECT 'pollution' AS kind, * EXCLUDE (action, day_no) FROM {upsert_pollution_store}
+UNION ALL BY NAME SELECT 'weather' AS kind, * EXCLUDE (action, day_no) FROM {upsert_weather_store}
