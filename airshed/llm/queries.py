@@ -239,7 +239,8 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Words and mentions are counted between ASCII separators. A text with curly quotes, dashes or special spaces is
     read once more for its licenses, with words that also end at those.
     """
-    is_typeset = F.col("text").rlike(f"[{TYPOGRAPHY}]")
+    # Java tries the members of such a class one by one, so a single range rules out ASCII first.
+    is_typeset = F.col("text").rlike(rf"[^\x00-\x7F](?<=[{TYPOGRAPHY}])")
     verdict = F.struct("licenses", "license_score", "license_terms")
     counted = scan_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
