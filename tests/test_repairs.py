@@ -12,7 +12,7 @@ import pytest
 from airshed.operators import blending, gap_filling, neighbours, spelling
 from airshed.plans import fetching, repairs
 from airshed.sources.outputs import Outputs
-from airshed.sources.tables import Tables
+from airshed.sources.tables import SCHEMAS, Tables
 from tests import made_up
 from tests.made_up import INF, NAN, answer, place
 from tests.support import physical_plan, settings, tuples
@@ -273,6 +273,27 @@ def test_the_weather_at_a_station_worked_by_hand(spark, tmp_path):
     assert tuples(Outputs(spark, tmp_path).read("stations_without_position"), "station_id") == [(2,), (3,), (4,)]
 
 
+def test_points_that_share_sources_take_their_copies_of_the_days_after_the_last_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(blending, "MAX_SERVED_CITIES", 2)
+    days = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 1, 2)]
+    stored = {(city, day): float(10 * n + day.day) for n, city in enumerate("ABC") for day in days[n:]}
+    rows = [(*key, tavg, *[None] * 5) for key, tavg in stored.items()]
+    weather = spark.createDataFrame(rows, SCHEMAS["weather_store"])
+    sources = {point: {"ABC"[point % 3]: 2.0, "ABC"[point % 3 - 1]: 3.0 + point} for point in range(450)}
+    links = [(point, *link) for point, own in sources.items() for link in own.items()]
+    links = spark.createDataFrame(links, "point long, source string, distance_km double")
+
+    blends = blending.weather_at_points(links, weather, "point")
+    assert "Generate inline(days" in physical_plan(blends).split("Exchange")[0]
+    expected = {}
+    for point, day in product(sources, days):
+        if lent := [(stored[city, day], km) for city, km in sources[point].items() if (city, day) in stored]:
+            tavg = sum(value / km for value, km in lent) / sum(1 / km for _, km in lent)
+            expected[point, day] = pytest.approx((len(lent), min(km for _, km in lent), tavg))
+    found = tuples(blends, "point", "date", "n_sources", "nearest_km", "tavg")
+    assert [(row[:2], row[2:]) for row in found] == list(expected.items())
+
+
 def test_each_gap_is_filled_by_the_method_that_proved_better(spark, tmp_path):
     swings = dict(enumerate([0.0, 9.0, 2.0, 20.0, 1.0, 8.0, 3.0], start=1))
     valley = [
