@@ -85,33 +85,67 @@ def _covered_words(starts: Column, min_match: int) -> Column:
     return F.least(F.size(covered), "length")
 
 
-def _item_seeds(items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
-    """The seeds to join on, each with its ``item``, ``start``, the item's ``length`` and its ``credit``.
+def _is_common() -> Column:
+    return F.col("size") > COMMON_SEED_USES
 
+
+def _template(common: Column, min_match: int) -> Column:
+    """Equal for items whose common seeds follow and overlap each other alike, and so cover equally many words."""
+    steps = F.zip_with(common, F.slice(common, 2, F.size(common)), lambda seed, later: later["start"] - seed["start"])
+    return F.xxhash64(common["seed"], F.transform(steps, lambda step: F.least(step, F.lit(min_match))))
+
+
+def _item_seeds(items: DataFrame, min_match: int, min_coverage: float) -> tuple[DataFrame, DataFrame]:
+    """The seeds to join on, and the items of each template with their ``length`` and ``keeper``.
+
+    A seed has its ``item``, its ``start``, its uses as ``size``, and the item's ``length`` and ``credit``.
     A stock phrase would pair every document that has it with every item that has it. So common seeds are left
     out, and their words are credited to every pair. Where they alone reach the threshold they are a template,
-    and the shortest item of that template, of which they cover most, keeps them for all.
+    and the shortest item of that template, of which they cover most, keeps them to find documents for all.
     """
     seeds = items.select("item", "length", F.posexplode("seeds").alias("start", "seed"))
     uses = seeds.groupBy("seed").agg(F.count("*").alias("size"))
-    is_common = F.col("size") > COMMON_SEED_USES
-    common = F.sort_array(F.collect_list(F.when(is_common, F.struct("start", "seed"))))
+    common = F.sort_array(F.collect_list(F.when(_is_common(), F.struct("start", "seed"))))
     by_item = join_groups(seeds, uses, ["seed"]).groupBy("item", "length").agg(
         F.collect_list(F.struct("seed", "start", "size")).alias("seeds"),
         _covered_words(common["start"], min_match).alias("common_words"),
-        F.xxhash64(common["seed"]).alias("template"),
+        _template(common, min_match).alias("template"),
     )
-    by_item, is_templated = stored(by_item), F.col("common_words") / F.col("length") >= min_coverage
-    shortest = F.min_by("item", F.struct("length", "item")).alias("item")
-    keepers = by_item.where(is_templated).groupBy("template").agg(shortest).select("item", F.lit(0).alias("credit"))
+    by_item = stored(by_item)
+    templated = by_item.where(F.col("common_words") / F.col("length") >= min_coverage).drop("seeds")
+    shortest = F.min_by("item", F.struct("length", "item")).alias("keeper")
+    keepers = templated.groupBy("template").agg(shortest, F.count("*").alias("size"))
+    members = join_groups(templated, keepers, ["template"]).select("keeper", "length", "item")
+
+    uncredited = keepers.selectExpr("keeper AS item", "0 AS credit")
     credit = F.coalesce("credit", "common_words").alias("credit")
-    credited = by_item.join(keepers, "item", "left").select("item", "length", credit, F.inline("seeds"))
-    return credited.where((F.col("credit") == 0) | ~is_common).drop("size")
+    credited = by_item.join(uncredited, "item", "left").select("item", "length", credit, F.inline("seeds"))
+    return credited.where((F.col("credit") == 0) | ~_is_common()), members
+
+
+def _likely_pairs(shared: DataFrame, members: Lookup, min_match: int, min_coverage: float) -> DataFrame:
+    """From the seeds that they share, each ``document`` and ``item`` that could reach the threshold.
+
+    What a document has of a keeper's template it has of all its ``members``, so it meets those that are short enough.
+    """
+    pairs = shared.groupBy("document", "item", "length", "credit").agg(
+        _covered_words(F.collect_set("start"), min_match).alias("covered"),
+        _covered_words(F.collect_set(F.when(_is_common(), F.col("start"))), min_match).alias("template_words"),
+    )
+    likely = pairs.where((F.col("covered") + F.col("credit")) / F.col("length") >= min_coverage)
+    likely = stored(likely.select("document", "item", "template_words"))
+    direct = likely.select("document", "item")
+    if members.is_empty:
+        return direct
+    quoting = likely.where("template_words > 0").withColumnRenamed("item", "keeper")
+    lengths = Lookup(members.table.select("keeper", "length").distinct()).join(quoting, ["keeper"])
+    reached = lengths.where(F.col("template_words") / F.col("length") >= min_coverage)
+    return stored(direct.union(members.join(reached, ["keeper", "length"]).select("document", "item")).distinct())
 
 
 def _suspects(docs: DataFrame, items: DataFrame, min_match: int, min_coverage: float) -> DataFrame:
     """Rows of a ``document``, its ``words`` and a bounded number of ``items`` whose threshold it could reach."""
-    seeds = Lookup(_item_seeds(items, min_match, min_coverage))
+    seeds, members = map(Lookup, _item_seeds(items, min_match, min_coverage))
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(seeds.table))
     seed_lengths = items.agg(F.collect_set(F.least("length", F.lit(min_match)))).first()[0] or [min_match]
 
@@ -121,11 +155,9 @@ def _suspects(docs: DataFrame, items: DataFrame, min_match: int, min_coverage: f
 
     found = _with_seeds(docs, document_key().alias("document"), passing_seeds)
     shared = seeds.join(found.select("document", F.explode("seeds").alias("seed")), ["seed"])
-    covered = _covered_words(F.collect_set("start"), min_match).alias("covered")
-    pairs = shared.groupBy("document", "item", "length", "credit").agg(covered)
-    likely = pairs.where((F.col("covered") + F.col("credit")) / F.col("length") >= min_coverage)
+    likely = _likely_pairs(shared, members, min_match, min_coverage)
 
-    with_words = Lookup(items.select("item", "words")).join(stored(likely.select("document", "item")), ["item"])
+    with_words = Lookup(items.select("item", "words")).join(likely, ["item"])
     share = F.expr(f"row_number() OVER (PARTITION BY document ORDER BY item) DIV {ITEMS_AT_ONCE}")
     suspected = F.collect_list(F.struct("item.item_id", "words")).alias("items")
     shares = with_words.withColumn("share", share).groupBy("document", "share").agg(suspected)
@@ -152,9 +184,9 @@ def find_leaks(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are compared without case or punctuation, and tiles
     count them from 0. An item of fewer than ``min_match`` words must be there whole. A text that has nothing
-    but a template of many items is reported for the shortest of them alone. A text of any length is searched
-    whole, and a text or item that is null or has no word matches nothing. Repeated items count once. Ids may
-    be null or repeated on both sides, as only texts decide.
+    but a template of many items is reported for each of which that is a large enough share. A text of any length
+    is searched whole, and a text or item that is null or has no word matches nothing. Repeated items count once.
+    Ids may be null or repeated on both sides, as only texts decide.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1.")
