@@ -73,9 +73,9 @@ def drop_copies(readings: DataFrame) -> DataFrame:
     )
 
 
-def latest_values(readings: DataFrame) -> DataFrame:
+def latest_values(readings: DataFrame, *also_by: str) -> DataFrame:
     """The last value received per station, parameter and time. In a tie the greatest one wins."""
-    key = ["station_id", "parameter", "ts_utc"]
+    key = ["station_id", "parameter", "ts_utc", *also_by]
     return (
         nan_to_null(readings)
         .groupBy(key)
