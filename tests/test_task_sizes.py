@@ -14,6 +14,7 @@ STORES = ["pollution_store", "weather_store"]
 # Each job with the tables whose rows it groups or sorts.
 GROUPED_TABLES = {
     "stuck_sensor_runs": ["readings"],
+    "weather_trend_bootstrap": STORES,
 }
 
 
