@@ -15,6 +15,7 @@ STORES = ["pollution_store", "weather_store"]
 GROUPED_TABLES = {
     "stuck_sensor_runs": ["readings"],
     "weather_trend_bootstrap": STORES,
+    "air_quality_report": STORES,
 }
 
 
