@@ -16,6 +16,7 @@ GROUPED_TABLES = {
     "stuck_sensor_runs": ["readings"],
     "weather_trend_bootstrap": STORES,
     "air_quality_report": STORES,
+    "interpolate_weather_gaps": ["weather_store"],
 }
 
 
