@@ -12,7 +12,7 @@ from airshed.models.summary import city_summary, request_summary
 from airshed.operators import demographics, events, panel, quality, ranges, requests, stores, trends
 from airshed.operators.profiles import calendar_profile
 from airshed.plans import files, inputs
-from airshed.runtime import checkpoint, in_parallel, task_count
+from airshed.runtime import checkpoint, in_parallel, measurement_tasks
 from airshed.sources.bucketed import STORES, BucketedStores
 from airshed.sources.outputs import Outputs
 from airshed.sources.tables import DataDir, Selection, Tables
@@ -27,7 +27,7 @@ def city_panel(spark: SparkSession, data_dir: DataDir, output_dir: str | None =
 
 
 def _write_buckets(given: Tables, folder: str, buckets: int) -> None:
-    buckets = buckets or task_count(stores.stack_kinds(given.stores()))
+    buckets = buckets or measurement_tasks(stores.stack_kinds(given.stores()))
     BucketedStores(given.spark, folder).write({name: given[name] for name in STORES}, buckets)
 
 
@@ -124,7 +124,8 @@ def study_ranges(tables: Tables, outputs: Outputs, wanted: DataFrame) -> DataFra
     panels = ranges.days_in_ranges(wanted, known).select("request_id", *known.columns)
     days = outputs.write("range_panels", panels)
 
-    labelled = training_days(days, settle=True).select(*per, "date", "wspd", LABEL).repartition(task_count(days), *per)
+    labelled = training_days(days, settle=True).select(*per, "date", "wspd", LABEL)
+    labelled = labelled.repartition(measurement_tasks(days), *per)
     written = outputs.write_all(
         range_coefficients=per_city.to_coefficients(per_city.fit_classifiers(labelled, per=per)),
         range_monthly_profiles=calendar_profile(days, "month", per),

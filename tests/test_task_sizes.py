@@ -17,6 +17,7 @@ GROUPED_TABLES = {
     "weather_trend_bootstrap": STORES,
     "air_quality_report": STORES,
     "interpolate_weather_gaps": ["weather_store"],
+    "upsert_bucketed_stores": STORES,
 }
 
 
