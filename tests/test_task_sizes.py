@@ -18,6 +18,7 @@ GROUPED_TABLES = {
     "air_quality_report": STORES,
     "interpolate_weather_gaps": ["weather_store"],
     "upsert_bucketed_stores": STORES,
+    "event_study": STORES,
 }
 
 
