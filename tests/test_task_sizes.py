@@ -19,6 +19,7 @@ GROUPED_TABLES = {
     "interpolate_weather_gaps": ["weather_store"],
     "upsert_bucketed_stores": STORES,
     "event_study": STORES,
+    "rows_with_nulls": STORES,
 }
 
 
