@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airshed.domain import CITY_DAY, PARTICULATES, WEATHER_MEASURES
 from airshed.functions.air_quality import is_dangerous, value_of
 from airshed.functions.dates import utc_day
-from airshed.runtime import task_count
+from airshed.runtime import tasks_for_rows
 
 SECONDS_PER_HOUR = 3_600
 HOURS_PER_DAY = 24
@@ -97,7 +97,8 @@ def days_behind(window_days: DataFrame) -> DataFrame:
 def dangerous_windows(hours: DataFrame, days: DataFrame) -> DataFrame:
     """The 24-hour windows of the given days whose mean is dangerous, from ``hourly_totals``.
 
-    Sliding over the hours and not over the readings spares every reading 24 copies of itself.
+    Sliding over the hours and not over the readings spares every reading 24 copies of itself. A single hour
+    opens 24 windows, so the tasks are sized by the windows and not by the hours.
     """
     day_start = F.unix_date("window_day").cast("long") * HOURS_PER_DAY
     last_hours = F.sequence(
@@ -107,7 +108,7 @@ def dangerous_windows(hours: DataFrame, days: DataFrame) -> DataFrame:
     return (
         _by_window_day(hours)
         .join(days, ["city", "window_day"], "left_semi")
-        .repartition(task_count(hours), "city", "window_day")
+        .repartition(tasks_for_rows(days.sparkSession, days.count() * HOURS_PER_DAY), "city", "window_day")
         .withColumn("last_hour", F.explode(last_hours))
         .groupBy("city", "window_day", window_end.alias("window_end"))
         .agg(

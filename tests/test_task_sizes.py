@@ -8,6 +8,7 @@ import pytest
 
 from airshed import runtime
 from airshed.catalog import JOBS
+from airshed.streaming import operators
 
 STORES = ["pollution_store", "weather_store"]
 
@@ -45,3 +46,13 @@ def test_files_of_one_task_s_size_are_grouped_in_many_tasks(spark, data_root, mo
     size = sum(Path(folder, f"{table}.parquet").stat().st_size for table in GROUPED_TABLES[name])
     monkeypatch.setattr(runtime, "TASK_BYTES", size)
     assert max(stage_sizes(spark, lambda: JOBS[name](spark, folder).collect())) >= 32
+
+
+def test_sparse_hours_get_tasks_for_the_windows_that_they_open(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "TASK_ROWS", 240)
+    noon = "timestamp_seconds(id * 86400 + 43200) AS ts_utc"
+    readings = spark.range(200).selectExpr("string(id % 2) AS city", noon, "'pm10' AS parameter", "50D AS value")
+    hours = operators.hourly_totals(readings)
+    windows = operators.dangerous_windows(hours, operators.touched_days(hours))
+    by_task = windows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(row["count"] for row in by_task) == 200 * 24 and len(by_task) >= 20
