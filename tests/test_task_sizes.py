@@ -21,6 +21,7 @@ GROUPED_TABLES = {
     "upsert_bucketed_stores": STORES,
     "event_study": STORES,
     "rows_with_nulls": STORES,
+    "fit_log_linear": STORES,
 }
 
 
