@@ -22,6 +22,7 @@ GROUPED_TABLES = {
     "event_study": STORES,
     "rows_with_nulls": STORES,
     "fit_log_linear": STORES,
+    "bucketed_panel": STORES,
 }
 
 
