@@ -23,6 +23,7 @@ GROUPED_TABLES = {
     "rows_with_nulls": STORES,
     "fit_log_linear": STORES,
     "bucketed_panel": STORES,
+    "fit_logistic_gust": STORES,
 }
 
 
