@@ -24,6 +24,7 @@ GROUPED_TABLES = {
     "fit_log_linear": STORES,
     "bucketed_panel": STORES,
     "fit_logistic_gust": STORES,
+    "gust_model_report": STORES,
 }
 
 
