@@ -25,6 +25,7 @@ GROUPED_TABLES = {
     "bucketed_panel": STORES,
     "fit_logistic_gust": STORES,
     "gust_model_report": STORES,
+    "predict_residuals": STORES,
 }
 
 
