@@ -11,6 +11,7 @@ from airshed.catalog import JOBS
 from airshed.streaming import operators
 
 STORES = ["pollution_store", "weather_store"]
+FEEDS = ["readings", "weather_feed"]
 
 # Each job with the tables whose rows it groups or sorts.
 GROUPED_TABLES = {
@@ -26,6 +27,7 @@ GROUPED_TABLES = {
     "fit_logistic_gust": STORES,
     "gust_model_report": STORES,
     "predict_residuals": STORES,
+    "city_panel": STORES + FEEDS,
 }
 
 
