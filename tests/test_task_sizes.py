@@ -28,6 +28,7 @@ GROUPED_TABLES = {
     "gust_model_report": STORES,
     "predict_residuals": STORES,
     "city_panel": STORES + FEEDS,
+    "scatter_sample": STORES,
 }
 
 
