@@ -29,6 +29,7 @@ GROUPED_TABLES = {
     "predict_residuals": STORES,
     "city_panel": STORES + FEEDS,
     "scatter_sample": STORES,
+    "model_selection": STORES,
 }
 
 
