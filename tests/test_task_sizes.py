@@ -30,6 +30,7 @@ GROUPED_TABLES = {
     "city_panel": STORES + FEEDS,
     "scatter_sample": STORES,
     "model_selection": STORES,
+    "class_counts": STORES,
 }
 
 
