@@ -177,15 +177,18 @@ class _Search:
         return sorted({int(self.window * first_share), self.window * 9 // 10, self.window})
 
     def repeats(self, strings: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
-        """The ``key``, ``start`` and ``end`` of spans that together cover exactly the repeated windows."""
+        """The ``key``, ``start`` and ``end`` of spans that together cover exactly the repeated windows.
+
+        All windows of a fragment overlap, so its runs fuse into one span before that is handed to its copies.
+        """
         cuts = self._shared_cuts(strings, anchor_lengths[0])
         distinct = _distinct_fragments(cuts)
         copied = distinct.where("size > 1").selectExpr(*FRAGMENT, "0L AS start", "example.length AS end")
         runs = copied.union(self._runs_of_variants(distinct, _recurring_anchors(distinct), strings, anchor_lengths))
 
-        by_fragment = runs.groupBy(*FRAGMENT).agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+        by_fragment = runs.groupBy(*FRAGMENT).agg(F.min("start").alias("start"), F.max("end").alias("end"))
         found = stored(by_fragment.join(distinct.select(*FRAGMENT, "size"), FRAGMENT))
-        placed = join_groups(cuts.drop("length"), found, FRAGMENT).select("key", "offset", F.inline("runs"))
+        placed = join_groups(cuts.drop("length"), found, FRAGMENT)
         return placed.selectExpr("key", "offset + start AS start", "offset + end AS end")
 
     def holders(self, strings: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:

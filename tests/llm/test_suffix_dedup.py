@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from airshed.llm import bwt, queries
+from airshed.llm import bwt, queries, suffix_dedup
 from airshed.llm.suffix_dedup import remove_repeated_substrings
 from tests.llm.support import ODD_ROWS, documents, edited, prose
 
@@ -104,6 +104,16 @@ def test_crowded_anchors_give_the_same_flags(spark):
     assert_matches_brute_force(spark, list(enumerate(texts)), 60, passage_bytes=18, max_anchor_fragments=20)
 
 
+def test_a_copy_gets_one_span_for_each_fragment_however_many_variants_it_has(spark, tmp_path):
+    original = prose(2, 300, per_line=300)
+    texts = [original] * 3 + [edited(original, 3, seed) for seed in range(10)]
+    strings = documents(spark, enumerate(texts)).selectExpr("doc_id AS key", "binary(text) AS bytes")
+    search = suffix_dedup._Search(400, suffix_dedup.MAX_ANCHOR_FRAGMENTS, bwt.SEGMENT_SYMBOLS, 2, str(tmp_path))
+    spans = search.repeats(strings, [320]).where("key = 0").select("start", "end").collect()
+    fragments = suffix_dedup._fragments(original.encode(), 400, 320)
+    assert sorted(map(tuple, spans)) == [(offset, offset + length) for _, _, offset, length, _ in fragments]
+
+
 def test_the_job_matches_brute_force(spark, data_root):
     docs = pq.read_table(data_root / "sf0.001/documents.parquet").to_pydict()
     expected, texts = brute_force(docs["text"], 400), dict(zip(docs["doc_id"], docs["text"]))
