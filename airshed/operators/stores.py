@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airshed.domain import CITY_DAY
 from airshed.operators.skew import merge_join
+from airshed.runtime import measurement_tasks, spread
 
 
 def stack_kinds(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -16,9 +17,17 @@ def stack_kinds(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tagged)
 
 
+def _join_days(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join two daily tables in as many tasks as the larger one needs."""
+    tasks = max(measurement_tasks(left), measurement_tasks(right))
+    return merge_join(spread(left, CITY_DAY, tasks), spread(right, CITY_DAY, tasks), CITY_DAY, how)
+
+
 def missing_days(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """The fresh rows for the days that the store lacks."""
-    return merge_join(fresh, stored, CITY_DAY, "left_anti")
+    # Spark would move an anti-join ahead of the shuffle, and run it in the session's few tasks.
+    held = stored.select(*CITY_DAY, F.lit(True).alias("_stored"))
+    return _join_days(fresh, held, "left").where("_stored IS NULL").drop("_stored")
 
 
 def classify_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
@@ -29,7 +38,7 @@ def classify_changes(fresh: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.col("_stored") == figures, "unchanged")
         .otherwise("updated")
     )
-    paired = merge_join(fresh, stored.select(*CITY_DAY, figures.alias("_stored")), CITY_DAY, "left")
+    paired = _join_days(fresh, stored.select(*CITY_DAY, figures.alias("_stored")), "left")
     return paired.withColumn("action", action).drop("_stored")
 
 
@@ -41,7 +50,7 @@ def differing(changes: DataFrame) -> DataFrame:
 def annotate_merge(merged: DataFrame, changes: DataFrame) -> DataFrame:
     """A store after a merge, with each row's ``action`` and its ``day_no`` within the city."""
     return (
-        merge_join(merged, changes.select(*CITY_DAY, "action"), CITY_DAY, "left")
+        spread(_join_days(merged, changes.select(*CITY_DAY, "action"), "left"), ["city"])
         .fillna("kept", ["action"])
         .withColumn("day_no", F.row_number().over(Window.partitionBy("city").orderBy("date")))
     )

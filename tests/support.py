@@ -1,7 +1,7 @@
 """Helpers for comparing results and for looking at what a job wrote."""
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -92,6 +92,25 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def session_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def as_if_large():
+    """A context in which any file needs 24 tasks."""
+    return mock.patch.multiple("airshed.runtime", TASK_BYTES=1, MAX_TASKS=24)
+
+
+def assert_spreads(build: Callable[[], DataFrame]) -> None:
+    """From large files, ``build`` gives the same rows in more tasks than the session's own."""
+    expected = build()
+    with as_if_large():
+        rows = build()
+    assert_same_rows(rows, expected, atol=0, rtol=0)
+    tasks = rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].unique()
+    assert len(tasks) > session_tasks(rows.sparkSession)
+
+
 class Stopped(Exception):
     """Stands for the loss of the whole application."""
 
