@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airshed.domain import CHUNK_DAYS
 from airshed.operators.skew import hot_key_join
+from airshed.runtime import measurement_tasks
 
 WEEK_SLOTS = 128
 MAX_SPANS = 16
@@ -54,8 +55,9 @@ def days_in_ranges(ranges: DataFrame, days: DataFrame, on: tuple[str, ...] = ("c
         .withColumn("_slot", F.explode(weeks))
         .withColumn("_slot", F.pmod("_slot", F.lit(WEEK_SLOTS)))
     )
+    by_week = days.withColumn("_slot", F.pmod(_week("date"), F.lit(WEEK_SLOTS)))
     return (
-        hot_key_join(slotted, days.withColumn("_slot", F.pmod(_week("date"), F.lit(WEEK_SLOTS))), [*on, "_slot"])
+        hot_key_join(slotted, by_week, [*on, "_slot"], tasks=max(measurement_tasks(ranges), measurement_tasks(days)))
         .where("date BETWEEN first_day AND last_day")
         .drop("_slot")
     )

@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.runtime import checkpoint, may_broadcast
+from airshed.runtime import checkpoint, may_broadcast, spread
 
 MAX_GROUP_ROWS = 100_000
 MAX_HOT_KEYS = 100_000
@@ -44,14 +44,26 @@ def _salted(left: DataFrame, right: DataFrame, on: Sequence[str], salts: DataFra
 
 
 def hot_key_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", max_key_rows: int | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    max_key_rows: int | None = None,
+    tasks: int = 1,
 ) -> DataFrame:
-    """An inner or left join of two large sides that counts the keys of ``left``, and salts just the hot ones."""
+    """An inner or left join of two large sides that counts the keys of ``left``, and salts just the hot ones.
+
+    It runs in ``tasks`` tasks, where that is more than the session gives.
+    """
     sizes = left.groupBy(*on).agg(F.count("*").alias("size"))
     salts = checkpoint(_salts(sizes, on, max_key_rows or MAX_GROUP_ROWS))
+
+    def join(sides: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+        return merge_join(*(spread(side, key, tasks) for side in sides), key, how)
+
     if salts.isEmpty():
-        return merge_join(left, right, on, how)
-    return merge_join(*_salted(left, right, on, salts), [*on, "_salt"], how).drop("_salt")
+        return join((left, right), on)
+    return join(_salted(left, right, on, salts), [*on, "_salt"]).drop("_salt")
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
