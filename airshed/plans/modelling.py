@@ -20,7 +20,7 @@ from airshed.models.features import EVENT_FEATURES, GUST_FEATURES, LABEL, LOG_PM
 from airshed.models.summary import classifier_summary
 from airshed.operators import events, stores
 from airshed.plans import inputs
-from airshed.runtime import checkpoint
+from airshed.runtime import checkpoint, spread
 from airshed.sources.outputs import Outputs
 from airshed.sources.tables import DataDir, Tables
 
@@ -80,7 +80,7 @@ def gust_model_report(
     coming = forecast.coming_weather(tables["weather_feed"], as_of).select(*CITY_DAY, "wpgt", "tavg")
     warnings = forecast.alerts(coming.where(is_finite(F.col("wpgt")) & is_finite(F.col("tavg"))), models)
     alerts = outputs.write(f"gust_alerts/{as_of}", warnings)
-    points = outputs.write("gust_roc_points", evaluation.roc_curves(scores))
+    points = outputs.write("gust_roc_points", evaluation.roc_curves(spread(scores, ["city"])))
     return classifier_summary(scores, points, alerts, as_of)
 
 
