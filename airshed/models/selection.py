@@ -29,23 +29,30 @@ def cross_validate(training: DataFrame, folds: int = FOLDS) -> DataFrame:
     days = training.withColumns({"fold": fold, "all_days": n_days})
     seen = days.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold"))))
 
+    # Summing in date order lets sets with equal losses tie exactly.
+    dated = F.sort_array(F.collect_list(F.struct("date", "loss")))
+    total = F.aggregate(dated, F.lit(0.0), lambda so_far, day: so_far + day["loss"])
+
     def losses(name: str) -> DataFrame:
         models = per_city.fit_classifiers(seen, FEATURE_SETS[name], per=("city", "fold"))
         against = per_city.linear_predictor(models) * (1 - 2 * F.col(LABEL))
         loss = F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
-        scored = days.join(models, ["city", "fold"])
-        return scored.select("city", F.lit(name).alias("feature_set"), "all_days", "date", loss.alias("loss"))
+        # With a city's models in one row, its days are scored and summed where they lie.
+        by_fold = F.map_from_entries(F.collect_list(F.struct("fold", "weights"))).alias("by_fold")
+        return (
+            days.join(models.groupBy("city").agg(by_fold), "city")
+            .withColumn("weights", F.try_element_at("by_fold", "fold"))
+            .select("city", "all_days", "date", F.when(F.col("weights").isNotNull(), loss).alias("loss"))
+            .groupBy("city", "all_days")
+            .agg(F.count("loss").alias("n_days"), (total / F.count("*")).alias("log_loss"))
+            .select("city", F.lit(name).alias("feature_set"), "all_days", "n_days", "log_loss")
+        )
 
-    # Summing in date order lets sets with equal losses tie exactly.
-    dated = F.sort_array(F.collect_list(F.struct("date", "loss")))
-    total = F.aggregate(dated, F.lit(0.0), lambda so_far, day: so_far + day["loss"])
     city = Window.partitionBy("city")
     listed_at = F.array_position(F.lit([*FEATURE_SETS]), F.col("feature_set"))
     place = F.row_number().over(city.orderBy("log_loss", listed_at))
     return (
         reduce(DataFrame.union, map(losses, FEATURE_SETS))
-        .groupBy("city", "feature_set", "all_days")
-        .agg(F.count("*").alias("n_days"), (total / F.count("*")).alias("log_loss"))
         .withColumns({"is_best": place == 1, "scored": F.sum("n_days").over(city)})
         .where(F.col("scored") == len(FEATURE_SETS) * F.col("all_days"))
         .drop("scored", "all_days")
@@ -56,8 +63,9 @@ def fit_winners(training: DataFrame, ratings: DataFrame) -> DataFrame:
     """The coefficients of each city's best ``feature_set``, fitted on all its days."""
 
     def fit(name: str) -> DataFrame:
-        winners = ratings.where(F.col("is_best") & (F.col("feature_set") == name))
-        models = per_city.fit_classifiers(training.join(winners, "city", "left_semi"), FEATURE_SETS[name])
+        winners = ratings.where(F.col("is_best") & (F.col("feature_set") == name)).select("city").distinct()
+        # Spark would move a semi-join ahead of the days' shuffle by city, and shuffle them twice.
+        models = per_city.fit_classifiers(training.join(winners, "city"), FEATURE_SETS[name])
         return per_city.to_coefficients(models).withColumn("feature_set", F.lit(name))
 
     return reduce(DataFrame.union, map(fit, FEATURE_SETS))

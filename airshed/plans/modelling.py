@@ -20,7 +20,7 @@ from airshed.models.features import EVENT_FEATURES, GUST_FEATURES, LABEL, LOG_PM
 from airshed.models.summary import classifier_summary
 from airshed.operators import events, stores
 from airshed.plans import inputs
-from airshed.runtime import checkpoint, spread
+from airshed.runtime import checkpoint, measurement_tasks, spread
 from airshed.sources.outputs import Outputs
 from airshed.sources.tables import DataDir, Tables
 
@@ -91,7 +91,9 @@ def model_selection(spark: SparkSession, data_dir: DataDir, output_dir: str | No
     part to ``unselected_cities``.
     """
     tables = Tables(spark, data_dir)
-    days = checkpoint(per_city.by_city(inputs.training_days(tables), selection.ALL_FEATURES, LABEL))
+    training = per_city.by_city(inputs.training_days(tables), selection.ALL_FEATURES, LABEL)
+    # A checkpoint tells neither its size nor that its rows lie by city.
+    days = spread(checkpoint(training), ["city"], measurement_tasks(training))
     ratings = checkpoint(selection.cross_validate(days))
     known = stores.stack_kinds(tables.stores())
     Outputs(spark, output_dir).write_all(
